@@ -21,8 +21,8 @@ def segment_shoppers(
     only over the same layout, so these points are sorted into a set number of ``partitions``.
     """
     names = list(BEHAVIOR_COUNTS)
-    known = behavior.where(known("user_id"))
-    users = materialize(known.groupBy("user_id").agg(*behavior_counts(*names)))
+    by_user = behavior.where(known("user_id")).groupBy("user_id")
+    users = materialize(by_user.agg(*behavior_counts(*names)))
     point = [F.log1p(name) for name in names]
     points = materialize(
         users.groupBy(*names)

@@ -64,12 +64,14 @@ class Feed:
         return F.split("line", self.separator, len(self.layout) + 1)
 
     def values(self, fields: Column) -> dict[str, Column]:
-        """The typed value of each used field; null where it is missing or malformed."""
-        return {
+        """The typed value of each used field, ``ts`` last; null where missing or malformed."""
+        values = {
             name: parser(F.get(fields, position))
             for position, (name, parser) in enumerate(self.layout.items())
             if parser is not None
         }
+        values["ts"] = values.pop("ts")
+        return values
 
     def reason(self, fields: Column) -> Column:
         """Why the line is invalid, or null if it is valid."""
