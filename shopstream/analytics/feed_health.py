@@ -1,13 +1,22 @@
-"""The health of the feeds themselves: disorder, and lost or repeated messages."""
+"""The health of the feeds themselves: invalid lines, disorder, and lost or repeated messages."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.hashing import word_and_bit
 from shopstream.operators.lateness import ASCENDING_DELAY_S, is_behind, watermark, with_clock
 from shopstream.plans.lineage import materialize
 from shopstream.plans.timeline import Timeline, greatest
 
 
+def validation_report(lines: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Per feed, the ``lines_read``, and how many of them were ``valid`` and ``rejected``."""
+    read = lines.groupBy("feed").agg(F.count("*").alias("lines_read"))
+    bad = rejected.groupBy("feed").agg(F.count("*").alias("rejected"))
+    counts = read.join(bad, "feed", "left").fillna(0)
+    return counts.selectExpr("feed", "lines_read", "lines_read - rejected AS valid", "rejected")
+
+
 def watermark_stamps(events: DataFrame, delay_s: float) -> DataFrame:
     """Every row's time and the watermark it met on arrival, in milliseconds, and if it was late."""
     return with_clock(events.select("seq", "ts")).select(
@@ -29,8 +38,8 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     Offsets are packed into 64-bit words before the shuffle. Gaps inside a word are read from its
     bits, and gaps between words from the previous word.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("msg_offset", 64).cast("int"))
-    words = messages.groupBy("partition_id", F.shiftright("msg_offset", 6).alias("word")).agg(
+    word, bit = word_and_bit(F.col("msg_offset"))
+    words = messages.groupBy("partition_id", word.alias("word")).agg(
         F.bin(F.bit_or(bit)).alias("bits"),
         F.bit_count(F.bit_or(bit)).alias("messages"),
         F.count("*").alias("deliveries"),

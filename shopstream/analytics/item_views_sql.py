@@ -3,27 +3,28 @@
 import math
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shopstream.analytics.items import ITEM_WINDOWS, TOP_ITEMS, view_counts
+from shopstream.analytics.items import ITEM_WINDOWS, TOP_ITEMS, item_views, view_counts
+from shopstream.operators.shortlist import shortlisted
 from shopstream.operators.windows import Sliding
 
 View = Literal["item_events", "item_window_counts"]
 
 # Views are first counted per pane, so that ``window`` repeats counts rather than events.
-_COUNTS_OF_EVENTS = """(
-    SELECT unix_seconds(window.end) AS window_end, item_id, sum(views) AS cnt
-    FROM (
-        SELECT
-            timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), {pane_s})) AS pane,
-            item_id,
-            count(*) AS views
-        FROM item_events
-        WHERE behavior = 'pv' AND item_id IS NOT NULL
-        GROUP BY ALL
-    )
-    GROUP BY window(pane, '{size_s} seconds', '{slide_s} seconds'), item_id
-)"""
+_WINDOW_COUNTS = """
+SELECT unix_seconds(window.end) AS window_end, item_id, sum(views) AS cnt
+FROM (
+    SELECT
+        timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), {pane_s})) AS pane,
+        item_id,
+        count(*) AS views
+    FROM {views}
+    GROUP BY ALL
+)
+GROUP BY window(pane, {size}, {slide}), item_id
+"""
 
 _RANKING = """
 SELECT window_end, CAST(place AS BIGINT) AS rank, item_id, cnt
@@ -31,29 +32,34 @@ FROM (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS place
     FROM {counts}
 )
-WHERE place <= :n
+WHERE place <= {n}
 """
 
 
-def register_views(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> None:
-    """Expose two temporary views in the session.
-
-    They are ``item_events(item_id, behavior, ts)`` and
-    ``item_window_counts(window_end, item_id, cnt)``.
-    """
-    behavior.select("item_id", "behavior", "ts").createOrReplaceTempView("item_events")
-    view_counts(behavior, windows).createOrReplaceTempView("item_window_counts")
-
-
-def rank_view(
-    spark: SparkSession, view: View, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS
-) -> DataFrame:
-    """The top ``n`` items per window from one of the views; both give the same rows."""
-    size_s, slide_s = windows.size_s, windows.slide_s
-    counts = {
-        "item_window_counts": "item_window_counts",
-        "item_events": _COUNTS_OF_EVENTS.format(
-            pane_s=math.gcd(size_s, slide_s), size_s=size_s, slide_s=slide_s
-        ),
+def views_of(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> dict[View, DataFrame]:
+    """The events (``item_id``, ``behavior``, ``ts``) and their window counts, by view name."""
+    return {
+        "item_events": behavior.select("item_id", "behavior", "ts"),
+        "item_window_counts": view_counts(behavior, windows),
     }
-    return spark.sql(_RANKING.format(counts=counts[view]), args={"n": n})
+
+
+def register_views(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> None:
+    """Expose both as temporary views in the session."""
+    for name, rows in views_of(behavior, windows).items():
+        rows.createOrReplaceTempView(name)
+
+
+def rank_view(view: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
+    """The top ``n`` items per window from either view; both give the same rows."""
+    spark = view.sparkSession
+    if "cnt" not in view.columns:
+        panes = item_views(view).select("item_id", "ts", *windows.pane(), F.lit(1).alias("cnt"))
+        view = spark.sql(
+            _WINDOW_COUNTS,
+            views=shortlisted(panes, "item_id", windows, n),
+            pane_s=math.gcd(windows.size_s, windows.slide_s),
+            size=f"{windows.size_s} seconds",
+            slide=f"{windows.slide_s} seconds",
+        )
+    return spark.sql(_RANKING, counts=view, n=n)

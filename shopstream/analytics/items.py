@@ -8,10 +8,12 @@ from shopstream.functions.filters import is_view, known
 from shopstream.functions.time import HOUR, MINUTE
 from shopstream.operators.changes import changelog
 from shopstream.operators.joins import near
-from shopstream.operators.ranking import top_n, top_per_window
+from shopstream.operators.ranking import top_n
+from shopstream.operators.shortlist import top_of_many
 from shopstream.operators.windows import (
     Sliding,
     count_panes,
+    event_panes,
     sliding_count,
     tumbling,
     tumbling_count,
@@ -39,9 +41,12 @@ def view_counts(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> DataFra
     return sliding_count(item_views(behavior), ["item_id"], windows)
 
 
-def hot_items(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
+def hot_items(
+    behavior: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS
+) -> DataFrame:
     """The ``n`` most viewed items of each sliding window."""
-    return top_per_window(view_panes(behavior, windows), "item_id", windows, n)
+    panes = event_panes(item_views(behavior), ["item_id"], windows)
+    return top_of_many(panes, "item_id", windows, n)
 
 
 def hot_items_by_category(behavior: DataFrame, size_s: int = HOUR, n: int = TOP_ITEMS) -> DataFrame:
@@ -84,8 +89,8 @@ def view_spikes(
 ) -> DataFrame:
     """The hours in which an item had more than ``factor`` times its recent hourly mean of views."""
     hourly = tumbling_count(item_views(behavior), ["item_id"], HOUR)
-    prior = Window.partitionBy("item_id").orderBy("window_end").rangeBetween(-prior_hours * HOUR, -1)
-    views = F.col("cnt")
+    in_order = Window.partitionBy("item_id").orderBy("window_end")
+    views, prior = F.col("cnt"), in_order.rangeBetween(-prior_hours * HOUR, -1)
     return hourly.withColumn("prior_cnt", F.zeroifnull(F.sum(views).over(prior))).where(
         (views >= min_views) & (prior_hours * views > factor * F.col("prior_cnt"))
     )
@@ -103,5 +108,5 @@ def ranking_changes(
     views = item_views(old).withColumn("last_end", windows.last_end())
     nearby = near(views, added, [], F.col("last_end"), windows.size_s)
     kept = materialize(view_panes(nearby, windows))
-    before = top_per_window(kept, "item_id", windows, n)
-    return changelog(before, top_per_window(kept.unionByName(added), "item_id", windows, n))
+    before = top_of_many(kept, "item_id", windows, n)
+    return changelog(before, top_of_many(kept.unionByName(added), "item_id", windows, n))

@@ -106,7 +106,8 @@ def attack_rings(logins: DataFrame) -> DataFrame:
 
     Gives each account its ring's least user id, number of accounts and number of addresses.
     """
-    failures = materialize(_traceable(logins).where(is_failure()).select("user_id", "ip").distinct())
+    failed = _traceable(logins).where(is_failure())
+    failures = materialize(failed.select("user_id", "ip").distinct())
     # Linking an address's users to just one of them connects them all, with no pairs.
     anchors = Lookup(failures.groupBy("ip").agg(F.min("user_id").alias("anchor")), ["ip"])
     links = anchors.join(failures)

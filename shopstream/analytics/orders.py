@@ -117,11 +117,12 @@ def payment_stats(events: DataFrame, timeout_s: int = PAY_TIMEOUT_S) -> DataFram
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     def percentile(percent: int) -> Column:
-        return F.min(F.when((wait >= 0) & (100 * F.col("so_far") >= percent * F.col("waits")), wait))
+        is_reached = 100 * F.col("so_far") >= percent * F.col("waits")
+        return F.min(F.when((wait >= 0) & is_reached, wait))
 
-    ranked = histogram.withColumns(
-        {"so_far": orders(wait >= 0).over(hour.orderBy(wait)), "waits": orders(wait >= 0).over(hour)}
-    )
+    paid = orders(wait >= 0)
+    running = {"so_far": paid.over(hour.orderBy(wait)), "waits": paid.over(hour)}
+    ranked = histogram.withColumns(running)
     return ranked.groupBy("window_end").agg(
         F.sum("count").alias("created"),
         orders((wait >= 0) & (wait < timeout_s)).alias("paid"),

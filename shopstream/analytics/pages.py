@@ -10,10 +10,10 @@ from shopstream.functions.filters import is_page_request, known
 from shopstream.functions.time import HOUR, MINUTE, shift
 from shopstream.operators import lateness
 from shopstream.operators.graphs import page_rank
-from shopstream.operators.ranking import top_per_window
+from shopstream.operators.shortlist import top_of_many
 from shopstream.operators.windows import (
     Sliding,
-    count_panes,
+    event_panes,
     sliding_count,
     tumbling,
     window_totals,
@@ -57,8 +57,8 @@ def view_counts(log: DataFrame, windows: Sliding = PAGE_WINDOWS) -> DataFrame:
 
 def hot_pages(log: DataFrame, windows: Sliding = PAGE_WINDOWS, n: int = TOP_PAGES) -> DataFrame:
     """The ``n`` most requested urls of each sliding window, however late the requests came."""
-    panes = count_panes(log.where(is_page_request()), ["url"], windows)
-    return top_per_window(panes, "url", windows, n)
+    panes = event_panes(log.where(is_page_request()), ["url"], windows)
+    return top_of_many(panes, "url", windows, n)
 
 
 def request_panes(
@@ -69,7 +69,9 @@ def request_panes(
     ``clocked`` is the whole log with its arrival ``clock``, which asset requests move as well.
     """
     requests = clocked.where(is_page_request())
-    return lateness.lateness_panes(requests, ["url"], windows, patience.delay_s, patience.lateness_s)
+    return lateness.lateness_panes(
+        requests, ["url"], windows, patience.delay_s, patience.lateness_s
+    )
 
 
 def counts_with_lateness(
@@ -83,16 +85,21 @@ def lost_requests(
     clocked: DataFrame, windows: Sliding = PAGE_WINDOWS, patience: Patience = PAGE_PATIENCE
 ) -> DataFrame:
     """The page requests that came too late for all their windows, with the watermark they met."""
-    lost = clocked.where(is_page_request() & lateness.misses_every_window(windows, patience.total_s))
+    is_too_late = lateness.misses_every_window(windows, patience.total_s)
+    lost = clocked.where(is_page_request() & is_too_late)
     watermark = lateness.watermark(patience.delay_s).alias("watermark_ts")
     return lost.select("seq", "ip", "user_id", "url", "ts", watermark)
 
 
-def rank_revisions(panes: DataFrame, windows: Sliding = PAGE_WINDOWS, n: int = TOP_PAGES) -> DataFrame:
-    """From ``request_panes``, the ranks whose url or count changed after first being published."""
+def versioned_panes(panes: DataFrame) -> DataFrame:
+    """Split ``request_panes`` into the ``cnt`` of the ``first`` and of the ``final`` version."""
     versions = F.stack(F.lit(2), F.lit("first"), "on_time_cnt", F.lit("final"), "cnt")
     both = panes.select("url", "first_end", "last_end", versions.alias("version", "cnt"))
-    ranks = top_per_window(both.where("cnt > 0"), "url", windows, n, groups=["version"])
+    return both.where("cnt > 0")
+
+
+def rank_revisions(ranks: DataFrame) -> DataFrame:
+    """From rankings per window and ``version``, the ranks whose url or count was corrected."""
     entries = [
         F.max(F.when(F.col("version") == version, F.col(name))).alias(f"{version}_{name}")
         for version in ("first", "final")
@@ -142,7 +149,7 @@ def heavy_hitters(log: DataFrame, share: float = 0.01, size_s: int = HOUR) -> Da
 
 
 def transitions(log: DataFrame, max_pause_s: float = 30 * MINUTE) -> DataFrame:
-    """Moves of an address from one page to a different one, and each move's ``share`` of its page."""
+    """Moves of an address from one page to another, and each move's ``share`` of its page."""
     requests = log.where(is_page_request() & known("ip"))
     steps = Timeline.of(requests, ["ip"]).lag(F.struct("url", "ts"), "previous").rows
     is_move = (F.col("url") != F.col("previous.url")) & (

@@ -71,9 +71,10 @@ def matching_pairs(
     lower_s: float = -JOIN_WAITS.receipt_s,
     upper_s: float = JOIN_WAITS.pay_s,
 ) -> DataFrame:
-    """Every payment and receipt of one transaction with a gap within the bounds; also on streams."""
+    """Every payment and receipt of a transaction with a gap within the bounds; also on streams."""
     sides = pay_side(order_events), receipt_side(receipts)
-    return interval_join(*sides, ["tx_id"], ("pay_ts", "receipt_ts"), lower_s, upper_s).select(_PAIR)
+    pairs = interval_join(*sides, ["tx_id"], ("pay_ts", "receipt_ts"), lower_s, upper_s)
+    return pairs.select(_PAIR)
 
 
 def reconcile(entries: DataFrame, waits: Waits = RECONCILE_WAITS) -> DataFrame:
@@ -118,17 +119,15 @@ def match_one_to_one(entries: DataFrame, waits: Waits = RECONCILE_WAITS) -> Data
 def unmatched_pays(entries: DataFrame, waits: Waits = RECONCILE_WAITS) -> DataFrame:
     """The payments that no receipt confirmed in time, with the time of the nearest receipt."""
     leads = _leads(entries, waits).where(~F.col("is_receipt"))
-    return leads.selectExpr(
-        "seq AS pay_seq", "tx_id", "order_id", "ts AS pay_ts", "nearest AS nearest_receipt_ts"
-    )
+    own = ["seq AS pay_seq", "tx_id", "order_id", "ts AS pay_ts"]
+    return leads.selectExpr(*own, "nearest AS nearest_receipt_ts")
 
 
 def unmatched_receipts(entries: DataFrame, waits: Waits = RECONCILE_WAITS) -> DataFrame:
     """The receipts that no payment explains in time, with the time of the nearest payment."""
     leads = _leads(entries, waits).where("is_receipt")
-    return leads.selectExpr(
-        "seq AS receipt_seq", "tx_id", "pay_channel", "ts AS receipt_ts", "nearest AS nearest_pay_ts"
-    )
+    own = ["seq AS receipt_seq", "tx_id", "pay_channel", "ts AS receipt_ts"]
+    return leads.selectExpr(*own, "nearest AS nearest_pay_ts")
 
 
 def channel_summary(entries: DataFrame) -> DataFrame:
@@ -223,7 +222,7 @@ def double_charges(order_events: DataFrame) -> DataFrame:
 
 
 def _with_counterparts(entries: DataFrame) -> DataFrame:
-    """Add the microseconds ``since_other`` and ``until_other`` row of the transaction's other side."""
+    """Add the microseconds ``since_other`` and ``until_other`` side of the same transaction."""
     now, is_receipt = F.unix_micros("ts"), F.col("is_receipt")
     pay, receipt = F.when(~is_receipt, now), F.when(is_receipt, now)
     timeline = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.filters import is_view, known
-from shopstream.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER, bit_position
+from shopstream.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER, bit_position, word_and_bit
 from shopstream.functions.time import DAY, HOUR, MINUTE, date_at, floor_to, period_end
 from shopstream.operators.windows import Sliding, sliding_distinct, tumbling, tumbling_count
 from shopstream.plans.lineage import materialize
@@ -16,9 +16,6 @@ from shopstream.plans.timeline import Timeline
 # The dashboard shows the last hour, every five minutes.
 DASHBOARD_WINDOWS = Sliding(HOUR, 5 * MINUTE)
 
-# The bits in one value of Spark's bitmap aggregates.
-_CHUNK_BITS = 32_768
-
 
 def visitor_views(behavior: DataFrame) -> DataFrame:
     """The views of known users."""
@@ -33,6 +30,16 @@ def page_views(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
     return tumbling_count(behavior.where(is_view()), [], size_s)
 
 
+def page_views_salted(behavior: DataFrame, size_s: int = HOUR, salts: int = 10) -> DataFrame:
+    """``page_views`` of a table in two stages, with ``salts`` tasks adding up each period's counts.
+
+    This pays only when a period is read by so many tasks that even their counts swamp one.
+    """
+    views = behavior.where(is_view()).withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)))
+    parts = tumbling_count(views, ["salt"], size_s)
+    return parts.groupBy("window_end").agg(F.sum("cnt").alias("cnt"))
+
+
 def visits(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
     """One row per period and user with a view in it."""
     window_end = period_end("ts", size_s).alias("window_end")
@@ -58,20 +65,18 @@ def visitor_bitmaps(
 ) -> DataFrame:
     """Each period's bitmap of hashed user ids, of a table or a stream.
 
-    The bitmap is held as numbered chunks of 4 KiB that are spread over the cluster; chunks with no
-    bit set are left out.
+    The bitmap is held as the ``bits`` of numbered 64-bit words that are spread over the cluster;
+    a ``word`` with no bit set is left out.
     """
-    hashed = visitor_views(behavior).select(
-        "ts", bit_position(F.col("user_id"), bits, multiplier).alias("position")
-    )
-    placed = hashed.withColumn("chunk", F.floor(F.col("position") / _CHUNK_BITS))
-    bitmap = F.bitmap_construct_agg(F.col("position") % _CHUNK_BITS).alias("bitmap")
-    return tumbling(placed, ["chunk"], size_s, bitmap)
+    position = bit_position("user_id", bits, multiplier).alias("position")
+    word, bit = word_and_bit(F.col("position"))
+    placed = visitor_views(behavior).select("ts", position).withColumn("word", word)
+    return tumbling(placed, ["word"], size_s, F.bit_or(bit).alias("bits"))
 
 
 def count_bits(bitmaps: DataFrame) -> DataFrame:
     """``uv`` per period from ``visitor_bitmaps``. Users who share a bit count once."""
-    return bitmaps.groupBy("window_end").agg(F.sum(F.bitmap_count("bitmap")).alias("uv"))
+    return bitmaps.groupBy("window_end").agg(F.sum(F.bit_count("bits")).alias("uv"))
 
 
 def running_visitors(
@@ -81,7 +86,7 @@ def running_visitors(
     multiplier: int = HASH_MULTIPLIER,
 ) -> DataFrame:
     """Every view that set a new bit on arrival, with its period's ``uv`` at that moment."""
-    position = bit_position(F.col("user_id"), bits, multiplier)
+    position = bit_position("user_id", bits, multiplier)
     firsts = (
         visitor_views(behavior)
         .groupBy(period_end("ts", size_s).alias("window_end"), position)
@@ -97,9 +102,9 @@ def bitmap_accuracy(
     sizes: Sequence[int] = (2**10, 2**16, 2**22, BITMAP_BITS),
     multiplier: int = HASH_MULTIPLIER,
 ) -> DataFrame:
-    """Per hour and bitmap size: exact visitors, the bitmap's count, and the share that it misses."""
+    """Per hour and bitmap size: exact visitors, the bitmap's count, and the share it misses."""
     hashed = visits(behavior).select(
-        "window_end", bit_position(F.col("user_id"), math.lcm(*sizes), multiplier).alias("hash")
+        "window_end", bit_position("user_id", math.lcm(*sizes), multiplier).alias("hash")
     )
     return (
         hashed.withColumn("bitmap_bits", F.explode(F.lit(list(sizes)).cast("array<long>")))
@@ -119,7 +124,7 @@ def hourly_sketches(behavior: DataFrame, precision: int = 14) -> DataFrame:
 
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
-    """Approximate ``uv`` at the ``grain`` of an hour, a day and all time, from the sketches alone."""
+    """Approximate ``uv`` at the ``grain`` of an hour, a day and all time, from sketches alone."""
     hour_end = F.col("window_end")
     day_end = floor_to(hour_end - 1, DAY) + DAY
     grains = [F.lit("hour"), hour_end, F.lit("day"), day_end, F.lit("all"), F.lit(None)]
@@ -146,7 +151,8 @@ def retention(behavior: DataFrame) -> DataFrame:
     returns = (
         visit_days(behavior)
         .withColumn("cohort_date", first_visit)
-        .groupBy("cohort_date", F.datediff("visit_date", "cohort_date").cast("long").name("days_later"))
+        .withColumn("days_later", F.datediff("visit_date", "cohort_date").cast("long"))
+        .groupBy("cohort_date", "days_later")
         .agg(F.count("*").alias("uv"))
     )
     sized = returns.withColumn("cohort_size", F.max("uv").over(Window.partitionBy("cohort_date")))

@@ -1,5 +1,7 @@
 """The hash that gives each visitor a position in a bitmap."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,23 +9,31 @@ from pyspark.sql import functions as F
 BITMAP_BITS = 2**29
 HASH_MULTIPLIER = 61
 
-_LONGEST_ID = len(str(-(2**63)))
+_MOST_DIGITS = len(str(2**63))
 _MAX_BITS = 2**52
 
 
 def bit_position(
-    user_id: Column, bits: int = BITMAP_BITS, multiplier: int = HASH_MULTIPLIER
+    user_id: str, bits: int = BITMAP_BITS, multiplier: int = HASH_MULTIPLIER
 ) -> Column:
     """Polynomial hash, modulo ``bits``, of the character codes of an id written in decimal.
 
-    The powers of the multiplier are reduced beforehand, which makes the hash one flat sum: it
-    compiles with the rest of the stage and cannot overflow. Places beyond the text add zero.
+    The hash is linear, so it is that of a text of zeros with the id's length and sign, plus each
+    digit times its weight. That is one flat sum, which compiles with the rest of the stage and
+    cannot overflow.
     """
     if not 0 < bits <= _MAX_BITS:
         raise ValueError(f"bits must be between 1 and {_MAX_BITS}, got {bits}")
-    backwards = F.reverse(user_id.cast("string"))
-    terms = (
-        F.ascii(F.substring(backwards, place + 1, 1)).cast("long") * pow(multiplier, place, bits)
-        for place in range(_LONGEST_ID)
-    )
-    return sum(terms) % bits
+    weights = [pow(multiplier, place, bits) for place in range(_MOST_DIGITS + 1)]
+    zeros = list(accumulate((ord("0") * weight for weight in weights), initial=0))
+    signed_zeros = [0, *(digits + ord("-") * weight for digits, weight in zip(zeros, weights))]
+    number, length = f"`{user_id}`", f"length(string(`{user_id}`))"
+    blank = f"if({number} < 0, array{tuple(signed_zeros)}, array{tuple(zeros)})[{length}]"
+    digits = (f"{number} div {10**place} % 10 * {weights[place]}" for place in range(_MOST_DIGITS))
+    return F.expr(f"({blank} + abs({' + '.join(digits)})) % {bits}")
+
+
+def word_and_bit(position: Column) -> tuple[Column, Column]:
+    """The number of the 64-bit word that holds a position, and that word with only its bit set."""
+    place = position.bitwiseAND(63).cast("int")
+    return F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place)

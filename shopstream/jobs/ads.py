@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopstream.analytics import ads
 from shopstream.analytics.ads import AD_WINDOWS, CAP_KEY, DAILY_CAP, ClickCap
 from shopstream.functions.time import DAY
-from shopstream.operators.changes import changelog
+from shopstream.operators.changes import as_adds, changelog
 from shopstream.operators.windows import Sliding
 from shopstream.plans.lineage import materialize
 from shopstream.plans.skew import Lookup
@@ -38,14 +38,16 @@ class EarliestClicks:
     def add(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Judge a micro-batch, and return the changelog of the passed and warned clicks."""
         new = materialize(ads.dated_clicks(clicks, self._cap).drop("city"))
-        before = self._table.read(batch_id, periods=[])
-        if batch_id > 0:
-            periods = touched_periods(new, F.unix_seconds("ts"), DAY)
-            before = materialize(current_rows(self._table, new, CAP_KEY, batch_id, periods))
-        judged = ads.judge_clicks(before.drop("status").unionByName(new), self._cap)
-        after = judged.where("status != 'dropped'").select(before.columns)
+        if batch_id == 0:
+            return self._table.apply(as_adds(self._earliest(new)), batch_id)
+        periods = touched_periods(new, F.unix_seconds("ts"), DAY)
+        before = materialize(current_rows(self._table, new, CAP_KEY, batch_id, periods))
+        after = self._earliest(before.drop("status").unionByName(new)).select(before.columns)
         return self._table.apply(changelog(before, after), batch_id)
 
+    def _earliest(self, clicks: DataFrame) -> DataFrame:
+        return ads.judge_clicks(clicks, self._cap).where("status != 'dropped'")
+
 
 class DailyCounts:
     """The number of clicks of every user, ad and day."""
@@ -72,10 +74,9 @@ def ad_province(
     Writes ``province_counts``, and ``warnings`` with one row per user, ad and day over the cap.
     """
     run.pin("ad_province", cap=cap, windows=windows)
-    earliest, panes = EarliestClicks(run, cap), PaneLog(run, ["province STRING"], windows)
-    counts = run.upsert_table(
-        "province_counts", "window_end BIGINT, province STRING, cnt BIGINT", ["window_end", "province"]
-    )
+    earliest, panes = EarliestClicks(run, cap), PaneLog(run, {"province": "STRING"}, windows)
+    schema = "window_end BIGINT, province STRING, cnt BIGINT"
+    counts = run.upsert_table("province_counts", schema, ["window_end", "province"])
     warnings = run.upsert_table(
         "warnings", f"{_CAP_KEY}, seq BIGINT, ts TIMESTAMP, message STRING", CAP_KEY
     )
@@ -87,7 +88,7 @@ def ad_province(
 
         passed = changes.where("status = 'passed'").groupBy("province", *windows.pane())
         gains = passed.agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("cnt"))
-        totals = panes.add(gains, batch_id).changed_totals(["province"])
+        totals = panes.add(gains, batch_id)
         counts.apply(totals.withColumn("is_add", F.col("cnt") > 0), batch_id)
 
     run.each_batch("province_counts", run.events(source, AD), count)
@@ -108,11 +109,13 @@ def cap_clicks_live(run: Runner, source: str, *, cap: ClickCap = DAILY_CAP) -> A
         clicks = ads.dated_clicks(in_arrival_order(run, batch, batch_id).rows, cap)
         resumed = daily.add(clicks, batch_id).where("clicks_before > 0")
         numbered = Timeline.of(clicks, CAP_KEY, ["seq"]).numbered("nth").rows
-        continued = Lookup(resumed.select(*CAP_KEY, "clicks_before"), CAP_KEY).join(numbered, "left")
+        earlier = Lookup(resumed.select(*CAP_KEY, "clicks_before"), CAP_KEY)
+        continued = earlier.join(numbered, "left")
         decided = continued.withColumn("click_no", F.zeroifnull("clicks_before") + F.col("nth"))
         table.append(decided.withColumn("status", cap.status()), batch_id)
 
-    run.each_batch("clicks", run.stream(source, SCHEMAS["ad_clicks"]), decide)
+    clicks = run.stream(source, SCHEMAS["ad_clicks"]).drop("province", "city")
+    run.each_batch("clicks", clicks, decide)
     return table
 
 

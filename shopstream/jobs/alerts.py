@@ -1,7 +1,5 @@
 """The click, login and order detectors, run together into one alert table."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,27 +7,13 @@ from shopstream.analytics.ads import DAILY_CAP, ClickCap
 from shopstream.analytics.logins import PAIR_GAP_S, fail_pairs
 from shopstream.analytics.orders import PAY_TIMEOUT_S, create_outcomes, creates_and_pays
 from shopstream.jobs.ads import EarliestClicks
+from shopstream.sinks.tables import LabeledTable
 from shopstream.sources.archive import SCHEMAS
-from shopstream.streaming.revisions import keep_revised
+from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
-_ALERT = {"source_seq": "BIGINT", "subject_id": "BIGINT", "alert_ts": "TIMESTAMP"}
-
-
-class AlertTable:
-    """One table with a folder per label, each written by its own detector at its own pace."""
-
-    def __init__(self, run: Runner):
-        schema = ", ".join(f"{name} {kind}" for name, kind in _ALERT.items())
-        self.labels = {
-            label: run.upsert_table(f"alerts/label={label}", schema, ["source_seq"])
-            for label in ("blacklist", "login_fail", "order_timeout")
-        }
-
-    def read(self) -> DataFrame:
-        """The current alerts of all labels."""
-        parts = [t.read().select(F.lit(label).alias("label"), "*") for label, t in self.labels.items()]
-        return reduce(DataFrame.unionByName, parts)
+_ALERT = ["source_seq", "subject_id", "alert_ts"]
+_SCHEMA = "source_seq BIGINT, subject_id BIGINT, alert_ts TIMESTAMP"
 
 
 def labeled_alerts(
@@ -41,14 +25,17 @@ def labeled_alerts(
     cap: ClickCap = DAILY_CAP,
     gap_s: float = PAIR_GAP_S,
     timeout_s: int = PAY_TIMEOUT_S,
-) -> AlertTable:
+) -> LabeledTable:
     """From three typed event streams, keep ``alerts`` on click fraud, failed logins and timeouts.
 
     An alert names the event that raised it, the user or order that it is about, and its time.
     """
     run.pin("labeled_alerts", cap=cap, gap_s=gap_s, timeout_s=timeout_s)
-    table, earliest = AlertTable(run), EarliestClicks(run, cap)
-    blacklist, login_fail, order_timeout = table.labels.values()
+    table, earliest = LabeledTable(run.spark, f"{run.output}/alerts"), EarliestClicks(run, cap)
+    blacklist, login_fail, order_timeout = (
+        table.create(label, _SCHEMA, key=["source_seq"])
+        for label in ("blacklist", "login_fail", "order_timeout")
+    )
 
     def warn(batch: DataFrame, batch_id: int) -> None:
         warned = earliest.add(batch, batch_id).where("status = 'warned'")
@@ -65,7 +52,8 @@ def labeled_alerts(
 
     run.each_batch("clicks", run.stream(clicks, SCHEMAS["ad_clicks"]), warn)
     attempts = run.stream(logins, SCHEMAS["logins"]).drop("ip")
-    keep_revised(run, "attempts", attempts, login_fail, failures, ["user_id"], gap_s)
+    keep_revised(run, "attempts", attempts, Detector(failures, ["user_id"], gap_s), login_fail)
     events = creates_and_pays(run.stream(orders, SCHEMAS["order_events"])).drop("tx_id")
-    keep_revised(run, "order_events", events, order_timeout, timeouts, ["order_id"], timeout_s)
+    unpaid = Detector(timeouts, ["order_id"], timeout_s, due=F.col("alert_ts"))
+    keep_revised(run, "order_events", events, unpaid, order_timeout)
     return table

@@ -1,9 +1,11 @@
 """Bring log files into tables."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.analytics.feed_health import validation_report
 from shopstream.sinks.tables import AppendTable, Table
-from shopstream.sources.feeds import FEEDS, OnError, parse, rejects, validation_report
+from shopstream.sources.feeds import FEEDS, OnError, parse, rejects
 from shopstream.streaming.runner import Runner
 
 
@@ -28,16 +30,20 @@ def ingest(run: Runner, source: str, *, feed: str, on_error: OnError = "fail") -
 def quarantine(run: Runner, source: str) -> AppendTable:
     """Validate the lines of all feeds.
 
-    Writes ``quarantine``, the rejected lines in a folder per feed, and ``report``, the numbers of
-    lines read, valid and rejected per feed.
+    Writes ``quarantine``, the rejected lines with their reason in a folder per feed, and
+    ``report``, the numbers of lines read, valid and rejected per load and feed.
     """
     run.pin("quarantine")
-    lines = run.lines(source)
-    label = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise("unknown")
-    rejected = rejects(lines).withColumn("label", label)
-    table = run.append_table("quarantine", rejected.schema, label="label")
-    run.each_batch("quarantine", rejected, table.append)
-    schema = "feed STRING, lines_read BIGINT, valid BIGINT, rejected BIGINT"
-    report = run.upsert_table("report", schema, key=["feed"])
-    run.each_batch("report", validation_report(lines), report.upsert, mode="update")
+    schema = "seq BIGINT, feed STRING, reason STRING, line STRING, label STRING"
+    table = run.append_table("quarantine", schema, label="label")
+    report = run.append_table(
+        "report", "feed STRING, lines_read BIGINT, valid BIGINT, rejected BIGINT"
+    )
+
+    def validate(lines: DataFrame, batch_id: int) -> None:
+        label = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise("unknown")
+        rejected = table.append(rejects(lines).withColumn("label", label), batch_id)
+        report.append(validation_report(lines, rejected), batch_id)
+
+    run.each_batch("quarantine", run.lines(source), validate)
     return table

@@ -10,7 +10,7 @@ from shopstream.operators.lateness import is_behind
 from shopstream.sinks.tables import UpsertTable
 from shopstream.sources.feeds import LOGIN
 from shopstream.streaming.clock import in_arrival_order
-from shopstream.streaming.revisions import keep_revised
+from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
 
@@ -20,8 +20,9 @@ def login_fail_pairs(run: Runner, source: str, *, gap_s: float = PAIR_GAP_S) ->
     A late line takes its place by time: it can raise an alert, or retract one that it separates.
     """
     run.pin("login_fail_pairs", gap_s=gap_s)
-    alerts, detect = _alerts_table(run), partial(logins.fail_pairs, gap_s=gap_s)
-    keep_revised(run, "attempts", _attempts(run, source), alerts, detect, ["user_id"], gap_s)
+    alerts, attempts = _alerts_table(run), _attempts(run, source)
+    pairs = Detector(partial(logins.fail_pairs, gap_s=gap_s), ["user_id"], gap_s)
+    keep_revised(run, "attempts", attempts, pairs, alerts)
     return alerts
 
 
@@ -44,7 +45,8 @@ def login_fail_streaks(
         return in_arrival_order(run, batch, batch_id).clocked().where(~is_behind(delay_s))
 
     detect = partial(logins.fail_streaks, length=length, within_s=within_s)
-    keep_revised(run, "attempts", attempts, alerts, detect, ["user_id"], within_s, admit=in_time)
+    streaks = Detector(detect, ["user_id"], within_s)
+    keep_revised(run, "attempts", attempts, streaks, alerts, admit=in_time)
     return alerts
 
 

@@ -42,10 +42,10 @@ def _count(
 ) -> UpsertTable:
     schema = "window_end BIGINT, channel STRING, behavior STRING, cnt BIGINT"
     table = run.upsert_table("campaign_counts", schema, ["window_end", *keys])
-    panes = PaneLog(run, [f"{key} STRING" for key in keys], windows)
+    panes = PaneLog(run, dict.fromkeys(keys, "STRING"), windows)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        totals = panes.add(count_panes(batch, keys, windows), batch_id).changed_totals(keys)
+        totals = panes.add(count_panes(batch, keys, windows), batch_id)
         table.upsert(totals if keys else label_totals(totals), batch_id)
 
     events = run.stream(source, SCHEMAS["marketing_events"]).where(is_promotion(excluded))

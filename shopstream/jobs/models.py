@@ -19,8 +19,8 @@ log = logging.getLogger(__name__)
 def score_click_fraud(run: Runner, clicks: str, labels: str) -> AppendTable:
     """Write every ad clicker's fraud ``scores``, and their quality on the held-out verdicts."""
     run.pin("score_click_fraud", clicks=clicks, labels=labels)
-    verdicts = _read(run, labels, "fraud_labels")
-    scores = _store(run, "scores", click_fraud.fraud_scores(_read(run, clicks, "ad_clicks"), verdicts))
+    events, verdicts = _read(run, clicks, "ad_clicks"), _read(run, labels, "fraud_labels")
+    scores = _store(run, "scores", click_fraud.fraud_scores(events, verdicts))
     _report(run, click_fraud.holdout_quality(scores.read(), verdicts))
     return scores
 

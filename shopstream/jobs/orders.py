@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from shopstream.analytics import orders
 from shopstream.analytics.orders import PAY_TIMEOUT_S
 from shopstream.functions.filters import known
+from shopstream.functions.time import shift
 from shopstream.operators.spans import spans
 from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import ARCHIVE_BATCH, AppendTable, UpsertTable
 from shopstream.sources.archive import SCHEMAS
 from shopstream.sources.feeds import ORDER
 from shopstream.streaming.clock import in_arrival_order
+from shopstream.streaming.deadlines import WhenDue
 from shopstream.streaming.history import with_stored
 from shopstream.streaming.merges import merge_into
-from shopstream.streaming.revisions import keep_revised
+from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
 _STATUS = "order_id BIGINT, create_ts TIMESTAMP, pay_ts TIMESTAMP, status STRING"
@@ -25,8 +27,8 @@ _STATUS = "order_id BIGINT, create_ts TIMESTAMP, pay_ts TIMESTAMP, status STRING
 def order_timeout(run: Runner, source: str, *, timeout_s: int = PAY_TIMEOUT_S) -> UpsertTable:
     """Follow each create to its payment or timeout, in ``outcomes`` with a folder for each.
 
-    A create that is still waiting stands as a timeout, with its ``timeout_ts`` in the future,
-    until a pay retracts that.
+    A timeout is reported when the time is up or the input ends. A late line retracts it if it
+    shows that the order was paid in time.
     """
     run.pin("order_timeout", timeout_s=timeout_s)
     outcomes = run.upsert_table(
@@ -38,19 +40,33 @@ def order_timeout(run: Runner, source: str, *, timeout_s: int = PAY_TIMEOUT_S) -
     )
     events = orders.creates_and_pays(run.events(source, ORDER)).drop("tx_id")
     detect = partial(orders.create_outcomes, timeout_s=timeout_s)
-    keep_revised(run, "order_events", events, outcomes, detect, ["order_id"], timeout_s)
+    creates = Detector(detect, ["order_id"], timeout_s, due=F.col("timeout_ts"))
+    keep_revised(run, "order_events", events, creates, outcomes)
     return outcomes
 
 
 def order_status(run: Runner, source: str, *, timeout_s: int = PAY_TIMEOUT_S) -> UpsertTable:
     """Keep ``order_status``: one current row per order, which late lines may revise.
 
-    Each version is delivered under the label ``paid`` or ``exception``.
+    A row is delivered under the label ``paid`` or ``exception``, and withdrawn from the other. An
+    unpaid order appears when its time is up or the input ends.
     """
     run.pin("order_status", timeout_s=timeout_s)
-    table = run.upsert_table("order_status", f"{_STATUS}, label STRING", ["order_id"], label="label")
-    statuses = orders.order_status(run.events(source, ORDER), timeout_s)
-    run.each_batch("order_status", statuses.select("*", _label()), table.upsert, mode="update")
+    schema = f"{_STATUS}, label STRING"
+    table = run.upsert_table("order_status", schema, ["order_id"], label="label")
+    deadline = F.when(F.col("pay_ts").isNull(), shift("create_ts", timeout_s))
+    when_due = WhenDue(run, "orders", table, deadline)
+
+    def deliver(statuses: DataFrame, batch_id: int) -> None:
+        if run.is_continuous:
+            statuses = materialize(statuses)
+        changes = statuses.withColumn("label", F.explode(F.lit(["paid", "exception"])))
+        changes = changes.withColumn("is_add", F.col("label") == _label())
+        times = statuses.select(F.greatest("create_ts", "pay_ts").alias("ts"))
+        when_due.apply(changes if batch_id else changes.where("is_add"), times, batch_id)
+
+    updates = orders.order_status(run.events(source, ORDER), timeout_s)
+    run.each_batch("order_status", updates, deliver, mode="update")
     return table
 
 
@@ -88,7 +104,7 @@ def order_verdicts_live(
     when the landed files have been processed expires too.
     """
     run.pin("order_verdicts_live", timeout_s=timeout_s)
-    # Micro-batch n issues its verdicts as batch 2n, and an end of input after it as batch 2n + 1.
+    # Micro-batch n issues its verdicts as batch 2n + 1, and an end of input after it as 2n + 2.
     schema = "order_id BIGINT, status STRING, create_seq BIGINT, pay_seq BIGINT, label STRING"
     verdicts = run.append_table("verdicts", schema, label="label")
     waiting = run.append_table(
@@ -99,7 +115,7 @@ def order_verdicts_live(
         verdicts.append(orders.live_verdicts(waits).select("*", _label()), step)
 
     def left_waiting_by(batch_id: int) -> DataFrame:
-        has_expired = verdicts.complete(2 * batch_id + 1)
+        has_expired = verdicts.complete(2 * batch_id + 2)
         return waiting.empty() if has_expired else waiting.read_batch(batch_id)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +124,7 @@ def order_verdicts_live(
         events = materialize(left_waiting_by(batch_id - 1).unionByName(events))
         waits = materialize(spans(events, "order_id"))
         goes_on = ~F.col("closed") & (F.col("deadline") >= F.lit(arrivals.clock_after))
-        issue(waits.where(~goes_on), 2 * batch_id)
+        issue(waits.where(~goes_on), 2 * batch_id + 1)
         waiting.append(waits.where(goes_on), batch_id)
 
     stream = run.stream(source, SCHEMAS["order_events"]).where(known("order_id", "ts"))
@@ -117,7 +133,7 @@ def order_verdicts_live(
         run.wait()
         if batch_ids := waiting.batch_ids():
             unmet = {"closed": F.lit(False), "last_seq": F.lit(None), "last_deadline": F.lit(None)}
-            issue(left_waiting_by(max(batch_ids)).withColumns(unmet), 2 * max(batch_ids) + 1)
+            issue(left_waiting_by(max(batch_ids)).withColumns(unmet), 2 * max(batch_ids) + 2)
     return verdicts
 
 

@@ -2,12 +2,15 @@
 
 from functools import partial
 
+from pyspark.sql import functions as F
+
 from shopstream.analytics import payments
 from shopstream.analytics.payments import JOIN_WAITS, RECONCILE_WAITS, Waits
+from shopstream.functions.time import shift
 from shopstream.sinks.tables import Table, UpsertTable
 from shopstream.sources.feeds import ORDER, RECEIPT
 from shopstream.streaming.clock import limit_lateness
-from shopstream.streaming.revisions import keep_revised
+from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
 
@@ -16,7 +19,8 @@ def reconcile(
 ) -> UpsertTable:
     """Keep ``reconciliation``: matched pairs and both sides' leftovers, with a folder for each.
 
-    A row stands as unmatched until its partner arrives, however late, and retracts that.
+    A row is reported as unmatched when its wait is over or the input ends. A partner that arrives
+    after that, however late, retracts the report.
     """
     run.pin("reconcile", waits=waits)
     table = run.upsert_table(
@@ -28,7 +32,9 @@ def reconcile(
     )
     ledger = payments.ledger(run.events(orders, ORDER), run.events(receipts, RECEIPT))
     detect, reach_s = partial(payments.reconcile, waits=waits), max(waits.pay_s, waits.receipt_s)
-    keep_revised(run, "ledger", ledger, table, detect, ["tx_id"], reach_s)
+    wait_end = F.coalesce(shift("pay_ts", waits.pay_s), shift("receipt_ts", waits.receipt_s))
+    due = F.when(F.col("status") != "matched", wait_end)
+    keep_revised(run, "ledger", ledger, Detector(detect, ["tx_id"], reach_s, due), table)
     return table
 
 

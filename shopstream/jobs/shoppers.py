@@ -14,7 +14,7 @@ from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import END_OF_TIME, AppendTable, UpsertTable
 from shopstream.sources.archive import SCHEMAS
 from shopstream.streaming.history import current_rows, not_yet_stored, touched_periods
-from shopstream.streaming.revisions import keep_revised
+from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
 _BEHAVIOR = SCHEMAS["behavior_events"]
@@ -64,8 +64,7 @@ def visitor_sessions(run: Runner, source: str, *, gap_s: int = SESSION_GAP_S) ->
 def cart_timeout(run: Runner, source: str, *, timeout_s: int = PAY_TIMEOUT_S) -> UpsertTable:
     """Keep ``abandoned_carts``: items put in the cart and not bought in time.
 
-    A cart that is still waiting is listed, with its ``timeout_ts`` in the future, until a buy
-    retracts it.
+    A cart is listed when its time is up or the input ends. A late buy retracts it.
     """
     run.pin("cart_timeout", timeout_s=timeout_s)
     table = run.upsert_table(
@@ -75,5 +74,6 @@ def cart_timeout(run: Runner, source: str, *, timeout_s: int = PAY_TIMEOUT_S) ->
     )
     events = run.stream(source, _BEHAVIOR).where(F.col("behavior").isin("cart", "buy"))
     detect = partial(shoppers.abandoned_carts, timeout_s=timeout_s)
-    keep_revised(run, "carts_and_buys", events, table, detect, ["user_id", "item_id"], timeout_s)
+    carts = Detector(detect, ["user_id", "item_id"], timeout_s, due=F.col("timeout_ts"))
+    keep_revised(run, "carts_and_buys", events.drop("category_id"), carts, table)
     return table

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.analytics import traffic
+from shopstream.functions.filters import is_view, known
 from shopstream.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER
 from shopstream.functions.time import DAY, HOUR, epoch_date
 from shopstream.operators import bloom
+from shopstream.operators.windows import tumbling_count
 from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import UpsertTable
 from shopstream.sources.archive import SCHEMAS
@@ -28,14 +30,12 @@ _KEY = ["window_end"]
 class VisitorLog:
     """Who has been seen in which period, so that each visitor is counted once across batches."""
 
-    def __init__(self, run: Runner, size_s: int):
+    def __init__(self, run: Runner):
         schema = "window_end BIGINT, user_id BIGINT"
         self._seen = run.append_table("state/visitors", schema, time="window_end")
-        self._size_s = size_s
 
-    def add(self, behavior: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch's visits, and return those of users who are new to their period."""
-        visits = traffic.visits(behavior, self._size_s)
+    def add(self, visits: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch's distinct visits, and return those of users who are new to the period."""
         new = not_yet_stored(self._seen, visits, visits.columns, batch_id)
         return self._seen.append(new, batch_id)
 
@@ -54,10 +54,10 @@ def page_views(
 def unique_visitors(run: Runner, source: str, *, size_s: int = HOUR) -> UpsertTable:
     """Keep ``unique_visitors``: the exact number of users with a view per period."""
     run.pin("unique_visitors", size_s=size_s)
-    table, visitors = _visitors_table(run), VisitorLog(run, size_s)
+    table, visitors = _visitors_table(run), VisitorLog(run)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        added = traffic.count_visitors(visitors.add(batch, batch_id))
+        added = traffic.count_visitors(visitors.add(traffic.visits(batch, size_s), batch_id))
         table.upsert(with_stored(table, added, batch_id).select(*_KEY, plus_stored("uv")), batch_id)
 
     run.each_batch("unique_visitors", run.events(source, BEHAVIOR), count)
@@ -79,15 +79,15 @@ def unique_visitors_bitmap(
     """
     run.pin("unique_visitors_bitmap", size_s=size_s, bits=bits, multiplier=multiplier)
     table = _visitors_table(run)
-    schema = "window_end BIGINT, chunk BIGINT, bitmap BINARY"
-    bitmaps = run.upsert_table("bitmaps", schema, [*_KEY, "chunk"], time="window_end")
+    schema = "window_end BIGINT, word BIGINT, bits BIGINT"
+    bitmaps = run.upsert_table("bitmaps", schema, [*_KEY, "word"], time="window_end")
 
-    def count(changed_chunks: DataFrame, batch_id: int) -> None:
-        chunks = bitmaps.upsert(changed_chunks, batch_id)
+    def count(changed_words: DataFrame, batch_id: int) -> None:
+        words = bitmaps.upsert(changed_words, batch_id)
         if batch_id > 0:
-            periods = touched_periods(chunks, F.col("window_end"))
-            chunks = current_rows(bitmaps, chunks, _KEY, batch_id + 1, periods)
-        table.upsert(traffic.count_bits(chunks), batch_id)
+            periods = touched_periods(words, F.col("window_end"))
+            words = current_rows(bitmaps, words, _KEY, batch_id + 1, periods)
+        table.upsert(traffic.count_bits(words), batch_id)
 
     behavior = limit_lateness(run.events(source, BEHAVIOR), max_lateness_s)
     updates = traffic.visitor_bitmaps(behavior, size_s, bits, multiplier)
@@ -103,11 +103,13 @@ def merge_hourly_traffic(run: Runner, archive: str, source: str) -> UpsertTable:
     run.pin("merge_hourly_traffic")
     schema = "window_end BIGINT, pv BIGINT, uv BIGINT, merge_action STRING"
     table = run.upsert_table("hourly_traffic", schema, _KEY, time="window_end")
-    visitors = VisitorLog(run, HOUR)
+    visitors = VisitorLog(run)
 
     def merge(behavior: DataFrame, batch_id: int) -> None:
-        views = traffic.page_views(behavior).withColumnRenamed("cnt", "pv")
-        newcomers = traffic.count_visitors(visitors.add(behavior, batch_id))
+        by_user = materialize(tumbling_count(behavior.where(is_view()), ["user_id"], HOUR))
+        views = by_user.groupBy(*_KEY).agg(F.sum("cnt").alias("pv"))
+        visits = by_user.where(known("user_id")).drop("cnt")
+        newcomers = traffic.count_visitors(visitors.add(visits, batch_id))
         added = views.join(newcomers, _KEY, "left").fillna(0)
         totals = [plus_stored("pv"), plus_stored("uv"), merge_action(batch_id)]
         table.upsert(with_stored(table, added, batch_id).select(*_KEY, *totals), batch_id)
@@ -138,15 +140,15 @@ def new_visitors(run: Runner, source: str) -> UpsertTable:
     run.pin("new_visitors")
     schema = "visit_date DATE, uv BIGINT, new_visitors BIGINT"
     table = run.upsert_table("daily_visitors", schema, ["visit_date"])
-    seen, visitors = run.append_table("seen", bloom.SCHEMA), VisitorLog(run, DAY)
+    seen, visitors = run.append_table("seen", bloom.SCHEMA), VisitorLog(run)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        visits = visitors.add(batch, batch_id)
+        visits = visitors.add(traffic.visits(batch, DAY), batch_id)
         firsts = visits.groupBy("user_id").agg(F.min("window_end").alias("window_end"))
         newcomers = materialize(bloom.strangers(firsts, "user_id", seen.read(batch_id)))
-        known = run.recall("known_users", batch_id, default=0) + newcomers.count()
-        run.remember("known_users", batch_id, known)
-        seen.append(bloom.build(newcomers, "user_id", bloom.words_for(known)), batch_id)
+        members = run.recall("known_users", batch_id, default=0) + newcomers.count()
+        run.remember("known_users", batch_id, members)
+        seen.append(bloom.build(newcomers, "user_id", bloom.words_for(members)), batch_id)
 
         arrivals = traffic.count_visitors(newcomers).withColumnRenamed("uv", "new_visitors")
         days = traffic.count_visitors(visits).join(arrivals, _KEY, "left").fillna(0)

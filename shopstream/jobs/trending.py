@@ -4,42 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.analytics import items, pages
-from shopstream.analytics.item_views_sql import View, rank_view, register_views
+from shopstream.analytics.item_views_sql import View, rank_view, register_views, views_of
 from shopstream.analytics.items import ITEM_WINDOWS, TOP_ITEMS
 from shopstream.analytics.pages import PAGE_PATIENCE, PAGE_WINDOWS, TOP_PAGES, Patience
-from shopstream.operators.changes import changelog
-from shopstream.operators.ranking import leaderboard, top_per_window
-from shopstream.operators.windows import Sliding
+from shopstream.functions.time import MINUTE, period_end
+from shopstream.operators.changes import changelog, replay
+from shopstream.operators.ranking import leaderboard, rank_messages
+from shopstream.operators.windows import (
+    Sliding,
+    count_panes,
+    growing_counts,
+    merge_panes,
+    sliding_count,
+)
 from shopstream.plans.lineage import materialize
-from shopstream.sinks.tables import UpsertTable
+from shopstream.sinks.tables import AppendTable, UpsertTable
 from shopstream.sources.archive import SCHEMAS
-from shopstream.sources.feeds import ACCESS, BEHAVIOR, parse, rejects
+from shopstream.sources.feeds import ACCESS, BEHAVIOR
 from shopstream.sources.topic import BEHAVIOR_TOPIC
 from shopstream.streaming.clock import in_arrival_order
-from shopstream.streaming.consumer import consume
-from shopstream.streaming.panes import PaneLog
+from shopstream.streaming.consumer import consume_events
+from shopstream.streaming.history import touched_periods
+from shopstream.streaming.panes import LiveRanking, PaneLog
 from shopstream.streaming.runner import Runner
 
-
-class LiveRanking:
-    """The tables ``ranking`` and ``leaderboards``, revised for every window that gets new counts."""
-
-    def __init__(self, run: Runner, entry: str, entry_type: str, windows: Sliding, n: int):
-        self.table = _ranking_table(run, f"{entry} {entry_type}")
-        self._boards = run.upsert_table(
-            "leaderboards", "window_end BIGINT, report STRING", ["window_end"], time="window_end"
-        )
-        self._panes = PaneLog(run, [f"{entry} {entry_type}"], windows)
-        self._entry, self._windows, self._n = entry, windows, n
-
-    def add(self, panes: DataFrame, batch_id: int) -> None:
-        """Retract the ranks that a micro-batch's panes overturn, and add those that replace them."""
-        touched = self._panes.add(panes, batch_id)
-        after = touched.only(top_per_window(touched.panes, self._entry, self._windows, self._n))
-        before = touched.only(self.table.read(batch_id, touched.earlier_periods()))
-        after = materialize(after)
-        self.table.apply(changelog(before, after), batch_id)
-        self._boards.upsert(leaderboard(after, self._entry), batch_id)
+_RANKED_ITEM = "window_end BIGINT, rank BIGINT, item_id BIGINT, cnt BIGINT"
 
 
 def hot_items(
@@ -53,24 +42,55 @@ def hot_items(
 ) -> UpsertTable:
     """Rank the most viewed items per sliding window from the behavior topic.
 
-    Writes ``ranking``, whose changes are a retract stream, ``leaderboards``, the consumed
-    ``messages``, and the invalid ones among them as ``message_rejects``.
+    Writes ``ranking``, one text per window as ``leaderboards``, the consumed ``messages``, and the
+    invalid ones among them as ``message_rejects``.
     """
     run.pin("hot_items", topic=topic, windows=windows, n=n)
-    ranking = LiveRanking(run, "item_id", "BIGINT", windows, n)
-    rejected = run.append_table(
-        "message_rejects", "partition_id BIGINT, msg_offset BIGINT, reason STRING, line STRING"
-    )
+    ranking = LiveRanking(run, "ranking", {"item_id": "BIGINT"}, windows, n)
+    boards = _leaderboards(run)
 
-    def count(messages: DataFrame, batch_id: int) -> None:
-        lines = messages.withColumns({"seq": F.col("msg_offset"), "feed": F.lit(BEHAVIOR.name)})
-        rejected.append(rejects(lines, BEHAVIOR), batch_id)
-        ranking.add(items.view_panes(parse(lines, BEHAVIOR, "drop"), windows), batch_id)
+    def count(behavior: DataFrame, batch_id: int) -> None:
+        revised = ranking.add(items.view_panes(behavior, windows), batch_id)
+        boards.upsert(leaderboard(revised, "item_id"), batch_id)
 
-    consume(run, source, topic, starting_offsets, then=count)
+    consume_events(run, source, topic, starting_offsets, BEHAVIOR, count)
     return ranking.table
 
 
+def hot_item_messages(
+    run: Runner,
+    source: str,
+    *,
+    topic: str = BEHAVIOR_TOPIC,
+    starting_offsets: str = "latest",
+    windows: Sliding = ITEM_WINDOWS,
+    n: int = TOP_ITEMS,
+    step_s: int = 5 * MINUTE,
+) -> AppendTable:
+    """Tell how the item ranking changes, as add and retract messages in ``ranking_messages``.
+
+    A backlog is worked off in steps of broker time, so consumers see the ranking move as it would
+    have live; ``as_of`` is the end of a step. Applying the messages in the order of ``batch``,
+    ``as_of`` and ``is_add`` gives the ranking of everything consumed.
+    """
+    run.pin("hot_item_messages", topic=topic, windows=windows, n=n)
+    log = PaneLog(run, {"item_id": "BIGINT"}, windows)
+    schema = f"as_of BIGINT, is_add BOOLEAN, {_RANKED_ITEM}"
+    sent = run.append_table("ranking_messages", schema, time="window_end")
+
+    def tell(behavior: DataFrame, batch_id: int) -> None:
+        views = items.item_views(behavior).withColumn("as_of", period_end("broker_ts", step_s))
+        steps = materialize(count_panes(views, ["item_id", "as_of"], windows))
+        new = log.store(merge_panes(steps.drop("as_of"), ["item_id"]), batch_id)
+        raised = growing_counts(log.earlier(new, batch_id), steps, ["item_id"], windows)
+        periods = touched_periods(new, F.col("last_end"), windows.size_s) if batch_id else []
+        standing = replay(sent.read(batch_id, periods).drop("as_of"))
+        sent.append(rank_messages(standing, raised, "item_id", n), batch_id)
+
+    consume_events(run, source, topic, starting_offsets, BEHAVIOR, tell)
+    return sent
+
+
 def hot_items_sql(
     run: Runner,
     source: str,
@@ -81,19 +101,26 @@ def hot_items_sql(
 ) -> UpsertTable:
     """Load behavior files, expose them as SQL views and rank the items over one of those views.
 
-    Writes ``events`` and ``ranking``. Each load ranks all events again, which suits occasional
-    loads; ``hot_items`` is the job for a continuous feed.
+    Writes ``events`` and ``ranking``. A load ranks only the windows that it adds views to.
     """
     run.pin("hot_items_sql", windows=windows, n=n)
     stream = run.events(source, BEHAVIOR)
     events = run.append_table("events", stream.schema, time="ts")
-    ranking = _ranking_table(run, "item_id BIGINT")
+    ranking = run.upsert_table("ranking", _RANKED_ITEM, ["window_end", "rank"], time="window_end")
+
+    def rank(behavior: DataFrame) -> DataFrame:
+        return rank_view(views_of(behavior, windows)[view], windows, n)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        events.append(batch, batch_id)
-        register_views(events.read(), windows)
-        ranked = rank_view(run.spark, view, windows, n)
-        ranking.apply(changelog(ranking.read(batch_id), ranked), batch_id)
+        new = items.item_views(events.append(batch, batch_id))
+        register_views(events.read(batch_id + 1), windows)
+        if batch_id == 0:
+            ranking.upsert(rank(new), batch_id)
+            return
+        periods = touched_periods(new, events.seconds, windows.size_s)
+        before, after = ranking.read(batch_id, periods), rank(events.read(batch_id + 1, periods))
+        touched = sliding_count(new, [], windows)
+        ranking.apply(changelog(before, after).join(touched, "window_end", "left_semi"), batch_id)
 
     # The views must also be there if nothing new has landed.
     register_views(events.read(), windows)
@@ -115,16 +142,17 @@ def hot_pages(
     for those that came too late for all their windows.
     """
     run.pin("hot_pages", windows=windows, patience=patience, n=n)
-    ranking = LiveRanking(run, "url", "STRING", windows, n)
+    ranking, boards = LiveRanking(run, "ranking", {"url": "STRING"}, windows, n), _leaderboards(run)
     late = run.append_table(
         "late_requests",
         "seq BIGINT, ip STRING, user_id STRING, url STRING, ts TIMESTAMP, watermark_ts TIMESTAMP",
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        log = materialize(in_arrival_order(run, batch, batch_id).clocked())
+        log = in_arrival_order(run, batch, batch_id).clocked()
         late.append(pages.lost_requests(log, windows, patience), batch_id)
-        ranking.add(pages.request_panes(log, windows, patience), batch_id)
+        revised = ranking.add(pages.request_panes(log, windows, patience), batch_id)
+        boards.upsert(leaderboard(revised, "url"), batch_id)
 
     run.each_batch("ranking", run.events(source, ACCESS), count)
     return ranking.table
@@ -143,7 +171,8 @@ def hot_page_revisions(
     Counts only grow, so a rank that has been corrected never returns to what was first published.
     """
     run.pin("hot_page_revisions", windows=windows, patience=patience, n=n)
-    panes = PaneLog(run, ["url STRING"], windows, measures=["on_time_cnt", "cnt"])
+    keys = {"version": "STRING", "url": "STRING"}
+    rankings = LiveRanking(run, "state/rankings", keys, windows, n)
     revisions = run.upsert_table(
         "revisions",
         "window_end BIGINT, rank BIGINT, first_url STRING, first_cnt BIGINT, "
@@ -153,13 +182,14 @@ def hot_page_revisions(
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         log = in_arrival_order(run, batch, batch_id).clocked()
-        touched = panes.add(pages.request_panes(log, windows, patience), batch_id)
-        revisions.upsert(touched.only(pages.rank_revisions(touched.panes, windows, n)), batch_id)
+        panes = pages.versioned_panes(pages.request_panes(log, windows, patience))
+        revisions.upsert(pages.rank_revisions(rankings.add(panes, batch_id)), batch_id)
 
-    run.each_batch("revisions", run.stream(source, SCHEMAS["access_log"]), revise)
+    requests = run.stream(source, SCHEMAS["access_log"]).drop("ip", "user_id")
+    run.each_batch("revisions", requests, revise)
     return revisions
 
 
-def _ranking_table(run: Runner, entry: str) -> UpsertTable:
-    schema = f"window_end BIGINT, rank BIGINT, {entry}, cnt BIGINT"
-    return run.upsert_table("ranking", schema, key=["window_end", "rank"], time="window_end")
+def _leaderboards(run: Runner) -> UpsertTable:
+    schema = "window_end BIGINT, report STRING"
+    return run.upsert_table("leaderboards", schema, ["window_end"], time="window_end")

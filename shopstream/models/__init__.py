@@ -1 +1 @@
-"""Models learned from the event tables. Fitting them again on the same rows gives the same result."""
+"""Models learned from the event tables. The same rows always give the same fit."""

@@ -36,7 +36,7 @@ def clicker_features(clicks: DataFrame) -> DataFrame:
 def fraud_scores(clicks: DataFrame, labels: DataFrame, holdout_every: int = 5) -> DataFrame:
     """A ``score`` from 0 to 1 for every clicker, and the ``label_use`` of their verdict.
 
-    The verdicts on users whose id is a multiple of ``holdout_every`` are kept for judging the model.
+    The verdicts on users whose id is a multiple of ``holdout_every`` are kept to judge the model.
     """
     features = clicker_features(clicks)
     use = (
@@ -51,4 +51,5 @@ def fraud_scores(clicks: DataFrame, labels: DataFrame, holdout_every: int = 5) -
 
 def holdout_quality(scores: DataFrame, labels: DataFrame) -> dict[str, Any]:
     """How well the scores rank the held-out verdicts."""
-    return ranking_quality(scores.where("label_use = 'holdout'").join(labels, "user_id"), "is_fraud")
+    held_out = scores.where("label_use = 'holdout'").join(labels, "user_id")
+    return ranking_quality(held_out, "is_fraud")

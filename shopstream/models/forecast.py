@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.filters import is_view, known
 from shopstream.functions.time import DAY, HOUR, date_at
 from shopstream.models.backtest import hold_out_last_day
+from shopstream.plans.lineage import materialize
 
 
 def forecast_views(behavior: DataFrame, prior_views: int = 5000) -> DataFrame:
@@ -19,16 +20,15 @@ def forecast_views(behavior: DataFrame, prior_views: int = 5000) -> DataFrame:
     cell = ["category_id", "hour"]
     hour = F.floor(F.pmod(F.unix_seconds("ts"), DAY) / HOUR).alias("hour")
     is_past = F.unix_seconds("ts") < days.target_start
-    seen = days.events.groupBy("category_id", hour).agg(
-        F.count_if(is_past).alias("past"), F.count_if(~is_past).alias("actual")
-    )
+    counts = [F.count_if(is_past).alias("past"), F.count_if(~is_past).alias("actual")]
+    seen = materialize(days.events.groupBy("category_id", hour).agg(*counts))
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(DAY // HOUR - 1))).alias("hour")
     grid = seen.where("past > 0").select("category_id").distinct().select("category_id", every_hour)
 
-    # These windows hold one row per hour of a category, or per category of an hour.
+    # Both the site's rhythm and a category's window hold one row per hour of the day.
+    site = seen.groupBy("hour").agg(F.sum("past").alias("site"))
     category = Window.partitionBy("category_id")
-    cells = grid.join(seen, cell, "left").fillna(0)
-    cells = cells.withColumn("site", F.sum("past").over(Window.partitionBy("hour")))
+    cells = grid.join(seen, cell, "left").join(F.broadcast(site), "hour", "left").fillna(0)
     site_share = F.col("site") / F.sum("site").over(category)
     views = F.sum("past").over(category)
     share = (F.col("past") + prior_views * site_share) / (views + prior_views)

@@ -38,17 +38,18 @@ class Recommender:
     """Learned from ``history``. The whole shop's shelf weighs as much as ``prior_items`` items."""
 
     def __init__(self, history: DataFrame, prior_items: float = 5.0):
-        self._seen = materialize(history.groupBy(*_PAIR).agg(F.min("category_id").alias("category")))
-        category = F.coalesce(F.mode("category", deterministic=True), F.lit(_NO_CATEGORY))
-        items = self._seen.groupBy("item_id").agg(category.alias("home"), F.count("*").alias("users"))
+        pairs = history.groupBy(*_PAIR).agg(F.min("category_id").alias("category"))
+        self._seen = materialize(pairs)
+        home = F.coalesce(F.mode("category", deterministic=True), F.lit(_NO_CATEGORY))
+        items = self._seen.groupBy("item_id").agg(home.alias("home"), F.count("*").alias("users"))
         items = Lookup(items, ["item_id"])
         shelves = F.explode(F.array("home", F.lit(_WHOLE_SHOP))).alias("shelf")
 
         stock = items.rows.select(shelves, "item_id", "users", (-F.col("users")).alias("fewer"))
         ordered = Timeline.of(stock, ["shelf"], ["fewer", "item_id"]).numbered("place")
-        shares = ordered.overall(shelf_users=total(F.col("users"))).rows.select(
-            "shelf", "place", "item_id", "users", (F.col("users") / F.col("shelf_users")).alias("share")
-        )
+        sized = ordered.overall(shelf_users=total(F.col("users"))).rows
+        share = (F.col("users") / F.col("shelf_users")).alias("share")
+        shares = sized.select("shelf", "place", "item_id", "users", share)
         self._stock = Lookup(shares, ["shelf", "place"])
         browsed = items.join(self._seen).select("user_id", shelves)
         self._browsed = browsed.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))

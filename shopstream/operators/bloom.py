@@ -10,6 +10,8 @@ stranger in a thousand for a member; no member is ever missed.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.hashing import word_and_bit
+
 SCHEMA = "words BIGINT, word BIGINT, bits BIGINT"
 
 _BITS_PER_MEMBER = 8
@@ -53,6 +55,6 @@ def _word(member: str, words: Column) -> Column:
 def _mask(member: str) -> Column:
     hashed, mask = F.xxhash64(F.lit("mask"), member), F.lit(0).cast("long")
     for index in range(_BITS_PER_MEMBER):
-        position = F.shiftright(hashed, 6 * index).bitwiseAND(63).cast("int")
-        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
+        _, bit = word_and_bit(F.shiftright(hashed, 6 * index))
+        mask = mask.bitwiseOR(bit)
     return mask

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def as_adds(rows: DataFrame) -> DataFrame:
+    """The changelog of a first version."""
+    return rows.select(F.lit(True).alias("is_add"), "*")
+
+
 def changelog(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows to retract (``is_add`` false) and to add (true) to turn one version into the other.
 
@@ -18,3 +23,10 @@ def changelog(before: DataFrame, after: DataFrame) -> DataFrame:
         .select(new.isNotNull().alias("is_add"), F.coalesce(new, old).alias("_row"))
         .select("is_add", "_row.*")
     )
+
+
+def replay(changes: DataFrame) -> DataFrame:
+    """The rows that stand after a series of changelogs: those added more often than retracted."""
+    row = [name for name in changes.columns if name != "is_add"]
+    balance = F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("_balance")
+    return changes.groupBy(*row).agg(balance).where("_balance > 0").select(*row)

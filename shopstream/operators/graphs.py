@@ -1,21 +1,37 @@
-"""Iterative graph algorithms as joins and aggregations, checkpointed between passes."""
+"""Iterative graph algorithms as joins and aggregations, with their lineage cut between passes."""
 
-from pyspark.sql import Column, DataFrame
+import sys
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.plans.lineage import materialize
+from shopstream.plans.lineage import stage
+from shopstream.plans.settings import BROADCAST_BYTES, setting, shuffle_partitions
 from shopstream.plans.skew import Lookup, SaltedJoin
 
-_STEPS_PER_CHECKPOINT = 6
+# Send the functions below along with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The Arrow batches of edges that a task holds at once.
+_BATCHES_AT_ONCE = 200
+
+_STEPS_PER_PASS = 8
+_BYTES_PER_SCORE = 32
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` that is linked to another one the id of one member of its ``component``.
 
-    ``edges`` has the columns ``a`` and ``b``. In each pass every node merges into the node with the
-    least hash among itself and its neighbours. That removes a constant share of the nodes, so even
-    a long chain takes logarithmically many passes (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", ICDE 2020).
+    ``edges`` has the bigint columns ``a`` and ``b``. In each pass every task connects the edges
+    that it happens to hold, and every node merges into the node with the least hash that any task
+    has connected it to. That removes at least a constant share of the nodes, so even a long chain
+    takes logarithmically many passes (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", ICDE 2020).
     """
     merges: list[Lookup] = []
     while not (edges := _simple_edges(edges)).isEmpty():
@@ -25,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges = edges.withColumnsRenamed({"node": f"old_{end}", "leader": end})
         merges.append(leaders)
 
-    components = edges.toDF("node", "component")
+    components = (merges.pop().rows if merges else edges).toDF("node", "component")
     for leaders in reversed(merges):
         above = Lookup(components.withColumnRenamed("node", "leader"), ["leader"])
         components = above.join(leaders.rows, "left").select(
@@ -34,53 +50,98 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _simple_edges(edges: DataFrame) -> DataFrame:
+    links = edges.where(F.col("a") != F.col("b"))
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return stage(ordered.distinct())
+
+
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    hashed = edges.select("a", "b", F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b"))
+    offers = hashed.toDF("a", "b", "a_hash", "b_hash").mapInArrow(
+        _connect_locally, "node BIGINT, leader BIGINT, hash BIGINT"
+    )
+    return offers.groupBy("node").agg(F.min_by("leader", "hash").alias("leader"))
+
+
+def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node of some edges the node with the least hash that these edges connect it to."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(held)
+        ends = np.append(edges["a"], edges["b"])
+        nodes, first, ends = np.unique(ends, return_index=True, return_inverse=True)
+        hashes = np.append(edges["a_hash"], edges["b_hash"])[first]
+        by_hash = np.argsort(hashes)
+        nodes, hashes = nodes[by_hash], hashes[by_hash]
+        a, b = np.argsort(by_hash)[ends].reshape(2, -1)
+
+        # Hang each root under the least root next to it, then point every node at its new root.
+        root = np.arange(len(nodes))
+        while (a != b).any():
+            np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+            while (root != root[root]).any():
+                root = root[root]
+            a, b = root[a], root[b]
+        yield pa.record_batch({"node": nodes, "leader": nodes[root], "hash": hashes[root]})
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The long-run ``score`` of each ``node`` under a random walk with restarts; scores sum to 1.
 
     ``edges`` has one row per ``source`` and ``target``, with the ``share`` of the source's walkers
     that take it. Walkers restart at any node with probability ``1 - damping``, and always at a dead
-    end. Iterates until a pass changes the scores by less than ``tolerance`` in total.
+    end. Iterates until a pass of several steps changes the scores by less than ``tolerance``.
+
+    Restarts favour no node, so the scores are proportional to the weights that solve
+    ``weight = 1 + damping * inflow``. Steps thus need no global sum, and a pass is a single plan.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    edges = materialize(edges.select(F.col("source").alias("node"), "target", "share"))
-    ends = F.stack(F.lit(2), "node", F.lit(False), "target", F.lit(True)).alias("node", "dead_end")
-    nodes = edges.select(ends).groupBy("node").agg(F.every("dead_end").alias("dead_end"))
-    scores = materialize(nodes.withColumns({"score": F.lit(1.0), "previous": F.lit(0.0)}))
-    outgoing = SaltedJoin(edges, ["node"])
-
-    while True:
-        size, mass, stranded, change = scores.agg(
-            F.count("*"),
-            F.sum("score"),
-            F.sum(F.col("score") * F.col("dead_end").cast("int")),
-            F.sum(F.abs(F.col("score") - F.col("previous"))),
+    nodes, links = _numbered(stage(edges.select("source", "target", "share")))
+    size = nodes.count()
+    if size == 0:
+        return nodes.select("node", F.lit(0.0).alias("score"))
+
+    links, with_inflows = _laid_out(links, size)
+    weights = nodes.select("id", "dead_end", F.lit(1.0).alias("weight"))
+    scale, change = 1.0, float("inf")
+    while change >= tolerance:
+        start = weights.select("id", "dead_end", (scale * F.col("weight")).alias("before"))
+        inflows = start.select("id", (F.col("before") - 1).alias("inflow"))
+        weight = 1 + F.zeroifnull("inflow")
+        inflow = (damping * F.sum(weight * F.col("share"))).alias("inflow")
+        for _ in range(_STEPS_PER_PASS):
+            inflows = with_inflows(inflows).groupBy("target").agg(inflow).toDF("id", "inflow")
+        weights = stage(start.join(inflows, "id", "left").withColumn("weight", weight))
+        total, stranded, moved = weights.selectExpr(
+            "sum(weight)", "sum(if(dead_end, weight, 0))", "sum(abs(weight - before))"
         ).first()
-        scores = scores.select("node", "dead_end", (F.col("score") / mass).alias("previous"))
-        if size == 0 or change < tolerance:
-            return scores.select("node", F.col("previous").alias("score"))
-
-        # The restarts are held fixed for a few steps, which lets those steps run as one plan.
-        restarts = (1 - damping + damping * stranded / mass) / size
-        score = restarts + damping * F.zeroifnull("inflow")
-        inflows = _flow(outgoing.join(scores), F.col("previous"))
-        for _ in range(_STEPS_PER_CHECKPOINT - 1):
-            inflows = _flow(outgoing.join(inflows, "left"), score)
-        scores = materialize(scores.join(inflows, "node", "left").withColumn("score", score))
-
-
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    links = edges.where(F.col("a") != F.col("b"))
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
-
-
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    options = F.stack(F.lit(4), "a", "a", "a", "b", "b", "a", "b", "b").alias("node", "leader")
-    leader = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
-    return edges.select(options).groupBy("node").agg(leader.alias("leader"))
-
-
-def _flow(edges: DataFrame, source_score: Column) -> DataFrame:
-    inflow = F.sum(source_score * F.col("share"))
-    return edges.groupBy(F.col("target").alias("node")).agg(inflow.alias("inflow"))
+        # The total is what converges most slowly, so set it to where as many restart as leave.
+        scale, change = size / ((1 - damping) * total + damping * stranded), moved / total
+    links.unpersist()
+    return nodes.join(weights, "id").select("node", (F.col("weight") / total).alias("score"))
+
+
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``node`` with a compact ``id``, and the edges from an ``id`` to a ``target`` id."""
+    ends = F.stack(F.lit(2), "source", F.lit(False), "target", F.lit(True))
+    nodes = edges.select(ends.alias("node", "dead_end")).groupBy("node")
+    nodes = nodes.agg(F.every("dead_end").alias("dead_end"))
+    nodes = stage(nodes.withColumn("id", F.monotonically_increasing_id()))
+    ids = Lookup(nodes.select("node", "id"), ["node"])
+    for end in ("source", "target"):
+        edges = ids.join(edges.withColumnRenamed(end, "node"))
+        edges = edges.drop("node").withColumnRenamed("id", end)
+    return nodes, edges.withColumnRenamed("source", "id")
+
+
+def _laid_out(links: DataFrame, size: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The links cached for many steps, and how to join them to a value per source."""
+    spark = links.sparkSession
+    if size * _BYTES_PER_SCORE > setting(spark, BROADCAST_BYTES):
+        salted = SaltedJoin(links.persist(), ["id"])
+        return links, lambda values: salted.join(values, "left")
+    # No node has more incoming links than there are nodes, so they can be summed without a shuffle.
+    links = links.repartition(shuffle_partitions(spark), "target").persist()
+    links.count()
+    return links, lambda values: links.join(F.broadcast(values), "id", "left")

@@ -49,11 +49,12 @@ def interval_join(
 def near(
     rows: DataFrame, anchors: DataFrame, keys: Sequence[str], seconds: Column, reach_s: int
 ) -> DataFrame:
-    """The rows within ``reach_s`` of an anchor with the same keys, and some that are further off.
+    """The rows within ``reach_s`` of an anchor with the same keys, and some others.
 
-    ``seconds`` is the time, in epoch seconds, of a row of either table.
+    ``seconds`` is the time, in epoch seconds, of a row of either table. Null keys are equal.
     """
     cell = floor_to(seconds, max(reach_s, 1))
-    reached = F.explode(F.array(cell - reach_s, cell, cell + reach_s))
-    wanted = Lookup(anchors.select(*keys, reached.alias("_cell")).distinct(), [*keys, "_cell"])
-    return wanted.join(rows.withColumn("_cell", cell), "left_semi").select(*rows.columns)
+    reached = F.array(*[F.xxhash64(*keys, cell + step) for step in (-reach_s, 0, reach_s)])
+    wanted = Lookup(anchors.select(F.explode(reached).alias("_place")).distinct(), ["_place"])
+    placed = rows.withColumn("_place", F.xxhash64(*keys, cell))
+    return wanted.join(placed, "left_semi").select(*rows.columns)

@@ -1,8 +1,8 @@
-"""Top-N rankings and their leaderboard texts."""
+"""Top-N rankings, the messages that tell how they change, and their leaderboard texts."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import utc_text
@@ -34,6 +34,40 @@ def top_per_window(
     return top_n(totals, ["window_end", *groups], entry, n)
 
 
+def rank_messages(standing: DataFrame, raised: DataFrame, entry: str, n: int) -> DataFrame:
+    """The retractions (``is_add`` false) and adds that each step makes to a ``standing`` ranking.
+
+    ``raised`` has the new ``cnt`` of every window and entry that grew in the step ``as_of``. Counts
+    only grow, so a ranked entry was among the best ``n`` of the step that last raised it. A window
+    thus brings ``n`` rows per step to its task, whatever its traffic.
+    """
+    climbers = top_n(raised, ["window_end", "as_of"], entry, n)
+    steps = (
+        climbers.unionByName(standing, allowMissingColumns=True)
+        .groupBy("window_end", "as_of")
+        .agg(F.collect_list(F.struct((-F.col("cnt")).alias("fewer"), entry)).alias("climbers"))
+    )
+    in_order = Window.partitionBy("window_end").orderBy(F.asc_nulls_first("as_of"))
+    best_first = F.sort_array(F.flatten(F.collect_list("climbers").over(in_order)))
+    entries, fewer = F.col("so_far")[entry], F.col("so_far")["fewer"]
+
+    def place(ranked: Column, index: Column) -> Column:
+        cnt = -F.element_at(fewer, F.array_position(entries, ranked).cast("int"))
+        rank = (index + 1).cast("long")
+        return F.struct(rank.alias("rank"), ranked.alias(entry), cnt.alias("cnt"))
+
+    retracted, added = F.array_except("before", "after"), F.array_except("after", "before")
+    messages = F.stack(F.lit(2), F.lit(False), retracted, F.lit(True), F.coalesce(added, "after"))
+    return (
+        steps.withColumn("so_far", best_first)
+        .withColumn("after", F.transform(F.slice(F.array_distinct(entries), 1, n), place))
+        .withColumn("before", F.lag("after").over(in_order))
+        .where(F.col("as_of").isNotNull())
+        .select("as_of", "window_end", messages.alias("is_add", "places"))
+        .select("as_of", "is_add", "window_end", F.inline("places"))
+    )
+
+
 def leaderboard(ranking: DataFrame, entry: str) -> DataFrame:
     """One ``report`` per window: its end in UTC, then ``No <rank>: <entry> = <count>`` lines."""
     line = F.format_string("No %s: %s = %s", "rank", entry, "cnt")

@@ -32,6 +32,7 @@ _ROW = ["kind", "clock", "seq", "deadline"]
 _ROW_TYPES = "kind BOOLEAN, clock BIGINT, seq BIGINT, deadline BIGINT"
 _PLACE_TYPES = f"key BIGINT, {SLICE} INT"
 _LAST_TYPES = "last_kind BOOLEAN, last_clock BIGINT, last_seq BIGINT, last_deadline BIGINT"
+_PIECE_TYPES = f"key BIGINT, {_ROW_TYPES}, {_LAST_TYPES}, size BIGINT, closed BOOLEAN, nth BIGINT"
 
 
 def spans(rows: DataFrame, key: str) -> DataFrame:
@@ -57,16 +58,12 @@ def spans(rows: DataFrame, key: str) -> DataFrame:
     pieces = (
         rows.repartition("key", SLICE)
         .sortWithinPartitions("key", SLICE, "clock", "seq")
-        .mapInPandas(_walk, f"key BIGINT, {_ROW_TYPES}, {_LAST_TYPES}, size BIGINT, closed BOOLEAN")
+        .mapInPandas(_walk, _PIECE_TYPES)
     )
-    return (
-        pieces.groupBy(F.col("key").alias(key), *_ROW)
-        .agg(
-            F.max(F.struct("last_clock", "last_seq", "last_deadline")).alias("last"),
-            F.sum("size").alias("size"),
-            F.max("closed").alias("closed"),
-        )
-        .select(key, *_ROW, "last.*", "size", "closed")
+    return pieces.groupBy(F.col("key").alias(key), *_ROW).agg(
+        *[F.max_by(f"last_{name}", "nth").alias(f"last_{name}") for name in _ROW[1:]],
+        F.sum("size").alias("size"),
+        F.max("closed").alias("closed"),
     )
 
 
@@ -91,9 +88,9 @@ def _as_last(rows: pd.DataFrame, positions: np.ndarray) -> dict[str, np.ndarray]
 
 
 def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Emit the spans of a sorted partition; one that crosses batches comes out in pieces."""
+    """Emit the spans of a sorted partition; one that crosses batches comes in numbered pieces."""
     still_open = None
-    for batch in batches:
+    for batch_no, batch in enumerate(batches):
         rows = pd.concat([still_open, batch], ignore_index=True)
         ends, closed = _span_ends(rows)
 
@@ -104,11 +101,13 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         openers = openers[openers < len(rows)]
 
         found = rows.iloc[openers]
-        yield found[["key", *_ROW]].assign(
+        pieces = found[["key", *_ROW]].assign(
             **_as_last(rows, ends[openers] - 1),
             size=ends[openers] - openers - found["inherited"].to_numpy(),
             closed=closed[openers],
+            nth=found[SLICE].to_numpy(np.int64) * 2**32 + batch_no,
         )
+        yield pieces[pieces["size"] > 0]
         still_open = None if closed[openers[-1]] else found.tail(1).assign(inherited=True)
 
 

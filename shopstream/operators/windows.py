@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.filters import any_of, known
 from shopstream.functions.time import floor_to, period_end
-from shopstream.plans.skew import shuffle_partitions
+from shopstream.plans.settings import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -50,9 +50,7 @@ class Sliding:
         return [self.first_end().alias("first_end"), self.last_end().alias("last_end")]
 
 
-def tumbling(
-    events: DataFrame, keys: Sequence[str], size_s: int, *aggregates: Column
-) -> DataFrame:
+def tumbling(events: DataFrame, keys: Sequence[str], size_s: int, *aggregates: Column) -> DataFrame:
     """Aggregate a table or a stream per key and back-to-back window of ``ts``."""
     events = events.where(known("ts"))
     if not events.isStreaming:
@@ -67,10 +65,21 @@ def tumbling_count(events: DataFrame, keys: Sequence[str], size_s: int) -> DataF
     return tumbling(events, keys, size_s, F.count("*").alias("cnt"))
 
 
+def event_panes(events: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
+    """Each event as a pane of its own, with a ``cnt`` of 1."""
+    one = F.lit(1).cast("long").alias("cnt")
+    return events.where(known("ts")).select(*keys, *windows.pane(), one)
+
+
+def merge_panes(panes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up the panes of a key that cover the same windows."""
+    sums = [F.sum(name).alias(name) for name in _measures(panes, keys)]
+    return panes.groupBy(*keys, "first_end", "last_end").agg(*sums)
+
+
 def count_panes(events: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
-    """Reduce events to panes with the measure ``cnt``."""
-    timed = events.where(known("ts"))
-    return timed.groupBy(*keys, *windows.pane()).agg(F.count("*").alias("cnt"))
+    """Reduce events to merged panes with the measure ``cnt``."""
+    return merge_panes(event_panes(events, keys, windows), keys)
 
 
 def sliding_count(events: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
@@ -101,7 +110,7 @@ def sliding_distinct(
     claim = [F.col("_unclaimed"), zero, zero, is_member]
     both = F.stack(F.lit(2), *row_counts, *claim).alias("first_end", "cnt", "member_cnt", "members")
     panes = visits.withColumn("_unclaimed", unclaimed).select(*keys, "last_end", both)
-    return window_totals(panes, keys, windows)
+    return window_totals(merge_panes(panes, keys), keys, windows)
 
 
 def window_totals(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
@@ -109,15 +118,30 @@ def window_totals(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> Da
     return each_window(steady_runs(panes, keys, windows), windows)
 
 
+def growing_counts(
+    earlier: DataFrame, steps: DataFrame, keys: Sequence[str], windows: Sliding
+) -> DataFrame:
+    """The ``cnt`` of a window and key after each step that adds to it.
+
+    ``steps`` has merged panes for each step ``as_of``, and ``earlier`` those from before the first.
+    """
+    panes = earlier.unionByName(steps, allowMissingColumns=True)
+    spread = panes.repartition(shuffle_partitions(panes.sparkSession), *keys)
+    in_order = Window.partitionBy(*keys, "window_end").orderBy(F.asc_nulls_first("as_of"))
+    so_far = F.sum("cnt").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends_step = known("as_of") & ~F.lead("as_of").over(in_order).eqNullSafe(F.col("as_of"))
+    counts = each_window(spread, windows).withColumns({"cnt": so_far, "_ends_step": ends_step})
+    return counts.where("_ends_step").drop("_ends_step")
+
+
 def steady_runs(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
     """Add up overlapping panes into panes that do not overlap: the runs of equal window totals.
 
     A pane raises its key's totals at its first window and lowers them after its last, so totals
     are running sums of those steps. Time is cut into blocks of a few window lengths that are
-    summed independently, which bounds every group whatever the traffic of its key.
+    summed independently. With merged panes, that bounds every group whatever its key's traffic.
     """
-    measures = [name for name in panes.columns if name not in (*keys, "first_end", "last_end")]
-    slide = windows.slide_s
+    measures, slide = _measures(panes, keys), windows.slide_s
     length = 8 * windows.overlap * slide
 
     def block_of(end: str) -> Column:
@@ -152,3 +176,7 @@ def each_window(panes: DataFrame, windows: Sliding) -> DataFrame:
     """Repeat each pane once for every ``window_end`` that it covers."""
     ends = F.sequence("first_end", "last_end", F.lit(windows.slide_s))
     return panes.select(F.explode(ends).alias("window_end"), "*").drop("first_end", "last_end")
+
+
+def _measures(panes: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in panes.columns if name not in (*keys, "first_end", "last_end")]

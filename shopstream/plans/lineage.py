@@ -30,3 +30,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize`` but as a Parquet table, for loops that join a result to itself.
+
+    A checkpoint inherits the size estimate of its plan, and estimates multiply at every join, so
+    after a dozen passes Spark would spend minutes on that arithmetic. A table has its true size.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of ``rows``, which takes no job. It is no basis for a broadcast."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

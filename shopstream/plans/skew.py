@@ -9,16 +9,12 @@ The sample only decides where rows are processed; it never affects a result.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from shopstream.plans.lineage import materialize
-
-# Session settings, and their defaults.
-MIN_SLICE_ROWS = "spark.shopstream.minSliceRows"
-BROADCAST_BYTES = "spark.shopstream.broadcastBytes"
-_DEFAULTS = {MIN_SLICE_ROWS: 1000, BROADCAST_BYTES: 32 * 2**20}
+from shopstream.plans.settings import BROADCAST_BYTES, MIN_SLICE_ROWS, setting, shuffle_partitions
 
 # Columns added by ``slice_hot_keys``.
 HOT_KEY = "_hot_key"
@@ -28,11 +24,6 @@ _SLICES_PER_PARTITION = 4
 _SAMPLED_PER_SLICE = 32
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut each hot key into consecutive stretches of ``order``, about a slice long.
 
@@ -110,7 +101,7 @@ class Lookup:
         self.rows = materialize(rows)
         self._keys = list(keys)
         size = self.rows.agg(F.sum(sum(map(_field_bytes, rows.schema)))).first()[0] or 0
-        self._fits = size <= _setting(rows.sparkSession, BROADCAST_BYTES)
+        self._fits = size <= setting(rows.sparkSession, BROADCAST_BYTES)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with ``facts`` on the left."""
@@ -119,15 +110,11 @@ class Lookup:
         return SaltedJoin(facts, self._keys).join(self.rows, how)
 
 
-def _setting(spark: SparkSession, name: str) -> int:
-    return int(spark.conf.get(name, str(_DEFAULTS[name])))
-
-
 def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
     """A sample of bounded size, and how many of its rows stand for one slice."""
     spark = rows.sparkSession
     slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    slice_rows = max(math.ceil(rows.count() / slices), _setting(spark, MIN_SLICE_ROWS))
+    slice_rows = max(math.ceil(rows.count() / slices), setting(spark, MIN_SLICE_ROWS))
     per_slice = min(slice_rows, _SAMPLED_PER_SLICE)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
@@ -135,8 +122,8 @@ def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
 def _attach(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join the bounded table of hot keys. Null can be a hot key too."""
     extras = [name for name in hot.columns if name not in keys]
-    hot = hot.select(*[F.col(key).alias(f"_hot_{key}") for key in keys], *extras)
-    same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in keys]
+    hot = hot.select(*[F.col(key).alias(f"_same_{key}") for key in keys], *extras)
+    same_key = [F.col(key).eqNullSafe(F.col(f"_same_{key}")) for key in keys]
     return rows.join(F.broadcast(hot), same_key, "left").select(*rows.columns, *extras)
 
 

@@ -71,7 +71,7 @@ class Timeline:
 
     def overall(self, **folds: Fold) -> Self:
         """Add aggregates over all of the key's rows."""
-        return self._fold(folds, lambda window, order: window)
+        return self._fold(folds, _all_rows)
 
     def numbered(self, name: str) -> Self:
         """Number the rows of each key from 1."""
@@ -100,15 +100,15 @@ class Timeline:
 
     def _fold(self, folds: Mapping[str, Fold], frame: Frame) -> Self:
         inside = frame(self._each_slice, self.order)
-        is_cut = self._is_cut
-        columns = {
-            name: fold.combine(
-                fold.aggregate(fold.value).over(inside),
-                F.col("_carry")[name] if is_cut else F.lit(None),
-            )
-            for name, fold in folds.items()
-        }
-        if not is_cut:
+        columns = {}
+        for name, fold in folds.items():
+            own = fold.aggregate(fold.value).over(inside)
+            carried = F.col("_carry")[name] if self._is_cut else F.lit(None)
+            if frame is _all_rows:
+                # What is carried over all slices has the row's own slice in it already.
+                own = F.when(carried.isNull(), own)
+            columns[name] = fold.combine(own, carried)
+        if not self._is_cut:
             return replace(self, sliced=self.sliced.withColumns(columns))
         summaries = self._hot_rows.groupBy(HOT_KEY, SLICE).agg(
             *[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()]
@@ -150,6 +150,10 @@ class Timeline:
         return replace(self, sliced=joined.withColumns(columns).drop("_carry"))
 
 
+def _all_rows(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
+    return window
+
+
 def _all_before(window: WindowSpec, order: Sequence[str]) -> WindowSpec:
     return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

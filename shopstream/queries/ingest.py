@@ -18,7 +18,7 @@ def _ingest(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def _ingest_sql(feed: str) -> str:
-    return f"SELECT * EXCLUDE (s, us), s AS ts FROM {sql.landed(feed)}"
+    return sql.rows_of(sql.landed(feed))
 
 
 def ingest_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +61,7 @@ INGEST_RECEIPTS_SQL = _ingest_sql("receipt")
 
 def quarantine_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid lines of all feeds, each with the reason for its rejection."""
-    rejected = run_job(spark, data_dir, ingest.quarantine, "feed_lines")
-    return rejected.select("seq", "feed", "reason", "line")
+    return run_job(spark, data_dir, ingest.quarantine, "feed_lines").drop("label")
 
 
 QUARANTINE_LINES_SQL = f"""
@@ -77,7 +76,8 @@ def behavior_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behavior lines as they read back from the topic folder that they were published to."""
     folder = fresh_folder(spark)
     published = run_job(spark, data_dir, topics.publish_behavior, "feed_lines", destination=folder)
-    return published.selectExpr("msg_offset AS seq", "topic", "msg_key", "string(payload) AS payload")
+    payload = F.col("payload").cast("string")
+    return published.select(F.col("msg_offset").alias("seq"), "topic", "msg_key", payload)
 
 
 BEHAVIOR_PUBLISH_JOB_SQL = """

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.analytics import items
 from shopstream.analytics.item_views_sql import rank_view, register_views
+from shopstream.functions.time import in_epoch_seconds
 from shopstream.jobs import trending
 from shopstream.queries import sql
 from shopstream.queries.support import run_job
@@ -41,13 +42,28 @@ def hot_items_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 HOT_ITEMS_TOPN_SQL = _ranking_sql(sql.VIEWS)
 
 
+def event_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's events as SQL users see them in the view ``item_events``."""
+    register_views(_behavior(spark, data_dir))
+    return in_epoch_seconds(spark.table("item_events"))
+
+
+EVENT_VIEW_SQL = f"SELECT item_id, behavior, s AS ts FROM {sql.timed('behavior_events')}"
+
+
 def hot_items_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking as one SQL statement over the archive's events, exposed as a view."""
+    """The top five items of every sliding hour, counted and ranked in SQL over the event view."""
+    register_views(_behavior(spark, data_dir))
+    return rank_view(spark.table("item_events"))
+
+
+def hot_items_ranked_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top five items of every sliding hour, ranked in SQL over the view of window counts."""
     register_views(_behavior(spark, data_dir))
-    return rank_view(spark, "item_events")
+    return rank_view(spark.table("item_window_counts"))
 
 
-HOT_ITEMS_SQL_SQL = HOT_ITEMS_TOPN_SQL
+HOT_ITEMS_SQL_SQL = HOT_ITEMS_RANKED_VIEW_SQL = HOT_ITEMS_TOPN_SQL
 
 
 def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +79,37 @@ WITH feed_lines AS (SELECT msg_offset AS seq, 'behavior' AS feed, line FROM {sql
 """
 
 
+def hot_items_retract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The add and retract messages of the item ranking, for every five minutes of broker time."""
+    return run_job(
+        spark, data_dir, trending.hot_item_messages, "behavior_topic", starting_offsets="earliest"
+    )
+
+
+HOT_ITEMS_RETRACT_STREAM_SQL = f"""
+WITH feed_lines AS (
+    SELECT {sql.floor_to(sql.seconds("epoch_us(broker_ts)"), 300)} + 300 AS seq,
+        'behavior' AS feed, line
+    FROM {sql.MESSAGES}),
+views AS (
+    SELECT seq AS arrival, window_end, item_id FROM {sql.LANDED_VIEWS}, {sql.windows(3600, 300)}),
+steps AS (
+    SELECT *, lead(as_of) OVER (PARTITION BY window_end ORDER BY as_of) AS next_step
+    FROM (SELECT DISTINCT window_end, arrival AS as_of FROM views)),
+counts AS (
+    SELECT as_of, next_step, window_end, item_id, count(*) AS cnt
+    FROM steps JOIN views USING (window_end) WHERE arrival <= as_of GROUP BY ALL),
+rankings AS ({sql.top("FROM counts", "item_id", 5, groups="as_of, next_step, window_end")}),
+later AS (SELECT * EXCLUDE (next_step) FROM rankings),
+earlier AS (
+    SELECT next_step AS as_of, window_end, rank, item_id, cnt
+    FROM rankings WHERE next_step IS NOT NULL)
+SELECT as_of, false AS is_add, * EXCLUDE (as_of) FROM (FROM earlier EXCEPT FROM later)
+UNION ALL
+SELECT as_of, true, * EXCLUDE (as_of) FROM (FROM later EXCEPT FROM earlier)
+"""
+
+
 def hot_items_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking of the landed behavior lines, by SQL over the view of window counts."""
     return run_job(spark, data_dir, trending.hot_items_sql, "feed_lines")

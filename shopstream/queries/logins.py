@@ -73,8 +73,8 @@ LOGIN_FAIL_STREAKS_JOB_SQL = _streaks_sql(
 
 def strict_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three adjacent failed sign-ins within three seconds, by the general pattern operator."""
-    matches = sequences.strict_sequence(_logins(spark, data_dir), ["user_id"], [is_failure()] * 3, 3)
-    return in_epoch_seconds(matches)
+    attempts, steps = _logins(spark, data_dir), [is_failure()] * 3
+    return in_epoch_seconds(sequences.strict_sequence(attempts, ["user_id"], steps, within_s=3))
 
 
 STRICT_SEQUENCE_SQL = f"""

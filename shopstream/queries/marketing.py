@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.analytics import marketing
+from shopstream.functions.filters import is_promotion
+from shopstream.functions.time import in_epoch_seconds
 from shopstream.jobs import marketing as jobs
 from shopstream.queries import sql
 from shopstream.queries.support import run_job
@@ -15,6 +17,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "marketing_events")
 
 
+def filter_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaign events that count: all but uninstalls."""
+    return in_epoch_seconds(_events(spark, data_dir).where(is_promotion()))
+
+
+FILTER_PROMOTIONS_SQL = f"{sql.rows_of(_EVENTS)} WHERE behavior IS DISTINCT FROM 'UNINSTALL'"
+
+
 def marketing_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign events per channel and behavior in the last hour, every five seconds."""
     return marketing.counts_by_channel(_events(spark, data_dir))

@@ -30,5 +30,5 @@ def visitor_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last day's hourly views per category, as forecast from the days before and as they were."""
+    """The last day's hourly views per category, as forecast from earlier days and as they were."""
     return forecast_views(read_table(spark, data_dir, "behavior_events"))

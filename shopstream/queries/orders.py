@@ -116,7 +116,8 @@ WITH waits AS (
     FROM {_milestones_sql(ORDER_EVENTS)} WHERE created IS NOT NULL),
 hours AS (
     SELECT {sql.HOUR_END} AS window_end, count(*) AS created,
-        count(*) FILTER (wait BETWEEN 0 AND 899) AS paid, count(*) FILTER (wait >= 900) AS paid_late,
+        count(*) FILTER (wait BETWEEN 0 AND 899) AS paid,
+        count(*) FILTER (wait >= 900) AS paid_late,
         count(*) FILTER (wait < 0) AS paid_before_create, count(*) FILTER (wait IS NULL) AS unpaid,
         list(wait ORDER BY wait) FILTER (wait >= 0) AS sorted_waits
     FROM waits GROUP BY 1)
@@ -134,6 +135,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 OPEN_ORDER_BACKLOG_SQL = f"""
 SELECT instant // 1000000 AS minute_ts, count(*) AS open_orders
 FROM {_milestones_sql(ORDER_EVENTS)},
-    UNNEST(range({sql.floor_to("created", 60_000_000)}, created + 900000000, 60000000)) AS t(instant)
+    UNNEST(range({sql.floor_to("created", 60_000_000)}, created + 900000000, 60000000))
+        AS minutes(instant)
 WHERE instant >= created AND (paid IS NULL OR instant < paid) GROUP BY ALL
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.analytics import pages
+from shopstream.functions.filters import is_page_request
 from shopstream.functions.time import in_epoch_seconds
 from shopstream.jobs import trending
 from shopstream.operators.lateness import with_clock
@@ -11,6 +12,9 @@ from shopstream.queries import sql
 from shopstream.queries.support import run_job
 from shopstream.sources.archive import read_table
 
+_IS_PAGE_REQUEST = """http_method = 'GET' AND s IS NOT NULL
+    AND NOT (url LIKE '%.css' OR url LIKE '%.js' OR url LIKE '%.png' OR url LIKE '%.ico')"""
+
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_log")
@@ -20,14 +24,13 @@ def _requests_sql(log: str) -> str:
     """Page requests, with the floored second of the ``watermark`` that they met."""
     return f"""(
     SELECT *, {sql.seconds("clock")} - 1 AS watermark FROM {sql.clocked(log)}
-    WHERE http_method = 'GET' AND s IS NOT NULL
-        AND NOT (url LIKE '%.css' OR url LIKE '%.js' OR url LIKE '%.png' OR url LIKE '%.ico'))"""
+    WHERE {_IS_PAGE_REQUEST})"""
 
 
 def _lateness_counts_sql(requests: str) -> str:
     return f"""
-SELECT window_end, url, count(*) FILTER (watermark IS NULL OR watermark < window_end) AS on_time_cnt,
-    count(*) AS cnt
+SELECT window_end, url,
+    count(*) FILTER (watermark IS NULL OR watermark < window_end) AS on_time_cnt, count(*) AS cnt
 FROM {requests}, {_WINDOWS} WHERE watermark IS NULL OR watermark < window_end + 60 GROUP BY ALL"""
 
 
@@ -35,6 +38,14 @@ _WINDOWS = sql.windows(600, 5)
 _REQUESTS = _requests_sql(sql.timed("access_log"))
 
 
+def filter_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that count as page views: every GET of anything but a static asset."""
+    return in_epoch_seconds(_log(spark, data_dir).where(is_page_request()))
+
+
+FILTER_PAGE_REQUESTS_SQL = f"{sql.rows_of(sql.timed('access_log'))} WHERE {_IS_PAGE_REQUEST}"
+
+
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per page in the last ten minutes, every five seconds, late ones included."""
     return pages.view_counts(_log(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.analytics import payments
+from shopstream.functions.filters import is_payment
 from shopstream.functions.time import in_epoch_seconds
 from shopstream.jobs import payments as jobs
 from shopstream.queries import sql
@@ -32,6 +33,14 @@ _PAIR = """coalesce(p.tx_id, r.tx_id) AS tx_id, p.seq AS pay_seq, order_id, p.s
     r.seq AS receipt_seq, pay_channel, r.s AS receipt_ts"""
 
 
+def filter_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order events that moved money: those that name a transaction."""
+    return in_epoch_seconds(read_table(spark, data_dir, "order_events").where(is_payment()))
+
+
+FILTER_PAYMENTS_SQL = f"{_ARCHIVED} {sql.rows_of('p')}"
+
+
 def tx_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archived payments, each with its receipts from 3 seconds before to 5 seconds after it."""
     return in_epoch_seconds(payments.matching_pairs(*_sides(spark, data_dir)))

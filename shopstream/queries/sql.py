@@ -25,6 +25,11 @@ def timed(table: str) -> str:
     return f"(SELECT * EXCLUDE (ts), epoch_us(ts) AS us, {seconds('us')} AS s FROM {table})"
 
 
+def rows_of(relation: str) -> str:
+    """A statement for a relation's rows, with ``ts`` in epoch seconds."""
+    return f"SELECT * EXCLUDE (s, us), s AS ts FROM {relation}"
+
+
 def windows(size: int, slide: int) -> str:
     """Placed after a relation, repeats each row for every ``window_end`` of a window holding it."""
     return f"UNNEST(range({floor_to('s', slide)} + {size}, s, -{slide})) AS ends(window_end)"
@@ -46,7 +51,7 @@ def clocked(relation: str) -> str:
 
 def _number(position: int, kind: str = "BIGINT") -> str:
     field = f"fields[{position}]"
-    return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN TRY_CAST({field} AS {kind}) END"
+    return f"if(regexp_full_match({field}, '[+-]?[0-9]+'), TRY_CAST({field} AS {kind}), NULL)"
 
 
 _LOG_TIME = """CASE
@@ -70,7 +75,11 @@ _LAYOUTS = {
         {"user_id": _number(1), "ad_id": _number(2), "province": "fields[3]", "city": "fields[4]"},
         _number(5),
     ),
-    "login": (4, {"user_id": _number(1), "ip": "fields[2]", "login_state": "fields[3]"}, _number(4)),
+    "login": (
+        4,
+        {"user_id": _number(1), "ip": "fields[2]", "login_state": "fields[3]"},
+        _number(4),
+    ),
     "order": (
         4,
         {"order_id": _number(1), "event_type": "fields[2]", "tx_id": "fields[3]"},

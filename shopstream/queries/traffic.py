@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.analytics import traffic
+from shopstream.functions.filters import is_view
 from shopstream.functions.time import HOUR, in_epoch_seconds
 from shopstream.jobs import traffic as jobs
 from shopstream.operators import windows
@@ -28,6 +29,14 @@ _VISITS = f"(FROM {sql.VIEWS} WHERE user_id IS NOT NULL)"
 _BITS_SET = f"count(DISTINCT {_position_sql(2**29)}) AS uv"
 
 
+def filter_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behavior events that count as views."""
+    return in_epoch_seconds(_behavior(spark, data_dir).where(is_view()))
+
+
+FILTER_PAGE_VIEWS_SQL = sql.rows_of(sql.VIEWS)
+
+
 def tumbling_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shopper actions per hour, category and behavior."""
     return windows.tumbling_count(_behavior(spark, data_dir), ["category_id", "behavior"], HOUR)
@@ -44,12 +53,17 @@ def pv_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.page_views(_behavior(spark, data_dir))
 
 
+def pv_hourly_salted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views per hour, added up in two stages so that no hour depends on a single task."""
+    return traffic.page_views_salted(_behavior(spark, data_dir))
+
+
 def page_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per hour, as the live job counts them from the landed lines."""
     return run_job(spark, data_dir, jobs.page_views, "feed_lines")
 
 
-PV_HOURLY_SQL = _hourly_sql("count(*) AS cnt", sql.VIEWS)
+PV_HOURLY_SQL = PV_HOURLY_SALTED_SQL = _hourly_sql("count(*) AS cnt", sql.VIEWS)
 PAGE_VIEWS_JOB_SQL = _hourly_sql("count(*) AS cnt", sql.LANDED_VIEWS)
 
 

@@ -2,23 +2,30 @@
 
 Spark replays a micro-batch that was interrupted, so a sink must take each batch once. A batch is
 written to a hidden folder and then renamed into place as ``[<label or day>=.../]batch=<id>``.
-Nothing is ever rewritten, and a replay can read the table as it was before its own batch.
+Nothing is ever overwritten, and a replay can read the table as it was before its own batch.
+
+So that a long-running job does not read ever more small files, every 16 batches are also copied
+into one hidden *bundle*, every 16 bundles into a larger one, and so on.
 """
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
 from shopstream.functions.time import DAY
+from shopstream.operators.changes import as_adds
 from shopstream.sinks.files import Files
 
 # The batch that fills a table from the archive, ahead of a stream's batches 0, 1, 2 and so on.
 ARCHIVE_BATCH = -1
 
+BATCHES_PER_BUNDLE = 16
+
 # First and last epoch second of a stretch of time.
 Period = tuple[int, int]
 END_OF_TIME = 2**43
@@ -46,7 +53,7 @@ class Table:
 
     def empty(self) -> DataFrame:
         """No rows, in a form that lets Spark drop every join and union with them."""
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        return self.spark.read.schema(self.schema).parquet().limit(0)
 
 
 class AppendTable(Table):
@@ -65,6 +72,7 @@ class AppendTable(Table):
         time: str | None = None,
     ):
         super().__init__(spark, path, schema)
+        self.label = label
         self.time = time
         self._partition = label or (_DAY if time else None)
 
@@ -88,12 +96,9 @@ class AppendTable(Table):
             # A stateful stream commits its state only when its batch has been read to the end.
             rows.write.format("noop").mode("append").save()
         else:
-            if self._partition == _DAY:
-                rows = rows.withColumn(_DAY, F.floor(self.seconds / DAY))
-            draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-            rows.write.parquet(f"{draft}/rows", partitionBy=self._partition)
-            self.files.move(draft, self._committed(batch_id))
+            self.files.move(self._draft(rows), self._committed(batch_id))
         self.complete(batch_id)
+        self._bundle_up_to(batch_id)
         return self.read_batch(batch_id)
 
     def complete(self, batch_id: int) -> bool:
@@ -111,60 +116,121 @@ class AppendTable(Table):
 
         With ``periods``, the rows whose ``time`` lies in them, and maybe others of the same days.
         """
-        return self.log(before, periods).drop("batch")
+        return self.history(before, periods).drop("batch")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._load(self._folders(batch_id)).select(self.schema.names)
-
-    def log(self, before: int | None = None, periods: Sequence[Period] | None = None) -> DataFrame:
-        """Like ``read``, with the id of each row's ``batch``."""
-        folders = self._folders("*", periods)
-        rows = self._load([path for path in folders if before is None or _value(path) < before])
-        if periods:
-            start = F.lit(min(first for first, _ in periods))
-            end = F.lit(max(last for _, last in periods) + 1)
-            if self._has_timestamps:
-                start, end = F.timestamp_seconds(start), F.timestamp_seconds(end)
-            rows = rows.where((F.col(self.time) >= start) & (F.col(self.time) < end))
-        return rows.select(*self.schema.names, F.col("batch").cast("long"))
+        return self._load(self.path, self._batch_folders([batch_id])).drop("batch")
+
+    def history(
+        self,
+        before: int | None = None,
+        periods: Sequence[Period] | None = None,
+        since: int = ARCHIVE_BATCH,
+    ) -> DataFrame:
+        """Like ``read``, with the id of each row's ``batch``, and only ``since`` that batch."""
+        last = max(self.batch_ids(), default=since) if before is None else before - 1
+        batch_ids, bundles = [], []
+        while last >= since:
+            first = _first_in_bundle(last)
+            if since <= first < last and self.files.exists(self._bundle(last)):
+                bundles += self._partitions(self._bundle(last), periods)
+                last = first - 1
+            else:
+                batch_ids.append(last)
+                last -= 1
+        rows = self._load(self.path, self._batch_folders(batch_ids, periods))
+        if bundles:
+            rows = rows.union(self._load(f"{self.path}/_bundles", bundles))
+        return rows.where(self._is_within(periods)) if periods else rows
+
+    def condense(self, history: DataFrame) -> DataFrame:
+        """What a bundle must keep of a part of the history."""
+        return history
 
     @property
     def _has_timestamps(self) -> bool:
         return isinstance(self.schema[self.time].dataType, TimestampType)
 
+    def _is_within(self, periods: Sequence[Period]) -> Column:
+        start = F.lit(min(first for first, _ in periods))
+        end = F.lit(max(last for _, last in periods) + 1)
+        if self._has_timestamps:
+            start, end = F.timestamp_seconds(start), F.timestamp_seconds(end)
+        return (F.col(self.time) >= start) & (F.col(self.time) < end)
+
     def _committed(self, batch_id: int | str) -> str:
         return f"{self.path}/_committed/{batch_id}"
 
-    def _folders(self, batch_id: int | str, periods: Sequence[Period] | None = None) -> list[str]:
-        parents = [f"{self.path}/{self._partition}=*" if self._partition else self.path]
-        if periods is not None:
-            parents = [
-                day
-                for day in self.files.glob(parents[0])
-                if any(first // DAY <= _value(day) <= last // DAY for first, last in periods)
-            ]
-        return [path for parent in parents for path in self.files.glob(f"{parent}/batch={batch_id}")]
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _bundle(self, last: int) -> str:
+        return f"{self.path}/_bundles/last_batch={last}"
+
+    def _draft(self, rows: DataFrame) -> str:
+        if self._partition == _DAY:
+            rows = rows.withColumn(_DAY, F.floor(self.seconds / DAY))
+        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{draft}/rows", partitionBy=self._partition)
+        return draft
+
+    def _bundle_up_to(self, last: int) -> None:
+        first = _first_in_bundle(last)
+        if first < last and not self.files.exists(self._bundle(last)):
+            rows = self.condense(self.history(last + 1, since=first))
+            if self.time:
+                rows = rows.repartitionByRange(self.time, F.hash(*rows.columns))
+            else:
+                rows = rows.hint("rebalance")
+            self.files.move(f"{self._draft(rows)}/rows", self._bundle(last))
+
+    def _partitions(self, folder: str, periods: Sequence[Period] | None) -> list[str]:
+        if not self._partition:
+            return [folder]
+        return [
+            part
+            for part in self.files.glob(f"{folder}/{self._partition}=*")
+            if periods is None or any(a // DAY <= _day(part) <= b // DAY for a, b in periods)
+        ]
+
+    def _batch_folders(self, ids: list[int], periods: Sequence[Period] | None = None) -> list[str]:
+        one_of = "{" + ",".join(map(str, ids)) + "}"
+        parents = self._partitions(self.path, periods) if ids else []
+        return [path for parent in parents for path in self.files.glob(f"{parent}/batch={one_of}")]
+
+    def _load(self, base: str, folders: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("batch", LongType())
+        reader = self.spark.read.schema(schema)
         if not folders:
-            return self.empty().withColumn("batch", F.lit(None))
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+            return reader.parquet().limit(0)
+        return reader.option("basePath", base).parquet(*folders).select(schema.names)
+
+
+class ChangeLog(AppendTable):
+    """Rows that replace (``is_add`` true) or retract (false) the row of their ``key``.
+
+    Its ``history`` may lack the changes that later ones have superseded; its batches never do.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], **layout: str):
+        super().__init__(spark, path, f"is_add BOOLEAN, {schema}", **layout)
+        self._row_in_place = list(dict.fromkeys([*key, *layout.values()]))
+
+    def condense(self, history: DataFrame) -> DataFrame:
+        """The last change of each key under each label or time."""
+        return _last_changes(history, self._row_in_place)
 
 
 class UpsertTable:
-    """A table with at most one current row per ``key``, stored as the log of its changes.
+    """A table with at most one current row per ``key``, stored as the log of its ``changes``.
 
-    ``changes`` holds rows with ``is_add`` true, which replace the key's row, and false, which
-    retract it. Consumers may follow that log as a retract stream, or ``read`` the current rows.
+    Consumers may follow that log batch by batch as a retract stream, or ``read`` the current rows.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         """Open a table that exists."""
         described = Files(spark, path).read_json(f"{path}/{DESCRIPTION}")
+        self.path = path
         self.key: list[str] = described["key"]
-        schema = f"is_add BOOLEAN, {described['schema']}"
-        self.changes = AppendTable(spark, path, schema, **described["layout"])
+        self.changes = ChangeLog(spark, path, described["schema"], self.key, **described["layout"])
 
     @classmethod
     def create(
@@ -177,7 +243,7 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Insert or replace rows, and return them as stored."""
-        return self.apply(rows.withColumn("is_add", F.lit(True)), batch_id).drop("is_add")
+        return self.apply(as_adds(rows), batch_id).drop("is_add")
 
     def apply(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """Take rows with ``is_add``, at most one of each sort per key; return them as stored."""
@@ -185,17 +251,65 @@ class UpsertTable:
 
     def read(self, before: int | None = None, periods: Sequence[Period] | None = None) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch."""
-        log = self.changes.log(before, periods)
+        history = self.changes.history(before, periods)
         if before is None and len(self.changes.batch_ids()) <= 1:
-            return log.where("is_add").drop("is_add", "batch")
-        return self.current(log)
+            return history.where("is_add").drop("is_add", "batch")
+        return self.current(history)
+
+    def current(self, history: DataFrame) -> DataFrame:
+        """The rows that stand at the end of a part of the history."""
+        return _last_changes(history, self.key).where("is_add").drop("is_add", "batch")
+
+
+class LabeledTable:
+    """One table with a folder per ``label``, each an ``UpsertTable`` with a writer of its own."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def create(self, label: str, schema: str, key: Sequence[str]) -> UpsertTable:
+        """Open the part for one label."""
+        return UpsertTable.create(self.spark, f"{self.path}/label={label}", schema, key)
+
+    def labels(self) -> list[str]:
+        """The labels that have a part."""
+        descriptions = Files(self.spark, self.path).glob(f"{self.path}/label=*/{DESCRIPTION}")
+        return [path.split("/")[-2].removeprefix("label=") for path in descriptions]
+
+    def read(self) -> DataFrame:
+        """The current rows of all labels."""
+        parts = [
+            UpsertTable(self.spark, f"{self.path}/label={label}")
+            .read()
+            .select(F.lit(label).alias("label"), "*")
+            for label in self.labels()
+        ]
+        return reduce(DataFrame.union, parts)
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any table that a job has written."""
+    if Files(spark, path).exists(f"{path}/{DESCRIPTION}"):
+        return UpsertTable(spark, path).read()
+    if (labeled := LabeledTable(spark, path)).labels():
+        return labeled.read()
+    return spark.read.parquet(path).drop(_DAY)
+
+
+def _last_changes(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest_first = Window.partitionBy(*key).orderBy(F.desc("batch"), F.desc("is_add"))
+    aged = history.withColumn("_age", F.row_number().over(newest_first))
+    return aged.where("_age = 1").drop("_age")
+
 
-    def current(self, log: DataFrame) -> DataFrame:
-        """The rows that stand at the end of a part of the log."""
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("batch"), F.desc("is_add"))
-        latest = log.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return latest.where("is_add").drop("is_add", "batch", "_age")
+def _first_in_bundle(last: int) -> int:
+    """The first batch of the largest bundle that ends with ``last``; itself if none does."""
+    size = 1
+    while last >= size and (last + 1) % (size * BATCHES_PER_BUNDLE) == 0:
+        size *= BATCHES_PER_BUNDLE
+    return last + 1 - size
 
 
-def _value(folder: str) -> int:
+def _day(folder: str) -> int:
     return int(folder.rpartition("=")[2])

@@ -2,156 +2,162 @@
 
 Input is a table or stream of ``seq``, ``feed`` and ``line``. Lines are split at every separator,
 with no quoting or trimming, and fields beyond the layout are ignored.
+
+A line is invalid for the first of these reasons that applies: ``unknown_feed``, ``not_text`` (the
+line is null), ``too_few_fields``, ``bad_number`` and ``bad_time``.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from typing import Literal, get_args
+from typing import Literal, NamedTuple, get_args
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.filters import known
+from shopstream.functions.filters import any_of, known
 
 OnError = Literal["fail", "drop", "keep"]
 
 # Valid times lie in the years 1970 to 2099.
-_LAST_VALID_SECOND = 4_102_444_799
-# The access log writes its times as dd/MM/yyyy:HH:mm:ss.
-_LOG_TIME = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
-
-
-def _text(field: Column) -> Column:
-    return field
+_IS_VALID_SECOND = "BETWEEN 0 AND 4102444799"
 
-
-def _bigint(field: Column) -> Column:
-    # The cast alone would also accept surrounding white space.
-    return F.when(field.rlike(r"\A[+-]?[0-9]+\z"), field.try_cast("bigint"))
+_REPLACED = ("feed", "line", "ts")
 
 
-def _int(field: Column) -> Column:
-    return _bigint(field).try_cast("int")
+class Field(NamedTuple):
+    """A type of field.
 
+    ``read`` turns SQL for its text into SQL for its value, which is null if the text is malformed;
+    times are read as epoch seconds. Texts that match the pattern ``usual`` are certainly valid. A
+    field without one takes any text.
+    """
 
-def _valid_time(seconds: Column) -> Column:
-    return F.timestamp_seconds(F.when(seconds.between(0, _LAST_VALID_SECOND), seconds))
+    read: Callable[[str], str]
+    usual: str | None = None
 
 
-def _epoch_time(field: Column) -> Column:
-    return _valid_time(_bigint(field))
+def _integer(kind: str) -> Callable[[str], str]:
+    # The cast alone would also accept surrounding white space.
+    return lambda text: rf"if({text} RLIKE r'\A[+-]?\d+\z', try_cast({text} AS {kind}), NULL)"
 
 
-def _log_time(field: Column) -> Column:
+def _log_time(text: str) -> str:
+    # The access log writes its times as dd/MM/yyyy:HH:mm:ss.
+    shape = r"\A\d\d/\d\d/\d{4}:\d\d:\d\d:[0-5]\d\z"
     day, month, year, hour, minute, second = (
-        field.substr(start, width).try_cast("int")
+        f"try_cast(substr({text}, {start}, {width}) AS INT)"
         for start, width in [(1, 2), (4, 2), (7, 4), (12, 2), (15, 2), (18, 2)]
     )
-    ts = F.try_make_timestamp_ltz(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when(field.rlike(_LOG_TIME), _valid_time(F.unix_seconds(ts)))
+    ts = f"try_make_timestamp_ltz({year}, {month}, {day}, {hour}, {minute}, {second}, 'Z')"
+    return f"if({text} RLIKE r'{shape}', unix_seconds({ts}), NULL)"
+
+
+TEXT = Field(lambda text: text)
+BIGINT = Field(_integer("BIGINT"), r"-?\d{1,18}")
+INT = Field(_integer("INT"), r"-?\d{1,9}")
+EPOCH_TIME = Field(_integer("BIGINT"), r"[1-3]\d{9}")
+LOG_TIME = Field(
+    _log_time, r"(0[1-9]|1\d|2[0-8])/(0[1-9]|1[0-2])/20\d\d:([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+)
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A log file's layout: its fields in order, each with its parser, or None if it is unused."""
+    """A log file's layout: its fields in order, each with its type, or None if it is unused."""
 
     name: str
-    layout: Mapping[str, Callable[[Column], Column] | None]
+    layout: Mapping[str, Field | None]
     separator: str = ","
 
-    def split(self) -> Column:
+    @property
+    def usual_line(self) -> str:
+        """A pattern that most valid lines match, and no invalid one."""
+        anything = f"[^{self.separator}]*+"
+        fields = [(field or TEXT).usual or anything for field in self.layout.values()]
+        return rf"\A{self.separator.join(fields)}({self.separator}|\z)"
+
+    @property
+    def split_sql(self) -> str:
         """The fields of ``line``; whatever follows the layout stays in one piece."""
-        return F.split("line", self.separator, len(self.layout) + 1)
-
-    def values(self, fields: Column) -> dict[str, Column]:
-        """The typed value of each used field, ``ts`` last; null where missing or malformed."""
-        values = {
-            name: parser(F.get(fields, position))
-            for position, (name, parser) in enumerate(self.layout.items())
-            if parser is not None
+        return f"split(line, '{self.separator}', {len(self.layout) + 1})"
+
+    @property
+    def values_sql(self) -> dict[str, str]:
+        """The value of each used field of the array ``_fields``."""
+        return {
+            name: field.read(f"get(_fields, {position})")
+            for position, (name, field) in enumerate(self.layout.items())
+            if field is not None
         }
-        values["ts"] = values.pop("ts")
-        return values
 
-    def reason(self, fields: Column) -> Column:
-        """Why the line is invalid, or null if it is valid."""
-        values = self.values(fields)
-        reason = F.when(fields.isNull(), "not_text")
-        reason = reason.when(F.size(fields) < len(self.layout), "too_few_fields")
-        for name, value in values.items():
-            if self.layout[name] in (_bigint, _int):
-                reason = reason.when(value.isNull(), "bad_number")
-        return reason.when(values["ts"].isNull(), "bad_time")
+    def reason_sql(self, values: Mapping[str, str]) -> str:
+        """Why a line with these ``_fields`` and values is invalid, or null if it is valid."""
+        numbers = [name for name, field in self.layout.items() if field in (BIGINT, INT)]
+        return f"""CASE
+            WHEN _fields IS NULL THEN 'not_text'
+            WHEN size(_fields) < {len(self.layout)} THEN 'too_few_fields'
+            {" ".join(f"WHEN {values[name]} IS NULL THEN 'bad_number'" for name in numbers)}
+            WHEN ({values["ts"]} {_IS_VALID_SECOND}) IS NOT TRUE THEN 'bad_time' END"""
 
 
 BEHAVIOR = Feed(
-    "behavior",
-    dict(user_id=_bigint, item_id=_bigint, category_id=_int, behavior=_text, ts=_epoch_time),
+    "behavior", dict(user_id=BIGINT, item_id=BIGINT, category_id=INT, behavior=TEXT, ts=EPOCH_TIME)
 )
-AD = Feed("ad", dict(user_id=_bigint, ad_id=_bigint, province=_text, city=_text, ts=_epoch_time))
-LOGIN = Feed("login", dict(user_id=_bigint, ip=_text, login_state=_text, ts=_epoch_time))
-ORDER = Feed("order", dict(order_id=_bigint, event_type=_text, tx_id=_text, ts=_epoch_time))
-RECEIPT = Feed("receipt", dict(tx_id=_text, pay_channel=_text, ts=_epoch_time))
+AD = Feed("ad", dict(user_id=BIGINT, ad_id=BIGINT, province=TEXT, city=TEXT, ts=EPOCH_TIME))
+LOGIN = Feed("login", dict(user_id=BIGINT, ip=TEXT, login_state=TEXT, ts=EPOCH_TIME))
+ORDER = Feed("order", dict(order_id=BIGINT, event_type=TEXT, tx_id=TEXT, ts=EPOCH_TIME))
+RECEIPT = Feed("receipt", dict(tx_id=TEXT, pay_channel=TEXT, ts=EPOCH_TIME))
 ACCESS = Feed(
     "access",
-    dict(ip=_text, user_id=_text, auth=None, ts=_log_time, zone=None, http_method=_text, url=_text),
+    dict(ip=TEXT, user_id=TEXT, auth=None, ts=LOG_TIME, zone=None, http_method=TEXT, url=TEXT),
     separator=" ",
 )
 FEEDS = {feed.name: feed for feed in (BEHAVIOR, AD, LOGIN, ORDER, RECEIPT, ACCESS)}
 
 
 def parse(lines: DataFrame, feed: Feed, on_error: OnError = "fail") -> DataFrame:
-    """Turn the lines of one feed into ``seq`` and the feed's typed fields.
+    """Take one feed's lines, and replace ``feed`` and ``line`` by its typed fields, ``ts`` last.
 
     An invalid line stops the job (``fail``), gives no row (``drop``), or gives a row with null for
     each bad field (``keep``). ``keep`` adds ``reason`` and ``line``, which are null if it is valid.
     """
     if on_error not in get_args(OnError):
         raise ValueError(f"on_error must be one of {get_args(OnError)}, got {on_error!r}")
-    fields = F.col("_fields")
-    values = feed.values(fields)
-    checked = _evaluate_once(
-        lines.where(F.col("feed") == feed.name).withColumn("_fields", feed.split()),
-        {**values, "reason": feed.reason(fields)},
-    )
+    values = feed.values_sql
+    split = lines.where(F.col("feed") == feed.name).withColumn("_fields", F.expr(feed.split_sql))
+    reason = F.expr(feed.reason_sql({name: name for name in values}))
+    checked = _evaluate_once(split, values).withColumn("reason", reason)
+
+    ts = F.expr(f"timestamp_seconds(if(ts {_IS_VALID_SECOND}, ts, NULL))").alias("ts")
+    columns = [*[name for name in (*lines.columns, *values) if name not in _REPLACED], ts]
     is_valid = F.col("reason").isNull()
     if on_error == "keep":
-        return checked.select("seq", *values, "reason", F.when(~is_valid, F.col("line")).name("line"))
+        return checked.select(*columns, "reason", F.when(~is_valid, F.col("line")).alias("line"))
     if on_error == "fail":
         message = F.format_string("invalid %s line %s (%s): %s", "feed", "seq", "reason", "line")
         is_valid = F.when(is_valid, True).otherwise(F.raise_error(message))
-    return checked.where(is_valid).select("seq", *values)
+    return checked.where(is_valid).select(*columns)
 
 
-def judge(lines: DataFrame, only: Feed | None = None) -> DataFrame:
-    """Add the ``reason`` for which a line is invalid, or null. It may be of any feed, or ``only`` one.
+def rejects(lines: DataFrame, only: Feed | None = None) -> DataFrame:
+    """The invalid lines with their ``reason``. Lines may be of any feed, or of ``only`` one.
 
-    It is the first that applies of ``unknown_feed``, ``not_text`` (the line is null),
-    ``too_few_fields``, ``bad_number`` and ``bad_time``.
+    A single pattern clears most lines; only the others are taken apart.
     """
-    fields, reason = F.lit(None), F.lit("unknown_feed")
-    for feed in [only] if only else FEEDS.values():
-        is_feed = F.col("feed") == feed.name
-        fields = F.when(is_feed, feed.split()).otherwise(fields)
-        reason = F.when(is_feed, feed.reason(F.col("_fields"))).otherwise(reason)
-    return _evaluate_once(lines.withColumn("_fields", fields), {"reason": reason}).drop("_fields")
+    feeds = [only] if only else list(FEEDS.values())
 
+    def by_feed(sql: Callable[[Feed], str], otherwise: str) -> str:
+        branches = " ".join(f"WHEN '{feed.name}' THEN {sql(feed)}" for feed in feeds)
+        return f"CASE feed {branches} ELSE {otherwise} END"
 
-def rejects(lines: DataFrame, only: Feed | None = None) -> DataFrame:
-    """The invalid lines with their ``reason``."""
-    return judge(lines, only).where(known("reason"))
-
-
-def validation_report(lines: DataFrame) -> DataFrame:
-    """The number of lines read, valid and rejected per feed."""
-    return judge(lines).groupBy("feed").agg(
-        F.count("*").alias("lines_read"),
-        F.count_if(F.col("reason").isNull()).alias("valid"),
-        F.count("reason").alias("rejected"),
-    )
+    is_usual = any_of((F.col("feed") == f.name) & F.col("line").rlike(f.usual_line) for f in feeds)
+    fields = F.expr(by_feed(lambda feed: feed.split_sql, "NULL"))
+    unusual = lines.where(~is_usual.eqNullSafe(True)).withColumn("_fields", fields)
+    reason = by_feed(lambda feed: feed.reason_sql(feed.values_sql), "'unknown_feed'")
+    return _evaluate_once(unusual, {"reason": reason}).where(known("reason")).drop("_fields")
 
 
-def _evaluate_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add columns through a generator, so that later filters are not given copies of them."""
-    record = F.struct(*[column.alias(name) for name, column in columns.items()])
-    return rows.select("*", F.inline(F.array(record)))
+def _evaluate_once(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Add columns through a generator, so that later filters are not given copies of their SQL."""
+    record = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    return rows.selectExpr("*", f"inline(array(struct({record})))")

@@ -34,8 +34,8 @@ def number_lines(text: DataFrame, first_seq: int = 0) -> DataFrame:
     """
     placed = text.withColumn("_place", F.monotonically_increasing_id())
     blocks = placed.groupBy(*_SPLIT).agg(F.min("_place").alias("_start"), F.count("*").alias("_n"))
-    ordered = Timeline.of(materialize(blocks), [], _SPLIT).preceding(_before=total(F.col("_n"))).rows
-    shifts = ordered.select(*_SPLIT, (F.col("_before") - F.col("_start")).alias("_shift"))
+    ordered = Timeline.of(materialize(blocks), [], _SPLIT).preceding(_before=total(F.col("_n")))
+    shifts = ordered.rows.select(*_SPLIT, (F.col("_before") - F.col("_start")).alias("_shift"))
     seq = F.col("_place") + F.col("_shift") + first_seq
     return Lookup(shifts, _SPLIT).join(placed).select(seq.alias("seq"), "feed", "line")
 

@@ -3,12 +3,16 @@
 import json
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopstream.sinks.tables import AppendTable, Table
 from shopstream.sources import topic as topics
+from shopstream.sources.feeds import Feed, parse, rejects
 from shopstream.streaming.history import not_yet_stored
 from shopstream.streaming.runner import Runner, Step
 
+_POSITION = ["partition_id", "msg_offset"]
+
 
 def consume(
     run: Runner, source: str, topic: str, starting_offsets: str, then: Step | None = None
@@ -18,8 +22,8 @@ def consume(
     stored = run.append_table("messages", topics.decode(stream).schema, time="broker_ts")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        identity = ["partition_id", "msg_offset"]
-        new = stored.append(not_yet_stored(stored, topics.decode(batch), identity, batch_id), batch_id)
+        unseen = not_yet_stored(stored, topics.decode(batch), _POSITION, batch_id)
+        new = stored.append(unseen, batch_id)
         if then is not None:
             then(new, batch_id)
 
@@ -27,6 +31,22 @@ def consume(
     return stored
 
 
+def consume_events(
+    run: Runner, source: str, topic: str, starting_offsets: str, feed: Feed, then: Step
+) -> None:
+    """Consume a topic of log lines: valid ones go to ``then``, others to ``message_rejects``."""
+    rejected = run.append_table(
+        "message_rejects", "partition_id BIGINT, msg_offset BIGINT, reason STRING, line STRING"
+    )
+
+    def validate(messages: DataFrame, batch_id: int) -> None:
+        lines = messages.withColumn("feed", F.lit(feed.name))
+        rejected.append(rejects(lines, feed), batch_id)
+        then(parse(lines, feed, on_error="drop"), batch_id)
+
+    consume(run, source, topic, starting_offsets, then=validate)
+
+
 def _subscribe(run: Runner, source: str, topic: str, starting_offsets: str) -> DataFrame:
     if topics.is_kafka(source):
         return topics.stream_kafka(run.spark, source, topic, starting_offsets)

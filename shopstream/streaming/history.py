@@ -29,7 +29,7 @@ def stored_near(
     if not table.has(batch_id - 1):
         return table.empty()
     stored = table.read(batch_id, touched_periods(rows, table.seconds, reach_s))
-    return materialize(near(stored, rows, keys, table.seconds, reach_s))
+    return near(stored, rows, keys, table.seconds, reach_s)
 
 
 def not_yet_stored(
@@ -53,7 +53,7 @@ def current_rows(
 ) -> DataFrame:
     """What the table held before this batch for the ``keys`` of some rows."""
     wanted = Lookup(rows.select(*keys).distinct(), keys)
-    return table.current(wanted.join(table.changes.log(batch_id, periods), "left_semi"))
+    return table.current(wanted.join(table.changes.history(batch_id, periods), "left_semi"))
 
 
 def with_stored(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame:

@@ -1,66 +1,80 @@
-"""Sliding-window totals that any later micro-batch may revise."""
+"""Sliding-window counts and rankings that any later micro-batch may revise."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.operators.windows import Sliding, window_totals
-from shopstream.plans.skew import Lookup
-from shopstream.sinks.tables import Period
-from shopstream.streaming.history import stored_near, touched_periods
+from shopstream.operators.changes import changelog
+from shopstream.operators.ranking import top_n
+from shopstream.operators.shortlist import top_of_many
+from shopstream.operators.windows import Sliding, merge_panes, window_totals
+from shopstream.plans.lineage import materialize
+from shopstream.streaming.history import current_rows, stored_near, touched_periods
 from shopstream.streaming.runner import Runner
 
 
-class TouchedWindows:
-    """The windows that a micro-batch adds to, and all the panes that they hold."""
-
-    def __init__(self, old: DataFrame, new: DataFrame, windows: Sliding, is_first: bool):
-        self._old, self._new, self._windows, self._is_first = old, new, windows, is_first
+class PaneLog:
+    """The panes of all micro-batches so far, from which the counts they touch are summed again.
 
-    @property
-    def panes(self) -> DataFrame:
-        """Every pane of the touched windows. Other windows that these reach are incomplete."""
-        return self._old.unionByName(self._new)
+    State grows with panes rather than with windows, so it does not depend on how many windows
+    overlap. ``keys`` gives the type of each key column.
+    """
 
-    def changed_totals(self, keys: Sequence[str]) -> DataFrame:
-        """The totals, even if now zero, of the windows and keys that the batch has panes for."""
-        marked = self._old.withColumn("_new", F.lit(0)).union(self._new.withColumn("_new", F.lit(1)))
-        return window_totals(marked, keys, self._windows).where("_new > 0").drop("_new")
+    def __init__(self, run: Runner, keys: Mapping[str, str], windows: Sliding):
+        schema = _ddl({**keys, "first_end": "BIGINT", "last_end": "BIGINT", "cnt": "BIGINT"})
+        self._table = run.append_table("state/panes", schema, time="last_end")
+        self._keys, self._windows = list(keys), windows
 
-    def only(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows whose ``window_end`` is touched."""
-        return rows if self._is_first else self._ends.join(rows, "left_semi")
+    def store(self, panes: DataFrame, batch_id: int) -> DataFrame:
+        """Keep a micro-batch's merged panes, which may also be negative, and return them."""
+        return self._table.append(panes, batch_id)
 
-    def earlier_periods(self) -> list[Period]:
-        """Periods that hold the ends of all touched windows that may have earlier results."""
-        if self._is_first:
-            return []
-        return touched_periods(self._new, F.col("last_end"), self._windows.size_s)
+    def earlier(self, panes: DataFrame, batch_id: int) -> DataFrame:
+        """At least the panes of earlier batches that share a key and a window with these."""
+        near = stored_near(self._table, panes, self._keys, self._windows.size_s, batch_id)
+        return merge_panes(near, self._keys)
 
-    @cached_property
-    def _ends(self) -> Lookup:
-        reach = self._new.groupBy("first_end", "last_end").count()
-        return Lookup(window_totals(reach, [], self._windows).select("window_end"), ["window_end"])
+    def add(self, panes: DataFrame, batch_id: int) -> DataFrame:
+        """Keep the panes, and return the ``cnt``, even if now zero, of their windows and keys."""
+        new = self.store(panes, batch_id).withColumn("_new", F.lit(1))
+        old = self.earlier(new, batch_id).withColumn("_new", F.lit(0))
+        totals = window_totals(old.unionByName(new), self._keys, self._windows)
+        return totals.where("_new > 0").drop("_new")
 
 
-class PaneLog:
-    """The panes of all micro-batches so far, from which the windows they touch are summed again.
+class LiveRanking:
+    """The top ``n`` of every window, by counts that only grow.
 
-    State grows with panes rather than with windows, so it does not depend on how many windows
-    overlap. ``keys`` declares the key columns, as in ``["url STRING"]``.
+    An entry that a micro-batch leaves alone cannot climb, so a window's new ranking is drawn from
+    its stored one and the entries that the batch raised. The last of ``keys`` is what is ranked,
+    separately for each value of the others.
     """
 
-    def __init__(
-        self, run: Runner, keys: Sequence[str], windows: Sliding, measures: Sequence[str] = ("cnt",)
-    ):
-        numbers = [f"{name} BIGINT" for name in ("first_end", "last_end", *measures)]
-        self._table = run.append_table("state/panes", ", ".join([*keys, *numbers]), time="last_end")
-        self._windows = windows
-
-    def add(self, panes: DataFrame, batch_id: int) -> TouchedWindows:
-        """Store a micro-batch's panes, which may also be negative."""
-        new = self._table.append(panes, batch_id)
-        old = stored_near(self._table, new, [], self._windows.size_s, batch_id)
-        return TouchedWindows(old, new, self._windows, is_first=batch_id == 0)
+    def __init__(self, run: Runner, name: str, keys: Mapping[str, str], windows: Sliding, n: int):
+        *self._groups, self._entry = keys
+        schema = _ddl({"window_end": "BIGINT", "rank": "BIGINT", **keys, "cnt": "BIGINT"})
+        key = ["window_end", *self._groups, "rank"]
+        self.table = run.upsert_table(name, schema, key, time="window_end")
+        self._panes, self._windows, self._n = PaneLog(run, keys, windows), windows, n
+
+    def add(self, panes: DataFrame, batch_id: int) -> DataFrame:
+        """Count a micro-batch's panes in; return all ranks of the windows whose ranking changed."""
+        if batch_id == 0:
+            new = self._panes.store(panes, batch_id)
+            ranking = top_of_many(new, self._entry, self._windows, self._n, self._groups)
+            return self.table.upsert(ranking, batch_id)
+
+        board = ["window_end", *self._groups]
+        raised = materialize(top_n(self._panes.add(panes, batch_id), board, self._entry, self._n))
+        periods = touched_periods(raised, F.col("window_end"))
+        before = materialize(current_rows(self.table, raised, ["window_end"], batch_id, periods))
+        counts = before.unionByName(raised).groupBy(*board, self._entry)
+        after = top_n(counts.agg(F.max("cnt").alias("cnt")), board, self._entry, self._n)
+        after = materialize(after)
+        changes = self.table.apply(changelog(before, after), batch_id)
+        return after.join(changes, "window_end", "left_semi")
+
+
+def _ddl(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())

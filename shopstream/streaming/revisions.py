@@ -2,30 +2,44 @@
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shopstream.functions.filters import known
-from shopstream.operators.changes import changelog
+from shopstream.operators.changes import as_adds, changelog
+from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import UpsertTable
+from shopstream.streaming.deadlines import WhenDue
 from shopstream.streaming.history import stored_near
 from shopstream.streaming.runner import Runner
 
 
+@dataclass(frozen=True)
+class Detector:
+    """A function from events to results that needs only a little of the past.
+
+    Each result must depend only on the events with the same ``keys`` within ``reach_s`` of one
+    event. If some results report that nothing came in time, ``due`` is when their wait ends.
+    """
+
+    detect: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    reach_s: float
+    due: Column | None = None
+
+
 def keep_revised(
     run: Runner,
     name: str,
     events: DataFrame,
+    detector: Detector,
     results: UpsertTable,
-    detect: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    reach_s: float,
     admit: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> None:
-    """Keep ``results`` equal to ``detect`` over all events so far, or over those ``admit`` keeps.
+    """Keep ``results`` equal to what is detected in all events so far, or in those ``admit`` keeps.
 
-    Each result row must depend only on the events of one key within ``reach_s`` of one event. The
-    detector is run on the stored events around the new ones, with and without the new ones, and
+    The detector is run on the stored events around the new ones, with and without the new ones, and
     the difference is applied. A late event can thus add results and retract them. Whatever the
     detector makes of the edges of that extract is the same in both runs, and cancels out.
     """
@@ -34,9 +48,14 @@ def keep_revised(
     def revise(batch: DataFrame, batch_id: int) -> None:
         new = history.append(admit(batch, batch_id) if admit else batch, batch_id)
         if batch_id == 0:
-            results.upsert(detect(new), batch_id)
+            changes = as_adds(detector.detect(new))
+        else:
+            reach_s = math.ceil(2 * detector.reach_s)
+            old = materialize(stored_near(history, new, detector.keys, reach_s, batch_id))
+            changes = changelog(detector.detect(old), detector.detect(old.unionByName(new)))
+        if detector.due is None:
+            results.apply(changes, batch_id)
         else:
-            old = stored_near(history, new, keys, math.ceil(2 * reach_s), batch_id)
-            results.apply(changelog(detect(old), detect(old.unionByName(new))), batch_id)
+            WhenDue(run, name, results, detector.due).apply(changes, new, batch_id)
 
-    run.each_batch(name, events.where(known(*keys, "ts")), revise)
+    run.each_batch(name, events.where(known(*detector.keys, "ts")), revise)

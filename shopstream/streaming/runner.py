@@ -65,6 +65,11 @@ class Runner:
         finally:
             self.stop()
 
+    @property
+    def is_continuous(self) -> bool:
+        """Whether the job keeps polling for input, rather than end with what has landed."""
+        return self._trigger_s is not None
+
     def wait(self) -> None:
         """Block until all queries have ended, and raise as soon as one of them fails."""
         while not all([query.awaitTermination(1) for query in self.queries]):
@@ -114,7 +119,7 @@ class Runner:
             self.remember(name, batch_id, first_seq + added)
 
         self.each_batch(name, stream_text(self.spark, source, feed, self._files_per_batch), number)
-        if self._trigger_s is None:
+        if not self.is_continuous:
             self.wait()
         return landed
 
@@ -138,7 +143,9 @@ class Runner:
         """A table of this job that only grows. ``layout`` names its ``label`` or ``time``."""
         return AppendTable(self.spark, f"{self.output}/{name}", schema, **layout)
 
-    def upsert_table(self, name: str, schema: str, key: Sequence[str], **layout: str) -> UpsertTable:
+    def upsert_table(
+        self, name: str, schema: str, key: Sequence[str], **layout: str
+    ) -> UpsertTable:
         """A table of this job whose rows can be revised."""
         path = f"{self.output}/{name}"
         return UpsertTable.create(self.spark, path, schema, key, **layout)
@@ -155,10 +162,10 @@ class Runner:
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query with this job's trigger and a checkpoint of its own."""
-        if self._trigger_s is None:
-            writer = writer.trigger(availableNow=True)
-        else:
+        if self.is_continuous:
             writer = writer.trigger(processingTime=f"{self._trigger_s} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
         checkpoint = f"{self.output}/checkpoints/{name}"
         with _default_settings(self.spark, _STATE_SETTINGS):
             self.queries.append(writer.option("checkpointLocation", checkpoint).start())
