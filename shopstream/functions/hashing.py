@@ -10,7 +10,7 @@ BITMAP_BITS = 2**29
 HASH_MULTIPLIER = 61
 
 _MOST_DIGITS = len(str(2**63))
-_MAX_BITS = 2**52
+_MAX_BITS = 2**45
 
 
 def bit_position(
@@ -19,8 +19,8 @@ def bit_position(
     """Polynomial hash, modulo ``bits``, of the character codes of an id written in decimal.
 
     The hash is linear, so it is that of a text of zeros with the id's length and sign, plus each
-    digit times its weight. That is one flat sum, which compiles with the rest of the stage and
-    cannot overflow.
+    digit times its weight. That flat sum stays below 2^53, so it is exact in doubles, which spares
+    it the overflow checks of whole numbers.
     """
     if not 0 < bits <= _MAX_BITS:
         raise ValueError(f"bits must be between 1 and {_MAX_BITS}, got {bits}")
@@ -29,8 +29,8 @@ def bit_position(
     signed_zeros = [0, *(digits + ord("-") * weight for digits, weight in zip(zeros, weights))]
     number, length = f"`{user_id}`", f"length(string(`{user_id}`))"
     blank = f"if({number} < 0, array{tuple(signed_zeros)}, array{tuple(zeros)})[{length}]"
-    digits = (f"{number} div {10**place} % 10 * {weights[place]}" for place in range(_MOST_DIGITS))
-    return F.expr(f"({blank} + abs({' + '.join(digits)})) % {bits}")
+    terms = (f"{number} div {10**place} % 10 * {weights[place]}D" for place in range(_MOST_DIGITS))
+    return F.expr(f"({blank} + bigint(abs({' + '.join(terms)}))) % {bits}")
 
 
 def word_and_bit(position: Column) -> tuple[Column, Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.functions.filters import known
+from shopstream.functions.hashing import word_and_bit
 from shopstream.models.backtest import Backtest, hold_out_last_day
 from shopstream.operators.ranking import top_n
 from shopstream.plans.lineage import materialize
@@ -23,8 +24,10 @@ from shopstream.plans.timeline import Timeline, total
 _WHOLE_SHOP = 2**32
 _NO_CATEGORY = 2**32 + 1
 
-# One item from a category says little about a taste for it: the usual absolute discount.
-_DISCOUNT = 0.75
+# The first places of a shelf, for which one word tells which items a shopper has seen.
+_HEAD = 64
+# The places further down that one task lists for a shopper, since a crawler may need very many.
+_PLACES_PER_TASK = 4096
 
 _PAIR = ["user_id", "item_id"]
 
@@ -42,37 +45,75 @@ class Recommender:
         self._seen = materialize(pairs)
         home = F.coalesce(F.mode("category", deterministic=True), F.lit(_NO_CATEGORY))
         items = self._seen.groupBy("item_id").agg(home.alias("home"), F.count("*").alias("users"))
-        items = Lookup(items, ["item_id"])
-        shelves = F.explode(F.array("home", F.lit(_WHOLE_SHOP))).alias("shelf")
-
-        stock = items.rows.select(shelves, "item_id", "users", (-F.col("users")).alias("fewer"))
-        ordered = Timeline.of(stock, ["shelf"], ["fewer", "item_id"]).numbered("place")
-        sized = ordered.overall(shelf_users=total(F.col("users"))).rows
-        share = (F.col("users") / F.col("shelf_users")).alias("share")
-        shares = sized.select("shelf", "place", "item_id", "users", share)
-        self._stock = Lookup(shares, ["shelf", "place"])
-        browsed = items.join(self._seen).select("user_id", shelves)
-        self._browsed = browsed.groupBy("user_id", "shelf").agg(F.count("*").alias("seen"))
+        self._stock = Lookup(_stock(materialize(items)), ["shelf", "place"])
+        self._heads = Lookup(self._stock.rows.where(F.col("place") < _HEAD), ["shelf", "place"])
+        self._browsed = materialize(self._browse())
         self._prior = prior_items / max(self._seen.count(), 1)
 
     def personal(self, n: int = 10) -> DataFrame:
         """Each shopper's ``n`` best unseen items by ``rank``."""
-        taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("seen") - _DISCOUNT).otherwise(0)
-        return self._best(self._browsed, taste * F.col("share") + self._prior * F.col("users"), n)
+        score = F.col("taste") * F.col("share") + self._prior * F.col("users")
+        return self._best(self._browsed, score, n)
 
     def popular(self, n: int = 10) -> DataFrame:
         """The baseline: each shopper's ``n`` unseen items with the most shoppers."""
         return self._best(self._browsed.where(F.col("shelf") == _WHOLE_SHOP), F.col("users"), n)
 
+    def _browse(self) -> DataFrame:
+        """Per shopper and shelf: the items ``seen``, those in its ``head``, and the ``taste``."""
+        # Each item is on two shelves.
+        spots = F.collect_list(F.struct("shelf", "place")).alias("spots")
+        placed = Lookup(self._stock.rows.groupBy("item_id").agg(spots), ["item_id"])
+        word, bit = word_and_bit(F.col("place"))
+        is_shop = F.col("shelf") == _WHOLE_SHOP
+        return (
+            placed.join(self._seen)
+            .select("user_id", F.inline("spots"))
+            .groupBy("user_id", "shelf")
+            .agg(F.count("*").alias("seen"), F.bit_or(F.when(word == 0, bit)).alias("head"))
+            .fillna({"head": 0})
+            # A first item from a category may be chance, and says nothing about a taste for it.
+            .withColumn("taste", F.when(is_shop, 0).otherwise(F.col("seen") - 1))
+            .where(is_shop | (F.col("taste") > 0))
+        )
+
     def _best(self, browsed: DataFrame, score: Column, n: int) -> DataFrame:
-        # A crawler has seen much of the shop, so its places are listed in batches that are spread.
-        depth, batch = F.col("seen") + n, 4096
-        starts = browsed.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(batch))))
-        places = F.sequence("start", F.least(depth, F.col("start") + (batch - 1)))
-        wanted = starts.repartition("user_id", "start").withColumn("place", F.explode(places))
-        scored = self._stock.join(wanted).groupBy(*_PAIR).agg(F.max(score).alias("score"))
-        unseen = scored.join(self._seen, _PAIR, "left_anti")
-        return top_n(unseen, ["user_id"], "item_id", n, score="score").drop("score")
+        needed = F.bit_count("head") + n
+        head = browsed.withColumn("place", _each_below(F.lit(0), F.least(needed, F.lit(_HEAD))))
+        unseen = self._heads.join(head.where(F.getbit("head", "place") == 0))
+
+        depth, start = F.col("seen") + n, F.col("start")
+        tail = (
+            browsed.where(needed > _HEAD)
+            .withColumn("start", _each_below(F.lit(_HEAD), depth, _PLACES_PER_TASK))
+            .repartition("user_id", "start")
+            .withColumn("place", _each_below(start, F.least(depth, start + _PLACES_PER_TASK)))
+            .drop("start")
+        )
+        unseen = unseen.unionByName(self._stock.join(tail).join(self._seen, _PAIR, "left_anti"))
+
+        # An item can come up on both its shelves, so the best n are among the best 2n rows.
+        scored = unseen.select(*_PAIR, score.alias("score"))
+        likely = top_n(scored, ["user_id"], "item_id", 2 * n, score="score")
+        once = likely.groupBy(*_PAIR).agg(F.max("score").alias("score"))
+        return top_n(once, ["user_id"], "item_id", n, score="score").drop("score")
+
+
+def _stock(items: DataFrame) -> DataFrame:
+    """The items of each ``shelf`` with their ``place``, from 0, and ``share`` of its users."""
+    shelves = F.explode(F.array("home", F.lit(_WHOLE_SHOP))).alias("shelf")
+    stock = items.select(shelves, "item_id", "users", (-F.col("users")).alias("fewer"))
+    ordered = (
+        Timeline.of(stock, ["shelf"], ["fewer", "item_id"])
+        .preceding(place=total(F.lit(1)))
+        .overall(shelf_users=total(F.col("users")))
+    )
+    share = (F.col("users") / F.col("shelf_users")).alias("share")
+    return ordered.rows.select("shelf", "place", "item_id", "users", share)
+
+
+def _each_below(start: Column, stop: Column, step: int = 1) -> Column:
+    return F.explode(F.sequence(start, stop - 1, F.lit(step)))
 
 
 def hit_report(lists: DataFrame, baseline: DataFrame, days: Backtest) -> dict[str, Any]:

@@ -10,8 +10,13 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.plans.lineage import stage
-from shopstream.plans.settings import BROADCAST_BYTES, setting, shuffle_partitions
+from shopstream.plans.lineage import materialize, stage
+from shopstream.plans.settings import (
+    BROADCAST_BYTES,
+    setting,
+    shuffle_partitions,
+    without_adaptive_execution,
+)
 from shopstream.plans.skew import Lookup, SaltedJoin
 
 # Send the functions below along with the tasks, so executors need not have the package installed.
@@ -20,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The Arrow batches of edges that a task holds at once.
 _BATCHES_AT_ONCE = 200
 
-_STEPS_PER_PASS = 8
+_STEPS_PER_PASS = 4
 _BYTES_PER_SCORE = 32
 
 
@@ -90,40 +95,48 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     ``edges`` has one row per ``source`` and ``target``, with the ``share`` of the source's walkers
     that take it. Walkers restart at any node with probability ``1 - damping``, and always at a dead
-    end. Iterates until a pass of several steps changes the scores by less than ``tolerance``.
+    end. Iterates until the scores' summed error is certain to be within ``tolerance``.
 
     Restarts favour no node, so the scores are proportional to the weights that solve
     ``weight = 1 + damping * inflow``. Steps thus need no global sum, and a pass is a single plan.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    nodes, links = _numbered(stage(edges.select("source", "target", "share")))
+    session = without_adaptive_execution(edges.sparkSession)
+    nodes, links = _numbered(stage(edges.select("source", "target", "share"), session))
     size = nodes.count()
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    links, with_inflows = _laid_out(links, size)
-    weights = nodes.select("id", "dead_end", F.lit(1.0).alias("weight"))
-    scale, change = 1.0, float("inf")
-    while change >= tolerance:
-        start = weights.select("id", "dead_end", (scale * F.col("weight")).alias("before"))
-        inflows = start.select("id", (F.col("before") - 1).alias("inflow"))
-        weight = 1 + F.zeroifnull("inflow")
-        inflow = (damping * F.sum(weight * F.col("share"))).alias("inflow")
+    with_sources = _join_of(links, size)
+    step = [
+        F.expr(f"1 + {damping}D * sum(weight * share) AS weight"),
+        F.expr("max(if(dead_end IS NOT NULL, weight, NULL)) AS before"),
+        F.expr("max(dead_end) AS dead_end"),
+    ]
+    weights, scale, error = nodes.withColumn("weight", F.lit(1.0)), 1.0, float("inf")
+    while error > tolerance:
+        weights = weights.withColumn("weight", scale * F.col("weight"))
         for _ in range(_STEPS_PER_PASS):
-            inflows = with_inflows(inflows).groupBy("target").agg(inflow).toDF("id", "inflow")
-        weights = stage(start.join(inflows, "id", "left").withColumn("weight", weight))
+            flows = with_sources(weights.select("id", "weight"))
+            weights = flows.groupBy(F.col("target").alias("id")).agg(*step)
+        weights = stage(weights)
         total, stranded, moved = weights.selectExpr(
             "sum(weight)", "sum(if(dead_end, weight, 0))", "sum(abs(weight - before))"
         ).first()
+        # Each step moves at most ``damping`` times as much as the one before it.
+        error = 2 * damping / (1 - damping) * moved / total
         # The total is what converges most slowly, so set it to where as many restart as leave.
-        scale, change = size / ((1 - damping) * total + damping * stranded), moved / total
-    links.unpersist()
+        scale = size / ((1 - damping) * total + damping * stranded)
     return nodes.join(weights, "id").select("node", (F.col("weight") / total).alias("score"))
 
 
 def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each ``node`` with a compact ``id``, and the edges from an ``id`` to a ``target`` id."""
+    """Each ``node`` with a compact ``id``, and the links from an ``id`` to a ``target`` id.
+
+    Every node also links to itself with no share. That keeps it in each step's result, and only
+    this link says whether it is a ``dead_end``.
+    """
     ends = F.stack(F.lit(2), "source", F.lit(False), "target", F.lit(True))
     nodes = edges.select(ends.alias("node", "dead_end")).groupBy("node")
     nodes = nodes.agg(F.every("dead_end").alias("dead_end"))
@@ -132,16 +145,15 @@ def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     for end in ("source", "target"):
         edges = ids.join(edges.withColumnRenamed(end, "node"))
         edges = edges.drop("node").withColumnRenamed("id", end)
-    return nodes, edges.withColumnRenamed("source", "id")
+    loops = nodes.selectExpr("id", "id AS target", "0D AS share", "dead_end")
+    return nodes, loops.union(edges.selectExpr("source", "target", "share", "NULL"))
 
 
-def _laid_out(links: DataFrame, size: int) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
-    """The links cached for many steps, and how to join them to a value per source."""
+def _join_of(links: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
+    """Lay out the links of so many nodes once, for many joins to a value per source."""
     spark = links.sparkSession
     if size * _BYTES_PER_SCORE > setting(spark, BROADCAST_BYTES):
-        salted = SaltedJoin(links.persist(), ["id"])
-        return links, lambda values: salted.join(values, "left")
+        return SaltedJoin(stage(links), ["id"]).join
     # No node has more incoming links than there are nodes, so they can be summed without a shuffle.
-    links = links.repartition(shuffle_partitions(spark), "target").persist()
-    links.count()
-    return links, lambda values: links.join(F.broadcast(values), "id", "left")
+    by_target = materialize(links.repartition(shuffle_partitions(spark), "target"))
+    return lambda values: by_target.join(F.broadcast(values), "id")

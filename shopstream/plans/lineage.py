@@ -32,15 +32,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``materialize`` but as a Parquet table, for loops that join a result to itself.
 
     A checkpoint inherits the size estimate of its plan, and estimates multiply at every join, so
     after a dozen passes Spark would spend minutes on that arithmetic. A table has its true size.
+    It can also be read by another session, the ``reader``.
     """
     folder = fresh_folder(rows.sparkSession)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -20,3 +20,12 @@ def setting(spark: SparkSession, name: str) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def without_adaptive_execution(spark: SparkSession) -> SparkSession:
+    """A copy of the session that does not plan again after each stage of a long, settled plan."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session

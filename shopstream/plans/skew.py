@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from shopstream.plans.lineage import materialize
 from shopstream.plans.settings import BROADCAST_BYTES, MIN_SLICE_ROWS, setting, shuffle_partitions
@@ -35,13 +35,13 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     all its rows share one instant.
     """
     sample, per_slice = _sample(rows.select(*keys, *order))
-    position = F.struct(*order)
-    sampled = F.sort_array(F.collect_list(position))
+    sampled = F.sort_array(F.collect_list(F.struct(*order)))
     quantiles = F.filter(sampled, lambda _, index: (index + 1) % per_slice == 0)
     cuts = sample.groupBy(*keys).agg(quantiles.alias("_cuts"))
     if keys:
         cuts = cuts.where(F.size("_cuts") > 1)
-    cuts = cuts.withColumn(HOT_KEY, F.monotonically_increasing_id())
+    arrays = {f"_cut_{name}": F.col("_cuts")[name] for name in order}
+    cuts = cuts.withColumns({HOT_KEY: F.monotonically_increasing_id(), **arrays}).drop("_cuts")
     found = cuts.toArrow()
     if found.num_rows == 0:
         return rows
@@ -49,15 +49,16 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if keys:
         rows = _attach(rows, cuts, keys)
     else:
-        rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
+        everywhere = {name: cuts.select(name).scalar() for name in arrays}
+        rows = rows.withColumns({HOT_KEY: F.lit(0), **everywhere})
 
     # Binary search for the number of cuts before each row, one projection per bit.
     rows = rows.withColumn(SLICE, F.lit(0))
-    most_cuts = max(len(key_cuts) for key_cuts in found["_cuts"])
+    most_cuts = max(len(key_cuts) for key_cuts in found.columns[-1])
     for bit in reversed(range(most_cuts.bit_length())):
-        is_past = F.get("_cuts", F.col(SLICE) + (2**bit - 1)) < position
-        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_past, 2**bit).otherwise(0))
-    return rows.drop("_cuts")
+        is_past = _is_past_cut(f"{SLICE} | {2**bit - 1}", order)
+        rows = rows.withColumn(SLICE, F.expr(f"{SLICE} | if({is_past}, {2**bit}, 0)"))
+    return rows.drop(*arrays)
 
 
 class SaltedJoin:
@@ -100,7 +101,8 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.rows = materialize(rows)
         self._keys = list(keys)
-        size = self.rows.agg(F.sum(sum(map(_field_bytes, rows.schema)))).first()[0] or 0
+        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
+        size = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
         self._fits = size <= setting(rows.sparkSession, BROADCAST_BYTES)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
@@ -119,6 +121,17 @@ def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
+def _is_past_cut(index: str, order: Sequence[str]) -> str:
+    """SQL for whether a row sorts after a cut, nulls first. Structs would be slower to compare."""
+    by_column = " ".join(
+        f"WHEN NOT get(`_cut_{name}`, {index}) <=> `{name}` "
+        f"THEN coalesce(get(`_cut_{name}`, {index}) < `{name}`, `{name}` IS NOT NULL)"
+        for name in order
+    )
+    has_cut = f"coalesce(size(`_cut_{order[0]}`) > ({index}), false)"
+    return f"CASE WHEN NOT {has_cut} THEN false {by_column} ELSE false END"
+
+
 def _attach(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join the bounded table of hot keys. Null can be a hot key too."""
     extras = [name for name in hot.columns if name not in keys]
@@ -127,12 +140,15 @@ def _attach(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(F.broadcast(hot), same_key, "left").select(*rows.columns, *extras)
 
 
-def _field_bytes(field: StructField) -> Column:
-    """A generous estimate of what one value takes in a broadcast hash table."""
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.octet_length(field.name)
-    elif isinstance(field.dataType, AtomicType):
-        content = F.lit(0)
-    else:
-        content = 8 * F.octet_length(F.to_json(field.name))
-    return F.coalesce(content, F.lit(0)).cast("long") + 16
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A generous measure of what one value takes in a broadcast hash table."""
+    content = F.lit(0).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, content, lambda size, x: size + _bytes_of(x, kind.elementType))
+    elif not isinstance(kind, AtomicType):
+        raise TypeError(f"cannot measure a value of type {kind.simpleString()}")
+    return F.zeroifnull(content).cast("long") + 16

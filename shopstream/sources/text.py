@@ -16,7 +16,7 @@ def read_text(spark: SparkSession, path: str, feed: str | None = None) -> DataFr
 
     With a ``feed``, ``path`` holds that feed's files. Without, it holds one folder per feed.
     """
-    return number_lines(_with_origin(spark.read.text(_pattern(path, feed)), feed))
+    return number_lines(materialize(_with_origin(spark.read.text(_pattern(path, feed)))), feed)
 
 
 def stream_text(
@@ -24,30 +24,33 @@ def stream_text(
 ) -> DataFrame:
     """The same files as a stream. Pass each of its micro-batches to ``number_lines``."""
     text = stream_files(spark, _pattern(path, feed), "value STRING", "text", files_per_batch)
-    return _with_origin(text, feed)
+    return _with_origin(text)
 
 
-def number_lines(text: DataFrame, first_seq: int = 0) -> DataFrame:
+def number_lines(text: DataFrame, feed: str | None, first_seq: int = 0) -> DataFrame:
     """Number lines without gaps: by their file's modification time and name, then by position.
 
     Only the line count of each file block is shuffled; the lines are numbered where they are read.
+    They are read twice and must be split alike both times, as a micro-batch or a checkpoint is.
     """
     placed = text.withColumn("_place", F.monotonically_increasing_id())
     blocks = placed.groupBy(*_SPLIT).agg(F.min("_place").alias("_start"), F.count("*").alias("_n"))
     ordered = Timeline.of(materialize(blocks), [], _SPLIT).preceding(_before=total(F.col("_n")))
-    shifts = ordered.rows.select(*_SPLIT, (F.col("_before") - F.col("_start")).alias("_shift"))
-    seq = F.col("_place") + F.col("_shift") + first_seq
-    return Lookup(shifts, _SPLIT).join(placed).select(seq.alias("seq"), "feed", "line")
+    folder = F.regexp_extract("file", r"/(?:feed=)?([^/]+)/[^/]+$", 1)
+    shifts = ordered.rows.select(
+        *_SPLIT,
+        (F.lit(feed) if feed else folder).alias("feed"),
+        (F.col("_before") - F.col("_start") + first_seq).alias("_shift"),
+    )
+    return Lookup(shifts, _SPLIT).join(placed).selectExpr("_place + _shift AS seq", "feed", "line")
 
 
 def _pattern(path: str, feed: str | None) -> str:
     return path if feed else f"{path.rstrip('/')}/*/*"
 
 
-def _with_origin(text: DataFrame, feed: str | None) -> DataFrame:
-    folder = F.regexp_extract("_metadata.file_path", r"/(?:feed=)?([^/]+)/[^/]+$", 1)
+def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
-        (F.lit(feed) if feed else folder).alias("feed"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("modified"),
         F.col("_metadata.file_path").alias("file"),

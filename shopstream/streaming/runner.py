@@ -115,7 +115,7 @@ class Runner:
 
         def number(text: DataFrame, batch_id: int) -> None:
             first_seq = self.recall(name, batch_id, default=0)
-            added = landed.append(number_lines(text, first_seq), batch_id).count()
+            added = landed.append(number_lines(text, feed, first_seq), batch_id).count()
             self.remember(name, batch_id, first_seq + added)
 
         self.each_batch(name, stream_text(self.spark, source, feed, self._files_per_batch), number)

@@ -155,7 +155,7 @@ def test_a_changelog_leads_from_one_version_to_the_next(spark):
     assert tuples(replay(as_adds(before).union(changes))) == tuples(after)
 
 
-@pytest.mark.parametrize(("bits", "multiplier"), [(2**29, 61), (8, 61), (1000, 31), (2**52, 10**9)])
+@pytest.mark.parametrize(("bits", "multiplier"), [(2**29, 61), (8, 61), (1000, 31), (2**45, 10**9)])
 def test_the_visitor_hash_folds_the_characters_of_the_id(spark, bits, multiplier):
     ids = [sign * (10**power - step) for power in range(19) for step in (0, 1) for sign in (1, -1)]
     ids += [2**63 - 1, -(2**63), 1234567890123456789]
