@@ -1,29 +1,27 @@
 """Trending items for SQL users: two named views, and the ranking as a statement over either."""
 
-import math
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shopstream.analytics.items import ITEM_WINDOWS, TOP_ITEMS, item_views, view_counts
 from shopstream.operators.shortlist import shortlisted
-from shopstream.operators.windows import Sliding
+from shopstream.operators.windows import Sliding, event_panes
+from shopstream.plans.settings import shuffle_partitions
 
 View = Literal["item_events", "item_window_counts"]
 
-# Views are first counted per pane, so that ``window`` repeats counts rather than events.
+# Views are counted per pane and shuffled as such; only then is each count repeated per window.
 _WINDOW_COUNTS = """
-SELECT unix_seconds(window.end) AS window_end, item_id, sum(views) AS cnt
+SELECT window_end, item_id, sum(cnt) AS cnt
 FROM (
-    SELECT
-        timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), {pane_s})) AS pane,
-        item_id,
-        count(*) AS views
+    SELECT /*+ REPARTITION({partitions}, item_id) */ item_id, first_end, last_end, count(*) AS cnt
     FROM {views}
+    WHERE first_end <= last_end
     GROUP BY ALL
 )
-GROUP BY window(pane, {size}, {slide}), item_id
+LATERAL VIEW explode(sequence(first_end, last_end, {slide_s})) AS window_end
+GROUP BY ALL
 """
 
 _RANKING = """
@@ -54,12 +52,11 @@ def rank_view(view: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITE
     """The top ``n`` items per window from either view; both give the same rows."""
     spark = view.sparkSession
     if "cnt" not in view.columns:
-        panes = item_views(view).select("item_id", "ts", *windows.pane(), F.lit(1).alias("cnt"))
+        panes = event_panes(item_views(view), ["item_id"], windows)
         view = spark.sql(
             _WINDOW_COUNTS,
             views=shortlisted(panes, "item_id", windows, n),
-            pane_s=math.gcd(windows.size_s, windows.slide_s),
-            size=f"{windows.size_s} seconds",
-            slide=f"{windows.slide_s} seconds",
+            partitions=shuffle_partitions(spark),
+            slide_s=windows.slide_s,
         )
     return spark.sql(_RANKING, counts=view, n=n)

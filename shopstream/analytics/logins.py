@@ -20,6 +20,7 @@ from shopstream.plans.timeline import Timeline, greatest, total
 # Two failures within two seconds raise an alert, and so do three within five. Login logs may be
 # out of order by three seconds.
 PAIR_GAP_S = 2
+BURST_SIZE = 2
 STREAK_LENGTH = 3
 STREAK_WITHIN_S = 5
 LOGIN_DELAY_S = 3
@@ -41,22 +42,28 @@ def fail_streaks(
     return _alerts(streaks, F.lit(length), F.lit(f"login fail {length} times"))
 
 
-def fail_bursts(logins: DataFrame, span_s: float = PAIR_GAP_S, min_fails: int = 2) -> DataFrame:
+def fail_bursts(
+    logins: DataFrame, span_s: float = PAIR_GAP_S, min_fails: int = BURST_SIZE
+) -> DataFrame:
     """An alert for each span of ``span_s``, opened by a failure, that holds enough failures.
 
     Spans do not overlap, and any other attempt within one cancels it.
     """
+    return burst_alerts(fail_spans(logins, span_s), span_s, min_fails)
+
+
+def fail_spans(logins: DataFrame, span_s: float = PAIR_GAP_S) -> DataFrame:
+    """All attempts as ``spans``, timed in microseconds. Only a failure keeps a span open."""
     now = F.unix_micros("ts")
-    attempts = logins.where(known("user_id", "ts")).withColumns(
-        {
-            "kind": is_failure(),
-            "clock": now,
-            "deadline": F.when(is_failure(), now + micros(span_s)).otherwise(LONG_AGO),
-        }
-    )
+    deadline = F.when(is_failure(), now + micros(span_s)).otherwise(LONG_AGO)
+    timers = {"kind": is_failure(), "clock": now, "deadline": deadline}
+    return spans(logins.where(known("user_id", "ts")).withColumns(timers), "user_id")
+
+
+def burst_alerts(found: DataFrame, span_s: float, min_fails: int) -> DataFrame:
+    """An alert for each of the ``fail_spans`` that has enough failures and was not cancelled."""
     bursts = (
-        spans(attempts, "user_id")
-        .where(F.col("kind") & ~F.col("closed") & (F.col("size") >= min_fails))
+        found.where(F.col("kind") & ~F.col("closed") & (F.col("size") >= min_fails))
         .withColumn("first_ts", F.timestamp_micros("clock"))
         .withColumn("last_ts", F.timestamp_micros("last_clock"))
     )

@@ -53,6 +53,11 @@ def ledger(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
     )
 
 
+def split_ledger(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A ledger's payments and its receipts."""
+    return entries.where(~F.col("is_receipt")), entries.where("is_receipt")
+
+
 def pay_side(order_events: DataFrame) -> DataFrame:
     """Payments under the column names that they have in a pair."""
     renamed = [F.col("seq").alias("pay_seq"), "tx_id", "order_id", F.col("ts").alias("pay_ts")]
@@ -79,10 +84,7 @@ def matching_pairs(
 
 def reconcile(entries: DataFrame, waits: Waits = RECONCILE_WAITS) -> DataFrame:
     """A ledger as ``matched`` pairs, ``unmatched_pay`` rows and ``unmatched_receipt`` rows."""
-    is_receipt = F.col("is_receipt")
-    pairs = matching_pairs(
-        entries.where(~is_receipt), entries.where(is_receipt), -waits.receipt_s, waits.pay_s
-    )
+    pairs = matching_pairs(*split_ledger(entries), -waits.receipt_s, waits.pay_s)
     leftovers = _with_counterparts(entries).where(~_has_match(waits))
     return pairs.select(F.lit("matched").alias("status"), "*").unionByName(
         leftovers.select(_outcome(F.struct(*entries.columns)))

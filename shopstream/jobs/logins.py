@@ -3,13 +3,25 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopstream.analytics import logins
-from shopstream.analytics.logins import LOGIN_DELAY_S, PAIR_GAP_S, STREAK_LENGTH, STREAK_WITHIN_S
+from shopstream.analytics.logins import (
+    BURST_SIZE,
+    LOGIN_DELAY_S,
+    PAIR_GAP_S,
+    STREAK_LENGTH,
+    STREAK_WITHIN_S,
+)
+from shopstream.functions.time import micros, shift
+from shopstream.operators.changes import as_adds, changelog
 from shopstream.operators.lateness import is_behind
+from shopstream.plans.lineage import materialize
+from shopstream.plans.skew import Lookup
 from shopstream.sinks.tables import UpsertTable
 from shopstream.sources.feeds import LOGIN
 from shopstream.streaming.clock import in_arrival_order
+from shopstream.streaming.deadlines import WhenDue
 from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
@@ -50,6 +62,47 @@ def login_fail_streaks(
     return alerts
 
 
+def login_fail_bursts(
+    run: Runner,
+    source: str,
+    *,
+    span_s: float = PAIR_GAP_S,
+    min_fails: int = BURST_SIZE,
+    delay_s: float = LOGIN_DELAY_S,
+) -> UpsertTable:
+    """Keep ``alerts`` on spans, opened by a failure, with enough failures and no other attempt.
+
+    Lines may be out of order by less than the delay; those further behind are ignored. So only the
+    attempts of the last few seconds are carried from one micro-batch to the next.
+    """
+    run.pin("login_fail_bursts", span_s=span_s, min_fails=min_fails, delay_s=delay_s)
+    alerts, attempts = _alerts_table(run), _attempts(run, source)
+    carried = run.append_table("state/unsettled", attempts.schema)
+    when_due = WhenDue(run, "alerts", alerts, shift("first_fail_ts", span_s + delay_s))
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        arrivals, old = in_arrival_order(run, batch, batch_id), carried.read_batch(batch_id - 1)
+        new = arrivals.clocked().where(~is_behind(delay_s)).drop("clock")
+        recent = materialize(old.unionByName(new))
+        spans = materialize(logins.fail_spans(recent, span_s))
+
+        watermark = F.lit(arrivals.clock_after) - micros(delay_s)
+        unsettled = spans.where(F.greatest("clock", "deadline") > watermark).groupBy("user_id")
+        starts = Lookup(unsettled.agg(F.min(F.struct("clock", "seq")).alias("start")), ["user_id"])
+        position = F.struct(F.unix_micros("ts").alias("clock"), "seq")
+        carried.append(starts.join(recent).where(position >= F.col("start")), batch_id)
+
+        bursts = logins.burst_alerts(spans, span_s, min_fails)
+        if batch_id == 0:
+            changes = as_adds(bursts)
+        else:
+            changes = changelog(logins.fail_bursts(old, span_s, min_fails), bursts)
+        when_due.apply(changes, arrivals.rows, batch_id)
+
+    run.each_batch("alerts", attempts, revise)
+    return alerts
+
+
 def _attempts(run: Runner, source: str) -> DataFrame:
     return run.events(source, LOGIN).drop("ip")
 

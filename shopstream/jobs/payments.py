@@ -2,17 +2,24 @@
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.analytics import payments
 from shopstream.analytics.payments import JOIN_WAITS, RECONCILE_WAITS, Waits
 from shopstream.functions.time import shift
-from shopstream.sinks.tables import Table, UpsertTable
+from shopstream.sinks.tables import UpsertTable
 from shopstream.sources.feeds import ORDER, RECEIPT
 from shopstream.streaming.clock import limit_lateness
 from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
+_PAIR = (
+    "tx_id STRING, pay_seq BIGINT, order_id BIGINT, pay_ts TIMESTAMP, "
+    "receipt_seq BIGINT, pay_channel STRING, receipt_ts TIMESTAMP"
+)
+_PAIR_KEY = ["pay_seq", "receipt_seq"]
+
 
 def reconcile(
     run: Runner, orders: str, receipts: str, *, waits: Waits = RECONCILE_WAITS
@@ -23,13 +30,8 @@ def reconcile(
     after that, however late, retracts the report.
     """
     run.pin("reconcile", waits=waits)
-    table = run.upsert_table(
-        "reconciliation",
-        "status STRING, tx_id STRING, pay_seq BIGINT, order_id BIGINT, pay_ts TIMESTAMP, "
-        "receipt_seq BIGINT, pay_channel STRING, receipt_ts TIMESTAMP",
-        key=["pay_seq", "receipt_seq"],
-        label="status",
-    )
+    schema = f"status STRING, {_PAIR}"
+    table = run.upsert_table("reconciliation", schema, _PAIR_KEY, label="status")
     ledger = payments.ledger(run.events(orders, ORDER), run.events(receipts, RECEIPT))
     detect, reach_s = partial(payments.reconcile, waits=waits), max(waits.pay_s, waits.receipt_s)
     wait_end = F.coalesce(shift("pay_ts", waits.pay_s), shift("receipt_ts", waits.receipt_s))
@@ -46,12 +48,23 @@ def join_payments(
     lower_s: float = -JOIN_WAITS.receipt_s,
     upper_s: float = JOIN_WAITS.pay_s,
     max_lateness_s: float | None = None,
-) -> Table:
-    """Append to ``pairs`` each payment and receipt whose gap is within the bounds.
+) -> UpsertTable:
+    """Add to ``pairs`` each payment and receipt whose gap is within the bounds.
 
-    This is a stream-stream join. Without a greatest lateness it keeps every row for good.
+    Given a greatest lateness, this is a stream-stream join that forgets what is older. Without one,
+    a line finds its partners however late it comes, so both sides are kept in a table instead.
     """
-    run.pin("join_payments", lower_s=lower_s, upper_s=upper_s)
-    order_events = limit_lateness(run.events(orders, ORDER), max_lateness_s)
-    issued = limit_lateness(run.events(receipts, RECEIPT), max_lateness_s)
-    return run.write("pairs", payments.matching_pairs(order_events, issued, lower_s, upper_s))
+    run.pin("join_payments", lower_s=lower_s, upper_s=upper_s, forgets=max_lateness_s is not None)
+    table = run.upsert_table("pairs", _PAIR, _PAIR_KEY)
+    sides = run.events(orders, ORDER), run.events(receipts, RECEIPT).where("tx_id != ''")
+
+    def pairs(entries: DataFrame) -> DataFrame:
+        return payments.matching_pairs(*payments.split_ledger(entries), lower_s, upper_s)
+
+    if max_lateness_s is None:
+        detector = Detector(pairs, ["tx_id"], reach_s=max(abs(lower_s), abs(upper_s)))
+        keep_revised(run, "ledger", payments.ledger(*sides), detector, table)
+    else:
+        recent = [limit_lateness(side, max_lateness_s) for side in sides]
+        run.each_batch("pairs", payments.matching_pairs(*recent, lower_s, upper_s), table.upsert)
+    return table

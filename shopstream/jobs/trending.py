@@ -1,4 +1,4 @@
-"""Live rankings of items and pages."""
+"""Live rankings of items and pages, and the page counts behind them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -190,6 +190,27 @@ def hot_page_revisions(
     return revisions
 
 
+def page_counts(
+    run: Runner, source: str, *, windows: Sliding = PAGE_WINDOWS, patience: Patience = PAGE_PATIENCE
+) -> UpsertTable:
+    """From access log lines, keep ``page_counts``: requests per sliding window and url.
+
+    ``on_time_cnt`` is the count when the watermark reached the window's end, and ``cnt`` includes
+    the requests that came within the allowed lateness.
+    """
+    run.pin("page_counts", windows=windows, patience=patience)
+    panes = PaneLog(run, {"url": "STRING"}, windows, measures=["on_time_cnt", "cnt"])
+    schema = "window_end BIGINT, url STRING, on_time_cnt BIGINT, cnt BIGINT"
+    table = run.upsert_table("page_counts", schema, ["window_end", "url"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        log = in_arrival_order(run, batch, batch_id).clocked()
+        table.upsert(panes.add(pages.request_panes(log, windows, patience), batch_id), batch_id)
+
+    run.each_batch("page_counts", run.events(source, ACCESS).drop("ip", "user_id"), count)
+    return table
+
+
 def _leaderboards(run: Runner) -> UpsertTable:
     schema = "window_end BIGINT, report STRING"
     return run.upsert_table("leaderboards", schema, ["window_end"], time="window_end")

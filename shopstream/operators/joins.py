@@ -54,7 +54,7 @@ def near(
     ``seconds`` is the time, in epoch seconds, of a row of either table. Null keys are equal.
     """
     cell = floor_to(seconds, max(reach_s, 1))
-    reached = F.array(*[F.xxhash64(*keys, cell + step) for step in (-reach_s, 0, reach_s)])
+    reached = F.array(*[F.xxhash64(*keys, cell + step) for step in {-reach_s, 0, reach_s}])
     wanted = Lookup(anchors.select(F.explode(reached).alias("_place")).distinct(), ["_place"])
     placed = rows.withColumn("_place", F.xxhash64(*keys, cell))
     return wanted.join(placed, "left_semi").select(*rows.columns)

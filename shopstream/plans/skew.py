@@ -1,6 +1,6 @@
 """Find the keys that are too large for one task, and spread them over many.
 
-A *slice* is a quarter of an average shuffle partition, and a key is *hot* if it fills two or more.
+A key is *hot* if it fills an average shuffle partition, and a *slice* is an eighth of that.
 Hot keys are found from a sample of a few rows per slice, so everything that is collected or
 broadcast about them is bounded by the number of shuffle partitions, whatever the size of the data.
 The sample only decides where rows are processed; it never affects a result.
@@ -20,8 +20,8 @@ from shopstream.plans.settings import BROADCAST_BYTES, MIN_SLICE_ROWS, setting,
 HOT_KEY = "_hot_key"
 SLICE = "_slice"
 
-_SLICES_PER_PARTITION = 4
-_SAMPLED_PER_SLICE = 32
+_SLICES_PER_PARTITION = 8
+_SAMPLED_PER_SLICE = 16
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     quantiles = F.filter(sampled, lambda _, index: (index + 1) % per_slice == 0)
     cuts = sample.groupBy(*keys).agg(quantiles.alias("_cuts"))
     if keys:
-        cuts = cuts.where(F.size("_cuts") > 1)
+        cuts = cuts.where(F.size("_cuts") >= _SLICES_PER_PARTITION)
     arrays = {f"_cut_{name}": F.col("_cuts")[name] for name in order}
     cuts = cuts.withColumns({HOT_KEY: F.monotonically_increasing_id(), **arrays}).drop("_cuts")
     found = cuts.toArrow()
@@ -49,8 +49,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     if keys:
         rows = _attach(rows, cuts, keys)
     else:
-        everywhere = {name: cuts.select(name).scalar() for name in arrays}
-        rows = rows.withColumns({HOT_KEY: F.lit(0), **everywhere})
+        rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
 
     # Binary search for the number of cuts before each row, one projection per bit.
     rows = rows.withColumn(SLICE, F.lit(0))
@@ -71,7 +70,7 @@ class SaltedJoin:
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         sample, per_slice = _sample(facts.select(*keys))
         salts = F.floor(F.count("*") / per_slice).alias("_salts")
-        hot = sample.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
+        hot = sample.groupBy(*keys).agg(salts).where(F.col("_salts") >= _SLICES_PER_PARTITION)
         found = hot.toArrow()
         self._facts = facts
         self._keys = list(keys)

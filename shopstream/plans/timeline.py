@@ -41,8 +41,9 @@ class Timeline:
 
     ``Window.partitionBy(key)`` sends a whole key to one task. A timeline cuts hot keys into slices
     and runs the window within each. What crosses a cut is worked out from one short summary per
-    slice, a table bounded by the number of shuffle partitions, and broadcast back. The rows are
-    shuffled once however many columns are added, and without hot keys the plan is a plain window.
+    slice, a table bounded by the number of shuffle partitions, and broadcast back. All added
+    columns share one shuffle of the rows; only a column that builds on another shuffles the hot
+    keys again for its summaries. Without hot keys the plan is a plain window.
 
     The input is read several times; ``materialize`` it first if it is more than a scan.
     """
@@ -92,7 +93,7 @@ class Timeline:
 
     @property
     def _each_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([SLICE] if self._is_cut else []))
+        return Window.partitionBy(*self.keys, *([HOT_KEY, SLICE] if self._is_cut else []))
 
     @property
     def _hot_rows(self) -> DataFrame:

@@ -84,7 +84,7 @@ def ad_clicks_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ad_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts, as the live job reaches them on the landed lines."""
+    """Billable clicks per province and sliding hour, as the live job counts the landed lines."""
     return run_job(spark, data_dir, jobs.ad_province, "feed_lines")
 
 

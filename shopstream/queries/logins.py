@@ -13,6 +13,10 @@ from shopstream.sources.archive import read_table
 
 _ATTEMPTS = f"(FROM {sql.timed('logins')} WHERE user_id IS NOT NULL AND s IS NOT NULL)"
 
+# The landed attempts that were less than three seconds behind when they arrived.
+TIMELY_ATTEMPTS = f"""(
+    FROM {sql.clocked(sql.landed("login"))} WHERE clock IS NULL OR clock - us < 3000000)"""
+
 
 def _logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "logins")
@@ -47,7 +51,7 @@ def login_fail_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_fail_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same alerts, as the live job raises them on the landed lines."""
+    """Two failed sign-ins in a row, as the live job finds them in the landed lines."""
     return run_job(spark, data_dir, jobs.login_fail_pairs, "feed_lines")
 
 
@@ -61,14 +65,12 @@ def login_fail_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def login_fail_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same alerts from the live job, which ignores lines that are three seconds late."""
+    """Three failed sign-ins in a row from the live job, which ignores lines three seconds late."""
     return run_job(spark, data_dir, jobs.login_fail_streaks, "feed_lines")
 
 
 LOGIN_FAIL_STREAKS_SQL = _streaks_sql(_ATTEMPTS)
-LOGIN_FAIL_STREAKS_JOB_SQL = _streaks_sql(
-    f"(FROM {sql.clocked(sql.landed('login'))} WHERE clock IS NULL OR clock - us < 3000000)"
-)
+LOGIN_FAIL_STREAKS_JOB_SQL = _streaks_sql(TIMELY_ATTEMPTS)
 
 
 def strict_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,11 @@ def login_fail_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return in_epoch_seconds(logins.fail_bursts(_logins(spark, data_dir)))
 
 
+def login_fail_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of failed sign-ins from the live job, which ignores lines three seconds late."""
+    return run_job(spark, data_dir, jobs.login_fail_bursts, "feed_lines")
+
+
 def login_takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful sign-ins right after a run of failures."""
     return in_epoch_seconds(logins.takeovers(_logins(spark, data_dir)))

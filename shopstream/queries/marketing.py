@@ -31,7 +31,7 @@ def marketing_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts, as the live job keeps them."""
+    """Campaign events per channel, behavior and sliding hour, as the live job keeps them."""
     return run_job(spark, data_dir, jobs.marketing_by_channel, "marketing_events")
 
 
@@ -47,7 +47,7 @@ def marketing_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketing_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same totals, as the live job keeps them."""
+    """Campaign events of all channels per sliding hour, as the live job keeps them."""
     return run_job(spark, data_dir, jobs.marketing_total, "marketing_events")
 
 

@@ -55,7 +55,7 @@ SELECT * EXCLUDE (status, timeout_ts) FROM ({_outcomes_sql(ORDER_EVENTS)}) WHERE
 
 
 def order_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive's creates that were not."""
+    """The archive's creates that were not followed by a pay within fifteen minutes."""
     unpaid = orders.create_outcomes(_events(spark, data_dir)).where("status = 'timeout'")
     return in_epoch_seconds(unpaid.drop("status", "pay_ts"))
 
@@ -79,7 +79,7 @@ def order_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same status, as the live job keeps it for the landed lines."""
+    """Each order's current status, as the live job keeps it for the landed lines."""
     return run_job(spark, data_dir, jobs.order_status, "feed_lines").drop("label")
 
 

@@ -57,7 +57,7 @@ SELECT window_end, url, count(*) AS cnt FROM {_REQUESTS}, {_WINDOWS} GROUP BY AL
 
 
 def hot_pages_topn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top three pages of each of those windows, over the whole archive."""
+    """The top three pages of the last ten minutes, every five seconds, over the whole archive."""
     return pages.hot_pages(_log(spark, data_dir))
 
 
@@ -65,7 +65,7 @@ HOT_PAGES_TOPN_SQL = sql.top(PAGE_VIEW_COUNTS_SQL, "url", 3)
 
 
 def leaderboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That ranking as one ready-to-post text per window."""
+    """The top three pages as one ready-to-post text per window."""
     return leaderboard(hot_pages_topn(spark, data_dir), "url")
 
 
@@ -113,14 +113,21 @@ FROM candidates LEFT JOIN misses USING (lateness_s) GROUP BY ALL
 """
 
 
+def page_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page counts before and after late corrections, as the live job keeps them of landed lines."""
+    return run_job(spark, data_dir, trending.page_counts, "feed_lines")
+
+
+PAGE_COUNTS_JOB_SQL = _lateness_counts_sql(_requests_sql(sql.landed("access")))
+
+
 def hot_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top three pages per window that the live job reaches on the landed access lines."""
     return run_job(spark, data_dir, trending.hot_pages, "feed_lines")
 
 
 HOT_PAGES_JOB_SQL = f"""
-SELECT window_end, rank, url, cnt
-FROM ({sql.top(_lateness_counts_sql(_requests_sql(sql.landed("access"))), "url", 3)})
+SELECT window_end, rank, url, cnt FROM ({sql.top(PAGE_COUNTS_JOB_SQL, "url", 3)})
 """
 
 

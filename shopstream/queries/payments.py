@@ -47,7 +47,7 @@ def tx_interval_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tx_interval_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same pairs, as the live job joins them from the landed lines."""
+    """Payments with their receipts, as the live job joins them from the landed lines."""
     return run_job(spark, data_dir, jobs.join_payments, "feed_lines", "feed_lines")
 
 
@@ -61,7 +61,7 @@ def tx_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tx_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same reconciliation, as the live job keeps it for the landed lines."""
+    """Matched pairs and both sides' leftovers, as the live job keeps them for the landed lines."""
     return run_job(spark, data_dir, jobs.reconcile, "feed_lines", "feed_lines")
 
 

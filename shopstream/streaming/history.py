@@ -39,7 +39,7 @@ def not_yet_stored(
     if not table.has(batch_id - 1):
         return rows
     rows = materialize(rows)
-    stored = table.read(batch_id, touched_periods(rows, table.seconds))
+    stored = stored_near(table, rows, identity, 0, batch_id)
     seen = stored.select(F.struct(*identity).alias("_seen"))
     return rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti")
 

@@ -1,6 +1,6 @@
 """Sliding-window counts and rankings that any later micro-batch may revise."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,14 @@ class PaneLog:
     overlap. ``keys`` gives the type of each key column.
     """
 
-    def __init__(self, run: Runner, keys: Mapping[str, str], windows: Sliding):
-        schema = _ddl({**keys, "first_end": "BIGINT", "last_end": "BIGINT", "cnt": "BIGINT"})
+    def __init__(
+        self,
+        run: Runner,
+        keys: Mapping[str, str],
+        windows: Sliding,
+        measures: Sequence[str] = ("cnt",),
+    ):
+        schema = _ddl({**keys, **dict.fromkeys(["first_end", "last_end", *measures], "BIGINT")})
         self._table = run.append_table("state/panes", schema, time="last_end")
         self._keys, self._windows = list(keys), windows
 
@@ -36,7 +42,7 @@ class PaneLog:
         return merge_panes(near, self._keys)
 
     def add(self, panes: DataFrame, batch_id: int) -> DataFrame:
-        """Keep the panes, and return the ``cnt``, even if now zero, of their windows and keys."""
+        """Keep the panes, and return the totals, even if now zero, of their windows and keys."""
         new = self.store(panes, batch_id).withColumn("_new", F.lit(1))
         old = self.earlier(new, batch_id).withColumn("_new", F.lit(0))
         totals = window_totals(old.unionByName(new), self._keys, self._windows)

@@ -1,6 +1,7 @@
 """What each query must return: by its SQL definition, by brute force, or within error bounds."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from shopstream import catalog
 from shopstream.queries import sql
+from shopstream.queries.logins import TIMELY_ATTEMPTS
 from shopstream.queries.pages import FILTER_PAGE_REQUESTS_SQL, PAGE_TRANSITIONS_SQL
 from shopstream.sources.archive import SCHEMAS, table_path
 
@@ -51,9 +53,9 @@ def assert_same(found: list[tuple], wanted: list[tuple]) -> None:
     assert not (extra or missing), f"extra: {list(extra)[:3]}, missing: {list(missing)[:3]}"
 
 
-def _fail_bursts(rows, fetch):
+def _fail_bursts(rows, fetch, logins=sql.timed("logins")):
     attempts = fetch(f"""
-        SELECT user_id, us, seq, login_state FROM {sql.timed("logins")}
+        SELECT user_id, us, seq, login_state FROM {logins}
         WHERE user_id IS NOT NULL AND us IS NOT NULL ORDER BY ALL""")
     spans, open_span = [], {}
     for user, time, seq, state in attempts:
@@ -266,6 +268,7 @@ def _forecast(rows, fetch):
 
 _CHECKS = {
     "login_fail_bursts": _fail_bursts,
+    "login_fail_bursts_job": partial(_fail_bursts, logins=TIMELY_ATTEMPTS),
     "order_status_live": _live_verdicts,
     "tx_match_one_to_one": _one_to_one,
     "login_attack_rings": _attack_rings,

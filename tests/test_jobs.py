@@ -140,6 +140,16 @@ def test_a_greatest_lateness_closes_old_hours(spark, land, output):
     assert tuples(views.read()) == [(HOUR, 1), (4 * HOUR, 2)]
 
 
+@pytest.mark.parametrize(("max_lateness_s", "wanted"), [(None, ["t1", "t2"]), (60, ["t2"])])
+def test_a_join_forgets_payments_only_if_told_to(spark, land, output, max_lateness_s, wanted):
+    land("order", "1,pay,t1,1000", "2,pay,t2,9000")
+    for receipts in (["t9,card,9000"], ["t8,card,9000"], ["t1,card,1001", "t2,card,9001"]):
+        source = land("receipt", *receipts)
+        with Runner(spark, output) as run:
+            pairs = payments.join_payments(run, source, source, max_lateness_s=max_lateness_s)
+    assert tuples(pairs.read(), "tx_id") == [(tx_id,) for tx_id in wanted]
+
+
 def test_a_continuous_job_reports_a_timeout_only_once_it_is_due(live, land):
     source = land("order", "1,create,,1000", "2,create,,1000")
     outcomes = orders.order_timeout(live, source)

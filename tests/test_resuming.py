@@ -31,6 +31,7 @@ STREAMED = {
     "hot_pages_revision_stream": ["access_log"],
     "ingest_behavior": ["feed_lines"],
     "labeled_alerts_stream": ["ad_clicks", "logins", "order_events"],
+    "login_fail_bursts_job": ["feed_lines"],
     "login_fail_pairs_job": ["feed_lines"],
     "login_fail_streaks_job": ["feed_lines"],
     "marketing_by_channel_job": ["marketing_events"],
@@ -38,6 +39,7 @@ STREAMED = {
     "order_status_job": ["feed_lines"],
     "order_status_merge": ["feed_lines"],
     "order_timeout_job": ["feed_lines"],
+    "page_counts_job": ["feed_lines"],
     "page_views_job": ["feed_lines"],
     "quarantine_lines": ["feed_lines"],
     "topic_ingest": ["behavior_topic"],
