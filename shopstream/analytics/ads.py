@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.filters import known
@@ -36,6 +36,8 @@ AD_WINDOWS = Sliding(HOUR, 5 * MINUTE)
 # What the cap applies to.
 CAP_KEY = ["user_id", "ad_id", "click_date"]
 
+_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def dated_clicks(clicks: DataFrame, cap: ClickCap = DAILY_CAP) -> DataFrame:
     """The clicks with a user, an ad and a time, with their ``click_date``."""
@@ -48,9 +50,21 @@ def judge_clicks(clicks: DataFrame, cap: ClickCap = DAILY_CAP) -> DataFrame:
     return numbered.rows.withColumn("status", cap.status())
 
 
+def earliest_clicks(clicks: DataFrame, cap: ClickCap = DAILY_CAP) -> DataFrame:
+    """``judge_clicks`` without the dropped ones.
+
+    Up to a certain cap, Spark drops a bot's surplus in the tasks that read it, so no key is hot.
+    """
+    if cap.clicks >= int(clicks.sparkSession.conf.get(_EARLY_LIMIT)):
+        return judge_clicks(clicks, cap).where("status != 'dropped'")
+    click_no = F.row_number().over(Window.partitionBy(*CAP_KEY).orderBy("ts", "seq"))
+    numbered = dated_clicks(clicks, cap).withColumn("click_no", click_no)
+    return numbered.where(F.col("click_no") <= cap.clicks + 1).withColumn("status", cap.status())
+
+
 def billable_clicks(clicks: DataFrame, cap: ClickCap = DAILY_CAP) -> DataFrame:
     """The clicks within the cap."""
-    return judge_clicks(clicks, cap).where("status = 'passed'").select(*clicks.columns)
+    return earliest_clicks(clicks, cap).where("status = 'passed'").select(*clicks.columns)
 
 
 def warning_columns(cap: ClickCap = DAILY_CAP) -> list[Column | str]:
@@ -60,7 +74,7 @@ def warning_columns(cap: ClickCap = DAILY_CAP) -> list[Column | str]:
 
 def blacklist_warnings(clicks: DataFrame, cap: ClickCap = DAILY_CAP) -> DataFrame:
     """One warning per user, ad and day, at the first click beyond the cap."""
-    return judge_clicks(clicks, cap).where("status = 'warned'").select(*warning_columns(cap))
+    return earliest_clicks(clicks, cap).where("status = 'warned'").select(*warning_columns(cap))
 
 
 def daily_clicks(clicks: DataFrame, cap: ClickCap = DAILY_CAP) -> DataFrame:

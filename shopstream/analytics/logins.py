@@ -57,7 +57,8 @@ def fail_spans(logins: DataFrame, span_s: float = PAIR_GAP_S) -> DataFrame:
     now = F.unix_micros("ts")
     deadline = F.when(is_failure(), now + micros(span_s)).otherwise(LONG_AGO)
     timers = {"kind": is_failure(), "clock": now, "deadline": deadline}
-    return spans(logins.where(known("user_id", "ts")).withColumns(timers), "user_id")
+    attempts = logins.where(known("user_id", "ts")).withColumns(timers)
+    return spans(attempts, "user_id", longest_wait=micros(span_s))
 
 
 def burst_alerts(found: DataFrame, span_s: float, min_fails: int) -> DataFrame:

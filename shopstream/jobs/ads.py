@@ -37,17 +37,15 @@ class EarliestClicks:
 
     def add(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Judge a micro-batch, and return the changelog of the passed and warned clicks."""
-        new = materialize(ads.dated_clicks(clicks, self._cap).drop("city"))
+        new = ads.earliest_clicks(clicks.drop("city"), self._cap).drop("click_no")
         if batch_id == 0:
-            return self._table.apply(as_adds(self._earliest(new)), batch_id)
+            return self._table.apply(as_adds(new), batch_id)
+        new = materialize(new)
         periods = touched_periods(new, F.unix_seconds("ts"), DAY)
         before = materialize(current_rows(self._table, new, CAP_KEY, batch_id, periods))
-        after = self._earliest(before.drop("status").unionByName(new)).select(before.columns)
+        after = ads.earliest_clicks(before.unionByName(new), self._cap).select(before.columns)
         return self._table.apply(changelog(before, after), batch_id)
 
-    def _earliest(self, clicks: DataFrame) -> DataFrame:
-        return ads.judge_clicks(clicks, self._cap).where("status != 'dropped'")
-
 
 class DailyCounts:
     """The number of clicks of every user, ad and day."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopstream.analytics import orders
 from shopstream.analytics.orders import PAY_TIMEOUT_S
 from shopstream.functions.filters import known
-from shopstream.functions.time import shift
+from shopstream.functions.time import micros, shift
 from shopstream.operators.spans import spans
 from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import ARCHIVE_BATCH, AppendTable, UpsertTable
@@ -122,7 +122,7 @@ def order_verdicts_live(
         arrivals = in_arrival_order(run, batch, batch_id)
         events = orders.waiting_events(arrivals.clocked(), timeout_s)
         events = materialize(left_waiting_by(batch_id - 1).unionByName(events))
-        waits = materialize(spans(events, "order_id"))
+        waits = materialize(spans(events, "order_id", longest_wait=micros(timeout_s)))
         goes_on = ~F.col("closed") & (F.col("deadline") >= F.lit(arrivals.clock_after))
         issue(waits.where(~goes_on), 2 * batch_id + 1)
         waiting.append(waits.where(goes_on), batch_id)

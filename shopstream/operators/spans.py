@@ -36,19 +36,25 @@ _LAST_TYPES = "last_kind BOOLEAN, last_clock BIGINT, last_seq BIGINT, last_deadl
 _PIECE_TYPES = f"key BIGINT, {_ROW_TYPES}, {_LAST_TYPES}, size BIGINT, closed BOOLEAN, nth BIGINT"
 
 
-def spans(rows: DataFrame, key: str) -> DataFrame:
+def spans(rows: DataFrame, key: str, longest_wait: int) -> DataFrame:
     """One row per span of the bigint column ``key``. No input value may be null.
 
+    No deadline may be more than ``longest_wait`` past the clock of the key's next row.
+
     Gives the key, the opening row's ``kind``, ``clock``, ``seq`` and ``deadline``, the last row's
     ``last_clock``, ``last_seq`` and ``last_deadline``, the ``size`` in rows, and ``closed``.
     """
     rows = slice_hot_keys(rows.select(F.col(key).alias("key"), *_ROW), ["key"], ["clock", "seq"])
     if SLICE in rows.columns:
+
+        def digest(piece: pd.DataFrame) -> pd.DataFrame:
+            return _digest(piece, longest_wait)
+
         hot = rows.where(F.col(HOT_KEY).isNotNull()).drop(HOT_KEY)
         inherited = (
             hot.repartition(shuffle_partitions(rows.sparkSession), "key", SLICE)
             .groupBy("key", SLICE)
-            .applyInPandas(_digest, f"{_PLACE_TYPES}, {_ROW_TYPES}, {_LAST_TYPES}, closed BOOLEAN")
+            .applyInPandas(digest, f"{_PLACE_TYPES}, {_ROW_TYPES}, {_LAST_TYPES}, closed BOOLEAN")
             .groupBy("key")
             .applyInPandas(_chain, f"{_PLACE_TYPES}, {_ROW_TYPES}")
         )
@@ -113,11 +119,11 @@ def _walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         still_open = None if closed[openers[-1]] else found.tail(1).assign(inherited=True)
 
 
-def _digest(rows: pd.DataFrame) -> pd.DataFrame:
+def _digest(rows: pd.DataFrame, longest_wait: int) -> pd.DataFrame:
     """The rows that may be a slice's first to open a span, each with the opener that is then last.
 
-    An inherited span ends at a tick of the clock or at the first change of kind, so the digest
-    does not grow with the number of rows per tick.
+    An inherited span ends at the first change of kind or at a tick of the clock within the longest
+    wait, so the digest does not grow with the number of rows.
     """
     rows = rows.sort_values(["clock", "seq"], ignore_index=True)
     ends, closed = _span_ends(rows)
@@ -126,7 +132,9 @@ def _digest(rows: pd.DataFrame) -> pd.DataFrame:
         last = last[last]
 
     turn = np.append(np.flatnonzero(np.diff(rows["kind"].to_numpy())) + 1, len(rows))[0]
-    ticks = np.flatnonzero(np.diff(rows["clock"].to_numpy()[:turn])) + 1
+    clock = rows["clock"].to_numpy()
+    reach = np.searchsorted(clock, clock[0] + longest_wait, side="right") + 1
+    ticks = np.flatnonzero(np.diff(clock[: min(turn, reach)])) + 1
     entries = np.union1d(ticks, [0, 1, turn, turn + 1])
     entries = entries[entries < len(rows)]
     return rows.iloc[entries].assign(**_as_last(rows, last[entries]), closed=closed[last[entries]])

@@ -24,7 +24,9 @@ class WhenDue:
         """Take the changes of a micro-batch, whose time is the greatest ``ts`` of ``events``."""
         if self._held.has(batch_id - 1):
             changes = self._with_held(changes, self._held.read_batch(batch_id - 1))
-        if self._is_continuous:
+        # A replayed batch does as it did before, even if this run is of the other kind.
+        is_published = self._table.changes.has(batch_id)
+        if self._held.has(batch_id) or (self._is_continuous and not is_published):
             now = F.timestamp_micros(F.lit(events.agg(F.max(F.unix_micros("ts"))).first()[0]))
             is_early = F.col("is_add") & self._due.isNotNull() & ~(self._due < now).eqNullSafe(True)
             changes = materialize(changes)

@@ -36,7 +36,8 @@ def pytest_pyfunc_call(pyfuncitem):
 def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.codegen.cache.maxEntries": "5000",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopstream.analytics import ads, pages
 from shopstream.analytics.ads import ClickCap
-from shopstream.functions.time import HOUR
+from shopstream.functions.time import DAY, HOUR
 from shopstream.jobs import alerts, ingest, orders, payments, topics, traffic, trending
 from shopstream.jobs.ads import ad_province
 from shopstream.operators.lateness import with_clock
@@ -19,6 +19,7 @@ from shopstream.sinks.tables import read_output
 from shopstream.sources.archive import SCHEMAS, read_table, table_path
 from shopstream.sources.feeds import ACCESS, AD, parse
 from shopstream.streaming.runner import Runner
+from tests.support.expected import verify
 from tests.support.frames import arrow_table, tuples
 from tests.support.odd_tables import deliver
 
@@ -132,6 +133,15 @@ def test_the_stored_bitmap_has_a_bit_per_hashed_user(spark, land, output):
     assert tuples(read_output(spark, f"{output}/bitmaps")) == [(HOUR, 0, 0b110)]
 
 
+def test_a_later_load_knows_the_visitors_of_earlier_ones(spark, tmp_path, output):
+    for day, users in enumerate([range(0, 50), range(30, 400), range(0, 410)]):
+        rows = [(1000 * day + user, user, 1, 1, "pv", day * DAY) for user in users]
+        views = arrow_table(SCHEMAS["behavior_events"], rows)
+        with Runner(spark, output) as run:
+            days = traffic.new_visitors(run, deliver(str(tmp_path), "behavior_events", views))
+    assert verify("new_visitors_approx", days.read(), str(tmp_path)) == 3
+
+
 def test_a_greatest_lateness_closes_old_hours(spark, land, output):
     for time in (100, 3 * HOUR, 3 * HOUR, 200):
         source = land("behavior", f"1,5,1,pv,{time}")

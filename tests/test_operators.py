@@ -109,7 +109,7 @@ def test_spans_equal_a_walk_over_each_key(harsh, seed):
         span.update(size=span["size"] + 1, closed=kind != span["kind"], last_seq=seq)
 
     schema = "seq BIGINT, key BIGINT, kind BOOLEAN, clock BIGINT, deadline BIGINT"
-    found = tuples(spans(events(harsh, schema, rows), "key"), *wanted[0])
+    found = tuples(spans(events(harsh, schema, rows), "key", longest_wait=40), *wanted[0])
     assert found == sorted(tuple(span.values()) for span in wanted)
 
 

@@ -68,6 +68,13 @@ def test_the_click_cap_starts_afresh_at_local_midnight(spark):
     assert tuples(warnings, "seq", "message") == [(100, "click over 100 times")]
 
 
+def test_a_cap_too_large_to_apply_before_the_shuffle_gives_the_same_kind_of_warning(harsh):
+    rows = [(1, 1, None, None, 2000 - time) for time in range(1500)]
+    cap = ads.ClickCap(clicks=1200, utc_offset_s=0)
+    warnings = ads.blacklist_warnings(events(harsh, SCHEMAS["ad_clicks"], rows), cap)
+    assert tuples(warnings, "seq", "message") == [(299, "click over 1200 times")]
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("detect", "failures", "successes", "wanted"),
