@@ -15,7 +15,8 @@ def publish_behavior(
 
     A folder receives each line exactly once and is returned. Kafka receives it at least once.
     """
-    run.pin("publish_behavior", destination=destination, topic=topic)
+    # Connector options may hold credentials, and may change between runs.
+    run.pin("publish_behavior", destination=destination.partition("?")[0], topic=topic)
     messages = topics.to_messages(run.lines(source, BEHAVIOR.name), topic)
     if not topics.is_kafka(destination):
         return run.write("publish", messages, path=destination)

@@ -9,6 +9,7 @@ The sample only decides where rows are processed; it never affects a result.
 import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
@@ -22,6 +23,7 @@ SLICE = "_slice"
 
 _SLICES_PER_PARTITION = 8
 _SAMPLED_PER_SLICE = 16
+_STRETCHES_PER_CUT = 8
 
 
 def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,10 +31,11 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Adds ``HOT_KEY``, an id of the key that is null for ordinary keys, and ``SLICE``, which numbers
     a key's stretches in order. Without hot keys the rows come back as they are. With no ``keys``
-    the whole table is one hot key.
+    the whole table is one hot key. The order must start with a number or a timestamp.
 
-    The cuts are quantiles of ``order`` rather than fixed periods, so a key is split evenly even if
-    all its rows share one instant.
+    Where equal stretches of the first column divide the rows well, a slice is found by arithmetic.
+    Otherwise the cuts are quantiles of the whole order, which split a key evenly even if all its
+    rows share one instant.
     """
     sample, per_slice = _sample(rows.select(*keys, *order))
     sampled = F.sort_array(F.collect_list(F.struct(*order)))
@@ -40,26 +43,59 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     cuts = sample.groupBy(*keys).agg(quantiles.alias("_cuts"))
     if keys:
         cuts = cuts.where(F.size("_cuts") >= _SLICES_PER_PARTITION)
-    arrays = {f"_cut_{name}": F.col("_cuts")[name] for name in order}
-    cuts = cuts.withColumns({HOT_KEY: F.monotonically_increasing_id(), **arrays}).drop("_cuts")
+    leads = F.col("_cuts")[order[0]].cast("array<double>")
+    cuts = cuts.withColumns({HOT_KEY: F.monotonically_increasing_id(), "_leads": leads})
     found = cuts.toArrow()
     if found.num_rows == 0:
         return rows
-    cuts = rows.sparkSession.createDataFrame(found, cuts.schema)
-    if keys:
-        rows = _attach(rows, cuts, keys)
-    else:
-        rows = rows.withColumns({name: cuts.select(name).scalar() for name in cuts.columns})
-
-    # Binary search for the number of cuts before each row, one projection per bit.
+    hot = rows.sparkSession.createDataFrame(found, cuts.schema)
+    if all(map(_are_spread_out, found["_leads"].to_pylist())):
+        return _slice_evenly(rows, hot, keys, order[0])
+    return _slice_at_cuts(rows, hot, keys, order, max(map(len, found["_leads"])))
+
+
+def _are_spread_out(cuts: list[float | None]) -> bool:
+    """Whether the cuts are far enough apart that no equal stretch would hold more than two."""
+    if None in cuts or len(set(cuts)) < 2:
+        return False
+    return np.histogram(np.subtract(cuts, cuts[0]), _STRETCHES_PER_CUT * len(cuts))[0].max() <= 2
+
+
+def _slice_evenly(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
+    scale = {
+        "_low": F.array_min("_leads"),
+        "_high": F.array_max("_leads"),
+        "_stretches": _STRETCHES_PER_CUT * F.size("_leads"),
+    }
+    scaled = _attach(rows, hot.withColumns(scale).select(*keys, HOT_KEY, *scale), keys)
+    stretch = F.width_bucket(F.col(lead).cast("double"), *scale)
+    return scaled.withColumn(SLICE, F.zeroifnull(stretch).cast("int")).drop(*scale)
+
+
+def _slice_at_cuts(
+    rows: DataFrame, hot: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
+) -> DataFrame:
+    """A binary search for the number of cuts before each row, with one projection per bit."""
+    arrays = {f"_cut_{name}": F.col("_cuts")[name] for name in order}
+    rows = _attach(rows, hot.withColumns(arrays).select(*keys, HOT_KEY, *arrays), keys)
     rows = rows.withColumn(SLICE, F.lit(0))
-    most_cuts = max(len(key_cuts) for key_cuts in found.columns[-1])
     for bit in reversed(range(most_cuts.bit_length())):
         is_past = _is_past_cut(f"{SLICE} | {2**bit - 1}", order)
         rows = rows.withColumn(SLICE, F.expr(f"{SLICE} | if({is_past}, {2**bit}, 0)"))
     return rows.drop(*arrays)
 
 
+def _is_past_cut(index: str, order: Sequence[str]) -> str:
+    """SQL for whether a row sorts after a cut, nulls first. Structs would be slower to compare."""
+    by_column = " ".join(
+        f"WHEN NOT get(`_cut_{name}`, {index}) <=> `{name}` "
+        f"THEN coalesce(get(`_cut_{name}`, {index}) < `{name}`, `{name}` IS NOT NULL)"
+        for name in order
+    )
+    has_cut = f"coalesce(size(`_cut_{order[0]}`) > ({index}), false)"
+    return f"CASE WHEN NOT {has_cut} THEN false {by_column} ELSE false END"
+
+
 class SaltedJoin:
     """Shuffle joins from a table with hot keys to tables that have one row per key.
 
@@ -120,20 +156,11 @@ def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
-def _is_past_cut(index: str, order: Sequence[str]) -> str:
-    """SQL for whether a row sorts after a cut, nulls first. Structs would be slower to compare."""
-    by_column = " ".join(
-        f"WHEN NOT get(`_cut_{name}`, {index}) <=> `{name}` "
-        f"THEN coalesce(get(`_cut_{name}`, {index}) < `{name}`, `{name}` IS NOT NULL)"
-        for name in order
-    )
-    has_cut = f"coalesce(size(`_cut_{order[0]}`) > ({index}), false)"
-    return f"CASE WHEN NOT {has_cut} THEN false {by_column} ELSE false END"
-
-
 def _attach(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join the bounded table of hot keys. Null can be a hot key too."""
     extras = [name for name in hot.columns if name not in keys]
+    if not keys:
+        return rows.withColumns({name: hot.select(name).scalar() for name in extras})
     hot = hot.select(*[F.col(key).alias(f"_same_{key}") for key in keys], *extras)
     same_key = [F.col(key).eqNullSafe(F.col(f"_same_{key}")) for key in keys]
     return rows.join(F.broadcast(hot), same_key, "left").select(*rows.columns, *extras)

@@ -1,12 +1,13 @@
 """Message topics: on Kafka brokers, or in a folder of Parquet files that stands in for them.
 
-A location is either ``kafka://host:port[,host:port...]`` or a path. Kafka needs Spark's
-``spark-sql-kafka`` package on the class path. Messages have the columns ``partition_id``,
-``msg_offset``, ``payload`` and ``broker_ts``.
+A location is either a path or ``kafka://host:port[,host:port...][?option=value&...]``, with any
+options of Spark's ``spark-sql-kafka`` package, which must be on the class path. Messages have the
+columns ``partition_id``, ``msg_offset``, ``payload`` and ``broker_ts``.
 """
 
 from collections.abc import Mapping
 from itertools import chain
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,16 @@ BEHAVIOR_TOPIC = "hotitems"
 # A capture of a single topic may lack the last two columns.
 FOLDER_SCHEMA = f"{SCHEMAS['behavior_topic']}, topic STRING, msg_key STRING"
 
-_KAFKA = "kafka://"
-
 
 def is_kafka(location: str) -> bool:
     """Whether the location names brokers rather than a folder."""
-    return location.startswith(_KAFKA)
+    return location.startswith("kafka://")
 
 
 def kafka_options(location: str) -> dict[str, str]:
-    """The connector options that reach the brokers."""
-    return {"kafka.bootstrap.servers": location.removeprefix(_KAFKA)}
+    """The connector options that a location gives."""
+    address = urlsplit(location)
+    return {"kafka.bootstrap.servers": address.netloc, **dict(parse_qsl(address.query))}
 
 
 def stream_kafka(spark: SparkSession, location: str, topic: str, offsets: str) -> DataFrame:

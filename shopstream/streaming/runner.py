@@ -1,5 +1,7 @@
 """What every streaming job shares: inputs, quarantine, output tables, checkpoints and triggers."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, is_dataclass
@@ -15,6 +17,8 @@ from shopstream.sources.archive import stream_files
 from shopstream.sources.feeds import Feed, parse, rejects
 from shopstream.sources.text import number_lines, stream_text
 
+log = logging.getLogger(__name__)
+
 Step = Callable[[DataFrame, int], Any]
 
 # Partition columns come last, where Spark puts them once a watched folder has partitions.
@@ -158,7 +162,13 @@ class Runner:
 
     def each_batch(self, name: str, rows: DataFrame, step: Step, mode: str = "append") -> None:
         """Call ``step(rows, batch_id)`` for every micro-batch; again if it was interrupted."""
-        self.start(name, rows.writeStream.outputMode(mode).foreachBatch(step))
+
+        def timed_step(batch: DataFrame, batch_id: int) -> None:
+            start = time.monotonic()
+            step(batch, batch_id)
+            log.info("%s: batch %d took %.1f s", name, batch_id, time.monotonic() - start)
+
+        self.start(name, rows.writeStream.outputMode(mode).foreachBatch(timed_step))
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
         """Start a query with this job's trigger and a checkpoint of its own."""
@@ -166,9 +176,9 @@ class Runner:
             writer = writer.trigger(processingTime=f"{self._trigger_s} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        checkpoint = f"{self.output}/checkpoints/{name}"
+        writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
         with _default_settings(self.spark, _STATE_SETTINGS):
-            self.queries.append(writer.option("checkpointLocation", checkpoint).start())
+            self.queries.append(writer.queryName(f"{self.output}/{name}").start())
 
 
 @contextmanager

@@ -26,8 +26,15 @@ def skewed(harsh):
     return events(harsh, "seq BIGINT, key BIGINT, ts TIMESTAMP, value BIGINT", rows)
 
 
-def test_a_hot_key_is_cut_evenly_even_if_its_rows_share_one_instant(spark):
-    rows = spark.range(120_000).selectExpr("id AS seq", "if(id % 3 = 0, 0, id) AS key", "0 AS ts")
+# Times are bunched, so they are cut at quantiles; arrivals are spread out, and are cut evenly.
+LAYOUTS = [(keys, order) for keys in (["key"], []) for order in (["ts", "seq"], ["seq"])]
+
+
+@pytest.mark.concurrent
+@pytest.mark.parametrize("time", ["seq", "0", "greatest(seq, 60000)", "pow(seq, 9)", "int(NULL)"])
+def test_a_hot_key_is_cut_evenly_however_its_rows_lie_in_time(spark, time):
+    rows = spark.range(120_000).selectExpr("id AS seq", "if(id % 3 = 0, 0, id) AS key")
+    rows = rows.withColumn("ts", F.expr(time))
     sizes = slice_hot_keys(rows, ["key"], ["ts", "seq"]).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 120_000 / 8 / 2
 
@@ -38,11 +45,11 @@ def test_rows_without_a_hot_key_are_left_alone(spark):
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "whole"])
-def test_sliced_aggregates_equal_plain_windows(skewed, keys):
+@pytest.mark.parametrize(("keys", "order"), LAYOUTS, ids=str)
+def test_sliced_aggregates_equal_plain_windows(skewed, keys, order):
     value, whole = F.col("value"), Window.partitionBy(*keys)
-    in_order = whole.orderBy("ts", "seq")
-    timeline = Timeline.of(skewed, keys)
+    in_order = whole.orderBy(*order)
+    timeline = Timeline.of(skewed, keys, order)
     assert SLICE in timeline.sliced.columns
     found = timeline.preceding(a=greatest(value)).following(b=least(value)).overall(c=total(value))
     wanted = skewed.withColumns(
@@ -57,11 +64,11 @@ def test_sliced_aggregates_equal_plain_windows(skewed, keys):
 
 
 @pytest.mark.concurrent
-@pytest.mark.parametrize("keys", [["key"], []], ids=["keyed", "whole"])
-def test_sliced_neighbours_equal_plain_windows_even_across_several_slices(skewed, keys):
-    row, in_order = F.struct("seq"), Window.partitionBy(*keys).orderBy("ts", "seq")
+@pytest.mark.parametrize(("keys", "order"), LAYOUTS, ids=str)
+def test_sliced_neighbours_equal_plain_windows_even_across_several_slices(skewed, keys, order):
+    row, in_order = F.struct("seq"), Window.partitionBy(*keys).orderBy(*order)
     earlier = [f"back_{steps}" for steps in range(1, 16)]
-    found = Timeline.of(skewed, keys).lag(row, *earlier).lead(row, "next").rows
+    found = Timeline.of(skewed, keys, order).lag(row, *earlier).lead(row, "next").rows
     wanted = skewed.withColumns(
         {name: F.lag(row, steps).over(in_order) for steps, name in enumerate(earlier, 1)}
     ).withColumn("next", F.lead(row).over(in_order))

@@ -60,8 +60,10 @@ def test_kafka_records_are_decoded_once_each(spark):
     assert decoded == [(4, 0, "ü", 9), (4, 1, "", 9), (4, 2, None, 9), (4, 3, None, 9)]
 
 
-def test_a_kafka_location_names_the_brokers():
-    location = "kafka://one.example:9092,two.example:9092"
+def test_a_kafka_location_names_the_brokers_and_further_options():
+    location = "kafka://one.example:9092,two.example:9092?maxOffsetsPerTrigger=500"
     assert topic.is_kafka(location) and not topic.is_kafka("/data/kafka")
-    servers = "one.example:9092,two.example:9092"
-    assert topic.kafka_options(location) == {"kafka.bootstrap.servers": servers}
+    assert topic.kafka_options(location) == {
+        "kafka.bootstrap.servers": "one.example:9092,two.example:9092",
+        "maxOffsetsPerTrigger": "500",
+    }
