@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.analytics.feed_health import validation_report
-from shopstream.sinks.tables import AppendTable, Table
+from shopstream.sinks.batches import Table
+from shopstream.sinks.tables import AppendTable
 from shopstream.sources.feeds import FEEDS, OnError, parse, rejects
 from shopstream.streaming.runner import Runner
 

@@ -77,7 +77,7 @@ def login_fail_bursts(
     """
     run.pin("login_fail_bursts", span_s=span_s, min_fails=min_fails, delay_s=delay_s)
     alerts, attempts = _alerts_table(run), _attempts(run, source)
-    carried = run.append_table("state/unsettled", attempts.schema)
+    carried = run.carry_over("unsettled", attempts.schema)
     when_due = WhenDue(run, "alerts", alerts, shift("first_fail_ts", span_s + delay_s))
 
     def revise(batch: DataFrame, batch_id: int) -> None:

@@ -107,8 +107,8 @@ def order_verdicts_live(
     # Micro-batch n issues its verdicts as batch 2n + 1, and an end of input after it as 2n + 2.
     schema = "order_id BIGINT, status STRING, create_seq BIGINT, pay_seq BIGINT, label STRING"
     verdicts = run.append_table("verdicts", schema, label="label")
-    waiting = run.append_table(
-        "state/waiting", "order_id BIGINT, kind BOOLEAN, clock BIGINT, seq BIGINT, deadline BIGINT"
+    waiting = run.carry_over(
+        "waiting", "order_id BIGINT, kind BOOLEAN, clock BIGINT, seq BIGINT, deadline BIGINT"
     )
 
     def issue(waits: DataFrame, step: int) -> None:

@@ -1,6 +1,7 @@
 """Publish log lines to a message topic, and consume one."""
 
-from shopstream.sinks.tables import AppendTable, Table
+from shopstream.sinks.batches import Table
+from shopstream.sinks.tables import AppendTable
 from shopstream.sources import topic as topics
 from shopstream.sources.feeds import BEHAVIOR
 from shopstream.sources.topic import BEHAVIOR_TOPIC

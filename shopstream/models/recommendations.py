@@ -1,10 +1,10 @@
-"""Personal trending lists: what is popular among the shoppers who browse the same categories.
+"""Personal trending lists: what is popular among the shoppers who browse the same items.
 
-A shopper is modelled as a mixture of *shelves*: one for each category they have been in, and one
-for the whole shop. An item's score is the chance of picking a shelf, by the shopper's history, and
-then the item, by its number of shoppers. On a shelf everyone prefers the same items, so the exact
-top ``n`` lie among its first ``n`` plus those the shopper has seen. The work thus grows with the
-history, not with shoppers times items.
+Items that the same shoppers browse are put on one *shelf*, and every item is also on the shelf of
+the whole shop. An item's score is the chance of picking a shelf, by the shopper's history, and then
+the item, by its number of shoppers. On a shelf everyone prefers the same items, so the exact top
+``n`` lie among its first ``n`` plus those the shopper has seen. The work thus grows with the
+history, not with pairs of items or with shoppers times items.
 """
 
 from typing import Any
@@ -20,9 +20,10 @@ from shopstream.plans.lineage import materialize
 from shopstream.plans.skew import Lookup
 from shopstream.plans.timeline import Timeline, total
 
-# Shelves that are not categories, with ids beyond the range of category ids.
-_WHOLE_SHOP = 2**32
-_NO_CATEGORY = 2**32 + 1
+# All other shelves have odd ids.
+_WHOLE_SHOP = 0
+# The items of one category that show a shopper's interest in it.
+_MIN_INTEREST = 3
 
 # The first places of a shelf, for which one word tells which items a shopper has seen.
 _HEAD = 64
@@ -43,9 +44,7 @@ class Recommender:
     def __init__(self, history: DataFrame, prior_items: float = 5.0):
         pairs = history.groupBy(*_PAIR).agg(F.min("category_id").alias("category"))
         self._seen = materialize(pairs)
-        home = F.coalesce(F.mode("category", deterministic=True), F.lit(_NO_CATEGORY))
-        items = self._seen.groupBy("item_id").agg(home.alias("home"), F.count("*").alias("users"))
-        self._stock = Lookup(_stock(materialize(items)), ["shelf", "place"])
+        self._stock = Lookup(_stock(materialize(_shelved(self._seen))), ["shelf", "place"])
         self._heads = Lookup(self._stock.rows.where(F.col("place") < _HEAD), ["shelf", "place"])
         self._browsed = materialize(self._browse())
         self._prior = prior_items / max(self._seen.count(), 1)
@@ -61,7 +60,7 @@ class Recommender:
 
     def _browse(self) -> DataFrame:
         """Per shopper and shelf: the items ``seen``, those in its ``head``, and the ``taste``."""
-        # Each item is on two shelves.
+        # An item is on at most two shelves.
         spots = F.collect_list(F.struct("shelf", "place")).alias("spots")
         placed = Lookup(self._stock.rows.groupBy("item_id").agg(spots), ["item_id"])
         word, bit = word_and_bit(F.col("place"))
@@ -72,7 +71,7 @@ class Recommender:
             .groupBy("user_id", "shelf")
             .agg(F.count("*").alias("seen"), F.bit_or(F.when(word == 0, bit)).alias("head"))
             .fillna({"head": 0})
-            # A first item from a category may be chance, and says nothing about a taste for it.
+            # A first item from a shelf may be chance, and says nothing about a taste for it.
             .withColumn("taste", F.when(is_shop, 0).otherwise(F.col("seen") - 1))
             .where(is_shop | (F.col("taste") > 0))
         )
@@ -99,12 +98,28 @@ class Recommender:
         return top_n(once, ["user_id"], "item_id", n, score="score").drop("score")
 
 
+def _shelved(seen: DataFrame) -> DataFrame:
+    """Each item's number of ``users`` and its ``home`` shelf, if it has one.
+
+    What a shopper browsed in a category is named by the least hash among those items, which
+    shoppers with much in common tend to share (Das et al., "Google News personalization", WWW
+    2007). An item's home is the name that most of its shoppers give.
+    """
+    keys = ["user_id", "category"]
+    name = F.min(F.xxhash64("item_id")).bitwiseOR(1).alias("home")
+    interests = seen.groupBy(*keys).agg(name, F.count("*").alias("items"))
+    named = Lookup(interests.where(F.col("items") >= _MIN_INTEREST).drop("items"), keys)
+    votes = named.join(seen, "left").groupBy("item_id", "home").count()
+    winner = F.max(F.when(known("home"), F.struct("count", "home")))["home"]
+    return votes.groupBy("item_id").agg(winner.alias("home"), F.sum("count").alias("users"))
+
+
 def _stock(items: DataFrame) -> DataFrame:
     """The items of each ``shelf`` with their ``place``, from 0, and ``share`` of its users."""
     shelves = F.explode(F.array("home", F.lit(_WHOLE_SHOP))).alias("shelf")
     stock = items.select(shelves, "item_id", "users", (-F.col("users")).alias("fewer"))
     ordered = (
-        Timeline.of(stock, ["shelf"], ["fewer", "item_id"])
+        Timeline.of(stock.where(known("shelf")), ["shelf"], ["fewer", "item_id"])
         .preceding(place=total(F.lit(1)))
         .overall(shelf_users=total(F.col("users")))
     )

@@ -1,5 +1,7 @@
 """Intermediate results, kept in the storage that the cluster shares."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -15,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="shopstream-")
+        folder = _folder_until_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -47,3 +49,9 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's guess at the size of ``rows``, which takes no job. It is no basis for a broadcast."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _folder_until_exit() -> str:
+    made = tempfile.mkdtemp(prefix="shopstream-")
+    atexit.register(shutil.rmtree, made, ignore_errors=True)
+    return made

@@ -1,30 +1,22 @@
-"""Idempotent Parquet outputs for ``foreachBatch``.
+"""The tables that jobs keep: those that only grow, and those whose rows can be revised."""
 
-Spark replays a micro-batch that was interrupted, so a sink must take each batch once. A batch is
-written to a hidden folder and then renamed into place as ``[<label or day>=.../]batch=<id>``.
-Nothing is ever overwritten, and a replay can read the table as it was before its own batch.
-
-So that a long-running job does not read ever more small files, every 16 batches are also copied
-into one hidden *bundle*, every 16 bundles into a larger one, and so on.
-"""
-
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType, TimestampType
 
 from shopstream.functions.time import DAY
 from shopstream.operators.changes import as_adds
+from shopstream.sinks.batches import EPOCH_DAY, BatchTable
 from shopstream.sinks.files import Files
 
 # The batch that fills a table from the archive, ahead of a stream's batches 0, 1, 2 and so on.
 ARCHIVE_BATCH = -1
 
-BATCHES_PER_BUNDLE = 16
+# The numbers of batches that are copied into one bundle; each divides the next.
+BUNDLE_SIZES = (16, 256, 4096)
 
 # First and last epoch second of a stretch of time.
 Period = tuple[int, int]
@@ -33,83 +25,22 @@ END_OF_TIME = 2**43
 # The file in which an ``UpsertTable`` states its schema and key.
 DESCRIPTION = "_table.json"
 
-_DAY = "epoch_day"
-
-
-class Table:
-    """A folder of Parquet files with a declared schema."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.files = Files(spark, path)
-
-    def read(self) -> DataFrame:
-        """The table's rows."""
-        if not self.files.exists(self.path):
-            return self.empty()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+class AppendTable(BatchTable):
+    """A growing table that a micro-batch can read as it was before, also when it is replayed.
 
-    def empty(self) -> DataFrame:
-        """No rows, in a form that lets Spark drop every join and union with them."""
-        return self.spark.read.schema(self.schema).parquet().limit(0)
-
-
-class AppendTable(Table):
-    """A table that grows by one set of rows per batch.
-
-    It has a folder for each value of the column ``label``, or else for each day of the column
-    ``time`` (a timestamp or epoch seconds), so that reading a period skips all other days.
+    So that a long-running job does not read ever more small files, each run of batches is also
+    copied into one hidden *bundle*, and each run of bundles into a larger one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        label: str | None = None,
-        time: str | None = None,
-    ):
-        super().__init__(spark, path, schema)
-        self.label = label
-        self.time = time
-        self._partition = label or (_DAY if time else None)
-
-    @property
-    def seconds(self) -> Column:
-        """A row's ``time`` in epoch seconds."""
-        return F.unix_seconds(self.time) if self._has_timestamps else F.col(self.time)
-
-    def has(self, batch_id: int) -> bool:
-        """Whether the batch has been committed, if only with no rows."""
-        return self.files.exists(self._committed(batch_id))
-
-    def batch_ids(self) -> list[int]:
-        """The batches that have been committed."""
-        return [int(path.rpartition("/")[2]) for path in self.files.glob(self._committed("*"))]
-
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
-        rows = rows.select(self.schema.names)
-        if self.has(batch_id):
-            # A stateful stream commits its state only when its batch has been read to the end.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.files.move(self._draft(rows), self._committed(batch_id))
-        self.complete(batch_id)
-        self._bundle_up_to(batch_id)
-        return self.read_batch(batch_id)
-
-    def complete(self, batch_id: int) -> bool:
-        """Publish whatever a stop left unpublished of a batch, and tell if it was committed."""
-        waiting = f"{self._committed(batch_id)}/rows"
-        if self._partition:
-            for folder in self.files.glob(f"{waiting}/{self._partition}=*"):
-                self.files.move(folder, f"{self.path}/{folder.rpartition('/')[2]}/batch={batch_id}")
-        elif self.files.exists(waiting):
-            self.files.move(waiting, f"{self.path}/batch={batch_id}")
-        return self.has(batch_id)
+        stored = super().append(rows, batch_id)
+        first = _first_in_bundle(batch_id)
+        if first < batch_id and not self.files.exists(self._bundle(batch_id)):
+            merged = self._in_few_files(self.condense(self.history(batch_id + 1, since=first)))
+            self.files.move(f"{self._draft(merged)}/rows", self._bundle(batch_id))
+        return stored
 
     def read(self, before: int | None = None, periods: Sequence[Period] | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one.
@@ -118,10 +49,6 @@ class AppendTable(Table):
         """
         return self.history(before, periods).drop("batch")
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows of one batch."""
-        return self._load(self.path, self._batch_folders([batch_id])).drop("batch")
-
     def history(
         self,
         before: int | None = None,
@@ -134,12 +61,12 @@ class AppendTable(Table):
         while last >= since:
             first = _first_in_bundle(last)
             if since <= first < last and self.files.exists(self._bundle(last)):
-                bundles += self._partitions(self._bundle(last), periods)
+                bundles += self._touched(self._bundle(last), periods)
                 last = first - 1
             else:
                 batch_ids.append(last)
                 last -= 1
-        rows = self._load(self.path, self._batch_folders(batch_ids, periods))
+        rows = self._read_batches(batch_ids, self._touched(self.path, periods))
         if bundles:
             rows = rows.union(self._load(f"{self.path}/_bundles", bundles))
         return rows.where(self._is_within(periods)) if periods else rows
@@ -148,9 +75,20 @@ class AppendTable(Table):
         """What a bundle must keep of a part of the history."""
         return history
 
-    @property
-    def _has_timestamps(self) -> bool:
-        return isinstance(self.schema[self.time].dataType, TimestampType)
+    def _bundle(self, last: int) -> str:
+        return f"{self.path}/_bundles/last_batch={last}"
+
+    def _in_few_files(self, rows: DataFrame) -> DataFrame:
+        if self.time:
+            return rows.repartitionByRange(self.time, F.hash(*rows.columns))
+        return rows.hint("rebalance")
+
+    def _touched(self, folder: str, periods: Sequence[Period] | None) -> list[str]:
+        def is_touched(partition: str) -> bool:
+            day = int(partition.rpartition("=")[2])
+            return any(first // DAY <= day <= last // DAY for first, last in periods)
+
+        return [part for part in self._partitions(folder) if periods is None or is_touched(part)]
 
     def _is_within(self, periods: Sequence[Period]) -> Column:
         start = F.lit(min(first for first, _ in periods))
@@ -159,50 +97,6 @@ class AppendTable(Table):
             start, end = F.timestamp_seconds(start), F.timestamp_seconds(end)
         return (F.col(self.time) >= start) & (F.col(self.time) < end)
 
-    def _committed(self, batch_id: int | str) -> str:
-        return f"{self.path}/_committed/{batch_id}"
-
-    def _bundle(self, last: int) -> str:
-        return f"{self.path}/_bundles/last_batch={last}"
-
-    def _draft(self, rows: DataFrame) -> str:
-        if self._partition == _DAY:
-            rows = rows.withColumn(_DAY, F.floor(self.seconds / DAY))
-        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{draft}/rows", partitionBy=self._partition)
-        return draft
-
-    def _bundle_up_to(self, last: int) -> None:
-        first = _first_in_bundle(last)
-        if first < last and not self.files.exists(self._bundle(last)):
-            rows = self.condense(self.history(last + 1, since=first))
-            if self.time:
-                rows = rows.repartitionByRange(self.time, F.hash(*rows.columns))
-            else:
-                rows = rows.hint("rebalance")
-            self.files.move(f"{self._draft(rows)}/rows", self._bundle(last))
-
-    def _partitions(self, folder: str, periods: Sequence[Period] | None) -> list[str]:
-        if not self._partition:
-            return [folder]
-        return [
-            part
-            for part in self.files.glob(f"{folder}/{self._partition}=*")
-            if periods is None or any(a // DAY <= _day(part) <= b // DAY for a, b in periods)
-        ]
-
-    def _batch_folders(self, ids: list[int], periods: Sequence[Period] | None = None) -> list[str]:
-        one_of = "{" + ",".join(map(str, ids)) + "}"
-        parents = self._partitions(self.path, periods) if ids else []
-        return [path for parent in parents for path in self.files.glob(f"{parent}/batch={one_of}")]
-
-    def _load(self, base: str, folders: Sequence[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch", LongType())
-        reader = self.spark.read.schema(schema)
-        if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", base).parquet(*folders).select(schema.names)
-
 
 class ChangeLog(AppendTable):
     """Rows that replace (``is_add`` true) or retract (false) the row of their ``key``.
@@ -294,7 +188,7 @@ def read_output(spark: SparkSession, path: str) -> DataFrame:
         return UpsertTable(spark, path).read()
     if (labeled := LabeledTable(spark, path)).labels():
         return labeled.read()
-    return spark.read.parquet(path).drop(_DAY)
+    return spark.read.parquet(path).drop(EPOCH_DAY)
 
 
 def _last_changes(history: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -305,11 +199,5 @@ def _last_changes(history: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def _first_in_bundle(last: int) -> int:
     """The first batch of the largest bundle that ends with ``last``; itself if none does."""
-    size = 1
-    while last >= size and (last + 1) % (size * BATCHES_PER_BUNDLE) == 0:
-        size *= BATCHES_PER_BUNDLE
-    return last + 1 - size
-
-
-def _day(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+    sizes = [size for size in BUNDLE_SIZES if last > 0 and (last + 1) % size == 0]
+    return last + 1 - max(sizes, default=1)

@@ -5,7 +5,8 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.sinks.tables import AppendTable, Table
+from shopstream.sinks.batches import Table
+from shopstream.sinks.tables import AppendTable
 from shopstream.sources import topic as topics
 from shopstream.sources.feeds import Feed, parse, rejects
 from shopstream.streaming.history import not_yet_stored

@@ -17,7 +17,7 @@ class WhenDue:
     """
 
     def __init__(self, run: Runner, name: str, table: UpsertTable, due: Column):
-        self._held = run.append_table(f"state/{name}_not_due", table.changes.schema)
+        self._held = run.carry_over(f"{name}_not_due", table.changes.schema)
         self._table, self._due, self._is_continuous = table, due, run.is_continuous
 
     def apply(self, changes: DataFrame, events: DataFrame, batch_id: int) -> None:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from shopstream.sinks.batches import BatchTable, Table
 from shopstream.sinks.files import Files
-from shopstream.sinks.tables import AppendTable, Table, UpsertTable
+from shopstream.sinks.tables import AppendTable, UpsertTable
 from shopstream.sources.archive import stream_files
 from shopstream.sources.feeds import Feed, parse, rejects
 from shopstream.sources.text import number_lines, stream_text
@@ -143,6 +144,10 @@ class Runner:
             return default
         return self.files.read_json(self.state_path(f"{name}/{batch_id - 1}.json"))
 
+    def carry_over(self, name: str, schema: StructType | str) -> BatchTable:
+        """A table for the rows that each micro-batch hands to the next."""
+        return BatchTable(self.spark, self.state_path(name), schema)
+
     def append_table(self, name: str, schema: StructType | str, **layout: str) -> AppendTable:
         """A table of this job that only grows. ``layout`` names its ``label`` or ``time``."""
         return AppendTable(self.spark, f"{self.output}/{name}", schema, **layout)

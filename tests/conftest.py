@@ -14,20 +14,30 @@ _pool = ThreadPoolExecutor(max_workers=min(os.cpu_count() or 1, 6))
 _started: dict[str, Future] = {}
 
 
-@pytest.hookimpl(tryfirst=True)
-def pytest_pyfunc_call(pyfuncitem):
-    """Start all cases of a ``concurrent`` test with its first; one small query leaves cores idle.
+@pytest.fixture(autouse=True)
+def _start_concurrent_tests(request, tmp_path_factory):
+    """Start a module's ``concurrent`` tests with its first; one small query leaves cores idle.
 
-    The cases share the first one's fixtures, so these must not be of function scope.
+    Apart from ``tmp_path``, they must not use fixtures of function scope.
     """
-    if not pyfuncitem.get_closest_marker("concurrent"):
-        return None
-    test = pyfuncitem.function
+    if not request.node.get_closest_marker("concurrent") or request.node.nodeid in _started:
+        return
+    for test in request.session.items:
+        if test.module is request.module and test.get_closest_marker("concurrent"):
+            arguments = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+            for name in inspect.signature(test.function).parameters.keys() - arguments.keys():
+                if name == "tmp_path":
+                    arguments[name] = tmp_path_factory.mktemp("test")
+                else:
+                    arguments[name] = request.getfixturevalue(name)
+            _started[test.nodeid] = _pool.submit(test.function, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Wait for a test that is running already, instead of calling it."""
     if pyfuncitem.nodeid not in _started:
-        shared = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
-        for case in pyfuncitem.session.items:
-            if case.function is test:
-                _started[case.nodeid] = _pool.submit(test, **(shared | case.callspec.params))
+        return None
     _started[pyfuncitem.nodeid].result()
     return True
 
@@ -69,7 +79,7 @@ def large_sample_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("odd"))
     for name, table in odd_tables.build().items():
         for part in odd_tables.deliveries(table, 2):
@@ -78,7 +88,7 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("empty"))
     for name, table in odd_tables.build().items():
         odd_tables.deliver(folder, name, table.slice(0, 0))

@@ -1,11 +1,15 @@
 """Parsing and validation of log lines. The corrupted lines here are made up for the test."""
 
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from shopstream.sources.feeds import ACCESS, BEHAVIOR, ORDER, parse, rejects
 from tests.support.frames import events, tuples
 
+pytestmark = pytest.mark.concurrent
+
 LINES = "seq BIGINT, feed STRING, line STRING"
 
 VERDICTS = [
@@ -56,6 +60,24 @@ def test_the_parser_keeps_or_drops_exactly_the_invalid_lines(lines, feed):
     assert tuples(parse(lines, feed, "drop"), "seq") == [(seq,) for seq, bad in own if not bad]
 
 
+@pytest.mark.parametrize(
+    ("feed", "line"),
+    [(BEHAVIOR, "7,42,2,pv,1704067200"), (ACCESS, "::1 - - 28/02/2023:23:59:59 +0000 GET /")],
+    ids=["behavior", "access"],
+)
+def test_every_mangled_line_is_either_parsed_or_rejected(spark, feed, line):
+    dice, mangled = random.Random(0), []
+    for _ in range(5000):
+        characters = list(line)
+        for place in dice.sample(range(len(line)), dice.randint(1, 3)):
+            characters[place] = dice.choice([*"0123469+-, /:\n\t.x٣", "", "9" * 10, "9" * 19])
+        mangled.append((feed.name, "".join(characters)))
+    lines = events(spark, LINES, mangled)
+    valid, invalid = tuples(parse(lines, feed, "drop"), "seq"), tuples(rejects(lines), "seq")
+    assert valid and invalid
+    assert sorted(valid + invalid) == [(seq,) for seq in range(len(mangled))]
+
+
 def test_text_is_taken_as_it_is_and_log_times_are_utc(lines):
     assert tuples(parse(lines, ACCESS, "drop").drop("seq")) == [
         ("", "", "", "", 0),

@@ -23,31 +23,14 @@ from tests.support.expected import verify
 from tests.support.frames import arrow_table, tuples
 from tests.support.odd_tables import deliver
 
+pytestmark = pytest.mark.concurrent
 
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "out")
 
-
-@pytest.fixture
-def land(tmp_path):
+def land(folder: Path, feed: str, *lines: str) -> str:
     """Deliver lines of one feed as the next file of a table of lines, and return its path."""
-    count = 0
-
-    def land_lines(feed: str, *lines: str) -> str:
-        nonlocal count
-        rows = [(count + index, feed, line) for index, line in enumerate(lines)]
-        count += len(rows)
-        return deliver(str(tmp_path), "feed_lines", arrow_table(SCHEMAS["feed_lines"], rows))
-
-    return land_lines
-
-
-@pytest.fixture
-def live(spark, output):
-    run = Runner(spark, output, trigger_s=0)
-    yield run
-    run.stop()
+    first_seq = 100 * len(list(folder.glob("feed_lines.parquet/*")))
+    rows = [(seq, feed, line) for seq, line in enumerate(lines, first_seq)]
+    return deliver(str(folder), "feed_lines", arrow_table(SCHEMAS["feed_lines"], rows))
 
 
 def catch_up(run: Runner) -> None:
@@ -59,7 +42,8 @@ def labels(table: str) -> set[str]:
     return {path.name.partition("=")[2] for path in Path(table).glob("[!_]*=*")}
 
 
-def test_hot_pages_also_writes_leaderboards_late_requests_and_rejects(spark, odd_dir, output):
+def test_hot_pages_also_writes_leaderboards_late_requests_and_rejects(spark, tmp_path, odd_dir):
+    output = str(tmp_path / "out")
     with Runner(spark, output) as run:
         ranking = trending.hot_pages(run, table_path(odd_dir, "feed_lines"))
     lines = parse(read_table(spark, odd_dir, "feed_lines"), ACCESS, on_error="keep")
@@ -73,7 +57,8 @@ def test_hot_pages_also_writes_leaderboards_late_requests_and_rejects(spark, odd
         assert tuples(read_output(spark, f"{output}/{name}"), *rows.columns) == tuples(rows) != []
 
 
-def test_ad_province_follows_its_cap_zone_and_windows(spark, odd_dir, output):
+def test_ad_province_follows_its_cap_zone_and_windows(spark, tmp_path, odd_dir):
+    output = str(tmp_path / "out")
     cap, windows = ClickCap(clicks=20, utc_offset_s=-3 * HOUR), Sliding(700, 300)
     with Runner(spark, output, files_per_batch=1) as run:
         counts = ad_province(run, table_path(odd_dir, "feed_lines"), cap=cap, windows=windows)
@@ -84,9 +69,10 @@ def test_ad_province_follows_its_cap_zone_and_windows(spark, odd_dir, output):
     assert {row[-1] for row in warnings} == {"click over 20 times"}
 
 
-def test_quarantine_files_rejects_by_feed_and_accounts_for_every_line(spark, land, output):
-    land("receipt", "t1,card,5", "t2,card", "t3,card,soon")
-    source = land("weather", "sunny")
+def test_quarantine_files_rejects_by_feed_and_accounts_for_every_line(spark, tmp_path):
+    output = str(tmp_path / "out")
+    land(tmp_path, "receipt", "t1,card,5", "t2,card", "t3,card,soon")
+    source = land(tmp_path, "weather", "sunny")
     with Runner(spark, output) as run:
         ingest.quarantine(run, source)
     assert labels(f"{output}/quarantine") == {"receipt", "unknown"}
@@ -94,8 +80,9 @@ def test_quarantine_files_rejects_by_feed_and_accounts_for_every_line(spark, lan
     assert tuples(report) == [("receipt", 3, 1, 2), ("weather", 1, 0, 1)]
 
 
-def test_a_load_that_failed_on_a_bad_line_can_go_on_by_dropping_it(spark, land, output):
-    source = land("receipt", "t1,card,5", "t2,card")
+def test_a_load_that_failed_on_a_bad_line_can_go_on_by_dropping_it(spark, tmp_path):
+    output = str(tmp_path / "out")
+    source = land(tmp_path, "receipt", "t1,card,5", "t2,card")
     with pytest.raises(StreamingQueryException, match="too_few_fields"):
         with Runner(spark, output) as run:
             ingest.ingest(run, source, feed="receipt")
@@ -104,8 +91,9 @@ def test_a_load_that_failed_on_a_bad_line_can_go_on_by_dropping_it(spark, land,
     assert tuples(loaded.read()) == [(0, "t1", "card", 5)]
 
 
-def test_the_sql_job_leaves_views_that_rank_alike(spark, land, tmp_path):
-    source = land("behavior", "1,5,1,pv,100", "2,5,1,pv,400", "2,6,1,pv,400", "2,6,1,buy,400")
+def test_the_sql_job_leaves_views_that_rank_alike(spark, tmp_path):
+    lines = "1,5,1,pv,100", "2,5,1,pv,400", "2,6,1,pv,400", "2,6,1,buy,400"
+    source = land(tmp_path, "behavior", *lines)
     session, rankings = spark.newSession(), []
     for view in ("item_events", "item_window_counts"):
         with Runner(session, str(tmp_path / view)) as run:
@@ -116,7 +104,8 @@ def test_the_sql_job_leaves_views_that_rank_alike(spark, land, tmp_path):
     assert session.sql("SELECT sum(cnt) FROM item_window_counts").first()[0] == 6
 
 
-def test_alerts_of_all_detectors_form_one_table_with_a_folder_per_label(spark, odd_dir, output):
+def test_alerts_of_all_detectors_form_one_table_with_a_folder_per_label(spark, tmp_path, odd_dir):
+    output = str(tmp_path / "out")
     sources = [table_path(odd_dir, name) for name in ("ad_clicks", "logins", "order_events")]
     with Runner(spark, output) as run:
         table = alerts.labeled_alerts(run, *sources)
@@ -124,8 +113,9 @@ def test_alerts_of_all_detectors_form_one_table_with_a_folder_per_label(spark, o
     assert tuples(read_output(spark, f"{output}/alerts")) == tuples(table.read())
 
 
-def test_the_stored_bitmap_has_a_bit_per_hashed_user(spark, land, output):
-    source = land("behavior", "1,5,1,pv,100", "9,5,1,pv,200", "2,5,1,pv,300")
+def test_the_stored_bitmap_has_a_bit_per_hashed_user(spark, tmp_path):
+    output = str(tmp_path / "out")
+    source = land(tmp_path, "behavior", "1,5,1,pv,100", "9,5,1,pv,200", "2,5,1,pv,300")
     with Runner(spark, output) as run:
         visitors = traffic.unique_visitors_bitmap(run, source, bits=8)
     # The characters 1 and 9 are eight apart, so they share a bit.
@@ -133,7 +123,8 @@ def test_the_stored_bitmap_has_a_bit_per_hashed_user(spark, land, output):
     assert tuples(read_output(spark, f"{output}/bitmaps")) == [(HOUR, 0, 0b110)]
 
 
-def test_a_later_load_knows_the_visitors_of_earlier_ones(spark, tmp_path, output):
+def test_a_later_load_knows_the_visitors_of_earlier_ones(spark, tmp_path):
+    output = str(tmp_path / "out")
     for day, users in enumerate([range(0, 50), range(30, 400), range(0, 410)]):
         rows = [(1000 * day + user, user, 1, 1, "pv", day * DAY) for user in users]
         views = arrow_table(SCHEMAS["behavior_events"], rows)
@@ -142,63 +133,68 @@ def test_a_later_load_knows_the_visitors_of_earlier_ones(spark, tmp_path, output
     assert verify("new_visitors_approx", days.read(), str(tmp_path)) == 3
 
 
-def test_a_greatest_lateness_closes_old_hours(spark, land, output):
+def test_a_greatest_lateness_closes_old_hours(spark, tmp_path):
+    output = str(tmp_path / "out")
     for time in (100, 3 * HOUR, 3 * HOUR, 200):
-        source = land("behavior", f"1,5,1,pv,{time}")
+        source = land(tmp_path, "behavior", f"1,5,1,pv,{time}")
         with Runner(spark, output) as run:
             views = traffic.page_views(run, source, max_lateness_s=HOUR)
     assert tuples(views.read()) == [(HOUR, 1), (4 * HOUR, 2)]
 
 
 @pytest.mark.parametrize(("max_lateness_s", "wanted"), [(None, ["t1", "t2"]), (60, ["t2"])])
-def test_a_join_forgets_payments_only_if_told_to(spark, land, output, max_lateness_s, wanted):
-    land("order", "1,pay,t1,1000", "2,pay,t2,9000")
+def test_a_join_forgets_payments_only_if_told_to(spark, tmp_path, max_lateness_s, wanted):
+    output = str(tmp_path / "out")
+    land(tmp_path, "order", "1,pay,t1,1000", "2,pay,t2,9000")
     for receipts in (["t9,card,9000"], ["t8,card,9000"], ["t1,card,1001", "t2,card,9001"]):
-        source = land("receipt", *receipts)
+        source = land(tmp_path, "receipt", *receipts)
         with Runner(spark, output) as run:
             pairs = payments.join_payments(run, source, source, max_lateness_s=max_lateness_s)
     assert tuples(pairs.read(), "tx_id") == [(tx_id,) for tx_id in wanted]
 
 
-def test_a_continuous_job_reports_a_timeout_only_once_it_is_due(live, land):
-    source = land("order", "1,create,,1000", "2,create,,1000")
-    outcomes = orders.order_timeout(live, source)
-    catch_up(live)
-    assert tuples(outcomes.read()) == []
-    land("order", "1,pay,t1,1899")
-    catch_up(live)
-    land("order", "3,create,,1901")
-    catch_up(live)
+def test_a_continuous_job_reports_a_timeout_only_once_it_is_due(spark, tmp_path):
+    source = land(tmp_path, "order", "1,create,,1000", "2,create,,1000")
+    with Runner(spark, str(tmp_path / "out"), trigger_s=1) as run:
+        outcomes = orders.order_timeout(run, source)
+        for line in ("1,pay,t1,1899", "3,create,,1901"):
+            catch_up(run)
+            land(tmp_path, "order", line)
+        catch_up(run)
+        run.stop()
     changes = tuples(outcomes.changes.history(), "batch", "is_add", "order_id", "status")
     assert changes == [(1, True, 1, "paid"), (2, True, 2, "timeout")]
     assert labels(outcomes.path) == {"paid", "timeout"}
 
-    live.stop()
-    land("order", "2,pay,t2,1500")
-    with Runner(live.spark, live.output) as run:
+    land(tmp_path, "order", "2,pay,t2,1500")
+    with Runner(spark, str(tmp_path / "out")) as run:
         orders.order_timeout(run, source)
     statuses = tuples(outcomes.read(), "order_id", "status")
     assert statuses == [(1, "paid"), (2, "paid"), (3, "timeout")]
 
 
-def test_an_order_that_turns_out_paid_is_withdrawn_from_the_exceptions(live, land):
-    table = orders.order_status(live, land("order", "1,pay,t1,1010", "2,create,,1000"))
-    catch_up(live)
-    assert tuples(table.read(), "order_id", "label") == [(1, "exception")]
-    land("order", "1,create,,1000", "3,create,,2000")
-    catch_up(live)
+def test_an_order_that_turns_out_paid_is_withdrawn_from_the_exceptions(spark, tmp_path):
+    with Runner(spark, str(tmp_path / "out"), trigger_s=1) as run:
+        table = orders.order_status(run, land(tmp_path, "order", "1,pay,t1,1010", "2,create,,1000"))
+        catch_up(run)
+        assert tuples(table.read(), "order_id", "label") == [(1, "exception")]
+        land(tmp_path, "order", "1,create,,1000", "3,create,,2000")
+        catch_up(run)
+        run.stop()
     assert tuples(table.read(), "order_id", "status") == [(1, "paid"), (2, "timeout")]
     exceptions = table.current(table.changes.history().where(F.col("label") == "exception"))
     assert tuples(exceptions, "order_id") == [(2,)]
 
 
-def test_a_continuous_reconciliation_waits_before_it_reports_a_leftover(live, land):
-    source = land("order", "1,pay,t1,1000", "2,pay,t2,1000")
-    table = payments.reconcile(live, source, source)
-    catch_up(live)
-    assert tuples(table.read()) == []
-    land("receipt", "t1,card,1003", "t3,card,1004")
-    catch_up(live)
+def test_a_continuous_reconciliation_waits_before_it_reports_a_leftover(spark, tmp_path):
+    source = land(tmp_path, "order", "1,pay,t1,1000", "2,pay,t2,1000")
+    with Runner(spark, str(tmp_path / "out"), trigger_s=1) as run:
+        table = payments.reconcile(run, source, source)
+        catch_up(run)
+        assert tuples(table.read()) == []
+        land(tmp_path, "receipt", "t1,card,1003", "t3,card,1004")
+        catch_up(run)
+        run.stop()
     assert tuples(table.read(), "tx_id", "status") == [("t1", "matched"), ("t2", "unmatched_pay")]
 
 
@@ -215,8 +211,9 @@ def test_a_consumer_starts_where_its_first_run_was_told(spark, tmp_path, startin
     assert tuples(stored.read(), "line") == [(letter,) for letter in wanted]
 
 
-def test_published_lines_feed_the_trending_job(spark, land, tmp_path, output):
-    source, folder = land("behavior", "1,5,1,pv,100", "1,5,1"), str(tmp_path / "topic")
+def test_published_lines_feed_the_trending_job(spark, tmp_path):
+    output = str(tmp_path / "out")
+    source, folder = land(tmp_path, "behavior", "1,5,1,pv,100", "1,5,1"), str(tmp_path / "topic")
     with Runner(spark, str(tmp_path / "publisher")) as run:
         topics.publish_behavior(run, source, folder)
     with Runner(spark, output) as run:

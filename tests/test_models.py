@@ -16,7 +16,9 @@ from shopstream.models.forecast import forecast_views
 from shopstream.models.segments import segment_shoppers
 from shopstream.sources.archive import read_table, table_path
 from shopstream.streaming.runner import Runner
-from tests.support.frames import tuples
+from tests.support.frames import frame, tuples
+
+pytestmark = pytest.mark.concurrent
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +97,15 @@ def test_recommendations_hit_more_shoppers_than_the_bestsellers(
     assert (quality["hit"], quality["hit_by_baseline"]) == (hits(personal), hits(baseline))
 
 
+def test_a_crawler_is_offered_what_is_left_at_the_far_end_of_the_shop(spark):
+    crawled = [(1, item, 5) for item in range(9000)]
+    browsed = [(2, item, None) for item in (0, 9002, 9001, 9000)]
+    history = frame(spark, "user_id BIGINT, item_id BIGINT, category_id INT", crawled + browsed)
+    lists = tuples(recommendations.Recommender(history).personal(n=4))
+    assert lists[:3] == [(1, 1, 9000), (1, 2, 9001), (1, 3, 9002)]
+    assert lists[3:] == [(2, rank, rank) for rank in range(1, 5)]
+
+
 def test_segments_are_tight_and_repeatable(spark, large_sample_dir):
     events = read_table(spark, large_sample_dir, "behavior_events")
     rows = tuples(segment_shoppers(events))
@@ -126,7 +137,6 @@ PREDICTIONS = {
 }
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("model", PREDICTIONS)
 def test_what_happens_on_the_last_day_does_not_move_its_prediction(spark, sample_dir, model):
     events = read_table(spark, sample_dir, "behavior_events")

@@ -19,6 +19,8 @@ from shopstream.operators.spans import spans
 from shopstream.operators.windows import Sliding, event_panes, sliding_count, sliding_distinct
 from tests.support.frames import events, frame, tuples
 
+pytestmark = pytest.mark.concurrent
+
 KEYED = "seq BIGINT, key BIGINT, member BIGINT, ts TIMESTAMP"
 SHAPES = [Sliding(60, 5), Sliding(25, 10), Sliding(10, 10), Sliding(7, 20), Sliding(33, 3)]
 
@@ -36,7 +38,6 @@ def window_ends(time: float, windows: Sliding) -> range:
     return range(last, int(time // 1), -windows.slide_s)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 @pytest.mark.parametrize("keys", [[], ["key", "member"]], ids=["total", "keyed"])
 def test_sliding_counts_equal_those_of_the_built_in_window(spark, keys, windows):
@@ -48,7 +49,6 @@ def test_sliding_counts_equal_those_of_the_built_in_window(spark, keys, windows)
     assert tuples(sliding_count(rows, keys, windows)) == tuples(wanted)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 def test_sliding_distinct_counts_each_member_once_per_window(spark, windows):
     rows = [*random_rows(1), (1, None, 9000)]
@@ -69,7 +69,6 @@ def test_windows_must_have_a_length():
         Sliding(0, 5)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("windows", SHAPES, ids=str)
 @pytest.mark.parametrize("leaders", [1, 4, 200])
 def test_a_shortlist_never_changes_a_ranking(spark, windows, leaders):
@@ -89,7 +88,6 @@ def test_a_shortlist_rules_out_the_long_tail(spark):
     assert kept.distinct().count() < panes.distinct().count() / 3
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("seed", range(6))
 def test_spans_equal_a_walk_over_each_key(harsh, seed):
     dice = random.Random(seed)
@@ -113,7 +111,6 @@ def test_spans_equal_a_walk_over_each_key(harsh, seed):
     assert found == sorted(tuple(span.values()) for span in wanted)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("bounds", [(-3, 5), (0, 0), (10, 40), (-7.5, -2)], ids=str)
 def test_an_interval_join_finds_every_pair_once(spark, bounds):
     left, right = random_rows(4), random_rows(5)

@@ -13,6 +13,8 @@ from shopstream.plans.timeline import Timeline, greatest, least, total
 from tests.support.expected import QUERIES
 from tests.support.frames import events, frame, tuples
 
+pytestmark = pytest.mark.concurrent
+
 
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
@@ -30,7 +32,6 @@ def skewed(harsh):
 LAYOUTS = [(keys, order) for keys in (["key"], []) for order in (["ts", "seq"], ["seq"])]
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("time", ["seq", "0", "greatest(seq, 60000)", "pow(seq, 9)", "int(NULL)"])
 def test_a_hot_key_is_cut_evenly_however_its_rows_lie_in_time(spark, time):
     rows = spark.range(120_000).selectExpr("id AS seq", "if(id % 3 = 0, 0, id) AS key")
@@ -44,7 +45,6 @@ def test_rows_without_a_hot_key_are_left_alone(spark):
     assert slice_hot_keys(rows, ["key"], ["seq"]) is rows
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(("keys", "order"), LAYOUTS, ids=str)
 def test_sliced_aggregates_equal_plain_windows(skewed, keys, order):
     value, whole = F.col("value"), Window.partitionBy(*keys)
@@ -63,7 +63,6 @@ def test_sliced_aggregates_equal_plain_windows(skewed, keys, order):
     assert tuples(found.numbered("d").rows, *wanted.columns) == tuples(wanted)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(("keys", "order"), LAYOUTS, ids=str)
 def test_sliced_neighbours_equal_plain_windows_even_across_several_slices(skewed, keys, order):
     row, in_order = F.struct("seq"), Window.partitionBy(*keys).orderBy(*order)
@@ -75,7 +74,6 @@ def test_sliced_neighbours_equal_plain_windows_even_across_several_slices(skewed
     assert tuples(found, *wanted.columns) == tuples(wanted)
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(harsh, skewed, how):
     names = frame(harsh, "key BIGINT, name STRING", [(1, "hot"), (2, "cold"), (9, "unused")])

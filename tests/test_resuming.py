@@ -18,6 +18,8 @@ from tests.support import odd_tables
 from tests.support.expected import QUERIES, assert_same, connect, verify
 from tests.support.frames import tuples
 
+pytestmark = pytest.mark.concurrent
+
 # Each query that stands for a job, with the tables that the job streams.
 STREAMED = {
     "ad_blacklist_merge": ["feed_lines"],
@@ -82,7 +84,7 @@ def outages():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Files, "move", move_or_fail)
         patch.setattr(support, "fresh_folder", lambda spark: spark.conf.get(_OUTPUT))
-        patch.setattr(tables, "BATCHES_PER_BUNDLE", 2)
+        patch.setattr(tables, "BUNDLE_SIZES", (2,))
         yield countdowns
 
 
@@ -94,7 +96,6 @@ def forget_last_commits(output: str) -> None:
         (commits / f".{last}.crc").unlink()
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("name", STREAMED)
 def test_deliveries_an_outage_and_a_replay_change_nothing(name, spark, outages):
     session, data_dir, output = spark.newSession(), fresh_folder(spark), fresh_folder(spark)
@@ -123,7 +124,6 @@ def test_deliveries_an_outage_and_a_replay_change_nothing(name, spark, outages):
     assert verify(name, QUERIES[name](session, data_dir), data_dir) > 0
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize("name", [name for name in STREAMED if name.endswith("_merge")])
 def test_a_merge_survives_an_outage_after_every_write(name, spark, odd_dir, outages):
     session, output = spark.newSession(), fresh_folder(spark)

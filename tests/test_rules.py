@@ -10,6 +10,8 @@ from shopstream.operators.ranking import leaderboard
 from shopstream.sources.archive import SCHEMAS
 from tests.support.frames import events, tuples
 
+pytestmark = pytest.mark.concurrent
+
 
 def views(spark, *rows):
     return events(spark, SCHEMAS["behavior_events"], [(1, item, 1, "pv", t) for item, t in rows])
@@ -75,7 +77,6 @@ def test_a_cap_too_large_to_apply_before_the_shuffle_gives_the_same_kind_of_warn
     assert tuples(warnings, "seq", "message") == [(299, "click over 1200 times")]
 
 
-@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("detect", "failures", "successes", "wanted"),
     [

@@ -2,12 +2,16 @@
 
 import os
 
+import pytest
+
 from shopstream.jobs.ingest import ingest, scan_text
 from shopstream.sources import topic
 from shopstream.sources.text import read_text
 from shopstream.streaming.runner import Runner
 from tests.support.frames import events, frame, tuples
 
+pytestmark = pytest.mark.concurrent
+
 
 def write(path, lines, modified):
     path.parent.mkdir(parents=True, exist_ok=True)

@@ -49,7 +49,7 @@ def test_reading_a_period_skips_the_files_of_other_days(spark, tmp_path):
 
 @pytest.mark.parametrize("layout", [{}, {"label": "name"}, {"time": "ts"}], ids=str)
 def test_bundles_hold_the_same_rows_in_fewer_files(spark, tmp_path, monkeypatch, layout):
-    monkeypatch.setattr(tables, "BATCHES_PER_BUNDLE", 3)
+    monkeypatch.setattr(tables, "BUNDLE_SIZES", (3, 9))
     schema, dice = f"id BIGINT, {ROWS}", random.Random(0)
     table = UpsertTable.create(spark, str(tmp_path / "t"), schema, ["id"], **layout)
     current, versions = {}, {}
