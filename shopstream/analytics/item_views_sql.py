@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shopstream.analytics.items import ITEM_WINDOWS, TOP_ITEMS, item_views, view_counts
 from shopstream.operators.shortlist import shortlisted
 from shopstream.operators.windows import Sliding, event_panes
-from shopstream.plans.settings import shuffle_partitions
+from shopstream.plans.sizing import tasks_for
 
 View = Literal["item_events", "item_window_counts"]
 
@@ -56,7 +56,7 @@ def rank_view(view: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITE
         view = spark.sql(
             _WINDOW_COUNTS,
             views=shortlisted(panes, "item_id", windows, n),
-            partitions=shuffle_partitions(spark),
+            partitions=tasks_for(panes, windows.overlap),
             slide_s=windows.slide_s,
         )
     return spark.sql(_RANKING, counts=view, n=n)

@@ -47,7 +47,8 @@ def page_views(
     run.pin("page_views", size_s=size_s)
     table = run.upsert_table("page_views", "window_end BIGINT, cnt BIGINT", _KEY)
     behavior = limit_lateness(run.events(source, BEHAVIOR), max_lateness_s)
-    run.each_batch("page_views", traffic.page_views(behavior, size_s), table.upsert, mode="update")
+    totals = traffic.page_views(behavior, size_s)
+    run.each_batch("page_views", totals, table.upsert, mode="update", few_keys=True)
     return table
 
 
@@ -126,7 +127,7 @@ def visitor_sketches(run: Runner, source: str, *, precision: int = 14) -> Upsert
     run.pin("visitor_sketches", precision=precision)
     table = run.upsert_table("sketches", "window_end BIGINT, sketch BINARY", _KEY)
     hourly = traffic.hourly_sketches(run.stream(source, SCHEMAS["behavior_events"]), precision)
-    run.each_batch("sketches", hourly, table.upsert, mode="update")
+    run.each_batch("sketches", hourly, table.upsert, mode="update", few_keys=True)
     return table
 
 

@@ -11,12 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.plans.lineage import materialize, stage
-from shopstream.plans.settings import (
-    BROADCAST_BYTES,
-    setting,
-    shuffle_partitions,
-    without_adaptive_execution,
-)
+from shopstream.plans.settings import BROADCAST_BYTES, setting, with_fixed_partitions
+from shopstream.plans.sizing import spread, tasks_for
 from shopstream.plans.skew import Lookup, SaltedJoin
 
 # Send the functions below along with the tasks, so executors need not have the package installed.
@@ -102,7 +98,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
-    session = without_adaptive_execution(edges.sparkSession)
+    session = with_fixed_partitions(edges.sparkSession, tasks_for(edges))
     nodes, links = _numbered(stage(edges.select("source", "target", "share"), session))
     size = nodes.count()
     if size == 0:
@@ -151,9 +147,8 @@ def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _join_of(links: DataFrame, size: int) -> Callable[[DataFrame], DataFrame]:
     """Lay out the links of so many nodes once, for many joins to a value per source."""
-    spark = links.sparkSession
-    if size * _BYTES_PER_SCORE > setting(spark, BROADCAST_BYTES):
+    if size * _BYTES_PER_SCORE > setting(links.sparkSession, BROADCAST_BYTES):
         return SaltedJoin(stage(links), ["id"]).join
     # No node has more incoming links than there are nodes, so they can be summed without a shuffle.
-    by_target = materialize(links.repartition(shuffle_partitions(spark), "target"))
+    by_target = materialize(spread(links, "target"))
     return lambda values: by_target.join(F.broadcast(values), "id")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.time import utc_text
 from shopstream.operators.windows import Sliding, window_totals
-from shopstream.plans.settings import shuffle_partitions
+from shopstream.plans.sizing import spread
 
 
 def top_n(
@@ -44,8 +44,7 @@ def rank_messages(standing: DataFrame, raised: DataFrame, entry: str, n: int) ->
     """
     climbers = top_n(raised, ["window_end", "as_of"], entry, n)
     steps = (
-        climbers.unionByName(standing, allowMissingColumns=True)
-        .repartition(shuffle_partitions(raised.sparkSession), "window_end")
+        spread(climbers.unionByName(standing, allowMissingColumns=True), "window_end")
         .groupBy("window_end", "as_of")
         .agg(F.collect_list(F.struct((-F.col("cnt")).alias("fewer"), entry)).alias("climbers"))
     )

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from shopstream.functions.time import floor_to
 from shopstream.operators.ranking import top_n, top_per_window
 from shopstream.operators.windows import Sliding, merge_panes
-from shopstream.plans.lineage import estimated_bytes
 from shopstream.plans.settings import SHORTLIST_BYTES, setting
+from shopstream.plans.sizing import estimated_bytes
 from shopstream.plans.skew import Lookup
 
 # The entries that are looked at per cell. The last of them bounds the counts of all others.

@@ -20,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.plans.settings import shuffle_partitions
+from shopstream.plans.sizing import spread
 from shopstream.plans.skew import HOT_KEY, SLICE, slice_hot_keys
 
 # Send the functions below along with the tasks, so executors need not have the package installed.
@@ -52,7 +52,7 @@ def spans(rows: DataFrame, key: str, longest_wait: int) -> DataFrame:
 
         hot = rows.where(F.col(HOT_KEY).isNotNull()).drop(HOT_KEY)
         inherited = (
-            hot.repartition(shuffle_partitions(rows.sparkSession), "key", SLICE)
+            spread(hot, "key", SLICE)
             .groupBy("key", SLICE)
             .applyInPandas(digest, f"{_PLACE_TYPES}, {_ROW_TYPES}, {_LAST_TYPES}, closed BOOLEAN")
             .groupBy("key")

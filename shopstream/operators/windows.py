@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.filters import any_of, known
 from shopstream.functions.time import floor_to, period_end
-from shopstream.plans.settings import shuffle_partitions
+from shopstream.plans.sizing import spread
 
 
 @dataclass(frozen=True)
@@ -126,11 +126,11 @@ def growing_counts(
     ``steps`` has merged panes for each step ``as_of``, and ``earlier`` those from before the first.
     """
     panes = earlier.unionByName(steps, allowMissingColumns=True)
-    spread = panes.repartition(shuffle_partitions(panes.sparkSession), *keys)
+    added = each_window(spread(panes, *keys, growth=windows.overlap), windows)
     in_order = Window.partitionBy(*keys, "window_end").orderBy(F.asc_nulls_first("as_of"))
     so_far = F.sum("cnt").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ends_step = known("as_of") & ~F.lead("as_of").over(in_order).eqNullSafe(F.col("as_of"))
-    counts = each_window(spread, windows).withColumns({"cnt": so_far, "_ends_step": ends_step})
+    counts = added.withColumns({"cnt": so_far, "_ends_step": ends_step})
     return counts.where("_ends_step").drop("_ends_step")
 
 
@@ -153,13 +153,9 @@ def steady_runs(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> Data
     blocks = F.sequence(block_of("first_end"), block_of("last_end"), F.lit(length))
     rise = step(F.greatest("first_end", "_block"), 1)
     fall = step(F.least(F.col("last_end") + slide, F.col("_block") + length), -1)
-    steps = (
-        panes.where(F.col("first_end") <= F.col("last_end"))
-        .withColumn("_block", F.explode(blocks))
-        # A fixed number keeps adaptive execution from merging tasks that are about to fan out.
-        .repartition(shuffle_partitions(panes.sparkSession), *keys, "_block")
-        .select(*keys, "_block", F.inline(F.array(rise, fall)))
-    )
+    placed = panes.where("first_end <= last_end").withColumn("_block", F.explode(blocks))
+    placed = spread(placed, *keys, "_block", growth=windows.overlap)
+    steps = placed.select(*keys, "_block", F.inline(F.array(rise, fall)))
     in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = steps.select(

@@ -46,11 +46,6 @@ def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's guess at the size of ``rows``, which takes no job. It is no basis for a broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _folder_until_exit() -> str:
     made = tempfile.mkdtemp(prefix="shopstream-")
     atexit.register(shutil.rmtree, made, ignore_errors=True)

@@ -22,10 +22,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def without_adaptive_execution(spark: SparkSession) -> SparkSession:
+def with_fixed_partitions(spark: SparkSession, partitions: int) -> SparkSession:
     """A copy of the session that does not plan again after each stage of a long, settled plan."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(name, value)
     session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
     return session

@@ -12,7 +12,16 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    NumericType,
+    StringType,
+    StructType,
+    TimestampType,
+)
 
 from shopstream.plans.lineage import materialize
 from shopstream.plans.settings import BROADCAST_BYTES, MIN_SLICE_ROWS, setting, shuffle_partitions
@@ -31,7 +40,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
     Adds ``HOT_KEY``, an id of the key that is null for ordinary keys, and ``SLICE``, which numbers
     a key's stretches in order. Without hot keys the rows come back as they are. With no ``keys``
-    the whole table is one hot key. The order must start with a number or a timestamp.
+    the whole table is one hot key.
 
     Where equal stretches of the first column divide the rows well, a slice is found by arithmetic.
     Otherwise the cuts are quantiles of the whole order, which split a key evenly even if all its
@@ -43,7 +52,9 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     cuts = sample.groupBy(*keys).agg(quantiles.alias("_cuts"))
     if keys:
         cuts = cuts.where(F.size("_cuts") >= _SLICES_PER_PARTITION)
-    leads = F.col("_cuts")[order[0]].cast("array<double>")
+    is_number = isinstance(rows.schema[order[0]].dataType, (NumericType, TimestampType))
+    leads = F.col("_cuts")[order[0]] if is_number else F.transform("_cuts", lambda _: F.lit(None))
+    leads = leads.cast("array<double>")
     cuts = cuts.withColumns({HOT_KEY: F.monotonically_increasing_id(), "_leads": leads})
     found = cuts.toArrow()
     if found.num_rows == 0:
@@ -82,7 +93,8 @@ def _slice_at_cuts(
     for bit in reversed(range(most_cuts.bit_length())):
         is_past = _is_past_cut(f"{SLICE} | {2**bit - 1}", order)
         rows = rows.withColumn(SLICE, F.expr(f"{SLICE} | if({is_past}, {2**bit}, 0)"))
-    return rows.drop(*arrays)
+    # A generator keeps the optimizer from substituting each step into the next, exponentially.
+    return rows.drop(*arrays).withColumn(SLICE, F.explode(F.array(SLICE)))
 
 
 def _is_past_cut(index: str, order: Sequence[str]) -> str:

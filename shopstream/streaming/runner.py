@@ -25,8 +25,9 @@ Step = Callable[[DataFrame, int], Any]
 # Partition columns come last, where Spark puts them once a watched folder has partitions.
 _LINES = "seq BIGINT, line STRING, feed STRING, batch BIGINT"
 
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 # Keeps streaming state off the heap, unless the session has made its own choice.
-_STATE_SETTINGS = {
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -165,35 +166,48 @@ class Runner:
         self.start(name, rows.writeStream.format("parquet").option("path", table.path))
         return table
 
-    def each_batch(self, name: str, rows: DataFrame, step: Step, mode: str = "append") -> None:
-        """Call ``step(rows, batch_id)`` for every micro-batch; again if it was interrupted."""
+    def each_batch(
+        self, name: str, rows: DataFrame, step: Step, mode: str = "append", few_keys: bool = False
+    ) -> None:
+        """Call ``step(rows, batch_id)`` for every micro-batch; again if it was interrupted.
+
+        Every state partition is a store to be committed in every batch, so say if an aggregate has
+        ``few_keys``, such as one per hour.
+        """
 
         def timed_step(batch: DataFrame, batch_id: int) -> None:
             start = time.monotonic()
             step(batch, batch_id)
             log.info("%s: batch %d took %.1f s", name, batch_id, time.monotonic() - start)
 
-        self.start(name, rows.writeStream.outputMode(mode).foreachBatch(timed_step))
+        self.start(name, rows.writeStream.outputMode(mode).foreachBatch(timed_step), few_keys)
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
+    def start(self, name: str, writer: DataStreamWriter, few_keys: bool = False) -> None:
         """Start a query with this job's trigger and a checkpoint of its own."""
         if self.is_continuous:
             writer = writer.trigger(processingTime=f"{self._trigger_s} seconds")
         else:
             writer = writer.trigger(availableNow=True)
         writer = writer.option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-        with _default_settings(self.spark, _STATE_SETTINGS):
+        if few_keys:
+            settings = _SMALL_STATE
+        else:
+            settings = {key: self.spark.conf.get(key, value) for key, value in _LARGE_STATE.items()}
+        with _settings(self.spark, settings):
             self.queries.append(writer.queryName(f"{self.output}/{name}").start())
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment; a query takes a copy of them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a moment; a query takes a copy of them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -62,8 +62,9 @@ class _Maker(random.Random):
 
     def access(self, count: int) -> list[tuple]:
         methods = ["GET"] * 8 + ["POST", "get"]
+        urls = _URLS * 6 + [f"/p/{item}" for item in range(60)]
         return [
-            (self.choice(_ADDRESSES), "-", self.choice(methods), self.choice(_URLS), time)
+            (self.choice(_ADDRESSES), "-", self.choice(methods), self.choice(urls), time)
             for time in self.times(count, [0, 0, 0.5, 1, 2, 5, 9] * 30 + [1800, 1801])
         ]
 
@@ -163,7 +164,7 @@ def build(seed: int = 0) -> dict[str, pa.Table]:
     )
     rows = {
         "behavior_events": make.archived(make.behavior(600)),
-        "access_log": make.archived(make.access(400)),
+        "access_log": make.archived(make.access(600)),
         "ad_clicks": make.archived(make.ad(450)),
         "marketing_events": make.archived(make.marketing(300)),
         "logins": make.archived(make.login(500)),

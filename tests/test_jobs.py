@@ -133,6 +133,15 @@ def test_a_later_load_knows_the_visitors_of_earlier_ones(spark, tmp_path):
     assert verify("new_visitors_approx", days.read(), str(tmp_path)) == 3
 
 
+def test_a_job_leaves_the_settings_of_its_session_as_they_were(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "11")
+    before = session.conf.getAll
+    with Runner(session, str(tmp_path / "out")) as run:
+        traffic.page_views(run, land(tmp_path, "behavior", "1,5,1,pv,100"))
+    assert session.conf.getAll == before
+
+
 def test_a_greatest_lateness_closes_old_hours(spark, tmp_path):
     output = str(tmp_path / "out")
     for time in (100, 3 * HOUR, 3 * HOUR, 200):

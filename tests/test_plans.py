@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shopstream.plans.lineage import estimated_bytes, materialize, shared_folder, stage
+from shopstream.plans.lineage import materialize, shared_folder, stage
+from shopstream.plans.sizing import estimated_bytes, tasks_for
 from shopstream.plans.skew import SLICE, Lookup, slice_hot_keys
 from shopstream.plans.timeline import Timeline, greatest, least, total
 from tests.support.expected import QUERIES
-from tests.support.frames import events, frame, tuples
+from tests.support.frames import events, frame, harsh_session, tuples
 
 pytestmark = pytest.mark.concurrent
 
@@ -25,11 +26,12 @@ def skewed(harsh):
     dice = random.Random(0)
     keys, times = [1] * 5 + [None] * 3 + [2, 3, 4], [None, 5, 5, 5, *range(9)]
     rows = [(dice.choice(keys), dice.choice(times), dice.choice(times)) for _ in range(300)]
-    return events(harsh, "seq BIGINT, key BIGINT, ts TIMESTAMP, value BIGINT", rows)
+    numbered = events(harsh, "seq BIGINT, key BIGINT, ts TIMESTAMP, value BIGINT", rows)
+    return numbered.withColumn("text", F.col("seq").cast("string"))
 
 
-# Times are bunched, so they are cut at quantiles; arrivals are spread out, and are cut evenly.
-LAYOUTS = [(keys, order) for keys in (["key"], []) for order in (["ts", "seq"], ["seq"])]
+# Bunched times and texts are cut at quantiles; arrivals are spread out, and are cut evenly.
+LAYOUTS = [(keys, order) for keys in (["key"], []) for order in (["ts", "seq"], ["text"], ["seq"])]
 
 
 @pytest.mark.parametrize("time", ["seq", "0", "greatest(seq, 60000)", "pow(seq, 9)", "int(NULL)"])
@@ -74,6 +76,17 @@ def test_sliced_neighbours_equal_plain_windows_even_across_several_slices(skewed
     assert tuples(found, *wanted.columns) == tuples(wanted)
 
 
+@pytest.mark.parametrize("keys", [["key"], []], ids=str)
+def test_thousands_of_slices_are_planned_and_run_like_a_few(spark, keys):
+    session = harsh_session(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = session.range(60_000).selectExpr("id AS seq", "int(id % 1) AS key", "id % 1 AS ts")
+    timeline = Timeline.of(stage(rows), keys)
+    assert timeline.sliced.select(SLICE).distinct().count() > 10_000
+    numbered = timeline.numbered("nth").lag(F.struct("nth"), "previous").rows
+    assert numbered.where("nth = seq + 1 AND zeroifnull(previous.nth) = seq").count() == 60_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(harsh, skewed, how):
     names = frame(harsh, "key BIGINT, name STRING", [(1, "hot"), (2, "cold"), (9, "unused")])
@@ -101,6 +114,15 @@ def test_size_estimates_do_not_pile_up_over_staged_self_joins(spark):
     assert estimated_bytes(rows) < 10_000
 
 
+def test_growing_work_gets_between_all_cores_and_all_shuffle_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    cores = spark.sparkContext.defaultParallelism
+    assert tasks_for(session.range(10)) == cores
+    assert cores < tasks_for(session.range(10**7), growth=720) < 5000
+    assert tasks_for(session.range(10**12)) == 5000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
