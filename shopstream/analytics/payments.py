@@ -186,12 +186,15 @@ def settlement(
             "ts": shift("pay_ts", -waits.receipt_s),
             "seq": F.col("order_id"),
             "is_receipt": F.lit(False),
+            # Orders without a transaction would otherwise make up one hot key.
+            "apart": F.when(~is_payment().eqNullSafe(True), F.col("order_id")),
         }
     )
     issued = receipts.where(F.col("tx_id") != "").withColumn("is_receipt", F.lit(True))
     receipt = F.when(F.col("is_receipt"), F.struct("ts", "seq", "pay_channel"))
+    both = probes.unionByName(issued, allowMissingColumns=True)
     traced = (
-        Timeline.of(probes.unionByName(issued, allowMissingColumns=True), ["tx_id"], _LEDGER_ORDER)
+        Timeline.of(both, ["tx_id", "apart"], _LEDGER_ORDER)
         .following(next_receipt=least(receipt))
         .overall(has_receipts=greatest(F.col("is_receipt")))
     )

@@ -45,7 +45,9 @@ class Recommender:
         pairs = history.groupBy(*_PAIR).agg(F.min("category_id").alias("category"))
         self._seen = materialize(pairs)
         self._stock = Lookup(_stock(materialize(_shelved(self._seen))), ["shelf", "place"])
-        self._heads = Lookup(self._stock.rows.where(F.col("place") < _HEAD), ["shelf", "place"])
+        front = F.sort_array(F.collect_list(F.struct("place", "item_id", "users", "share")))
+        heads = self._stock.rows.where(F.col("place") < _HEAD).groupBy("shelf")
+        self._heads = Lookup(heads.agg(front.alias("front")), ["shelf"])
         self._browsed = materialize(self._browse())
         self._prior = prior_items / max(self._seen.count(), 1)
 
@@ -78,25 +80,30 @@ class Recommender:
 
     def _best(self, browsed: DataFrame, score: Column, n: int) -> DataFrame:
         needed = F.bit_count("head") + n
-        head = browsed.withColumn("place", _each_below(F.lit(0), F.least(needed, F.lit(_HEAD))))
-        unseen = self._heads.join(head.where(F.getbit("head", "place") == 0))
-
-        depth, start = F.col("seen") + n, F.col("start")
-        tail = (
-            browsed.where(needed > _HEAD)
-            .withColumn("start", _each_below(F.lit(_HEAD), depth, _PLACES_PER_TASK))
-            .repartition("user_id", "start")
-            .withColumn("place", _each_below(start, F.least(depth, start + _PLACES_PER_TASK)))
-            .drop("start")
+        head = (
+            self._heads.join(browsed)
+            .select(*browsed.columns, F.inline(F.slice("front", F.lit(1), needed)))
+            .where(F.getbit("head", "place") == 0)
         )
-        unseen = unseen.unionByName(self._stock.join(tail).join(self._seen, _PAIR, "left_anti"))
-
+        unseen = head.unionByName(self._further_down(browsed.where(needed > _HEAD), n))
         # An item can come up on both its shelves, so the best n are among the best 2n rows.
         scored = unseen.select(*_PAIR, score.alias("score"))
         likely = top_n(scored, ["user_id"], "item_id", 2 * n, score="score")
         once = likely.groupBy(*_PAIR).agg(F.max("score").alias("score"))
         return top_n(once, ["user_id"], "item_id", n, score="score").drop("score")
 
+    def _further_down(self, browsed: DataFrame, n: int) -> DataFrame:
+        """Unseen items past the head, for the few shoppers who have seen nearly all of it."""
+        depth, start = F.col("seen") + n, F.col("start")
+        wanted = (
+            browsed.withColumn("start", _each_below(F.lit(_HEAD), depth, _PLACES_PER_TASK))
+            .repartition("user_id", "start")
+            .withColumn("place", _each_below(start, F.least(depth, start + _PLACES_PER_TASK)))
+            .drop("start")
+        )
+        seen = Lookup(browsed.select("user_id").distinct(), ["user_id"]).join(self._seen)
+        return self._stock.join(wanted).join(seen, _PAIR, "left_anti")
+
 
 def _shelved(seen: DataFrame) -> DataFrame:
     """Each item's number of ``users`` and its ``home`` shelf, if it has one.

@@ -98,8 +98,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, got {damping}")
+    edges = stage(edges.select("source", "target", "share"))
     session = with_fixed_partitions(edges.sparkSession, tasks_for(edges))
-    nodes, links = _numbered(stage(edges.select("source", "target", "share"), session))
+    nodes, links = _numbered(session.read.schema(edges.schema).parquet(*edges.inputFiles()))
     size = nodes.count()
     if size == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))

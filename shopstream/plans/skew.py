@@ -31,6 +31,7 @@ HOT_KEY = "_hot_key"
 SLICE = "_slice"
 
 _SLICES_PER_PARTITION = 8
+_MOST_SLICES = 2**17
 _SAMPLED_PER_SLICE = 16
 _STRETCHES_PER_CUT = 8
 
@@ -66,10 +67,11 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def _are_spread_out(cuts: list[float | None]) -> bool:
-    """Whether the cuts are far enough apart that no equal stretch would hold more than two."""
+    """Whether the cuts are so far apart that no equal stretch would fill half a partition."""
     if None in cuts or len(set(cuts)) < 2:
         return False
-    return np.histogram(np.subtract(cuts, cuts[0]), _STRETCHES_PER_CUT * len(cuts))[0].max() <= 2
+    per_stretch, _ = np.histogram(np.subtract(cuts, cuts[0]), _STRETCHES_PER_CUT * len(cuts))
+    return per_stretch.max() < _SLICES_PER_PARTITION / 2
 
 
 def _slice_evenly(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lead: str) -> DataFrame:
@@ -86,26 +88,17 @@ def _slice_evenly(rows: DataFrame, hot: DataFrame, keys: Sequence[str], lead: st
 def _slice_at_cuts(
     rows: DataFrame, hot: DataFrame, keys: Sequence[str], order: Sequence[str], most_cuts: int
 ) -> DataFrame:
-    """A binary search for the number of cuts before each row, with one projection per bit."""
-    arrays = {f"_cut_{name}": F.col("_cuts")[name] for name in order}
-    rows = _attach(rows, hot.withColumns(arrays).select(*keys, HOT_KEY, *arrays), keys)
-    rows = rows.withColumn(SLICE, F.lit(0))
+    """A binary search for the number of cuts before each row, with one projection per bit.
+
+    Keep each step small: all of them compile into one method, and the JVM interprets a large one.
+    """
+    rows = _attach(rows, hot.select(*keys, HOT_KEY, "_cuts"), keys)
+    rows = rows.withColumns({SLICE: F.lit(0), "_position": F.struct(*order)})
     for bit in reversed(range(most_cuts.bit_length())):
-        is_past = _is_past_cut(f"{SLICE} | {2**bit - 1}", order)
+        is_past = f"get(_cuts, {SLICE} | {2**bit - 1}) < _position"
         rows = rows.withColumn(SLICE, F.expr(f"{SLICE} | if({is_past}, {2**bit}, 0)"))
     # A generator keeps the optimizer from substituting each step into the next, exponentially.
-    return rows.drop(*arrays).withColumn(SLICE, F.explode(F.array(SLICE)))
-
-
-def _is_past_cut(index: str, order: Sequence[str]) -> str:
-    """SQL for whether a row sorts after a cut, nulls first. Structs would be slower to compare."""
-    by_column = " ".join(
-        f"WHEN NOT get(`_cut_{name}`, {index}) <=> `{name}` "
-        f"THEN coalesce(get(`_cut_{name}`, {index}) < `{name}`, `{name}` IS NOT NULL)"
-        for name in order
-    )
-    has_cut = f"coalesce(size(`_cut_{order[0]}`) > ({index}), false)"
-    return f"CASE WHEN NOT {has_cut} THEN false {by_column} ELSE false END"
+    return rows.drop("_cuts", "_position").withColumn(SLICE, F.explode(F.array(SLICE)))
 
 
 class SaltedJoin:
@@ -162,7 +155,7 @@ class Lookup:
 def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
     """A sample of bounded size, and how many of its rows stand for one slice."""
     spark = rows.sparkSession
-    slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+    slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
     slice_rows = max(math.ceil(rows.count() / slices), setting(spark, MIN_SLICE_ROWS))
     per_slice = min(slice_rows, _SAMPLED_PER_SLICE)
     return rows.sample(per_slice / slice_rows, seed=0), per_slice

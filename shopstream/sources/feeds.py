@@ -20,6 +20,8 @@ OnError = Literal["fail", "drop", "keep"]
 
 # Valid times lie in the years 1970 to 2099.
 _IS_VALID_SECOND = "BETWEEN 0 AND 4102444799"
+# The values of dd/MM that every year has.
+_YEARLY_DAY = r"(0[1-9]|1\d|2[0-8])/(0[1-9]|1[0-2])|(29|30)/(0[13-9]|1[0-2])|31/(0[13578]|1[02])"
 
 _REPLACED = ("feed", "line", "ts")
 
@@ -53,12 +55,10 @@ def _log_time(text: str) -> str:
 
 
 TEXT = Field(lambda text: text)
-BIGINT = Field(_integer("BIGINT"), r"-?\d{1,18}")
+BIGINT = Field(_integer("BIGINT"), r"-?[1-8]?\d{1,18}")
 INT = Field(_integer("INT"), r"-?\d{1,9}")
 EPOCH_TIME = Field(_integer("BIGINT"), r"[1-3]\d{9}")
-LOG_TIME = Field(
-    _log_time, r"(0[1-9]|1\d|2[0-8])/(0[1-9]|1[0-2])/20\d\d:([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-)
+LOG_TIME = Field(_log_time, rf"({_YEARLY_DAY})/20\d\d:([01]\d|2[0-3]):[0-5]\d:[0-5]\d")
 
 
 @dataclass(frozen=True)

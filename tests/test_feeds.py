@@ -1,6 +1,7 @@
 """Parsing and validation of log lines. The corrupted lines here are made up for the test."""
 
 import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -78,6 +79,13 @@ def test_every_mangled_line_is_either_parsed_or_rejected(spark, feed, line):
     assert sorted(valid + invalid) == [(seq,) for seq in range(len(mangled))]
 
 
+def test_exactly_the_days_of_the_calendar_are_valid(spark):
+    days = [f"{day:02}/{month:02}/2023" for month in range(14) for day in range(33)]
+    lines = events(spark, LINES, [("access", f"::1 - - {day}:00:00:00 Z GET /") for day in days])
+    real = {f"{date(2023, 1, 1) + timedelta(offset):%d/%m/%Y}" for offset in range(365)}
+    assert {days[seq] for (seq,) in tuples(rejects(lines), "seq")} == set(days) - real
+
+
 def test_text_is_taken_as_it_is_and_log_times_are_utc(lines):
     assert tuples(parse(lines, ACCESS, "drop").drop("seq")) == [
         ("", "", "", "", 0),

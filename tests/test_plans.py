@@ -1,6 +1,7 @@
 """Hot keys are spread over many tasks, broadcasts are measured, and scans stay narrow."""
 
 import random
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -21,6 +22,14 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_method(rows) -> int:
+    """The bytes of the largest method that Spark generates for these rows."""
+    rows.collect()
+    debug = rows.sparkSession._jvm.org.apache.spark.sql.execution.debug.package
+    code = debug.codegenString(rows._jdf.queryExecution().executedPlan())
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 @pytest.fixture(scope="module")
 def skewed(harsh):
     dice = random.Random(0)
@@ -84,6 +93,7 @@ def test_thousands_of_slices_are_planned_and_run_like_a_few(spark, keys):
     timeline = Timeline.of(stage(rows), keys)
     assert timeline.sliced.select(SLICE).distinct().count() > 10_000
     numbered = timeline.numbered("nth").lag(F.struct("nth"), "previous").rows
+    assert largest_method(timeline.sliced) < 8000, "the JVM would not compile this"
     assert numbered.where("nth = seq + 1 AND zeroifnull(previous.nth) = seq").count() == 60_000
 
 
