@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from shopstream.models import click_fraud, propensity, recommendations
 from shopstream.sinks.tables import AppendTable
-from shopstream.sources.archive import SCHEMAS
+from shopstream.sources.archive import SCHEMAS, read_files
 from shopstream.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def recommend_items(run: Runner, behavior: str, *, n: int = 10) -> AppendTable:
 
 
 def _read(run: Runner, path: str, table: str) -> DataFrame:
-    return run.spark.read.schema(SCHEMAS[table]).parquet(path)
+    return read_files(run.spark, path, SCHEMAS[table])
 
 
 def _store(run: Runner, name: str, rows: DataFrame) -> AppendTable:

@@ -47,16 +47,17 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Otherwise the cuts are quantiles of the whole order, which split a key evenly even if all its
     rows share one instant.
     """
-    sample, per_slice = _sample(rows.select(*keys, *order))
+    sample, per_slice = _sample(rows.select(*keys, *order), _SLICES_PER_PARTITION if keys else 0)
     sampled = F.sort_array(F.collect_list(F.struct(*order)))
     quantiles = F.filter(sampled, lambda _, index: (index + 1) % per_slice == 0)
     cuts = sample.groupBy(*keys).agg(quantiles.alias("_cuts"))
     if keys:
         cuts = cuts.where(F.size("_cuts") >= _SLICES_PER_PARTITION)
     is_number = isinstance(rows.schema[order[0]].dataType, (NumericType, TimestampType))
-    leads = F.col("_cuts")[order[0]] if is_number else F.transform("_cuts", lambda _: F.lit(None))
-    leads = leads.cast("array<double>")
-    cuts = cuts.withColumns({HOT_KEY: F.monotonically_increasing_id(), "_leads": leads})
+    leads = F.transform("_cuts", lambda cut: cut[order[0]] if is_number else F.lit(None))
+    cuts = cuts.withColumn("_leads", leads.cast("array<double>"))
+    cuts = cuts.withColumn(HOT_KEY, F.monotonically_increasing_id())
+
     found = cuts.toArrow()
     if found.num_rows == 0:
         return rows
@@ -109,7 +110,7 @@ class SaltedJoin:
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
-        sample, per_slice = _sample(facts.select(*keys))
+        sample, per_slice = _sample(facts.select(*keys), _SLICES_PER_PARTITION)
         salts = F.floor(F.count("*") / per_slice).alias("_salts")
         hot = sample.groupBy(*keys).agg(salts).where(F.col("_salts") >= _SLICES_PER_PARTITION)
         found = hot.toArrow()
@@ -152,12 +153,17 @@ class Lookup:
         return SaltedJoin(facts, self._keys).join(self.rows, how)
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
-    """A sample of bounded size, and how many of its rows stand for one slice."""
-    spark = rows.sparkSession
+def _sample(rows: DataFrame, min_slices: int) -> tuple[DataFrame, int]:
+    """A sample of bounded size, and how many of its rows stand for one slice.
+
+    It is empty, and costs no scan, if all the rows together would not fill ``min_slices``.
+    """
+    spark, count = rows.sparkSession, rows.count()
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
-    slice_rows = max(math.ceil(rows.count() / slices), setting(spark, MIN_SLICE_ROWS))
+    slice_rows = max(math.ceil(count / slices), setting(spark, MIN_SLICE_ROWS))
     per_slice = min(slice_rows, _SAMPLED_PER_SLICE)
+    if count < min_slices * slice_rows:
+        return rows.limit(0), per_slice
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 

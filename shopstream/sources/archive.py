@@ -5,6 +5,7 @@ event time. In the typed event tables every column but ``seq`` may be null.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shopstream.sinks.files import Files
 
@@ -35,7 +36,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_files(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def read_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of Parquet files, without any that their folders' names would add."""
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)
 
 
 def stream_files(
@@ -53,4 +59,4 @@ def stream_files(
         # Spark streams only folders and patterns, so match the file with a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     # By default Spark skips a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").load(path)
+    return reader.option("maxFileAge", "36500d").load(path).select(StructType.fromDDL(schema).names)

@@ -139,12 +139,14 @@ def _attack_rings(rows, fetch):
         neighbours[ip].add(user)
     wanted = []
     while neighbours:
-        ring, frontier = set(), {next(iter(neighbours))}
+        start, frontier = neighbours.popitem()
+        ring = {start}
         while frontier:
             ring |= frontier
             frontier = set().union(*map(neighbours.pop, frontier)) - ring
         users = [node for node in ring if isinstance(node, int)]
-        wanted += [(user, min(users), len(users), len(ring) - len(users)) for user in users]
+        summary = min(users), len(users), len(ring) - len(users)
+        wanted += [(user, *summary) for user in users]
     assert_same(rows, wanted)
 
 

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 from shopstream.analytics import ads, pages
 from shopstream.analytics.ads import ClickCap
 from shopstream.functions.time import DAY, HOUR
-from shopstream.jobs import alerts, ingest, orders, payments, topics, traffic, trending
+from shopstream.jobs import (
+    alerts,
+    ingest,
+    logins,
+    orders,
+    payments,
+    shoppers,
+    topics,
+    traffic,
+    trending,
+)
 from shopstream.jobs.ads import ad_province
 from shopstream.operators.lateness import with_clock
 from shopstream.operators.ranking import leaderboard
@@ -35,6 +45,8 @@ def land(folder: Path, feed: str, *lines: str) -> str:
 
 def catch_up(run: Runner) -> None:
     for query in run.queries:
+        # The first call may be answered by a trigger that listed the files before the newest came.
+        query.processAllAvailable()
         query.processAllAvailable()
 
 
@@ -220,6 +232,32 @@ def test_a_consumer_starts_where_its_first_run_was_told(spark, tmp_path, startin
     assert tuples(stored.read(), "line") == [(letter,) for letter in wanted]
 
 
+def test_the_table_of_one_job_feeds_another(spark, tmp_path):
+    lines = ["1,5,1,cart,100"] * 2 + ["2,5,1,cart,100", "2,5,1,buy,200"]
+    with Runner(spark, str(tmp_path / "typed")) as run:
+        typed = ingest.ingest(run, land(tmp_path, "behavior", *lines), feed="behavior")
+    with Runner(spark, str(tmp_path / "unique")) as run:
+        unique = shoppers.deduplicate(run, typed.path)
+    with Runner(spark, str(tmp_path / "carts")) as run:
+        abandoned = shoppers.cart_timeout(run, unique.path)
+    assert tuples(abandoned.read()) == [(0, 1, 5, 100, 1000)]
+
+
+def test_a_continuous_job_picks_up_text_files_in_a_folder_that_was_empty(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    with Runner(spark, str(tmp_path / "out"), trigger_s=1, text_input=True) as run:
+        table = logins.login_fail_bursts(run, str(landing))
+        for name, times in [("first.csv", [10, 12]), ("second.csv", [11]), ("third.csv", [16])]:
+            catch_up(run)
+            assert tuples(table.read()) == []
+            (tmp_path / name).write_text("".join(f"7,,fail,{time}\n" for time in times))
+            (tmp_path / name).rename(landing / name)
+        catch_up(run)
+        run.stop()
+    assert tuples(table.read(), "first_fail_ts", "last_fail_ts", "fail_count") == [(10, 12, 3)]
+
+
 def test_published_lines_feed_the_trending_job(spark, tmp_path):
     output = str(tmp_path / "out")
     source, folder = land(tmp_path, "behavior", "1,5,1,pv,100", "1,5,1"), str(tmp_path / "topic")
