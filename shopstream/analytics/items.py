@@ -108,5 +108,8 @@ def ranking_changes(
     views = item_views(old).withColumn("last_end", windows.last_end())
     nearby = near(views, added, [], F.col("last_end"), windows.size_s)
     kept = materialize(view_panes(nearby, windows))
-    before = top_of_many(kept, "item_id", windows, n)
-    return changelog(before, top_of_many(kept.unionByName(added), "item_id", windows, n))
+    in_both = kept.withColumn("is_after", F.explode(F.lit([False, True])))
+    panes = in_both.unionByName(added.withColumn("is_after", F.lit(True)))
+    ranks = top_of_many(panes, "item_id", windows, n, groups=["is_after"])
+    before, after = ranks.where("NOT is_after"), ranks.where("is_after")
+    return changelog(before.drop("is_after"), after.drop("is_after"))

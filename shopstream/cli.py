@@ -16,14 +16,65 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstream import catalog
 from shopstream.session import get_session
 from shopstream.sinks.tables import read_output
+from shopstream.sources.feeds import FEEDS
 from shopstream.streaming.runner import Runner
 
 log = logging.getLogger(__name__)
 
+# What each of the jobs' arguments means. Names that end in _s are in seconds.
+_MEANINGS = {
+    "source": "the files or topic to follow",
+    "destination": "a folder, or kafka://host:port",
+    "archive": "the typed table to start from",
+    "orders": "the order files",
+    "receipts": "the receipt files",
+    "clicks": "the typed ad click files",
+    "logins": "the typed login files",
+    "behavior": "the typed behavior files",
+    "labels": "the table of fraud verdicts",
+    "feed": f"one of {', '.join(FEEDS)}",
+    "on_error": "what to do with an invalid line",
+    "topic": "the name of the topic",
+    "starting_offsets": "where a first run starts: earliest, latest or offsets as JSON",
+    "view": "the view to rank over",
+    "n": "the length of each list",
+    "size_s": "the length of a period",
+    "step_s": "the broker time between two sets of messages",
+    "windows_size_s": "the length of a window",
+    "windows_slide_s": "the time between the starts of two windows",
+    "patience_delay_s": "how far the watermark trails the newest request",
+    "patience_lateness_s": "how long a published window still takes requests",
+    "delay_s": "lines this far behind the newest one are ignored",
+    "max_lateness_s": "forget state, and drop rows, this far behind the newest event",
+    "bits": "the size of a period's bitmap",
+    "multiplier": "the multiplier of the visitor hash",
+    "precision": "a sketch has two to the power of this many buckets",
+    "excluded": "the behavior that does not count",
+    "cap_clicks": "the clicks that are billed per user, ad and day",
+    "cap_utc_offset_s": "the offset from UTC of the zone in which a day is counted",
+    "gap_s": "the longest pause between two events that belong together",
+    "length": "the failures in a row that make a streak",
+    "within_s": "a streak takes less than this",
+    "span_s": "how long after its first failure a burst lasts",
+    "min_fails": "the failures that make a burst",
+    "timeout_s": "the time there is to pay or buy",
+    "end_of_input": "no more will come, so expire what still waits",
+    "waits_pay_s": "how long a payment waits for its receipt",
+    "waits_receipt_s": "how long a receipt waits for its payment",
+    "lower_s": "the least time from payment to receipt",
+    "upper_s": "the greatest time from payment to receipt",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.command == "run":
+        try:
+            args.values = {each.name: _value(args, each) for each in _parameters(args.job)}
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shopstream").setLevel(logging.INFO)
     args.action(get_session(f"shopstream {args.command}"), args)
@@ -58,10 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    values = {parameter.name: _value(args, parameter) for parameter in _parameters(args.job)}
     options = {name: getattr(args, name) for name in ("trigger_s", "files_per_batch", "text_input")}
     with Runner(spark, args.output, **options) as run:
-        args.job(run, **values)
+        args.job(run, **args.values)
     log.info("%s is up to date", args.output)
 
 
@@ -93,7 +143,7 @@ def _parameters(job: Callable[..., Any]) -> list[inspect.Parameter]:
 def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Any]) -> None:
     for parameter in _parameters(job):
         if parameter.kind is not parameter.KEYWORD_ONLY:
-            command.add_argument(parameter.name)
+            command.add_argument(parameter.name, help=_MEANINGS[parameter.name])
         elif dataclasses.is_dataclass(parameter.default):
             for field in dataclasses.fields(parameter.default):
                 default = getattr(parameter.default, field.name)
@@ -103,16 +153,16 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Callable[..., Any]
 
 
 def _add_setting(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
+    options: dict[str, Any] = {"default": default, "help": f"{_MEANINGS[name]} (%(default)s)"}
     if default is inspect.Parameter.empty:
-        options: dict[str, Any] = {"required": True}
-    else:
-        options = {"default": default, "help": "default: %(default)s"}
+        options = {"required": True, "help": _MEANINGS[name]}
     if kind is bool:
         options["action"] = "store_true"
     elif get_origin(kind) is Literal:
         options["choices"] = get_args(kind)
     else:
         options["type"] = next(iter(get_args(kind)), kind)
+        options["metavar"] = "SECONDS" if name.endswith("_s") else "TEXT" if kind is str else "N"
     command.add_argument(f"--{name.replace('_', '-')}", **options)
 
 

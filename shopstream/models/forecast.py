@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopstream.functions.filters import is_view, known
 from shopstream.functions.time import DAY, HOUR, date_at
 from shopstream.models.backtest import hold_out_last_day
+from shopstream.operators.windows import tumbling_count
 from shopstream.plans.lineage import materialize
 
 
@@ -15,13 +16,15 @@ def forecast_views(behavior: DataFrame, prior_views: int = 5000) -> DataFrame:
     A category's mean daily views are spread over the day by a blend of its own rhythm and the whole
     site's. The site's weighs as much as ``prior_views`` views, so it decides for small categories.
     """
-    days = hold_out_last_day(behavior.where(is_view() & known("category_id")))
+    hourly = tumbling_count(behavior.where(is_view() & known("category_id")), ["category_id"], HOUR)
+    hour_start = F.timestamp_seconds(F.col("window_end") - HOUR)
+    days = hold_out_last_day(materialize(hourly.withColumn("ts", hour_start)))
     history_days = days.history.agg(F.count_distinct(date_at("ts"))).first()[0]
     cell = ["category_id", "hour"]
     hour = F.floor(F.pmod(F.unix_seconds("ts"), DAY) / HOUR).alias("hour")
-    is_past = F.unix_seconds("ts") < days.target_start
-    counts = [F.count_if(is_past).alias("past"), F.count_if(~is_past).alias("actual")]
-    seen = materialize(days.events.groupBy("category_id", hour).agg(*counts))
+    past = F.sum(F.when(F.unix_seconds("ts") < days.target_start, F.col("cnt")).otherwise(0))
+    counts = [past.alias("past"), (F.sum("cnt") - past).alias("actual")]
+    seen = days.events.groupBy("category_id", hour).agg(*counts)
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(DAY // HOUR - 1))).alias("hour")
     grid = seen.where("past > 0").select("category_id").distinct().select("category_id", every_hour)
 

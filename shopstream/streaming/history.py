@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from shopstream.functions.time import DAY, floor_to
 from shopstream.operators.joins import near
 from shopstream.plans.lineage import materialize
+from shopstream.plans.settings import BROADCAST_BYTES, setting
 from shopstream.plans.skew import Lookup
 from shopstream.sinks.tables import AppendTable, Period, UpsertTable
 
+_BYTES_PER_HASH = 32
+
 
 def touched_periods(rows: DataFrame, seconds: Column, reach_s: int = 0) -> list[Period]:
     """For each day with rows, the time from its first row to its last, widened by ``reach_s``."""
@@ -39,8 +42,8 @@ def not_yet_stored(
     if not table.has(batch_id - 1):
         return rows
     rows = materialize(rows)
-    stored = stored_near(table, rows, identity, 0, batch_id)
-    seen = stored.select(F.struct(*identity).alias("_seen"))
+    stored = table.read(batch_id, touched_periods(rows, table.seconds))
+    seen = _narrowed(stored, rows, identity).select(F.struct(*identity).alias("_seen"))
     return rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti")
 
 
@@ -61,7 +64,7 @@ def with_stored(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame
     if table.changes.has(batch_id - 1):
         rows = materialize(rows)
         periods = touched_periods(rows, table.changes.seconds) if table.changes.time else None
-        stored = current_rows(table, rows, table.key, batch_id, periods)
+        stored = table.current(_narrowed(table.changes.history(batch_id, periods), rows, table.key))
     else:
         stored = table.read(batch_id)
     return rows.join(stored.select(*table.key, F.struct("*").alias("stored")), table.key, "left")
@@ -70,3 +73,11 @@ def with_stored(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame
 def plus_stored(name: str) -> Column:
     """A column of ``with_stored`` rows added to its stored value."""
     return (F.col(name) + F.zeroifnull(f"stored.{name}")).alias(name)
+
+
+def _narrowed(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare the shuffle most stored rows with other keys, if the batch is small enough to send."""
+    if rows.count() * _BYTES_PER_HASH > setting(rows.sparkSession, BROADCAST_BYTES):
+        return stored
+    wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
+    return stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")

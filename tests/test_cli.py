@@ -22,6 +22,12 @@ def test_the_help_lists_all_that_can_be_run(command, names, capsys):
     assert set(names()) <= set(capsys.readouterr().out.split())
 
 
+def test_a_senseless_setting_is_refused_before_anything_starts(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "hot_pages", "in", "--output", "out", "--windows-size-s", "0"])
+    assert "size and slide must be positive" in capsys.readouterr().err
+
+
 def test_a_job_runs_on_text_files_with_the_given_settings(spark, tmp_path, capsys):
     landing, output = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
