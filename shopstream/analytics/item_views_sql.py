@@ -49,7 +49,10 @@ def register_views(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> None
 
 
 def rank_view(view: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
-    """The top ``n`` items per window from either view; both give the same rows."""
+    """The top ``n`` items per window from either view; both give the same rows.
+
+    Over many items the events are faster, because hopeless items are left out before counting.
+    """
     spark = view.sparkSession
     if "cnt" not in view.columns:
         panes = event_panes(item_views(view), ["item_id"], windows)

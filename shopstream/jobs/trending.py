@@ -97,7 +97,7 @@ def hot_items_sql(
     *,
     windows: Sliding = ITEM_WINDOWS,
     n: int = TOP_ITEMS,
-    view: View = "item_window_counts",
+    view: View = "item_events",
 ) -> UpsertTable:
     """Load behavior files, expose them as SQL views and rank the items over one of those views.
 

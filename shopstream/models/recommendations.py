@@ -16,7 +16,7 @@ from shopstream.functions.filters import known
 from shopstream.functions.hashing import word_and_bit
 from shopstream.models.backtest import Backtest, hold_out_last_day
 from shopstream.operators.ranking import top_n
-from shopstream.plans.lineage import materialize
+from shopstream.plans.lineage import materialize, stage
 from shopstream.plans.skew import Lookup
 from shopstream.plans.timeline import Timeline, total
 
@@ -43,7 +43,7 @@ class Recommender:
 
     def __init__(self, history: DataFrame, prior_items: float = 5.0):
         pairs = history.groupBy(*_PAIR).agg(F.min("category_id").alias("category"))
-        self._seen = materialize(pairs)
+        self._seen = stage(pairs)
         self._stock = Lookup(_stock(materialize(_shelved(self._seen))), ["shelf", "place"])
         front = F.sort_array(F.collect_list(F.struct("place", "item_id", "users", "share")))
         heads = self._stock.rows.where(F.col("place") < _HEAD).groupBy("shelf")

@@ -1,7 +1,8 @@
 """Joins on equal keys and nearby times.
 
 Time is cut into cells that are part of the join key. A busy key is thereby spread over many tasks,
-and each of its rows meets only the rows of its own stretch of time.
+and each of its rows meets only the rows of its own stretch of time. A cell that is still too large,
+such as one full of copies, is salted.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.filters import known
 from shopstream.functions.time import floor_to, micros
-from shopstream.plans.skew import Lookup
+from shopstream.plans.skew import Lookup, salted_inner_join
 
 
 def interval_join(
@@ -38,12 +40,14 @@ def interval_join(
         return floor_to(F.unix_micros(ts), width)
 
     reached = F.array_distinct(F.array(cell(earliest), cell(latest)))
-    return (
-        left.withColumn("_cell", F.explode(reached))
-        .join(right.withColumn("_cell", cell(right_time)), [*keys, "_cell"])
-        .where(right_time.between(earliest, latest))
-        .drop("_cell")
-    )
+    left = left.withColumn("_cell", F.explode(reached))
+    right = right.withColumn("_cell", cell(right_time))
+    on = [*keys, "_cell"]
+    if left.isStreaming or right.isStreaming:
+        close = left.join(right, on)
+    else:
+        close = salted_inner_join(left.where(known(*on)), right.where(known(*on)), on)
+    return close.where(right_time.between(earliest, latest)).drop("_cell")
 
 
 def near(

@@ -35,10 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` but as a Parquet table, for loops that join a result to itself.
+    """Like ``materialize`` but as a Parquet table, which is faster to read many times and stays.
 
-    A checkpoint inherits the size estimate of its plan, and estimates multiply at every join, so
-    after a dozen passes Spark would spend minutes on that arithmetic. A table has its true size.
+    Loops that join a result to itself need this. A checkpoint inherits the size estimate of its
+    plan, and estimates multiply at every join, so after a dozen passes Spark would spend minutes on
+    that arithmetic. A table has its true size.
     """
     folder = fresh_folder(rows.sparkSession)
     rows.write.parquet(folder)

@@ -29,4 +29,6 @@ def with_fixed_partitions(spark: SparkSession, partitions: int) -> SparkSession:
         session.conf.set(name, value)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", partitions)
+    # A broadcast now has to wait for all the stages before it.
+    session.conf.set("spark.sql.broadcastTimeout", "-1")
     return session

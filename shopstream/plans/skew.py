@@ -113,24 +113,39 @@ class SaltedJoin:
         sample, per_slice = _sample(facts.select(*keys), _SLICES_PER_PARTITION)
         salts = F.floor(F.count("*") / per_slice).alias("_salts")
         hot = sample.groupBy(*keys).agg(salts).where(F.col("_salts") >= _SLICES_PER_PARTITION)
-        found = hot.toArrow()
-        self._facts = facts
-        self._keys = list(keys)
-        self._hot = facts.sparkSession.createDataFrame(found, hot.schema) if len(found) else None
+        self._facts, self._keys, self._hot = facts, list(keys), _collected(hot)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the facts with ``lookup``."""
         if self._hot is None:
             return self._facts.join(lookup, self._keys, how)
-        salts = F.coalesce("_salts", F.lit(1))
-        facts = _attach(self._facts, self._hot, self._keys).withColumn(
-            "_salt", F.pmod(F.xxhash64(*self._facts.columns), salts)
-        )
-        lookup = _attach(lookup, self._hot, self._keys).withColumn(
-            "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-        )
-        joined = facts.drop("_salts").join(lookup.drop("_salts"), [*self._keys, "_salt"], how)
-        return joined.drop("_salt")
+        facts = _attach(self._facts, self._hot, self._keys)
+        facts = facts.select(*self._facts.columns, _one_salt(self._facts, "_salts"))
+        copies = _attach(lookup, self._hot, self._keys)
+        copies = copies.select(*lookup.columns, _each_salt("_salts"))
+        return facts.join(copies, [*self._keys, "_salts"], how).drop("_salts")
+
+
+def salted_inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which either side, or both, may have hot keys.
+
+    Each side deals its rows of a hot key over salts of its own, and repeats them for the other's.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = [rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items()]
+    sample, per_slice = _sample(marked[0].union(marked[1]), _SLICES_PER_PARTITION)
+    salts = [F.expr(f"count_if(_side = '{name}') div {per_slice} + 1 AS {name}") for name in sides]
+    hot = sample.groupBy(*keys).agg(*salts)
+    hot = _collected(hot.where(F.col("_left") + F.col("_right") > _SLICES_PER_PARTITION))
+    if hot is None:
+        return left.join(right, list(keys))
+
+    def salted(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        both_salts = _one_salt(rows, own), _each_salt(other)
+        return _attach(rows, hot, keys).select(*rows.columns, *both_salts)
+
+    return salted("_left", "_right").join(salted("_right", "_left"), [*keys, *sides]).drop(*sides)
 
 
 class Lookup:
@@ -167,6 +182,20 @@ def _sample(rows: DataFrame, min_slices: int) -> tuple[DataFrame, int]:
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 
+def _collected(hot: DataFrame) -> DataFrame | None:
+    """Settle the bounded table of hot keys, so that all who use it agree; None if it is empty."""
+    found = hot.toArrow()
+    return hot.sparkSession.createDataFrame(found, hot.schema) if found.num_rows else None
+
+
+def _one_salt(rows: DataFrame, salts: str) -> Column:
+    return F.pmod(F.xxhash64(*rows.columns), F.coalesce(salts, F.lit(1))).alias(salts)
+
+
+def _each_salt(salts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(salts, F.lit(1)) - 1)).alias(salts)
+
+
 def _attach(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join the bounded table of hot keys. Null can be a hot key too."""
     extras = [name for name in hot.columns if name not in keys]

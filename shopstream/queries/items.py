@@ -111,7 +111,7 @@ SELECT as_of, true, * EXCLUDE (as_of) FROM (FROM later EXCEPT FROM earlier)
 
 
 def hot_items_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranking of the landed behavior lines, by SQL over the view of window counts."""
+    """The ranking of the landed behavior lines, as the job for SQL users writes it."""
     return run_job(spark, data_dir, trending.hot_items_sql, "feed_lines")
 
 

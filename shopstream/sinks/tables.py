@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopstream.functions.filters import any_of
 from shopstream.functions.time import DAY
 from shopstream.operators.changes import as_adds
 from shopstream.sinks.batches import EPOCH_DAY, BatchTable
@@ -21,6 +22,7 @@ BUNDLE_SIZES = (16, 256, 4096)
 # First and last epoch second of a stretch of time.
 Period = tuple[int, int]
 END_OF_TIME = 2**43
+_MOST_PERIODS = 16
 
 # The file in which an ``UpsertTable`` states its schema and key.
 DESCRIPTION = "_table.json"
@@ -91,11 +93,15 @@ class AppendTable(BatchTable):
         return [part for part in self._partitions(folder) if periods is None or is_touched(part)]
 
     def _is_within(self, periods: Sequence[Period]) -> Column:
-        start = F.lit(min(first for first, _ in periods))
-        end = F.lit(max(last for _, last in periods) + 1)
-        if self._has_timestamps:
-            start, end = F.timestamp_seconds(start), F.timestamp_seconds(end)
-        return (F.col(self.time) >= start) & (F.col(self.time) < end)
+        """A condition by which the scan can skip most of a touched day."""
+        if len(periods) > _MOST_PERIODS:
+            periods = [(min(first for first, _ in periods), max(last for _, last in periods))]
+
+        def at(second: int) -> Column:
+            return F.timestamp_seconds(F.lit(second)) if self._has_timestamps else F.lit(second)
+
+        time = F.col(self.time)
+        return any_of((time >= at(first)) & (time < at(last + 1)) for first, last in periods)
 
 
 class ChangeLog(AppendTable):

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopstream.operators.joins import interval_join
 from shopstream.plans.lineage import materialize, shared_folder, stage
 from shopstream.plans.sizing import estimated_bytes, tasks_for
-from shopstream.plans.skew import SLICE, Lookup, slice_hot_keys
+from shopstream.plans.skew import SLICE, Lookup, salted_inner_join, slice_hot_keys
 from shopstream.plans.timeline import Timeline, greatest, least, total
 from tests.support.expected import QUERIES
 from tests.support.frames import events, frame, harsh_session, tuples
@@ -105,6 +106,28 @@ def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(harsh, s
     assert tuples(joined) == tuples(skewed.join(names, "key", how))
 
 
+def test_a_join_with_hot_keys_on_both_sides_finds_every_pair_once(skewed):
+    left, right = skewed.select("key", "seq"), skewed.selectExpr("value % 4 AS key", "ts")
+    joined = salted_inner_join(left, right, ["key"])
+    assert "_left" in plan_of(joined)
+    assert tuples(joined) == tuples(left.join(right, "key"))
+
+
+@pytest.mark.parametrize("copied", ["start", "end"])
+def test_an_interval_join_spreads_a_group_of_copies_on_either_side(spark, copied):
+    session = harsh_session(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def side(name: str):
+        key = "if(id % 3 = 0, 0, id)" if name == copied else "id"
+        time = f"timestamp_seconds(9) AS {name}"
+        return session.range(30_000).selectExpr(f"id AS {name}_id", f"{key} AS key", time)
+
+    pairs = interval_join(side("start"), side("end"), ["key"], ("start", "end"), -3, 5)
+    per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 30_000 / 4
+
+
 def test_a_small_lookup_is_broadcast(spark):
     joined = Lookup(spark.range(3), ["id"]).join(spark.range(10**9))
     assert "BroadcastHashJoin" in plan_of(joined) and "hashpartitioning" not in plan_of(joined)
