@@ -36,7 +36,8 @@ class Table:
 
     def empty(self) -> DataFrame:
         """No rows, in a form that lets Spark drop every join and union with them."""
-        return self.spark.read.schema(self.schema).parquet().limit(0)
+        row = self.spark.range(0).select(F.lit(None).cast(self.schema.toNullable()).alias("row"))
+        return row.select("row.*").limit(0)
 
 
 class BatchTable(Table):
@@ -123,8 +124,8 @@ class BatchTable(Table):
 
     def _load(self, base: str, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders under ``base``, with the id of each one's ``batch``."""
-        schema = StructType(list(self.schema)).add("batch", LongType())
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", base).parquet(*folders).select(schema.names)
+            return self.empty().withColumn("batch", F.lit(None).cast("long"))
+        schema = StructType(list(self.schema)).add("batch", LongType())
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*folders).select(schema.names)
