@@ -15,7 +15,7 @@ View = Literal["item_events", "item_window_counts"]
 _WINDOW_COUNTS = """
 SELECT window_end, item_id, sum(cnt) AS cnt
 FROM (
-    SELECT /*+ REPARTITION({partitions}, item_id) */ item_id, first_end, last_end, count(*) AS cnt
+    SELECT /*+ REPARTITION({partitions}, item_id) */ item_id, first_end, last_end, sum(cnt) AS cnt
     FROM {views}
     WHERE first_end <= last_end
     GROUP BY ALL

@@ -88,8 +88,11 @@ def contenders(
         )
     )
     is_ruled_out = ~F.col("_undecided") & ~F.array_contains("_listed", F.xxhash64(entry))
-    judged = Lookup(shortlists, [*groups, "_cell"]).join(placed, "left")
-    return judged.where(~is_ruled_out.eqNullSafe(True)).select(panes.columns)
+    lookup = Lookup(shortlists, [*groups, "_cell"])
+    if not lookup.is_broadcast:
+        # Equal panes would all get the same salt, so they must not be shuffled one by one.
+        placed = merge_panes(panes, [*groups, entry]).withColumn("_cell", cell)
+    return lookup.join(placed, "left").where(~is_ruled_out.eqNullSafe(True)).select(panes.columns)
 
 
 def _with_bounds(best: DataFrame, groups: Sequence[str], n: int, leaders: int) -> DataFrame:

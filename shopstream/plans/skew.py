@@ -159,11 +159,11 @@ class Lookup:
         self._keys = list(keys)
         row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
         size = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
-        self._fits = size <= setting(rows.sparkSession, BROADCAST_BYTES)
+        self.is_broadcast = size <= setting(rows.sparkSession, BROADCAST_BYTES)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with ``facts`` on the left."""
-        if self._fits:
+        if self.is_broadcast:
             return facts.join(F.broadcast(self.rows), self._keys, how)
         return SaltedJoin(facts, self._keys).join(self.rows, how)
 

@@ -88,6 +88,12 @@ def test_a_shortlist_rules_out_the_long_tail(spark):
     assert kept.distinct().count() < panes.distinct().count() / 3
 
 
+def test_copies_are_merged_before_a_shortlist_that_needs_a_shuffle(harsh):
+    windows = Sliding(60, 5)
+    panes = event_panes(events(harsh, KEYED, [(1, 1, 7)] * 500), ["member"], windows)
+    assert tuples(contenders(panes, "member", windows, 2)) == [(1, 10, 65, 500)]
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_spans_equal_a_walk_over_each_key(harsh, seed):
     dice = random.Random(seed)
