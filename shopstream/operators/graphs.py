@@ -20,6 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The Arrow batches of edges that a task holds at once.
 _BATCHES_AT_ONCE = 200
+_EDGES_PER_TASK = 500_000
 
 _STEPS_PER_PASS = 4
 _BYTES_PER_SCORE = 32
@@ -35,8 +36,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", ICDE 2020).
     """
     merges: list[Lookup] = []
-    while not (edges := _simple_edges(edges)).isEmpty():
-        leaders = Lookup(_choose_leaders(edges, seed=len(merges)), ["node"])
+    while count := (edges := _simple_edges(edges)).count():
+        # The more edges a task holds, the further it gets in one pass.
+        held = edges.coalesce(count // _EDGES_PER_TASK + 1)
+        leaders = Lookup(_choose_leaders(held, seed=len(merges)), ["node"])
         for end in ("a", "b"):
             edges = leaders.join(edges.withColumnRenamed(end, "node"))
             edges = edges.withColumnsRenamed({"node": f"old_{end}", "leader": end})
