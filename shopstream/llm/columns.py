@@ -24,6 +24,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def characters(text: Column) -> Column:
+    """The code points of a text, as strings."""
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
 def count_matches(text: Column, pattern: str) -> Column:
     """How often a pattern matches, as a bigint."""
     return F.regexp_count(text, F.lit(pattern)).cast("long")

@@ -22,11 +22,13 @@ class Exchange:
     """Brings records of a structured ``dtype`` together by the leading ``bits`` of their key.
 
     A task cuts its records by at most ``fan_bits`` more bits at a time, so that blocks stay large.
-    More shards than that take a further shuffle for every ``fan_bits``.
+    More shards than that take a further shuffle for every ``fan_bits``, before each of which
+    ``combine`` may merge the sorted records that have met so far.
     """
 
     dtype: np.dtype
     bits: int
+    combine: Callable[[np.ndarray], np.ndarray] | None = None
     fan_bits: int = 10
 
     def run(
@@ -54,7 +56,9 @@ class Exchange:
         """Gather about a shard's worth of each range's blocks at a time, and cut them finer."""
 
         def cut(some: pa.Table) -> pa.Table:
-            return self._pack(self._unpack(some), done + self.fan_bits)
+            records = self._unpack(some)
+            merged = self.combine(records) if self.combine else records
+            return self._pack(merged, done + self.fan_bits)
 
         lane = F.pmod(F.xxhash64("block"), F.lit(2 ** (self.bits - done)))
         return blocks.withColumn("lane", lane).groupBy("prefix", "lane").applyInArrow(cut, _BLOCKS)

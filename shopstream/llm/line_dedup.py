@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import perfect_hash
@@ -113,9 +113,13 @@ def drop_shared_lines(
     null or loses all its lines becomes empty, and its row stays. ``index`` holds the counts, by
     default those of ``docs``; one of an earlier corpus cleans new documents without a shuffle.
     """
+    return with_fields(docs, cleaned(index or index_lines(docs), min_docs))
+
+
+def cleaned(index: LineIndex, min_docs: int) -> Column:
+    """The same as a struct of the new ``text``, ``n_lines`` and ``n_dropped``."""
     if min_docs < 1:
         raise ValueError(f"min_docs must be at least 1, got {min_docs}")
-    index = index or index_lines(docs)
 
     def clean(texts: pa.Array) -> dict:
         found = _Lines(texts)
@@ -128,5 +132,4 @@ def drop_shared_lines(
             "n_dropped": found.per_text - n_kept,
         }
 
-    schema = "text STRING, n_lines BIGINT, n_dropped BIGINT"
-    return with_fields(docs, per_text(clean, schema, whole_text()))
+    return per_text(clean, "text STRING, n_lines BIGINT, n_dropped BIGINT", whole_text())

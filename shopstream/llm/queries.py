@@ -1,10 +1,32 @@
 """Each corpus operator over the whole tables of a data folder, as a report with a row per input."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm import bpe, exact_dedup, line_dedup, mixing, quality_rules
-from shopstream.llm.tables import read_documents
+from shopstream.llm import (
+    bpe,
+    exact_dedup,
+    jaccard_join,
+    language_model,
+    line_dedup,
+    mixing,
+    quality_model,
+    quality_rules,
+    surrogates,
+    url_filter,
+)
+from shopstream.llm.shingles import Similarity
+from shopstream.llm.tables import read_documents, read_pages, read_quality_labels
+
+URL_RULES = (
+    url_filter.Rule("block", "net"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+# The session setting with the key for stand-ins. Its default is public, and only fit for samples.
+SURROGATE_SECRET = "spark.shopstream.surrogateSecret"
 
 # The number of deliveries in which a table that is already complete is taken in.
 _DELIVERIES = 3
@@ -19,12 +41,41 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.with_measures(docs).withColumns(verdicts).drop("text")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learned without the third that is ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(1, of=3)
+    labels = read_quality_labels(spark, data_dir).where(~held_out)
+    model = quality_model.train(docs, labels, metadata=["n_chars"])
+    return docs.withColumn("score", quality_model.score(docs, model)).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
+
+
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document shares with nine or more others, and a digest of the rest."""
     cleaned = line_dedup.drop_shared_lines(read_documents(spark, data_dir), min_docs=10)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` or by trees that learn from weak labels."""
+    pages = read_pages(spark, data_dir).select("page_id", "url")
+    model = url_filter.train(url_filter.labels_from_lists(pages, URL_RULES))
+    return url_filter.judge(pages, URL_RULES, model).drop("url")
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with stand-ins for its personal data, and their number."""
+    key = spark.conf.get(SURROGATE_SECRET, "sample")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, key)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups that documents form when they share 85% of their four-word shingles."""
+    return jaccard_join.components(read_documents(spark, data_dir), Similarity(4, 0.85))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     return bpe.round_trip(read_documents(spark, data_dir), bpe.Tokenizer.load()).select(
@@ -44,9 +95,30 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a trigram model of all but the seventh ``held_out``."""
+    docs, held_out = read_documents(spark, data_dir), _in_fold(2, of=7)
+    model = language_model.train(docs.where(~held_out), order=3)
+    return language_model.with_scores(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tables[0].occurrences).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in spacing, and the row of it that stays."""
     docs = read_documents(spark, data_dir)
     delivery = F.pmod(F.xxhash64("doc_id"), F.lit(_DELIVERIES))
     groups = exact_dedup.deduplicate([docs.where(delivery == n) for n in range(_DELIVERIES)])
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """A split by id that any tool can repeat. A row without an id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
