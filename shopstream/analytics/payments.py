@@ -76,7 +76,7 @@ def matching_pairs(
     lower_s: float = -JOIN_WAITS.receipt_s,
     upper_s: float = JOIN_WAITS.pay_s,
 ) -> DataFrame:
-    """Every payment and receipt of a transaction with a gap within the bounds; also on streams."""
+    """Every payment and receipt of a transaction with a gap within the bounds."""
     sides = pay_side(order_events), receipt_side(receipts)
     pairs = interval_join(*sides, ["tx_id"], ("pay_ts", "receipt_ts"), lower_s, upper_s)
     return pairs.select(_PAIR)

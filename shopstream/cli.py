@@ -45,7 +45,6 @@ _MEANINGS = {
     "patience_delay_s": "how far the watermark trails the newest request",
     "patience_lateness_s": "how long a published window still takes requests",
     "delay_s": "lines this far behind the newest one are ignored",
-    "max_lateness_s": "forget state, and drop rows, this far behind the newest event",
     "bits": "the size of a period's bitmap",
     "multiplier": "the multiplier of the visitor hash",
     "precision": "a sketch has two to the power of this many buckets",

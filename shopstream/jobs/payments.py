@@ -10,7 +10,6 @@ from shopstream.analytics.payments import JOIN_WAITS, RECONCILE_WAITS, Waits
 from shopstream.functions.time import shift
 from shopstream.sinks.tables import UpsertTable
 from shopstream.sources.feeds import ORDER, RECEIPT
-from shopstream.streaming.clock import limit_lateness
 from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
@@ -47,24 +46,18 @@ def join_payments(
     *,
     lower_s: float = -JOIN_WAITS.receipt_s,
     upper_s: float = JOIN_WAITS.pay_s,
-    max_lateness_s: float | None = None,
 ) -> UpsertTable:
     """Add to ``pairs`` each payment and receipt whose gap is within the bounds.
 
-    Given a greatest lateness, this is a stream-stream join that forgets what is older. Without one,
-    a line finds its partners however late it comes, so both sides are kept in a table instead.
+    A line finds its partners however late it comes.
     """
-    run.pin("join_payments", lower_s=lower_s, upper_s=upper_s, forgets=max_lateness_s is not None)
+    run.pin("join_payments", lower_s=lower_s, upper_s=upper_s)
     table = run.upsert_table("pairs", _PAIR, _PAIR_KEY)
     sides = run.events(orders, ORDER), run.events(receipts, RECEIPT).where("tx_id != ''")
 
     def pairs(entries: DataFrame) -> DataFrame:
         return payments.matching_pairs(*payments.split_ledger(entries), lower_s, upper_s)
 
-    if max_lateness_s is None:
-        detector = Detector(pairs, ["tx_id"], reach_s=max(abs(lower_s), abs(upper_s)))
-        keep_revised(run, "ledger", payments.ledger(*sides), detector, table)
-    else:
-        recent = [limit_lateness(side, max_lateness_s) for side in sides]
-        run.each_batch("pairs", payments.matching_pairs(*recent, lower_s, upper_s), table.upsert)
+    detector = Detector(pairs, ["tx_id"], reach_s=max(abs(lower_s), abs(upper_s)))
+    keep_revised(run, "ledger", payments.ledger(*sides), detector, table)
     return table

@@ -13,7 +13,6 @@ from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import UpsertTable
 from shopstream.sources.archive import SCHEMAS
 from shopstream.sources.feeds import BEHAVIOR
-from shopstream.streaming.clock import limit_lateness
 from shopstream.streaming.history import (
     current_rows,
     not_yet_stored,
@@ -40,14 +39,11 @@ class VisitorLog:
         return self._seen.append(new, batch_id)
 
 
-def page_views(
-    run: Runner, source: str, *, size_s: int = HOUR, max_lateness_s: float | None = None
-) -> UpsertTable:
+def page_views(run: Runner, source: str, *, size_s: int = HOUR) -> UpsertTable:
     """Keep ``page_views``: the site's views per period."""
     run.pin("page_views", size_s=size_s)
     table = run.upsert_table("page_views", "window_end BIGINT, cnt BIGINT", _KEY)
-    behavior = limit_lateness(run.events(source, BEHAVIOR), max_lateness_s)
-    totals = traffic.page_views(behavior, size_s)
+    totals = traffic.page_views(run.events(source, BEHAVIOR), size_s)
     run.each_batch("page_views", totals, table.upsert, mode="update", few_keys=True)
     return table
 
@@ -72,7 +68,6 @@ def unique_visitors_bitmap(
     size_s: int = HOUR,
     bits: int = BITMAP_BITS,
     multiplier: int = HASH_MULTIPLIER,
-    max_lateness_s: float | None = None,
 ) -> UpsertTable:
     """Count visitors in bounded memory, as the bits set in a bitmap of hashed user ids.
 
@@ -90,7 +85,7 @@ def unique_visitors_bitmap(
             words = current_rows(bitmaps, words, _KEY, batch_id + 1, periods)
         table.upsert(traffic.count_bits(words), batch_id)
 
-    behavior = limit_lateness(run.events(source, BEHAVIOR), max_lateness_s)
+    behavior = run.events(source, BEHAVIOR)
     updates = traffic.visitor_bitmaps(behavior, size_s, bits, multiplier)
     run.each_batch("bitmaps", updates, count, mode="update")
     return table

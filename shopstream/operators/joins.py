@@ -26,8 +26,7 @@ def interval_join(
 ) -> DataFrame:
     """Pair rows with equal keys whose right time minus left time is within the bounds, inclusive.
 
-    ``times`` names the left and the right timestamp. Works on tables and on streams; if the streams
-    have watermarks on those columns, Spark evicts the rows that can no longer match.
+    ``times`` names the left and the right timestamp.
     """
     if lower_s > upper_s:
         raise ValueError(f"the lower bound {lower_s} is above the upper bound {upper_s}")
@@ -43,10 +42,7 @@ def interval_join(
     left = left.withColumn("_cell", F.explode(reached))
     right = right.withColumn("_cell", cell(right_time))
     on = [*keys, "_cell"]
-    if left.isStreaming or right.isStreaming:
-        close = left.join(right, on)
-    else:
-        close = salted_inner_join(left.where(known(*on)), right.where(known(*on)), on)
+    close = salted_inner_join(left.where(known(*on)), right.where(known(*on)), on)
     return close.where(right_time.between(earliest, latest)).drop("_cell")
 
 

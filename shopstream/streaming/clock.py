@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import micros
 from shopstream.operators.lateness import with_clock
 from shopstream.plans.lineage import materialize
 from shopstream.streaming.runner import Runner
@@ -45,10 +44,3 @@ def in_arrival_order(run: Runner, batch: DataFrame, batch_id: int) -> Arrivals:
         )
     run.remember("arrivals", batch_id, [new_last_seq, new_clock])
     return Arrivals(batch, clock, new_clock)
-
-
-def limit_lateness(stream: DataFrame, max_lateness_s: float | None) -> DataFrame:
-    """Let Spark evict state, and drop rows, that far behind the newest ``ts``; None keeps all."""
-    if max_lateness_s is None:
-        return stream
-    return stream.withWatermark("ts", f"{micros(max_lateness_s)} microseconds")

@@ -154,24 +154,22 @@ def test_a_job_leaves_the_settings_of_its_session_as_they_were(spark, tmp_path):
     assert session.conf.getAll == before
 
 
-def test_a_greatest_lateness_closes_old_hours(spark, tmp_path):
-    output = str(tmp_path / "out")
-    for time in (100, 3 * HOUR, 3 * HOUR, 200):
-        source = land(tmp_path, "behavior", f"1,5,1,pv,{time}")
-        with Runner(spark, output) as run:
-            views = traffic.page_views(run, source, max_lateness_s=HOUR)
-    assert tuples(views.read()) == [(HOUR, 1), (4 * HOUR, 2)]
+@pytest.mark.parametrize("job", [traffic.page_views, traffic.unique_visitors_bitmap])
+def test_a_view_that_is_days_late_adds_to_its_hour(spark, tmp_path, job):
+    for views in ([(1, 100), (2, 100), (3, 100), (1, 5 * DAY)], [(2, 5 * DAY)], [(4, 200)]):
+        source = land(tmp_path, "behavior", *[f"{user},5,1,pv,{time}" for user, time in views])
+        with Runner(spark, str(tmp_path / "out")) as run:
+            table = job(run, source)
+    assert tuples(table.read()) == [(HOUR, 4), (5 * DAY + HOUR, 2)]
 
 
-@pytest.mark.parametrize(("max_lateness_s", "wanted"), [(None, ["t1", "t2"]), (60, ["t2"])])
-def test_a_join_forgets_payments_only_if_told_to(spark, tmp_path, max_lateness_s, wanted):
-    output = str(tmp_path / "out")
-    land(tmp_path, "order", "1,pay,t1,1000", "2,pay,t2,9000")
-    for receipts in (["t9,card,9000"], ["t8,card,9000"], ["t1,card,1001", "t2,card,9001"]):
-        source = land(tmp_path, "receipt", *receipts)
-        with Runner(spark, output) as run:
-            pairs = payments.join_payments(run, source, source, max_lateness_s=max_lateness_s)
-    assert tuples(pairs.read(), "tx_id") == [(tx_id,) for tx_id in wanted]
+def test_a_receipt_that_is_days_late_finds_its_payment(spark, tmp_path):
+    land(tmp_path, "order", "1,pay,t1,1000", f"2,pay,t2,{5 * DAY}")
+    for receipt in (f"t2,card,{5 * DAY}", "t1,card,1001"):
+        source = land(tmp_path, "receipt", receipt)
+        with Runner(spark, str(tmp_path / "out")) as run:
+            pairs = payments.join_payments(run, source, source)
+    assert tuples(pairs.read(), "tx_id") == [("t1",), ("t2",)]
 
 
 def test_a_continuous_job_reports_a_timeout_only_once_it_is_due(spark, tmp_path):
