@@ -9,6 +9,7 @@ from shopstream.functions.filters import known
 from shopstream.functions.time import HOUR, MINUTE, date_at
 from shopstream.operators.ranking import top_per_window
 from shopstream.operators.windows import Sliding, count_panes, sliding_count
+from shopstream.plans.settings import early_limit
 from shopstream.plans.timeline import Timeline
 
 
@@ -36,8 +37,6 @@ AD_WINDOWS = Sliding(HOUR, 5 * MINUTE)
 # What the cap applies to.
 CAP_KEY = ["user_id", "ad_id", "click_date"]
 
-_EARLY_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
-
 
 def dated_clicks(clicks: DataFrame, cap: ClickCap = DAILY_CAP) -> DataFrame:
     """The clicks with a user, an ad and a time, with their ``click_date``."""
@@ -55,7 +54,7 @@ def earliest_clicks(clicks: DataFrame, cap: ClickCap = DAILY_CAP) -> DataFrame:
 
     Up to a certain cap, Spark drops a bot's surplus in the tasks that read it, so no key is hot.
     """
-    if cap.clicks >= int(clicks.sparkSession.conf.get(_EARLY_LIMIT)):
+    if cap.clicks >= early_limit(clicks.sparkSession):
         return judge_clicks(clicks, cap).where("status != 'dropped'")
     click_no = F.row_number().over(Window.partitionBy(*CAP_KEY).orderBy("ts", "seq"))
     numbered = dated_clicks(clicks, cap).withColumn("click_no", click_no)

@@ -10,29 +10,30 @@ from shopstream.functions.filters import known
 from shopstream.models.classifier import STABLE_DIGITS
 from shopstream.plans.lineage import materialize
 
+_LEAST_PARTITIONS = 8
+_POINTS_PER_PARTITION = 250_000
 
-def segment_shoppers(
-    behavior: DataFrame, segments: int = 5, starts: int = 2, partitions: int = 8
-) -> DataFrame:
+
+def segment_shoppers(behavior: DataFrame, segments: int = 5, starts: int = 2) -> DataFrame:
     """Each user's counts and ``segment``, from 0 for the least active upward.
 
     The segments are the best of several ``starts`` of k-means on ``ln(1 + count)``. It is fitted to
     the distinct points weighted by their users, which are far fewer than the users. Seeds repeat
-    only over the same layout, so these points are sorted into a set number of ``partitions``.
+    only over the same layout, so the number of points alone decides how they are partitioned.
     """
     names = list(BEHAVIOR_COUNTS)
     by_user = behavior.where(known("user_id")).groupBy("user_id")
     users = materialize(by_user.agg(*behavior_counts(*names)))
     point = [F.log1p(name) for name in names]
+    distinct = users.groupBy(*names).count()
+    if not (count := distinct.count()):
+        return users.withColumn("segment", F.lit(0).cast("long"))
+    partitions = max(count // _POINTS_PER_PARTITION, _LEAST_PARTITIONS)
     points = materialize(
-        users.groupBy(*names)
-        .count()
-        .repartition(partitions, *reversed(names))
+        distinct.repartition(partitions, *reversed(names))
         .sortWithinPartitions(*names)
         .select(array_to_vector(F.array(*point)).alias("features"), "count")
     )
-    if points.isEmpty():
-        return users.withColumn("segment", F.lit(0).cast("long"))
 
     k_means = KMeans(k=segments, weightCol="count", maxIter=100, tol=5e-3)
     fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]

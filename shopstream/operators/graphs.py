@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.plans.lineage import materialize, stage
+from shopstream.plans.lineage import materialize, stage, unstage
 from shopstream.plans.settings import BROADCAST_BYTES, setting, with_fixed_partitions
 from shopstream.plans.sizing import spread, tasks_for
 from shopstream.plans.skew import Lookup, SaltedJoin
@@ -36,13 +36,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", ICDE 2020).
     """
     merges: list[Lookup] = []
-    while count := (edges := _simple_edges(edges)).count():
+    edges = _simple_edges(edges)
+    while count := edges.count():
         # The more edges a task holds, the further it gets in one pass.
-        held = edges.coalesce(count // _EDGES_PER_TASK + 1)
+        held, spent = edges.coalesce(count // _EDGES_PER_TASK + 1), edges
         leaders = Lookup(_choose_leaders(held, seed=len(merges)), ["node"])
         for end in ("a", "b"):
             edges = leaders.join(edges.withColumnRenamed(end, "node"))
             edges = edges.withColumnsRenamed({"node": f"old_{end}", "leader": end})
+        edges = _simple_edges(edges)
+        unstage(spent)
         merges.append(leaders)
 
     components = (merges.pop().rows if merges else edges).toDF("node", "component")
@@ -116,11 +119,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ]
     weights, scale, error = nodes.withColumn("weight", F.lit(1.0)), 1.0, float("inf")
     while error > tolerance:
-        weights = weights.withColumn("weight", scale * F.col("weight"))
+        weights, spent = weights.withColumn("weight", scale * F.col("weight")), weights
         for _ in range(_STEPS_PER_PASS):
             flows = with_sources(weights.select("id", "weight"))
             weights = flows.groupBy(F.col("target").alias("id")).agg(*step)
         weights = stage(weights)
+        unstage(spent)
         total, stranded, moved = weights.selectExpr(
             "sum(weight)", "sum(if(dead_end, weight, 0))", "sum(abs(weight - before))"
         ).first()

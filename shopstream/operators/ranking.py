@@ -1,5 +1,6 @@
 """Top-N rankings, the messages that tell how they change, and their leaderboard texts."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstream.functions.time import utc_text
 from shopstream.operators.windows import Sliding, window_totals
+from shopstream.plans.settings import early_limit, shuffle_partitions
 from shopstream.plans.sizing import spread
 
 
@@ -16,8 +18,14 @@ def top_n(
     """The ``n`` best rows of each group by ``score``, with a ``rank`` from 1.
 
     Ties go to the smaller ``entry``. Spark applies the limit in every task before the shuffle, so
-    a group's task receives only the local winners.
+    a group's task receives only the local winners. Where ``n`` is too large for that, each group
+    first runs in heats, spread over many tasks.
     """
+    if n > early_limit(rows.sparkSession):
+        heats = 8 * math.isqrt(shuffle_partitions(rows.sparkSession))
+        heat = Window.partitionBy(*groups, F.pmod(F.xxhash64(entry), F.lit(heats)))
+        place = F.row_number().over(heat.orderBy(F.desc(score), entry))
+        rows = rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
     best_first = Window.partitionBy(*groups).orderBy(F.desc(score), entry)
     others = [name for name in rows.columns if name not in groups]
     return (

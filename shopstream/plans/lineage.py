@@ -4,11 +4,16 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstream.sinks.files import Files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_staged: WeakKeyDictionary[DataFrame, tuple[Files, str]] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -35,15 +40,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``materialize`` but as a Parquet table, which is faster to read many times and stays.
+    """Like ``materialize`` but as a Parquet table, which is faster to read many times.
 
     Loops that join a result to itself need this. A checkpoint inherits the size estimate of its
     plan, and estimates multiply at every join, so after a dozen passes Spark would spend minutes on
     that arithmetic. A table has its true size.
     """
     folder = fresh_folder(rows.sparkSession)
+    files = Files(rows.sparkSession, folder)
+    files.claim(folder)
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _staged[table] = files, folder
+    return table
+
+
+def unstage(*tables: DataFrame) -> None:
+    """Delete the files of those tables that ``stage`` returned. Nothing may still depend on them."""
+    for table in tables:
+        if table in _staged:
+            files, folder = _staged.pop(table)
+            files.discard(folder)
 
 
 def _folder_until_exit() -> str:

@@ -22,11 +22,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def with_fixed_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """A copy of the session that does not plan again after each stage of a long, settled plan."""
+def early_limit(spark: SparkSession) -> int:
+    """The longest list per group that Spark cuts short in every task, before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
+def copy_of(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, which can be changed without disturbing anyone."""
     session = spark.newSession()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
         session.conf.set(name, value)
+    return session
+
+
+def with_fixed_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session that does not plan again after each stage of a long, settled plan."""
+    session = copy_of(spark)
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", partitions)
     # A broadcast now has to wait for all the stages before it.

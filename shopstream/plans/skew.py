@@ -47,7 +47,9 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     Otherwise the cuts are quantiles of the whole order, which split a key evenly even if all its
     rows share one instant.
     """
-    sample, per_slice = _sample(rows.select(*keys, *order), _SLICES_PER_PARTITION if keys else 0)
+    sample, per_slice = _sample(rows.select(*keys, *order), _SLICES_PER_PARTITION if keys else 1)
+    if sample is None:
+        return rows
     sampled = F.sort_array(F.collect_list(F.struct(*order)))
     quantiles = F.filter(sampled, lambda _, index: (index + 1) % per_slice == 0)
     cuts = sample.groupBy(*keys).agg(quantiles.alias("_cuts"))
@@ -111,9 +113,10 @@ class SaltedJoin:
 
     def __init__(self, facts: DataFrame, keys: Sequence[str]):
         sample, per_slice = _sample(facts.select(*keys), _SLICES_PER_PARTITION)
-        salts = F.floor(F.count("*") / per_slice).alias("_salts")
-        hot = sample.groupBy(*keys).agg(salts).where(F.col("_salts") >= _SLICES_PER_PARTITION)
-        self._facts, self._keys, self._hot = facts, list(keys), _collected(hot)
+        self._facts, self._keys, self._hot = facts, list(keys), None
+        if sample is not None:
+            salts = sample.groupBy(*keys).agg(F.floor(F.count("*") / per_slice).alias("_salts"))
+            self._hot = _collected(salts.where(F.col("_salts") >= _SLICES_PER_PARTITION))
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the facts with ``lookup``."""
@@ -134,6 +137,8 @@ def salted_inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     sides = {"_left": left, "_right": right}
     marked = [rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items()]
     sample, per_slice = _sample(marked[0].union(marked[1]), _SLICES_PER_PARTITION)
+    if sample is None:
+        return left.join(right, list(keys))
     salts = [F.expr(f"count_if(_side = '{name}') div {per_slice} + 1 AS {name}") for name in sides]
     hot = sample.groupBy(*keys).agg(*salts)
     hot = _collected(hot.where(F.col("_left") + F.col("_right") > _SLICES_PER_PARTITION))
@@ -168,17 +173,17 @@ class Lookup:
         return SaltedJoin(facts, self._keys).join(self.rows, how)
 
 
-def _sample(rows: DataFrame, min_slices: int) -> tuple[DataFrame, int]:
+def _sample(rows: DataFrame, min_slices: int) -> tuple[DataFrame | None, int]:
     """A sample of bounded size, and how many of its rows stand for one slice.
 
-    It is empty, and costs no scan, if all the rows together would not fill ``min_slices``.
+    There is none if all the rows together would not fill ``min_slices``.
     """
     spark, count = rows.sparkSession, rows.count()
     slices = min(_SLICES_PER_PARTITION * shuffle_partitions(spark), _MOST_SLICES)
     slice_rows = max(math.ceil(count / slices), setting(spark, MIN_SLICE_ROWS))
     per_slice = min(slice_rows, _SAMPLED_PER_SLICE)
     if count < min_slices * slice_rows:
-        return rows.limit(0), per_slice
+        return None, per_slice
     return rows.sample(per_slice / slice_rows, seed=0), per_slice
 
 

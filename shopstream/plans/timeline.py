@@ -7,6 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopstream.plans.lineage import materialize
 from shopstream.plans.skew import HOT_KEY, SLICE, slice_hot_keys
 
 Frame = Callable[[WindowSpec, Sequence[str]], WindowSpec]
@@ -51,6 +52,7 @@ class Timeline:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    carries: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("ts", "seq")) -> Self:
@@ -146,9 +148,14 @@ class Timeline:
         return self._with_carry(carries, columns)
 
     def _with_carry(self, carries: DataFrame, columns: dict[str, Column]) -> Self:
-        carries = F.broadcast(carries.select(HOT_KEY, SLICE, "_carry"))
-        joined = self.sliced.join(carries, [HOT_KEY, SLICE], "left")
-        return replace(self, sliced=joined.withColumns(columns).drop("_carry"))
+        carries = carries.select(HOT_KEY, SLICE, "_carry")
+        if self.carries:
+            # Summaries stem from all steps so far, so leaving them lazy would double the plan.
+            carries = materialize(carries)
+        joined = self.sliced.join(F.broadcast(carries), [HOT_KEY, SLICE], "left")
+        return replace(
+            self, sliced=joined.withColumns(columns).drop("_carry"), carries=self.carries + 1
+        )
 
 
 def _all_rows(window: WindowSpec, order: Sequence[str]) -> WindowSpec:

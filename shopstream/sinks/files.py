@@ -8,11 +8,15 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``root``. Nothing here deletes or overwrites."""
+    """The Hadoop file system that holds ``root``.
+
+    Nothing here overwrites, and an instance deletes only what it has put in place itself.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at the path."""
@@ -36,6 +40,19 @@ class Files:
         self._system.mkdirs(self._path(target).getParent())
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}; is another run writing here?")
+        self._made.add(target)
+
+    def claim(self, path: str) -> None:
+        """Note that the caller is about to write to a path that is still free."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._made.add(path)
+
+    def discard(self, path: str) -> None:
+        """Delete a file or folder if this instance made it, and leave any other."""
+        if path in self._made:
+            self._made.remove(path)
+            self._system.delete(self._path(path), True)
 
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopstream.operators.joins import interval_join
-from shopstream.plans.lineage import materialize, shared_folder, stage
+from shopstream.operators.ranking import top_n
+from shopstream.plans.lineage import materialize, shared_folder, stage, unstage
 from shopstream.plans.sizing import estimated_bytes, tasks_for
 from shopstream.plans.skew import SLICE, Lookup, salted_inner_join, slice_hot_keys
 from shopstream.plans.timeline import Timeline, greatest, least, total
@@ -98,6 +100,22 @@ def test_thousands_of_slices_are_planned_and_run_like_a_few(spark, keys):
     assert numbered.where("nth = seq + 1 AND zeroifnull(previous.nth) = seq").count() == 60_000
 
 
+def test_steps_that_build_on_each_other_do_not_multiply_the_scans(skewed):
+    timeline = Timeline.of(stage(skewed), ["key"]).numbered("step_0")
+    for step in range(4):
+        timeline = timeline.preceding(**{f"step_{step + 1}": greatest(F.col(f"step_{step}"))})
+        assert plan_of(timeline.rows).count("FileScan") == 2
+    assert timeline.rows.where("NOT step_4 <=> nullif(greatest(step_0 - 4, 0), 0)").isEmpty()
+
+
+def test_a_ranking_too_long_to_limit_early_runs_in_heats(spark):
+    rows = spark.range(90_000).selectExpr("id % 1 AS board", "id AS entry", "id div 2 AS cnt")
+    ranking = top_n(rows, ["board"], "entry", 1500)
+    assert plan_of(ranking).count("Window [") == 2
+    wanted = sorted(range(90_000), key=lambda entry: (-(entry // 2), entry))[:1500]
+    assert tuples(ranking, "rank", "entry") == list(enumerate(wanted, 1))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(harsh, skewed, how):
     names = frame(harsh, "key BIGINT, name STRING", [(1, "hot"), (2, "cold"), (9, "unused")])
@@ -140,6 +158,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(folder in path for path in stage(spark.range(3)).inputFiles())
 
 
+def test_only_a_staged_table_can_be_unstaged(spark):
+    table = stage(spark.range(3))
+    folder = Path(table.inputFiles()[0].removeprefix("file://")).parent
+    unstage(spark.read.parquet(str(folder)))
+    assert table.count() == 3
+    unstage(table)
+    assert not folder.exists()
+
+
 def test_size_estimates_do_not_pile_up_over_staged_self_joins(spark):
     rows = spark.range(10, numPartitions=1)
     for _ in range(4):
