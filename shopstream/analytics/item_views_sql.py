@@ -11,11 +11,19 @@ from shopstream.plans.sizing import tasks_for
 
 View = Literal["item_events", "item_window_counts"]
 
+_VIEW_PANES = """(
+        SELECT item_id, 1L AS cnt,
+            second - pmod(second - {size_s}, {slide_s}) + {slide_s} AS first_end,
+            second - pmod(second, {slide_s}) + {size_s} AS last_end
+        FROM (SELECT *, unix_seconds(ts) AS second FROM item_events)
+        WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL
+    )"""
+
 # Views are counted per pane and shuffled as such; only then is each count repeated per window.
 _WINDOW_COUNTS = """
 SELECT window_end, item_id, sum(cnt) AS cnt
 FROM (
-    SELECT /*+ REPARTITION({partitions}, item_id) */ item_id, first_end, last_end, sum(cnt) AS cnt
+    SELECT /*+ REPARTITION({layout}) */ item_id, first_end, last_end, sum(cnt) AS cnt
     FROM {views}
     WHERE first_end <= last_end
     GROUP BY ALL
@@ -48,18 +56,26 @@ def register_views(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> None
         rows.createOrReplaceTempView(name)
 
 
+def ranking_sql(
+    view: View = "item_events", windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS
+) -> str:
+    """One statement that gives the top ``n`` items per window from a named view."""
+    counts = view
+    if view == "item_events":
+        views = _VIEW_PANES.format(size_s=windows.size_s, slide_s=windows.slide_s)
+        counts = f"({_WINDOW_COUNTS.format(views=views, layout='item_id', slide_s=windows.slide_s)})"
+    return _RANKING.format(counts=counts, n=n)
+
+
 def rank_view(view: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITEMS) -> DataFrame:
-    """The top ``n`` items per window from either view; both give the same rows.
+    """The rows of ``ranking_sql`` from either view as a DataFrame; both give the same.
 
     Over many items the events are faster, because hopeless items are left out before counting.
     """
     spark = view.sparkSession
     if "cnt" not in view.columns:
         panes = event_panes(item_views(view), ["item_id"], windows)
-        view = spark.sql(
-            _WINDOW_COUNTS,
-            views=shortlisted(panes, "item_id", windows, n),
-            partitions=tasks_for(panes, windows.overlap),
-            slide_s=windows.slide_s,
-        )
+        layout = f"{tasks_for(panes, windows.overlap)}, item_id"
+        statement = _WINDOW_COUNTS.format(views="{views}", layout=layout, slide_s=windows.slide_s)
+        view = spark.sql(statement, views=shortlisted(panes, "item_id", windows, n))
     return spark.sql(_RANKING, counts=view, n=n)

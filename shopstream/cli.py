@@ -1,4 +1,4 @@
-"""The command line: run a job, run a ready-made query, or look at a table that a job wrote.
+"""The command line: run a job or a ready-made query, or look at what a job wrote.
 
 A job's arguments are read off its function: its inputs are positional and its settings are
 options, with one option per field of a setting such as ``windows``.
@@ -17,7 +17,8 @@ from shopstream import catalog
 from shopstream.session import get_session
 from shopstream.sinks.tables import read_output
 from shopstream.sources.feeds import FEEDS
-from shopstream.streaming.runner import Runner
+from shopstream.sources.views import open_views
+from shopstream.streaming.runner import ROWS_PER_STEP, Runner
 
 log = logging.getLogger(__name__)
 
@@ -104,12 +105,20 @@ def build_parser() -> argparse.ArgumentParser:
     show.set_defaults(action=_show)
     show.add_argument("table", help="the table's folder within a job's output")
     _add_result_options(show)
+
+    sql = commands.add_parser("sql", help="run SQL over the views of a hot_items_sql job")
+    sql.set_defaults(action=_sql)
+    sql.add_argument("job_output", help="the job's output folder")
+    sql.add_argument(
+        "statement", nargs="?", help="a query on item_events or item_window_counts (the ranking)"
+    )
+    _add_result_options(sql)
     return parser
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    options = {name: getattr(args, name) for name in ("trigger_s", "files_per_batch", "text_input")}
-    with Runner(spark, args.output, **options) as run:
+    options = ("trigger_s", "files_per_batch", "rows_per_step", "text_input")
+    with Runner(spark, args.output, **{name: getattr(args, name) for name in options}) as run:
         args.job(run, **args.values)
     log.info("%s is up to date", args.output)
 
@@ -122,6 +131,11 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(read_output(spark, args.table), args)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    ranking = open_views(spark, args.job_output.rstrip("/"))
+    _deliver(spark.sql(args.statement or ranking), args)
+
+
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -182,6 +196,12 @@ def _add_runner_options(command: argparse.ArgumentParser) -> None:
         "--trigger-s", type=int, help="keep running, and look for new input at this interval"
     )
     group.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
+    group.add_argument(
+        "--rows-per-step",
+        type=int,
+        default=ROWS_PER_STEP,
+        help="the rows after which a job that follows the order of arrival commits (%(default)s)",
+    )
     group.add_argument(
         "--text-input", action="store_true", help="log lines are text files, not a Parquet table"
     )

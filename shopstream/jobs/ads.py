@@ -1,6 +1,6 @@
 """The click cap on streams of ad clicks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.analytics import ads
@@ -14,13 +14,14 @@ from shopstream.plans.timeline import Timeline
 from shopstream.sinks.tables import AppendTable, UpsertTable
 from shopstream.sources.archive import SCHEMAS
 from shopstream.sources.feeds import AD
-from shopstream.streaming.clock import in_arrival_order
+from shopstream.streaming.clock import Arrivals, follow_table
 from shopstream.streaming.history import current_rows, plus_stored, touched_periods, with_stored
 from shopstream.streaming.merges import merge_action, merge_into
 from shopstream.streaming.panes import PaneLog
 from shopstream.streaming.runner import Runner
 
 _CAP_KEY = "user_id BIGINT, ad_id BIGINT, click_date DATE"
+_BY_DAY_AND_USER = {"time": "day_start", "sorted_by": "user_id"}
 
 
 class EarliestClicks:
@@ -32,16 +33,18 @@ class EarliestClicks:
 
     def __init__(self, run: Runner, cap: ClickCap):
         schema = f"{_CAP_KEY}, seq BIGINT, province STRING, ts TIMESTAMP, status STRING"
-        self._table = run.upsert_table("state/earliest_clicks", schema, ["seq"], time="ts")
+        schema += ", day_start BIGINT"
+        self._table = run.upsert_table("state/earliest_clicks", schema, ["seq"], **_BY_DAY_AND_USER)
         self._cap = cap
 
     def add(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Judge a micro-batch, and return the changelog of the passed and warned clicks."""
         new = ads.earliest_clicks(clicks.drop("city"), self._cap).drop("click_no")
+        new = new.withColumn("day_start", _day_start())
         if batch_id == 0:
             return self._table.apply(as_adds(new), batch_id)
         new = materialize(new)
-        periods = touched_periods(new, F.unix_seconds("ts"), DAY)
+        periods = touched_periods(new, F.col("day_start"))
         before = materialize(current_rows(self._table, new, CAP_KEY, batch_id, periods))
         after = ads.earliest_clicks(before.unionByName(new), self._cap).select(before.columns)
         return self._table.apply(changelog(before, after), batch_id)
@@ -52,13 +55,12 @@ class DailyCounts:
 
     def __init__(self, run: Runner, cap: ClickCap):
         schema = f"{_CAP_KEY}, day_start BIGINT, clicks BIGINT, clicks_before BIGINT"
-        self._table = run.upsert_table("state/daily_counts", schema, CAP_KEY, time="day_start")
+        self._table = run.upsert_table("state/daily_counts", schema, CAP_KEY, **_BY_DAY_AND_USER)
         self._cap = cap
 
     def add(self, clicks: DataFrame, batch_id: int) -> DataFrame:
         """Count a batch in; return ``clicks_before`` and ``clicks`` of the days that it touches."""
-        day_start = F.unix_date("click_date").cast("long") * DAY
-        added = ads.daily_clicks(clicks, self._cap).withColumn("day_start", day_start)
+        added = ads.daily_clicks(clicks, self._cap).withColumn("day_start", _day_start())
         counts = {"clicks": plus_stored("clicks"), "clicks_before": F.zeroifnull("stored.clicks")}
         days = with_stored(self._table, added, batch_id).withColumns(counts)
         return self._table.upsert(days, batch_id)
@@ -86,7 +88,7 @@ def ad_province(
 
         passed = changes.where("status = 'passed'").groupBy("province", *windows.pane())
         gains = passed.agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("cnt"))
-        totals = panes.add(gains, batch_id)
+        totals = panes.totals(panes.store(gains, batch_id), batch_id)
         counts.apply(totals.withColumn("is_add", F.col("cnt") > 0), batch_id)
 
     run.each_batch("province_counts", run.events(source, AD), count)
@@ -103,8 +105,8 @@ def cap_clicks_live(run: Runner, source: str, *, cap: ClickCap = DAILY_CAP) -> A
     schema = f"seq BIGINT, {_CAP_KEY}, click_no BIGINT, status STRING"
     table = run.append_table("clicks", schema, label="status")
 
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        clicks = ads.dated_clicks(in_arrival_order(run, batch, batch_id).rows, cap)
+    def decide(arrivals: Arrivals, batch_id: int) -> None:
+        clicks = ads.dated_clicks(arrivals.rows, cap)
         resumed = daily.add(clicks, batch_id).where("clicks_before > 0")
         numbered = Timeline.of(clicks, CAP_KEY, ["seq"]).numbered("nth").rows
         earlier = Lookup(resumed.select(*CAP_KEY, "clicks_before"), CAP_KEY)
@@ -112,8 +114,7 @@ def cap_clicks_live(run: Runner, source: str, *, cap: ClickCap = DAILY_CAP) -> A
         decided = continued.withColumn("click_no", F.zeroifnull("clicks_before") + F.col("nth"))
         table.append(decided.withColumn("status", cap.status()), batch_id)
 
-    clicks = run.stream(source, SCHEMAS["ad_clicks"]).drop("province", "city")
-    run.each_batch("clicks", clicks, decide)
+    follow_table(run, "clicks", source, SCHEMAS["ad_clicks"], decide)
     return table
 
 
@@ -131,6 +132,7 @@ def merge_blacklist(
         "user_id BIGINT, ad_id BIGINT, first_date DATE, last_date DATE, listed_days BIGINT, "
         "dropped_clicks BIGINT, merge_action STRING",
         pair,
+        sorted_by="user_id",
     )
 
     def merge(clicks: DataFrame, batch_id: int) -> None:
@@ -154,3 +156,7 @@ def merge_blacklist(
 
     merge_into(run, table, merge, archive, source, AD)
     return table
+
+
+def _day_start() -> Column:
+    return F.unix_date("click_date").cast("long") * DAY

@@ -20,11 +20,13 @@ from shopstream.plans.lineage import materialize
 from shopstream.plans.skew import Lookup
 from shopstream.sinks.tables import UpsertTable
 from shopstream.sources.feeds import LOGIN
-from shopstream.streaming.clock import in_arrival_order
+from shopstream.streaming.clock import Arrivals, follow_feed
 from shopstream.streaming.deadlines import WhenDue
 from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
+_ATTEMPT = "seq BIGINT, user_id BIGINT, login_state STRING, ts TIMESTAMP"
+
 
 def login_fail_pairs(run: Runner, source: str, *, gap_s: float = PAIR_GAP_S) -> UpsertTable:
     """Keep ``alerts`` on two failures in a row at most a gap apart.
@@ -32,7 +34,7 @@ def login_fail_pairs(run: Runner, source: str, *, gap_s: float = PAIR_GAP_S) ->
     A late line takes its place by time: it can raise an alert, or retract one that it separates.
     """
     run.pin("login_fail_pairs", gap_s=gap_s)
-    alerts, attempts = _alerts_table(run), _attempts(run, source)
+    alerts, attempts = _alerts_table(run), run.events(source, LOGIN).drop("ip")
     pairs = Detector(partial(logins.fail_pairs, gap_s=gap_s), ["user_id"], gap_s)
     keep_revised(run, "attempts", attempts, pairs, alerts)
     return alerts
@@ -48,17 +50,23 @@ def login_fail_streaks(
 ) -> UpsertTable:
     """Keep ``alerts`` on streaks of failures within a time bound.
 
-    Lines may be out of order by less than the delay; those further behind are ignored.
+    Lines may be out of order by less than the delay; those further behind are ignored. So only the
+    attempts of the last few seconds are carried from one step to the next.
     """
     run.pin("login_fail_streaks", length=length, within_s=within_s, delay_s=delay_s)
-    alerts, attempts = _alerts_table(run), _attempts(run, source)
+    alerts, carried = _alerts_table(run), run.carry_over("unsettled", _ATTEMPT)
+    detect = partial(logins.fail_streaks, length=length, within_s=within_s)
 
-    def in_time(batch: DataFrame, batch_id: int) -> DataFrame:
-        return in_arrival_order(run, batch, batch_id).clocked().where(~is_behind(delay_s))
+    def revise(arrivals: Arrivals, step_id: int) -> None:
+        old = carried.read_batch(step_id - 1)
+        recent = _with_timely(old, arrivals, delay_s)
+        # A later attempt can only join or break a streak that starts after this.
+        horizon = F.lit(arrivals.clock_after) - micros(delay_s + within_s)
+        carried.append(recent.where(F.unix_micros("ts") >= horizon), step_id)
+        found = detect(recent)
+        alerts.apply(changelog(detect(old), found) if step_id else as_adds(found), step_id)
 
-    detect = partial(logins.fail_streaks, length=length, within_s=within_s)
-    streaks = Detector(detect, ["user_id"], within_s)
-    keep_revised(run, "attempts", attempts, streaks, alerts, admit=in_time)
+    follow_feed(run, "alerts", source, LOGIN, revise)
     return alerts
 
 
@@ -73,38 +81,36 @@ def login_fail_bursts(
     """Keep ``alerts`` on spans, opened by a failure, with enough failures and no other attempt.
 
     Lines may be out of order by less than the delay; those further behind are ignored. So only the
-    attempts of the last few seconds are carried from one micro-batch to the next.
+    attempts of the last few seconds are carried from one step to the next.
     """
     run.pin("login_fail_bursts", span_s=span_s, min_fails=min_fails, delay_s=delay_s)
-    alerts, attempts = _alerts_table(run), _attempts(run, source)
-    carried = run.carry_over("unsettled", attempts.schema)
+    alerts, carried = _alerts_table(run), run.carry_over("unsettled", _ATTEMPT)
     when_due = WhenDue(run, "alerts", alerts, shift("first_fail_ts", span_s + delay_s))
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        arrivals, old = in_arrival_order(run, batch, batch_id), carried.read_batch(batch_id - 1)
-        new = arrivals.clocked().where(~is_behind(delay_s)).drop("clock")
-        recent = materialize(old.unionByName(new))
+    def revise(arrivals: Arrivals, step_id: int) -> None:
+        old = carried.read_batch(step_id - 1)
+        recent = _with_timely(old, arrivals, delay_s)
         spans = materialize(logins.fail_spans(recent, span_s))
 
         watermark = F.lit(arrivals.clock_after) - micros(delay_s)
         unsettled = spans.where(F.greatest("clock", "deadline") > watermark).groupBy("user_id")
         starts = Lookup(unsettled.agg(F.min(F.struct("clock", "seq")).alias("start")), ["user_id"])
         position = F.struct(F.unix_micros("ts").alias("clock"), "seq")
-        carried.append(starts.join(recent).where(position >= F.col("start")), batch_id)
+        carried.append(starts.join(recent).where(position >= F.col("start")), step_id)
 
         bursts = logins.burst_alerts(spans, span_s, min_fails)
-        if batch_id == 0:
+        if step_id == 0:
             changes = as_adds(bursts)
         else:
             changes = changelog(logins.fail_bursts(old, span_s, min_fails), bursts)
-        when_due.apply(changes, arrivals.rows, batch_id)
+        when_due.apply(changes, arrivals.rows, step_id)
 
-    run.each_batch("alerts", attempts, revise)
+    follow_feed(run, "alerts", source, LOGIN, revise)
     return alerts
 
 
-def _attempts(run: Runner, source: str) -> DataFrame:
-    return run.events(source, LOGIN).drop("ip")
+def _with_timely(old: DataFrame, arrivals: Arrivals, delay_s: float) -> DataFrame:
+    return materialize(old.union(arrivals.clocked().where(~is_behind(delay_s)).select(old.columns)))
 
 
 def _alerts_table(run: Runner) -> UpsertTable:

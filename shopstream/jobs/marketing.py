@@ -45,7 +45,7 @@ def _count(
     panes = PaneLog(run, dict.fromkeys(keys, "STRING"), windows)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        totals = panes.add(count_panes(batch, keys, windows), batch_id)
+        totals = panes.totals(panes.store(count_panes(batch, keys, windows), batch_id), batch_id)
         table.upsert(totals if keys else label_totals(totals), batch_id)
 
     events = run.stream(source, SCHEMAS["marketing_events"]).where(is_promotion(excluded))

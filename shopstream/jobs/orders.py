@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from shopstream.analytics import orders
 from shopstream.analytics.orders import PAY_TIMEOUT_S
-from shopstream.functions.filters import known
 from shopstream.functions.time import micros, shift
+from shopstream.operators.changes import as_adds, changelog
 from shopstream.operators.spans import spans
 from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import ARCHIVE_BATCH, AppendTable, UpsertTable
 from shopstream.sources.archive import SCHEMAS
 from shopstream.sources.feeds import ORDER
-from shopstream.streaming.clock import in_arrival_order
+from shopstream.streaming.clock import Arrivals, follow_table
 from shopstream.streaming.deadlines import WhenDue
 from shopstream.streaming.history import with_stored
 from shopstream.streaming.merges import merge_into
@@ -22,6 +22,7 @@ from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
 _STATUS = "order_id BIGINT, create_ts TIMESTAMP, pay_ts TIMESTAMP, status STRING"
+_BY_ORDER = {"key": ["order_id"], "sorted_by": "order_id"}
 
 
 def order_timeout(run: Runner, source: str, *, timeout_s: int = PAY_TIMEOUT_S) -> UpsertTable:
@@ -53,20 +54,24 @@ def order_status(run: Runner, source: str, *, timeout_s: int = PAY_TIMEOUT_S) ->
     """
     run.pin("order_status", timeout_s=timeout_s)
     schema = f"{_STATUS}, label STRING"
-    table = run.upsert_table("order_status", schema, ["order_id"], label="label")
+    table = run.upsert_table("order_status", schema, label="label", **_BY_ORDER)
     deadline = F.when(F.col("pay_ts").isNull(), shift("create_ts", timeout_s))
     when_due = WhenDue(run, "orders", table, deadline)
 
-    def deliver(statuses: DataFrame, batch_id: int) -> None:
-        if run.is_continuous:
-            statuses = materialize(statuses)
-        changes = statuses.withColumn("label", F.explode(F.lit(["paid", "exception"])))
-        changes = changes.withColumn("is_add", F.col("label") == _label())
-        times = statuses.select(F.greatest("create_ts", "pay_ts").alias("ts"))
-        when_due.apply(changes if batch_id else changes.where("is_add"), times, batch_id)
+    def labeled(milestones: DataFrame) -> DataFrame:
+        return milestones.withColumn("status", orders.status(timeout_s)).select("*", _label())
 
-    updates = orders.order_status(run.events(source, ORDER), timeout_s)
-    run.each_batch("order_status", updates, deliver, mode="update")
+    def deliver(events: DataFrame, batch_id: int) -> None:
+        new = materialize(orders.milestones(events))
+        changes = as_adds(labeled(new))
+        if batch_id > 0:
+            before = materialize(when_due.standing(new, batch_id))
+            earliest = [F.min(name).alias(name) for name in ("create_ts", "pay_ts")]
+            merged = before.select(new.columns).union(new).groupBy("order_id").agg(*earliest)
+            changes = changelog(before, labeled(merged))
+        when_due.apply(changes, new.select(F.greatest("create_ts", "pay_ts").alias("ts")), batch_id)
+
+    run.each_batch("order_status", run.events(source, ORDER), deliver)
     return table
 
 
@@ -78,7 +83,7 @@ def merge_order_status(
     ``previous_status`` is an order's status by the archive alone.
     """
     run.pin("merge_order_status", timeout_s=timeout_s)
-    table = run.upsert_table("order_status", f"{_STATUS}, previous_status STRING", ["order_id"])
+    table = run.upsert_table("order_status", f"{_STATUS}, previous_status STRING", **_BY_ORDER)
 
     def merge(events: DataFrame, batch_id: int) -> None:
         earliest = {name: F.least(name, f"stored.{name}") for name in ("create_ts", "pay_ts")}
@@ -104,7 +109,7 @@ def order_verdicts_live(
     when the landed files have been processed expires too.
     """
     run.pin("order_verdicts_live", timeout_s=timeout_s)
-    # Micro-batch n issues its verdicts as batch 2n + 1, and an end of input after it as 2n + 2.
+    # Step n issues its verdicts as batch 2n + 1, and an end of input after it as 2n + 2.
     schema = "order_id BIGINT, status STRING, create_seq BIGINT, pay_seq BIGINT, label STRING"
     verdicts = run.append_table("verdicts", schema, label="label")
     waiting = run.carry_over(
@@ -118,8 +123,7 @@ def order_verdicts_live(
         has_expired = verdicts.complete(2 * batch_id + 2)
         return waiting.empty() if has_expired else waiting.read_batch(batch_id)
 
-    def decide(batch: DataFrame, batch_id: int) -> None:
-        arrivals = in_arrival_order(run, batch, batch_id)
+    def decide(arrivals: Arrivals, batch_id: int) -> None:
         events = orders.waiting_events(arrivals.clocked(), timeout_s)
         events = materialize(left_waiting_by(batch_id - 1).unionByName(events))
         waits = materialize(spans(events, "order_id", longest_wait=micros(timeout_s)))
@@ -127,13 +131,15 @@ def order_verdicts_live(
         issue(waits.where(~goes_on), 2 * batch_id + 1)
         waiting.append(waits.where(goes_on), batch_id)
 
-    stream = run.stream(source, SCHEMAS["order_events"]).where(known("order_id", "ts"))
-    run.each_batch("verdicts", stream.drop("tx_id"), decide)
-    if end_of_input:
-        run.wait()
+    def expire() -> None:
         if batch_ids := waiting.batch_ids():
             unmet = {"closed": F.lit(False), "last_seq": F.lit(None), "last_deadline": F.lit(None)}
             issue(left_waiting_by(max(batch_ids)).withColumns(unmet), 2 * max(batch_ids) + 2)
+
+    is_usable = "order_id IS NOT NULL AND ts IS NOT NULL"
+    follow_table(run, "verdicts", source, SCHEMAS["order_events"], decide, is_usable)
+    if end_of_input:
+        run.at_end_of_input(expire)
     return verdicts
 
 

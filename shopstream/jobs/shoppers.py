@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from shopstream.analytics import shoppers
 from shopstream.analytics.orders import PAY_TIMEOUT_S
 from shopstream.analytics.shoppers import EVENT_IDENTITY, SESSION_GAP_S
+from shopstream.functions.ranges import in_ranges
 from shopstream.operators.changes import changelog
 from shopstream.operators.sessions import merge_stretches
 from shopstream.plans.lineage import materialize
+from shopstream.plans.skew import Lookup
 from shopstream.sinks.tables import END_OF_TIME, AppendTable, UpsertTable
 from shopstream.sources.archive import SCHEMAS
-from shopstream.streaming.history import current_rows, not_yet_stored, touched_periods
+from shopstream.streaming.clock import Arrivals, follow_table
+from shopstream.streaming.history import not_yet_stored, touched_periods
 from shopstream.streaming.revisions import Detector, keep_revised
 from shopstream.streaming.runner import Runner
 
@@ -25,11 +28,11 @@ def deduplicate(run: Runner, source: str) -> AppendTable:
     run.pin("deduplicate")
     table = run.append_table("events", _BEHAVIOR, time="ts")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        firsts = shoppers.first_copies(batch)
-        table.append(not_yet_stored(table, firsts, EVENT_IDENTITY, batch_id), batch_id)
+    def store(arrivals: Arrivals, step_id: int) -> None:
+        firsts = shoppers.first_copies(arrivals.rows)
+        table.append(not_yet_stored(table, firsts, EVENT_IDENTITY, step_id), step_id)
 
-    run.each_batch("events", run.stream(source, _BEHAVIOR), store)
+    follow_table(run, "events", source, _BEHAVIOR, store)
     return table
 
 
@@ -49,10 +52,12 @@ def visitor_sessions(run: Runner, source: str, *, gap_s: int = SESSION_GAP_S) ->
         before = table.read(batch_id, periods=[])
         if batch_id > 0:
             new = materialize(new)
-            # A visit can be of any length, so only those that ended too early are out of reach.
-            starts = touched_periods(new, F.unix_seconds("start_ts"), gap_s)
-            periods = [(first, END_OF_TIME) for first, _ in starts]
-            before = materialize(current_rows(table, new, ["user_id"], batch_id, periods))
+            # A visit can be of any length, so the scan goes by its start as well as by its end.
+            near = touched_periods(new, F.unix_seconds("start_ts"), 2 * gap_s)
+            visits = table.changes.history(batch_id, [(first, END_OF_TIME) for first, _ in near])
+            visits = visits.where(in_ranges("start_ts", near, is_time=True, until="end_ts"))
+            users = Lookup(new.select("user_id").distinct(), ["user_id"])
+            before = materialize(table.current(users.join(visits, "left_semi")))
         after = merge_stretches(before.unionByName(new), ["user_id"], gap_s)
         table.apply(changelog(before, after), batch_id)
 

@@ -8,9 +8,10 @@ from shopstream.functions.filters import is_view, known
 from shopstream.functions.hashing import BITMAP_BITS, HASH_MULTIPLIER
 from shopstream.functions.time import DAY, HOUR, epoch_date
 from shopstream.operators import bloom
+from shopstream.operators.changes import as_adds
 from shopstream.operators.windows import tumbling_count
 from shopstream.plans.lineage import materialize
-from shopstream.sinks.tables import UpsertTable
+from shopstream.sinks.tables import END_OF_TIME, UpsertTable
 from shopstream.sources.archive import SCHEMAS
 from shopstream.sources.feeds import BEHAVIOR
 from shopstream.streaming.history import (
@@ -39,6 +40,29 @@ class VisitorLog:
         return self._seen.append(new, batch_id)
 
 
+class FirstDays:
+    """The day on which each user has been counted as new."""
+
+    def __init__(self, run: Runner):
+        schema = "user_id BIGINT, window_end BIGINT"
+        self._days = run.upsert_table("state/first_days", schema, ["user_id"], time="window_end")
+
+    def add(self, firsts: DataFrame, newcomers: DataFrame, batch_id: int) -> DataFrame:
+        """Return the changes for a batch's newcomers, and for users it shows to have come earlier.
+
+        ``firsts`` has the earliest day of each user in the batch. Only later days are read.
+        """
+        changes = as_adds(newcomers)
+        if batch_id > 0 and (earliest := firsts.agg(F.min("window_end")).first()[0]) is not None:
+            later = [(earliest + DAY, END_OF_TIME)]
+            counted = current_rows(self._days, firsts, ["user_id"], batch_id, later)
+            moved = counted.join(firsts.withColumnRenamed("window_end", "earlier"), "user_id")
+            moves = "stack(2, false, window_end, true, earlier) AS (is_add, window_end)"
+            moved = moved.where("earlier < window_end").selectExpr("user_id", moves)
+            changes = changes.unionByName(moved)
+        return self._days.apply(changes, batch_id)
+
+
 def page_views(run: Runner, source: str, *, size_s: int = HOUR) -> UpsertTable:
     """Keep ``page_views``: the site's views per period."""
     run.pin("page_views", size_s=size_s)
@@ -76,18 +100,23 @@ def unique_visitors_bitmap(
     run.pin("unique_visitors_bitmap", size_s=size_s, bits=bits, multiplier=multiplier)
     table = _visitors_table(run)
     schema = "window_end BIGINT, word BIGINT, bits BIGINT"
-    bitmaps = run.upsert_table("bitmaps", schema, [*_KEY, "word"], time="window_end")
-
-    def count(changed_words: DataFrame, batch_id: int) -> None:
-        words = bitmaps.upsert(changed_words, batch_id)
-        if batch_id > 0:
-            periods = touched_periods(words, F.col("window_end"))
-            words = current_rows(bitmaps, words, _KEY, batch_id + 1, periods)
-        table.upsert(traffic.count_bits(words), batch_id)
-
-    behavior = run.events(source, BEHAVIOR)
-    updates = traffic.visitor_bitmaps(behavior, size_s, bits, multiplier)
-    run.each_batch("bitmaps", updates, count, mode="update")
+    layout = {"time": "window_end", "sorted_by": "word"}
+    bitmaps = run.upsert_table("bitmaps", schema, [*_KEY, "word"], **layout)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        words = traffic.visitor_bitmaps(batch, size_s, bits, multiplier)
+        if batch_id == 0:
+            newly_set = bitmaps.upsert(words, batch_id)
+        else:
+            words = with_stored(bitmaps, words, batch_id).selectExpr(
+                *_KEY, "word", "zeroifnull(stored.bits) AS before", "bits & ~before AS bits"
+            )
+            newly_set = materialize(words.where("bits != 0"))
+            bitmaps.upsert(newly_set.withColumn("bits", F.expr("bits | before")), batch_id)
+        added = with_stored(table, traffic.count_bits(newly_set), batch_id)
+        table.upsert(added.select(*_KEY, plus_stored("uv")), batch_id)
+
+    run.each_batch("bitmaps", run.events(source, BEHAVIOR), count)
     return table
 
 
@@ -130,13 +159,14 @@ def new_visitors(run: Runner, source: str) -> UpsertTable:
     """From typed behavior files, keep ``daily_visitors``: exact visitors and how many were new.
 
     Everyone seen so far is kept in the Bloom filter ``seen``, at a few bytes each, so a load reads
-    no earlier days. A few new users per thousand may pass for returning ones. A user is new on
-    their earliest date in the first load that has them, so days should be loaded in order.
+    no earlier days. A few new users per thousand may pass for returning ones. If a late load shows
+    that a user came before the day on which they were counted, they move to that earlier day.
     """
     run.pin("new_visitors")
     schema = "visit_date DATE, uv BIGINT, new_visitors BIGINT"
     table = run.upsert_table("daily_visitors", schema, ["visit_date"])
     seen, visitors = run.append_table("seen", bloom.SCHEMA), VisitorLog(run)
+    first_days = FirstDays(run)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         visits = visitors.add(traffic.visits(batch, DAY), batch_id)
@@ -146,8 +176,9 @@ def new_visitors(run: Runner, source: str) -> UpsertTable:
         run.remember("known_users", batch_id, members)
         seen.append(bloom.build(newcomers, "user_id", bloom.words_for(members)), batch_id)
 
-        arrivals = traffic.count_visitors(newcomers).withColumnRenamed("uv", "new_visitors")
-        days = traffic.count_visitors(visits).join(arrivals, _KEY, "left").fillna(0)
+        gain = F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("new_visitors")
+        arrivals = first_days.add(firsts, newcomers, batch_id).groupBy(*_KEY).agg(gain)
+        days = traffic.count_visitors(visits).join(arrivals, _KEY, "full").fillna(0)
         days = days.withColumn("visit_date", epoch_date(F.col("window_end") - DAY))
         totals = ["visit_date", plus_stored("uv"), plus_stored("new_visitors")]
         table.upsert(with_stored(table, days, batch_id).select(*totals), batch_id)

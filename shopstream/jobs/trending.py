@@ -8,26 +8,21 @@ from shopstream.analytics.item_views_sql import View, rank_view, register_views,
 from shopstream.analytics.items import ITEM_WINDOWS, TOP_ITEMS
 from shopstream.analytics.pages import PAGE_PATIENCE, PAGE_WINDOWS, TOP_PAGES, Patience
 from shopstream.functions.time import MINUTE, period_end
-from shopstream.operators.changes import changelog, replay
+from shopstream.operators.changes import replay
 from shopstream.operators.ranking import leaderboard, rank_messages
-from shopstream.operators.windows import (
-    Sliding,
-    count_panes,
-    growing_counts,
-    merge_panes,
-    sliding_count,
-)
+from shopstream.operators.windows import Sliding, count_panes, growing_counts, merge_panes
 from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import AppendTable, UpsertTable
 from shopstream.sources.archive import SCHEMAS
 from shopstream.sources.feeds import ACCESS, BEHAVIOR
 from shopstream.sources.topic import BEHAVIOR_TOPIC
-from shopstream.streaming.clock import in_arrival_order
+from shopstream.streaming.clock import Arrivals, follow_feed, follow_table
 from shopstream.streaming.consumer import consume_events
 from shopstream.streaming.history import touched_periods
-from shopstream.streaming.panes import LiveRanking, PaneLog
+from shopstream.streaming.panes import LiveRanking, OpenPanes, PaneLog
 from shopstream.streaming.runner import Runner
 
+_ITEM, _URL = {"item_id": "BIGINT"}, {"url": "STRING"}
 _RANKED_ITEM = "window_end BIGINT, rank BIGINT, item_id BIGINT, cnt BIGINT"
 
 
@@ -46,12 +41,12 @@ def hot_items(
     invalid ones among them as ``message_rejects``.
     """
     run.pin("hot_items", topic=topic, windows=windows, n=n)
-    ranking = LiveRanking(run, "ranking", {"item_id": "BIGINT"}, windows, n)
+    log, ranking = PaneLog(run, _ITEM, windows), LiveRanking(run, "ranking", _ITEM, windows, n)
     boards = _leaderboards(run)
 
     def count(behavior: DataFrame, batch_id: int) -> None:
-        revised = ranking.add(items.view_panes(behavior, windows), batch_id)
-        boards.upsert(leaderboard(revised, "item_id"), batch_id)
+        new = log.store(items.view_panes(behavior, windows), batch_id)
+        boards.upsert(leaderboard(ranking.add(log, new, batch_id), "item_id"), batch_id)
 
     consume_events(run, source, topic, starting_offsets, BEHAVIOR, count)
     return ranking.table
@@ -74,7 +69,7 @@ def hot_item_messages(
     ``as_of`` and ``is_add`` gives the ranking of everything consumed.
     """
     run.pin("hot_item_messages", topic=topic, windows=windows, n=n)
-    log = PaneLog(run, {"item_id": "BIGINT"}, windows)
+    log = PaneLog(run, _ITEM, windows)
     schema = f"as_of BIGINT, is_add BOOLEAN, {_RANKED_ITEM}"
     sent = run.append_table("ranking_messages", schema, time="window_end")
 
@@ -101,31 +96,27 @@ def hot_items_sql(
 ) -> UpsertTable:
     """Load behavior files, expose them as SQL views and rank the items over one of those views.
 
-    Writes ``events`` and ``ranking``. A load ranks only the windows that it adds views to.
+    Writes ``events`` and ``ranking``. Later loads revise the ranking from stored counts, without
+    reading earlier events. ``shopstream sql`` opens the views over this output again.
     """
     run.pin("hot_items_sql", windows=windows, n=n)
     stream = run.events(source, BEHAVIOR)
     events = run.append_table("events", stream.schema, time="ts")
-    ranking = run.upsert_table("ranking", _RANKED_ITEM, ["window_end", "rank"], time="window_end")
-
-    def rank(behavior: DataFrame) -> DataFrame:
-        return rank_view(views_of(behavior, windows)[view], windows, n)
+    log, ranking = PaneLog(run, _ITEM, windows), LiveRanking(run, "ranking", _ITEM, windows, n)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        new = items.item_views(events.append(batch, batch_id))
+        loaded = events.append(batch, batch_id)
+        new = log.store(items.view_panes(loaded, windows), batch_id)
         register_views(events.read(batch_id + 1), windows)
         if batch_id == 0:
-            ranking.upsert(rank(new), batch_id)
-            return
-        periods = touched_periods(new, events.seconds, windows.size_s)
-        before, after = ranking.read(batch_id, periods), rank(events.read(batch_id + 1, periods))
-        touched = sliding_count(new, [], windows)
-        ranking.apply(changelog(before, after).join(touched, "window_end", "left_semi"), batch_id)
+            ranking.table.upsert(rank_view(views_of(loaded, windows)[view], windows, n), batch_id)
+        else:
+            ranking.add(log, new, batch_id)
 
     # The views must also be there if nothing new has landed.
     register_views(events.read(), windows)
     run.each_batch("events", stream, load)
-    return ranking
+    return ranking.table
 
 
 def hot_pages(
@@ -142,19 +133,20 @@ def hot_pages(
     for those that came too late for all their windows.
     """
     run.pin("hot_pages", windows=windows, patience=patience, n=n)
-    ranking, boards = LiveRanking(run, "ranking", {"url": "STRING"}, windows, n), _leaderboards(run)
+    ranking, boards = LiveRanking(run, "ranking", _URL, windows, n), _leaderboards(run)
+    panes = OpenPanes(run, _URL, windows, patience.total_s)
     late = run.append_table(
         "late_requests",
         "seq BIGINT, ip STRING, user_id STRING, url STRING, ts TIMESTAMP, watermark_ts TIMESTAMP",
     )
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        log = in_arrival_order(run, batch, batch_id).clocked()
-        late.append(pages.lost_requests(log, windows, patience), batch_id)
-        revised = ranking.add(pages.request_panes(log, windows, patience), batch_id)
-        boards.upsert(leaderboard(revised, "url"), batch_id)
+    def count(arrivals: Arrivals, step_id: int) -> None:
+        log = arrivals.clocked()
+        late.append(pages.lost_requests(log, windows, patience), step_id)
+        new = panes.store(pages.request_panes(log, windows, patience), step_id, arrivals.clock_after)
+        boards.upsert(leaderboard(ranking.add(panes, new, step_id), "url"), step_id)
 
-    run.each_batch("ranking", run.events(source, ACCESS), count)
+    follow_feed(run, "ranking", source, ACCESS, count)
     return ranking.table
 
 
@@ -171,7 +163,8 @@ def hot_page_revisions(
     Counts only grow, so a rank that has been corrected never returns to what was first published.
     """
     run.pin("hot_page_revisions", windows=windows, patience=patience, n=n)
-    keys = {"version": "STRING", "url": "STRING"}
+    keys = {"version": "STRING", **_URL}
+    panes = OpenPanes(run, keys, windows, patience.total_s)
     rankings = LiveRanking(run, "state/rankings", keys, windows, n)
     revisions = run.upsert_table(
         "revisions",
@@ -180,13 +173,12 @@ def hot_page_revisions(
         key=["window_end", "rank"],
     )
 
-    def revise(batch: DataFrame, batch_id: int) -> None:
-        log = in_arrival_order(run, batch, batch_id).clocked()
-        panes = pages.versioned_panes(pages.request_panes(log, windows, patience))
-        revisions.upsert(pages.rank_revisions(rankings.add(panes, batch_id)), batch_id)
+    def revise(arrivals: Arrivals, step_id: int) -> None:
+        counted = pages.request_panes(arrivals.clocked(), windows, patience)
+        new = panes.store(pages.versioned_panes(counted), step_id, arrivals.clock_after)
+        revisions.upsert(pages.rank_revisions(rankings.add(panes, new, step_id)), step_id)
 
-    requests = run.stream(source, SCHEMAS["access_log"]).drop("ip", "user_id")
-    run.each_batch("revisions", requests, revise)
+    follow_table(run, "revisions", source, SCHEMAS["access_log"], revise)
     return revisions
 
 
@@ -199,15 +191,16 @@ def page_counts(
     the requests that came within the allowed lateness.
     """
     run.pin("page_counts", windows=windows, patience=patience)
-    panes = PaneLog(run, {"url": "STRING"}, windows, measures=["on_time_cnt", "cnt"])
+    panes = OpenPanes(run, _URL, windows, patience.total_s, measures=["on_time_cnt", "cnt"])
     schema = "window_end BIGINT, url STRING, on_time_cnt BIGINT, cnt BIGINT"
     table = run.upsert_table("page_counts", schema, ["window_end", "url"])
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        log = in_arrival_order(run, batch, batch_id).clocked()
-        table.upsert(panes.add(pages.request_panes(log, windows, patience), batch_id), batch_id)
+    def count(arrivals: Arrivals, step_id: int) -> None:
+        counted = pages.request_panes(arrivals.clocked(), windows, patience)
+        new = panes.store(counted, step_id, arrivals.clock_after)
+        table.upsert(panes.totals(new, step_id), step_id)
 
-    run.each_batch("page_counts", run.events(source, ACCESS).drop("ip", "user_id"), count)
+    follow_feed(run, "page_counts", source, ACCESS, count)
     return table
 
 

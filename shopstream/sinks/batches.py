@@ -18,6 +18,8 @@ from shopstream.sinks.files import Files
 # The column that names the folders of a table filed by time.
 EPOCH_DAY = "epoch_day"
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": 2000}
+
 
 class Table:
     """A folder of Parquet files with a declared schema."""
@@ -44,7 +46,8 @@ class BatchTable(Table):
     """A table that takes one set of rows per batch.
 
     It has a folder for each value of the column ``label``, or else for each day of the column
-    ``time``, which is a timestamp or epoch seconds.
+    ``time``, which is a timestamp or epoch seconds. Its files are sorted by the integer column
+    ``sorted_by``, or else by time, in small pages, so that a scan can skip to the rows it needs.
     """
 
     def __init__(
@@ -54,12 +57,14 @@ class BatchTable(Table):
         schema: StructType | str,
         label: str | None = None,
         time: str | None = None,
+        sorted_by: str | None = None,
     ):
         if label and time:
             raise ValueError("a table is filed by a label or by time, not by both")
         super().__init__(spark, path, schema)
-        self.time = time
+        self.label, self.time, self.sorted_by = label, time, sorted_by
         self._partition = EPOCH_DAY if time else label
+        self._published: dict[int, list[str]] = {}
 
     @property
     def seconds(self) -> Column:
@@ -88,13 +93,17 @@ class BatchTable(Table):
     def complete(self, batch_id: int) -> bool:
         """Publish whatever a stop left unpublished of a batch, and tell if it was committed."""
         waiting = f"{self._committed(batch_id)}/rows"
-        if self._partition:
-            for folder in self._partitions(waiting):
-                self.files.move(folder, f"{self.path}/{folder.rpartition('/')[2]}/batch={batch_id}")
-        elif self.files.exists(waiting):
-            self.files.move(waiting, f"{self.path}/batch={batch_id}")
+        for folder in filter(self.files.exists, self._partitions(waiting)):
+            parent = f"{self.path}/{folder.rpartition('/')[2]}" if self._partition else self.path
+            self.files.move(folder, f"{parent}/batch={batch_id}")
+            self._published.setdefault(batch_id, []).append(f"{parent}/batch={batch_id}")
         return self.has(batch_id)
 
+    def discard(self, batch_id: int) -> None:
+        """Delete a batch that nothing can read again, if it was stored through this object."""
+        for path in (*self._published.pop(batch_id, []), self._committed(batch_id)):
+            self.files.discard(path)
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it does not exist."""
         return self._read_batches([batch_id], self._partitions(self.path)).drop("batch")
@@ -110,8 +119,11 @@ class BatchTable(Table):
         """Write to ``rows`` in a new hidden folder, and return that folder."""
         if self.time:
             rows = rows.withColumn(EPOCH_DAY, F.floor(self.seconds / DAY))
+        if order := self.sorted_by or self.time:
+            rows = rows.sortWithinPartitions(*filter(None, [self._partition, order]))
         draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{draft}/rows", partitionBy=self._partition)
+        writer = rows.write.options(**_SMALL_PAGES) if order else rows.write
+        writer.parquet(f"{draft}/rows", partitionBy=self._partition)
         return draft
 
     def _partitions(self, folder: str) -> list[str]:
@@ -129,3 +141,16 @@ class BatchTable(Table):
         schema = StructType(list(self.schema)).add("batch", LongType())
         reader = self.spark.read.schema(schema).option("basePath", base)
         return reader.parquet(*folders).select(schema.names)
+
+
+class CarryOver(BatchTable):
+    """The rows that each micro-batch hands to the next.
+
+    Only the newest batch can be replayed, so all but the last two are discarded.
+    """
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch unless it is there already, and return its stored rows."""
+        stored = super().append(rows, batch_id)
+        self.discard(batch_id - 2)
+        return stored

@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from functools import reduce
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopstream.functions.filters import any_of
+from shopstream.functions.ranges import Range, in_ranges
 from shopstream.functions.time import DAY
 from shopstream.operators.changes import as_adds
 from shopstream.sinks.batches import EPOCH_DAY, BatchTable
@@ -20,9 +21,8 @@ ARCHIVE_BATCH = -1
 BUNDLE_SIZES = (16, 256, 4096)
 
 # First and last epoch second of a stretch of time.
-Period = tuple[int, int]
+Period = Range
 END_OF_TIME = 2**43
-_MOST_PERIODS = 16
 
 # The file in which an ``UpsertTable`` states its schema and key.
 DESCRIPTION = "_table.json"
@@ -32,9 +32,16 @@ class AppendTable(BatchTable):
     """A growing table that a micro-batch can read as it was before, also when it is replayed.
 
     So that a long-running job does not read ever more small files, each run of batches is also
-    copied into one hidden *bundle*, and each run of bundles into a larger one.
+    copied into one hidden *bundle*, and each run of bundles into a larger one, which replaces them.
+    Consumers may follow a table's batches, so bundles replace those only if it ``is_state``.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, schema, is_state: bool = False, **layout: str
+    ):
+        super().__init__(spark, path, schema, **layout)
+        self._is_state = is_state
+
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is there already, and return its stored rows."""
         stored = super().append(rows, batch_id)
@@ -42,12 +49,15 @@ class AppendTable(BatchTable):
         if first < batch_id and not self.files.exists(self._bundle(batch_id)):
             merged = self._in_few_files(self.condense(self.history(batch_id + 1, since=first)))
             self.files.move(f"{self._draft(merged)}/rows", self._bundle(batch_id))
+        # A replay reads the table as it was before its batch. Some tables use only every other id.
+        for last in (batch_id - 1, batch_id - 2):
+            self._discard_replaced(last)
         return stored
 
     def read(self, before: int | None = None, periods: Sequence[Period] | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one.
 
-        With ``periods``, the rows whose ``time`` lies in them, and maybe others of the same days.
+        With ``periods``, the rows whose ``time`` lies in them, and maybe some between them.
         """
         return self.history(before, periods).drop("batch")
 
@@ -71,7 +81,7 @@ class AppendTable(BatchTable):
         rows = self._read_batches(batch_ids, self._touched(self.path, periods))
         if bundles:
             rows = rows.union(self._load(f"{self.path}/_bundles", bundles))
-        return rows.where(self._is_within(periods)) if periods else rows
+        return rows.where(in_ranges(self.time, periods, self._has_timestamps)) if periods else rows
 
     def condense(self, history: DataFrame) -> DataFrame:
         """What a bundle must keep of a part of the history."""
@@ -80,9 +90,20 @@ class AppendTable(BatchTable):
     def _bundle(self, last: int) -> str:
         return f"{self.path}/_bundles/last_batch={last}"
 
+    def _discard_replaced(self, last: int) -> None:
+        if (first := _first_in_bundle(last)) == last or not self.files.exists(self._bundle(last)):
+            return
+        for batch_id in range(first, last):
+            self.files.discard(self._bundle(batch_id))
+        if self._is_state:
+            # A bundle's last batch stays until the next bundle, to show how far the table has come.
+            is_bundled = self.files.exists(self._bundle(first - 1))
+            for batch_id in range(first - is_bundled, last):
+                self.discard(batch_id)
+
     def _in_few_files(self, rows: DataFrame) -> DataFrame:
-        if self.time:
-            return rows.repartitionByRange(self.time, F.hash(*rows.columns))
+        if order := list(filter(None, [self.time, self.sorted_by])):
+            return rows.repartitionByRange(*order, F.hash(*rows.columns))
         return rows.hint("rebalance")
 
     def _touched(self, folder: str, periods: Sequence[Period] | None) -> list[str]:
@@ -92,17 +113,6 @@ class AppendTable(BatchTable):
 
         return [part for part in self._partitions(folder) if periods is None or is_touched(part)]
 
-    def _is_within(self, periods: Sequence[Period]) -> Column:
-        """A condition by which the scan can skip most of a touched day."""
-        if len(periods) > _MOST_PERIODS:
-            periods = [(min(first for first, _ in periods), max(last for _, last in periods))]
-
-        def at(second: int) -> Column:
-            return F.timestamp_seconds(F.lit(second)) if self._has_timestamps else F.lit(second)
-
-        time = F.col(self.time)
-        return any_of((time >= at(first)) & (time < at(last + 1)) for first, last in periods)
-
 
 class ChangeLog(AppendTable):
     """Rows that replace (``is_add`` true) or retract (false) the row of their ``key``.
@@ -110,9 +120,9 @@ class ChangeLog(AppendTable):
     Its ``history`` may lack the changes that later ones have superseded; its batches never do.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], **layout: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: list[str], **layout):
         super().__init__(spark, path, f"is_add BOOLEAN, {schema}", **layout)
-        self._row_in_place = list(dict.fromkeys([*key, *layout.values()]))
+        self._row_in_place = list(dict.fromkeys(filter(None, [*key, self.label, self.time])))
 
     def condense(self, history: DataFrame) -> DataFrame:
         """The last change of each key under each label or time."""
@@ -134,7 +144,7 @@ class UpsertTable:
 
     @classmethod
     def create(
-        cls, spark: SparkSession, path: str, schema: str, key: Sequence[str], **layout: str
+        cls, spark: SparkSession, path: str, schema: str, key: Sequence[str], **layout
     ) -> Self:
         """Open a table, describing it first if it is new."""
         description = {"schema": schema, "key": list(key), "layout": layout}
@@ -156,6 +166,10 @@ class UpsertTable:
             return history.where("is_add").drop("is_add", "batch")
         return self.current(history)
 
+    def read_label(self, value: str) -> DataFrame:
+        """The current rows of one label, from that label's folder alone."""
+        return self.current(self.changes.history().where(F.col(self.changes.label) == value))
+
     def current(self, history: DataFrame) -> DataFrame:
         """The rows that stand at the end of a part of the history."""
         return _last_changes(history, self.key).where("is_add").drop("is_add", "batch")
@@ -189,9 +203,14 @@ class LabeledTable:
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job has written."""
-    if Files(spark, path).exists(f"{path}/{DESCRIPTION}"):
+    """The current rows of any table that a job has written, or of one of its labels' folders."""
+    files, (parent, _, folder) = Files(spark, path), path.rstrip("/").rpartition("/")
+    if files.exists(f"{path}/{DESCRIPTION}"):
         return UpsertTable(spark, path).read()
+    if files.exists(f"{parent}/{DESCRIPTION}"):
+        table, (column, _, value) = UpsertTable(spark, parent), folder.partition("=")
+        if column == table.changes.label:
+            return table.read_label(unquote(value))
     if (labeled := LabeledTable(spark, path)).labels():
         return labeled.read()
     return spark.read.parquet(path).drop(EPOCH_DAY)

@@ -1,46 +1,113 @@
-"""Arrival order and event-time progress in streams."""
+"""Streams whose result depends on the order of arrival.
 
+Spark takes files by modification time, which need not follow ``seq``, and rows may be scattered
+over them. So a micro-batch only finds all the files that are new. Their rows are then read straight
+from those files in *steps*: consecutive ranges of ``seq`` of a bounded size, each committed alone.
+"""
+
+import logging
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.operators.lateness import with_clock
 from shopstream.plans.lineage import materialize
-from shopstream.streaming.runner import Runner
+from shopstream.sources.archive import read_files, stream_files
+from shopstream.sources.feeds import Feed, parse, rejects
+from shopstream.streaming.runner import LINES, Runner, of_feed
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A micro-batch, and the greatest time seen before and after it in epoch microseconds."""
+    """The rows of a step, and the greatest time seen before and after it in epoch microseconds."""
 
     rows: DataFrame
     clock_before: int | None
     clock_after: int | None
 
     def clocked(self) -> DataFrame:
-        """The rows with their arrival ``clock``, which continues from earlier batches."""
+        """The rows with their arrival ``clock``, which continues from earlier steps."""
         before = F.timestamp_micros(F.lit(self.clock_before).cast("long"))
         return with_clock(self.rows).withColumn("clock", F.greatest("clock", before))
 
 
-def in_arrival_order(run: Runner, batch: DataFrame, batch_id: int) -> Arrivals:
-    """Take the next micro-batch of a job whose result depends on the order of arrival.
+# Called with the steps 0, 1, 2 and so on, and again with one that was interrupted.
+OrderedStep = Callable[[Arrivals, int], None]
+
+
+def follow_table(
+    run: Runner, name: str, source: str, schema: str, step: OrderedStep, where: str = "true"
+) -> None:
+    """Give ``step`` the rows of Parquet files that meet a condition, in the order of ``seq``.
 
-    Rows may come in any order within a batch, but the batches must follow ``seq``. Otherwise the
-    verdicts on earlier rows were wrong, and the job stops rather than go on from them.
+    Rows that land only after a greater ``seq`` has been processed count as arriving then.
     """
-    last_seq, clock = run.recall("arrivals", batch_id, default=[None, None])
-    batch = materialize(batch)
-    first_seq, new_last_seq, new_clock = batch.agg(
-        F.min("seq"),
-        F.greatest(F.max("seq"), F.lit(last_seq)),
-        F.greatest(F.max(F.unix_micros("ts")), F.lit(clock)),
-    ).first()
-    if None not in (first_seq, last_seq) and first_seq <= last_seq:
-        raise ValueError(
-            f"seq {first_seq} arrived after seq {last_seq}, but this job needs its files in seq "
-            "order. Run it into a new output without a limit on files per batch."
-        )
-    run.remember("arrivals", batch_id, [new_last_seq, new_clock])
-    return Arrivals(batch, clock, new_clock)
+    _Backlog(run, source, schema, F.expr(where), lambda rows: rows, step).follow(name)
+
+
+def follow_feed(run: Runner, name: str, source: str, feed: Feed, step: OrderedStep) -> None:
+    """The same for a feed's valid lines, parsed. The others go to ``<feed>_rejects``."""
+    table = run.lines_table(source, feed.name)
+    run.write(f"{feed.name}_rejects", rejects(of_feed(run.stream(table, LINES), feed.name), feed))
+
+    def parse_once(lines: DataFrame) -> DataFrame:
+        return materialize(parse(of_feed(lines, feed.name), feed, on_error="drop"))
+
+    _Backlog(run, table, LINES, F.col("feed") == feed.name, parse_once, step).follow(name)
+
+
+@dataclass(frozen=True)
+class _Backlog:
+    run: Runner
+    source: str
+    schema: str
+    is_wanted: Column
+    prepare: Callable[[DataFrame], DataFrame]
+    step: OrderedStep
+
+    def follow(self, name: str) -> None:
+        landed = stream_files(self.run.streams, self.source, self.schema).where(self.is_wanted)
+        self.run.each_batch(name, landed.select("seq", "_metadata.file_path"), self._work_off)
+
+    def _work_off(self, landed: DataFrame, batch_id: int) -> None:
+        if not self.run.remembers("steps", batch_id):
+            self.run.remember("steps", batch_id, self._plan(landed, batch_id))
+        plan = self.run.recall("steps", batch_id + 1, default=None)
+        steps = list(enumerate(pairwise(plan["cuts"]), plan["first_step"]))
+        done = [step_id for step_id, _ in steps if self.run.remembers("arrivals", step_id)]
+        if not (steps := [step for step in steps if step[0] > max(done, default=-1)]):
+            return
+        rows = read_files(self.run.spark, self.source, self.schema)
+        rows = rows.where(F.col("_metadata.file_path").isin(plan["files"]) & self.is_wanted)
+        for step_id, (after, last) in steps:
+            self._take(rows.where(F.col("seq").between(after + 1, last)), step_id, after, last)
+
+    def _plan(self, landed: DataFrame, batch_id: int) -> dict:
+        """The new files, and the ``seq`` before their first step and at the end of each."""
+        before = self.run.recall("steps", batch_id, default={"first_step": 0, "cuts": []})
+        by_file = landed.groupBy("file_path").agg(F.count("*"), F.min("seq"), F.max("seq"))
+        files, counts, firsts, lasts = list(zip(*by_file.collect())) or [()] * 4
+        steps = math.ceil(sum(counts) / self.run.rows_per_step)
+        if self.run.files_per_batch:
+            steps = max(steps, math.ceil(len(files) / self.run.files_per_batch))
+        cuts = {min(firsts) - 1, max(lasts)} if files else set()
+        if steps > 1:
+            shares = [step / steps for step in range(1, steps)]
+            cuts |= set(landed.agg(F.percentile_approx("seq", shares, 100 * steps)).first()[0])
+        first_step = before["first_step"] + len(before["cuts"][1:])
+        return {"first_step": first_step, "cuts": sorted(cuts), "files": files}
+
+    def _take(self, raw: DataFrame, step_id: int, after: int, last: int) -> None:
+        reached, clock = self.run.recall("arrivals", step_id, default=[after, None])
+        if after < reached:
+            log.warning("seq %d landed after seq %d, and counts as arriving now", after + 1, reached)
+        rows = self.prepare(raw)
+        new_clock = rows.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(clock))).first()[0]
+        self.step(Arrivals(rows, clock, new_clock), step_id)
+        self.run.remember("arrivals", step_id, [max(reached, last), new_clock])

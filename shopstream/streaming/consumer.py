@@ -50,7 +50,7 @@ def consume_events(
 
 def _subscribe(run: Runner, source: str, topic: str, starting_offsets: str) -> DataFrame:
     if topics.is_kafka(source):
-        return topics.stream_kafka(run.spark, source, topic, starting_offsets)
+        return topics.stream_kafka(run.streams, source, topic, starting_offsets)
 
     # As with a broker, the starting offsets are settled by the first run.
     path, offsets = run.state_path("starting_offsets.json"), {}

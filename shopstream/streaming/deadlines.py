@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import UpsertTable
+from shopstream.streaming.history import current_rows
 from shopstream.streaming.runner import Runner
 
 
@@ -13,36 +14,68 @@ class WhenDue:
 
     Without this, a continuous job would report every fresh order as timed out, only to retract
     that when it is paid. A run that ends with its input holds nothing back, and releases what an
-    earlier run held. Rows for which ``due`` is null are never held.
+    earlier run held, even if nothing new has landed. A row is never held if ``due`` is null or if
+    it replaces a published one.
+
+    Micro-batch n is batch 2n + 1 of the table, and a release after it is batch 2n + 2.
     """
 
     def __init__(self, run: Runner, name: str, table: UpsertTable, due: Column):
         self._held = run.carry_over(f"{name}_not_due", table.changes.schema)
-        self._table, self._due, self._is_continuous = table, due, run.is_continuous
+        self._run, self._clock, self._table, self._due = run, f"{name}_clock", table, due
+        run.at_end_of_input(self._release)
 
     def apply(self, changes: DataFrame, events: DataFrame, batch_id: int) -> None:
-        """Take the changes of a micro-batch, whose time is the greatest ``ts`` of ``events``."""
-        if self._held.has(batch_id - 1):
-            changes = self._with_held(changes, self._held.read_batch(batch_id - 1))
+        """Take the changes of a micro-batch. The time is the greatest ``ts`` of all ``events``."""
+        now = self._advance_clock(events, batch_id)
         # A replayed batch does as it did before, even if this run is of the other kind.
-        is_published = self._table.changes.has(batch_id)
-        if self._held.has(batch_id) or (self._is_continuous and not is_published):
-            now = F.timestamp_micros(F.lit(events.agg(F.max(F.unix_micros("ts"))).first()[0]))
-            is_early = F.col("is_add") & self._due.isNotNull() & ~(self._due < now).eqNullSafe(True)
+        is_published = self._table.changes.has(2 * batch_id + 1)
+        holds = self._held.has(batch_id) or (self._run.is_continuous and not is_published)
+        if holds or self._is_holding(batch_id - 1):
+            changes = self._with_held(changes, self._held_after(batch_id - 1))
+        if holds:
+            is_due = self._due.isNull() | (self._due < now).eqNullSafe(True)
+            is_early = F.col("is_add") & ~is_due & ~F.col("_replaces")
             changes = materialize(changes)
             self._held.append(changes.where(is_early), batch_id)
             changes = changes.where(~is_early)
-        self._table.apply(changes, batch_id)
+        self._table.apply(changes, 2 * batch_id + 1)
+
+    def standing(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The rows, published or held, that the keys of ``rows`` had before this micro-batch."""
+        key = self._table.key
+        held = self._held_after(batch_id - 1).drop("is_add").join(rows, key, "left_semi")
+        return current_rows(self._table, rows, key, 2 * batch_id + 1, None).unionByName(held)
+
+    def _advance_clock(self, events: DataFrame, batch_id: int) -> Column:
+        before = self._run.recall(self._clock, batch_id, default=None)
+        now = events.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(before))).first()[0]
+        self._run.remember(self._clock, batch_id, now)
+        return F.timestamp_micros(F.lit(now).cast("long"))
+
+    def _is_holding(self, batch_id: int) -> bool:
+        return self._held.has(batch_id) and not self._table.changes.complete(2 * batch_id + 2)
+
+    def _held_after(self, batch_id: int) -> DataFrame:
+        return self._held.read_batch(batch_id) if self._is_holding(batch_id) else self._held.empty()
+
+    def _release(self) -> None:
+        last = max(self._held.batch_ids(), default=-1)
+        if self._is_holding(last) and not self._table.changes.has(2 * last + 3):
+            self._table.apply(self._held.read_batch(last), 2 * last + 2)
 
     def _with_held(self, changes: DataFrame, held: DataFrame) -> DataFrame:
         """A change to a held row replaces it, and what was never published needs no retraction."""
         is_held, same_key = F.col("_held"), Window.partitionBy(*self._table.key)
         is_untouched, was_held = F.every(is_held).over(same_key), F.some(is_held).over(same_key)
-        is_kept = F.when(is_held, is_untouched).otherwise(F.col("is_add") | ~was_held)
+        marks = {
+            "_kept": F.when(is_held, is_untouched).otherwise(F.col("is_add") | ~was_held),
+            "_replaces": ~F.every("is_add").over(same_key) & ~was_held,
+        }
         return (
             held.withColumn("_held", F.lit(True))
             .unionByName(changes.withColumn("_held", F.lit(False)))
-            .withColumn("_kept", is_kept)
+            .withColumns(marks)
             .where("_kept")
-            .select(held.columns)
+            .select(*held.columns, "_replaces")
         )

@@ -1,7 +1,8 @@
 """Look up, from inside a micro-batch, what earlier batches stored.
 
 These jobs count a row however late it comes, so their state cannot be evicted behind a watermark.
-It lives in Parquet tables with a folder per day, and a batch reads only the periods it touches.
+It lives in Parquet tables that are sorted by time or by key, and a batch reads only the stretches
+that it touches.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.functions.time import DAY, floor_to
+from shopstream.functions.ranges import covering, in_ranges, touched_ranges
+from shopstream.functions.time import MINUTE
 from shopstream.operators.joins import near
 from shopstream.plans.lineage import materialize
 from shopstream.plans.settings import BROADCAST_BYTES, setting
@@ -17,12 +19,13 @@ from shopstream.plans.skew import Lookup
 from shopstream.sinks.tables import AppendTable, Period, UpsertTable
 
 _BYTES_PER_HASH = 32
+_KEYS_PER_CELL = 256
 
 
 def touched_periods(rows: DataFrame, seconds: Column, reach_s: int = 0) -> list[Period]:
-    """For each day with rows, the time from its first row to its last, widened by ``reach_s``."""
-    days = rows.groupBy(floor_to(seconds, DAY)).agg(F.min(seconds), F.max(seconds))
-    return [(first - reach_s, last + reach_s) for _, first, last in days.collect()]
+    """A few periods that cover the minutes with rows, widened by ``reach_s``."""
+    minutes = touched_ranges(rows, seconds, MINUTE)
+    return covering((first - reach_s, last + reach_s) for first, last in minutes)
 
 
 def stored_near(
@@ -43,7 +46,7 @@ def not_yet_stored(
         return rows
     rows = materialize(rows)
     stored = table.read(batch_id, touched_periods(rows, table.seconds))
-    seen = _narrowed(stored, rows, identity).select(F.struct(*identity).alias("_seen"))
+    seen = narrowed(stored, rows, identity).select(F.struct(*identity).alias("_seen"))
     return rows.join(seen, F.struct(*identity) == F.col("_seen"), "left_anti")
 
 
@@ -56,7 +59,7 @@ def current_rows(
 ) -> DataFrame:
     """What the table held before this batch for the ``keys`` of some rows."""
     wanted = Lookup(rows.select(*keys).distinct(), keys)
-    return table.current(wanted.join(table.changes.history(batch_id, periods), "left_semi"))
+    return table.current(wanted.join(_history_for(table, rows, batch_id, periods), "left_semi"))
 
 
 def with_stored(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -64,7 +67,8 @@ def with_stored(table: UpsertTable, rows: DataFrame, batch_id: int) -> DataFrame
     if table.changes.has(batch_id - 1):
         rows = materialize(rows)
         periods = touched_periods(rows, table.changes.seconds) if table.changes.time else None
-        stored = table.current(_narrowed(table.changes.history(batch_id, periods), rows, table.key))
+        history = _history_for(table, rows, batch_id, periods)
+        stored = table.current(narrowed(history, rows, table.key))
     else:
         stored = table.read(batch_id)
     return rows.join(stored.select(*table.key, F.struct("*").alias("stored")), table.key, "left")
@@ -75,9 +79,19 @@ def plus_stored(name: str) -> Column:
     return (F.col(name) + F.zeroifnull(f"stored.{name}")).alias(name)
 
 
-def _narrowed(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spare the shuffle most stored rows with other keys, if the batch is small enough to send."""
     if rows.count() * _BYTES_PER_HASH > setting(rows.sparkSession, BROADCAST_BYTES):
         return stored
     wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
     return stored.join(wanted, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def _history_for(
+    table: UpsertTable, rows: DataFrame, batch_id: int, periods: Sequence[Period] | None
+) -> DataFrame:
+    """The earlier changes in some periods, without the stretches of keys that the rows lack."""
+    history, key = table.changes.history(batch_id, periods), table.changes.sorted_by
+    if key is None:
+        return history
+    return history.where(in_ranges(key, touched_ranges(rows, F.col(key), _KEYS_PER_CELL)))

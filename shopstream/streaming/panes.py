@@ -5,12 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopstream.functions.time import micros
 from shopstream.operators.changes import changelog
 from shopstream.operators.ranking import top_n
 from shopstream.operators.shortlist import top_of_many
 from shopstream.operators.windows import Sliding, merge_panes, window_totals
 from shopstream.plans.lineage import materialize
-from shopstream.streaming.history import current_rows, stored_near, touched_periods
+from shopstream.streaming.history import narrowed, stored_near, touched_periods
 from shopstream.streaming.runner import Runner
 
 
@@ -28,8 +29,7 @@ class PaneLog:
         windows: Sliding,
         measures: Sequence[str] = ("cnt",),
     ):
-        schema = _ddl({**keys, **dict.fromkeys(["first_end", "last_end", *measures], "BIGINT")})
-        self._table = run.append_table("state/panes", schema, time="last_end")
+        self._table = run.append_table("state/panes", _panes_ddl(keys, measures), time="last_end")
         self._keys, self._windows = list(keys), windows
 
     def store(self, panes: DataFrame, batch_id: int) -> DataFrame:
@@ -41,12 +41,41 @@ class PaneLog:
         near = stored_near(self._table, panes, self._keys, self._windows.size_s, batch_id)
         return merge_panes(near, self._keys)
 
-    def add(self, panes: DataFrame, batch_id: int) -> DataFrame:
-        """Keep the panes, and return the totals, even if now zero, of their windows and keys."""
-        new = self.store(panes, batch_id).withColumn("_new", F.lit(1))
-        old = self.earlier(new, batch_id).withColumn("_new", F.lit(0))
-        totals = window_totals(old.unionByName(new), self._keys, self._windows)
-        return totals.where("_new > 0").drop("_new")
+    def totals(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The totals, even if now zero, of the windows and keys of what ``store`` returned."""
+        return _touched_totals(self.earlier(new, batch_id), new, self._keys, self._windows)
+
+
+class OpenPanes:
+    """Like ``PaneLog``, for windows that close for good when the clock is ``grace_s`` past them.
+
+    Only the panes of open windows are handed from step to step, so state does not grow with time.
+    """
+
+    def __init__(
+        self,
+        run: Runner,
+        keys: Mapping[str, str],
+        windows: Sliding,
+        grace_s: float,
+        measures: Sequence[str] = ("cnt",),
+    ):
+        self._open = run.carry_over("panes", _panes_ddl(keys, measures))
+        self._keys, self._windows, self._grace_s = list(keys), windows, grace_s
+
+    def store(self, panes: DataFrame, step_id: int, clock: int | None) -> DataFrame:
+        """Keep a step's panes, forget those that its ``clock`` closes, and return the new ones."""
+        new = materialize(panes.select(self._open.schema.names))
+        both = self._open.read_batch(step_id - 1).union(new)
+        if clock is not None:
+            both = both.where(F.col("last_end") > (clock - micros(self._grace_s)) // micros(1))
+        self._open.append(merge_panes(both, self._keys), step_id)
+        return new
+
+    def totals(self, new: DataFrame, step_id: int) -> DataFrame:
+        """The totals of the windows and keys of what ``store`` returned."""
+        old = narrowed(self._open.read_batch(step_id - 1), new, self._keys)
+        return _touched_totals(old, new, self._keys, self._windows)
 
 
 class LiveRanking:
@@ -62,19 +91,17 @@ class LiveRanking:
         schema = _ddl({"window_end": "BIGINT", "rank": "BIGINT", **keys, "cnt": "BIGINT"})
         key = ["window_end", *self._groups, "rank"]
         self.table = run.upsert_table(name, schema, key, time="window_end")
-        self._panes, self._windows, self._n = PaneLog(run, keys, windows), windows, n
+        self._windows, self._n = windows, n
 
-    def add(self, panes: DataFrame, batch_id: int) -> DataFrame:
-        """Count a micro-batch's panes in; return all ranks of the windows whose ranking changed."""
+    def add(self, panes: PaneLog | OpenPanes, new: DataFrame, batch_id: int) -> DataFrame:
+        """Count in the panes just stored; return all ranks of the windows whose ranking changed."""
         if batch_id == 0:
-            new = self._panes.store(panes, batch_id)
             ranking = top_of_many(new, self._entry, self._windows, self._n, self._groups)
             return self.table.upsert(ranking, batch_id)
 
         board = ["window_end", *self._groups]
-        raised = materialize(top_n(self._panes.add(panes, batch_id), board, self._entry, self._n))
-        periods = touched_periods(raised, F.col("window_end"))
-        before = materialize(current_rows(self.table, raised, ["window_end"], batch_id, periods))
+        raised = materialize(top_n(panes.totals(new, batch_id), board, self._entry, self._n))
+        before = self.table.read(batch_id, touched_periods(raised, F.col("window_end")))
         counts = before.unionByName(raised).groupBy(*board, self._entry)
         after = top_n(counts.agg(F.max("cnt").alias("cnt")), board, self._entry, self._n)
         after = materialize(after)
@@ -82,5 +109,16 @@ class LiveRanking:
         return after.join(changes, "window_end", "left_semi")
 
 
+def _touched_totals(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], windows: Sliding
+) -> DataFrame:
+    panes = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    return window_totals(panes, keys, windows).where("_new > 0").drop("_new")
+
+
+def _panes_ddl(keys: Mapping[str, str], measures: Sequence[str]) -> str:
+    return _ddl({**keys, **dict.fromkeys(["first_end", "last_end", *measures], "BIGINT")})
+
+
 def _ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

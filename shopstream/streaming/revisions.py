@@ -30,32 +30,28 @@ class Detector:
 
 
 def keep_revised(
-    run: Runner,
-    name: str,
-    events: DataFrame,
-    detector: Detector,
-    results: UpsertTable,
-    admit: Callable[[DataFrame, int], DataFrame] | None = None,
+    run: Runner, name: str, events: DataFrame, detector: Detector, results: UpsertTable
 ) -> None:
-    """Keep ``results`` equal to what is detected in all events so far, or in those ``admit`` keeps.
+    """Keep ``results`` equal to what is detected in all events so far.
 
     The detector is run on the stored events around the new ones, with and without the new ones, and
     the difference is applied. A late event can thus add results and retract them. Whatever the
     detector makes of the edges of that extract is the same in both runs, and cancels out.
     """
     history = run.append_table(f"state/{name}", events.schema, time="ts")
+    when_due = None if detector.due is None else WhenDue(run, name, results, detector.due)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new = history.append(admit(batch, batch_id) if admit else batch, batch_id)
+        new = history.append(batch, batch_id)
         if batch_id == 0:
             changes = as_adds(detector.detect(new))
         else:
             reach_s = math.ceil(2 * detector.reach_s)
             old = materialize(stored_near(history, new, detector.keys, reach_s, batch_id))
             changes = changelog(detector.detect(old), detector.detect(old.unionByName(new)))
-        if detector.due is None:
+        if when_due is None:
             results.apply(changes, batch_id)
         else:
-            WhenDue(run, name, results, detector.due).apply(changes, new, batch_id)
+            when_due.apply(changes, new, batch_id)
 
     run.each_batch(name, events.where(known(*detector.keys, "ts")), revise)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from shopstream.sinks.batches import BatchTable, Table
+from shopstream.plans.settings import copy_of
+from shopstream.sinks.batches import CarryOver, Table
 from shopstream.sinks.files import Files
 from shopstream.sinks.tables import AppendTable, UpsertTable
 from shopstream.sources.archive import stream_files
@@ -23,7 +24,12 @@ log = logging.getLogger(__name__)
 Step = Callable[[DataFrame, int], Any]
 
 # Partition columns come last, where Spark puts them once a watched folder has partitions.
-_LINES = "seq BIGINT, line STRING, feed STRING, batch BIGINT"
+LINES = "seq BIGINT, line STRING, feed STRING, batch BIGINT"
+
+ROWS_PER_STEP = 500_000_000
+
+# Raised whenever stored state changes its meaning, so that no job resumes from an older kind.
+_LAYOUT_VERSION = 2
 
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
 # Keeps streaming state off the heap, unless the session has made its own choice.
@@ -41,7 +47,8 @@ class Runner:
     Use it as a context manager. Leaving the block waits until everything that has landed is
     processed or, with ``trigger_s``, keeps polling at that interval. Running a job again with the
     same ``output`` resumes it. ``text_input`` says that log lines come as plain-text files rather
-    than as a Parquet table of ``seq``, ``feed`` and ``line``.
+    than as a Parquet table of ``seq``, ``feed`` and ``line``. Jobs that follow the order of arrival
+    commit after about ``rows_per_step`` rows; see ``streaming.clock``.
     """
 
     def __init__(
@@ -51,15 +58,20 @@ class Runner:
         *,
         trigger_s: int | None = None,
         files_per_batch: int | None = None,
+        rows_per_step: int = ROWS_PER_STEP,
         text_input: bool = False,
     ):
         self.spark = spark
+        # Streams start from a session of their own, whose settings change from one to the next.
+        self.streams = copy_of(spark)
         self.output = output.rstrip("/")
         self.files = Files(spark, self.output)
         self.queries: list[StreamingQuery] = []
+        self.files_per_batch = files_per_batch
+        self.rows_per_step = rows_per_step
         self._trigger_s = trigger_s
-        self._files_per_batch = files_per_batch
         self._text_input = text_input
+        self._last_steps: list[Callable[[], None]] = []
 
     def __enter__(self) -> Self:
         return self
@@ -68,6 +80,8 @@ class Runner:
         try:
             if error is None:
                 self.wait()
+                for step in [] if self.is_continuous else self._last_steps:
+                    step()
         finally:
             self.stop()
 
@@ -81,15 +95,20 @@ class Runner:
         while not all([query.awaitTermination(1) for query in self.queries]):
             pass
 
+    def at_end_of_input(self, step: Callable[[], None]) -> None:
+        """Call ``step`` once a run without a trigger has processed all that has landed."""
+        self._last_steps.append(step)
+
     def stop(self) -> None:
         """Stop the queries that are still running. A later run resumes them."""
         for query in self.queries:
             if query.isActive:
+                self._last_steps.clear()
                 query.stop()
 
     def pin(self, job: str, **settings: Any) -> None:
         """Refuse to resume stored state under another job, or with settings that do not fit it."""
-        wanted = {"job": job, "text_input": self._text_input}
+        wanted = {"job": job, "layout": _LAYOUT_VERSION, "text_input": self._text_input}
         for name, value in settings.items():
             wanted[name] = asdict(value) if is_dataclass(value) else value
         pinned = self.files.keep_json(self.state_path("settings.json"), wanted)
@@ -102,16 +121,15 @@ class Runner:
 
     def stream(self, source: str, schema: str) -> DataFrame:
         """A stream over the Parquet files that land at ``source``."""
-        return stream_files(self.spark, source, schema, files_per_batch=self._files_per_batch)
+        return stream_files(self.streams, source, schema, files_per_batch=self.files_per_batch)
 
     def lines(self, source: str, feed: str | None = None) -> DataFrame:
         """A stream of ``seq``, ``feed`` and ``line``, for one feed or for all."""
-        if self._text_input:
-            lines = stream_files(self.spark, self.land(source, feed).path, _LINES)
-        else:
-            lines = self.stream(source, _LINES)
-        lines = lines.select("seq", "feed", "line")
-        return lines.where(lines["feed"] == feed) if feed else lines
+        return of_feed(self.stream(self.lines_table(source, feed), LINES), feed)
+
+    def lines_table(self, source: str, feed: str | None = None) -> str:
+        """The path of the Parquet table of ``LINES``: the source, or that where its text lands."""
+        return self.land(source, feed).path if self._text_input else source
 
     def land(self, source: str, feed: str | None = None) -> AppendTable:
         """Copy each new text file once into a table of lines, numbered in order of arrival."""
@@ -124,7 +142,7 @@ class Runner:
             added = landed.append(number_lines(text, feed, first_seq), batch_id).count()
             self.remember(name, batch_id, first_seq + added)
 
-        self.each_batch(name, stream_text(self.spark, source, feed, self._files_per_batch), number)
+        self.each_batch(name, stream_text(self.streams, source, feed, self.files_per_batch), number)
         if not self.is_continuous:
             self.wait()
         return landed
@@ -136,8 +154,13 @@ class Runner:
         return parse(lines, feed, on_error="drop")
 
     def remember(self, name: str, batch_id: int, value: Any) -> None:
-        """Store a small JSON value for the next micro-batch."""
+        """Store a small JSON value for the next micro-batch, and drop what no replay can need."""
         self.files.keep_json(self.state_path(f"{name}/{batch_id}.json"), value)
+        self.files.discard(self.state_path(f"{name}/{batch_id - 2}.json"))
+
+    def remembers(self, name: str, batch_id: int) -> bool:
+        """Whether this micro-batch has stored its value already."""
+        return self.files.exists(self.state_path(f"{name}/{batch_id}.json"))
 
     def recall(self, name: str, batch_id: int, default: Any) -> Any:
         """What the micro-batch before this one remembered."""
@@ -145,20 +168,20 @@ class Runner:
             return default
         return self.files.read_json(self.state_path(f"{name}/{batch_id - 1}.json"))
 
-    def carry_over(self, name: str, schema: StructType | str) -> BatchTable:
+    def carry_over(self, name: str, schema: StructType | str) -> CarryOver:
         """A table for the rows that each micro-batch hands to the next."""
-        return BatchTable(self.spark, self.state_path(name), schema)
+        return CarryOver(self.spark, self.state_path(name), schema)
 
     def append_table(self, name: str, schema: StructType | str, **layout: str) -> AppendTable:
-        """A table of this job that only grows. ``layout`` names its ``label`` or ``time``."""
-        return AppendTable(self.spark, f"{self.output}/{name}", schema, **layout)
+        """A table of this job that only grows. ``layout`` is that of a ``BatchTable``."""
+        return AppendTable(self.spark, f"{self.output}/{name}", schema, _is_state(name), **layout)
 
     def upsert_table(
         self, name: str, schema: str, key: Sequence[str], **layout: str
     ) -> UpsertTable:
         """A table of this job whose rows can be revised."""
         path = f"{self.output}/{name}"
-        return UpsertTable.create(self.spark, path, schema, key, **layout)
+        return UpsertTable.create(self.spark, path, schema, key, is_state=_is_state(name), **layout)
 
     def write(self, name: str, rows: DataFrame, path: str | None = None) -> Table:
         """Append a stream without state to a table, through Spark's exactly-once file sink."""
@@ -193,10 +216,20 @@ class Runner:
             settings = _SMALL_STATE
         else:
             settings = {key: self.spark.conf.get(key, value) for key, value in _LARGE_STATE.items()}
-        with _settings(self.spark, settings):
+        with _settings(self.streams, settings):
             self.queries.append(writer.queryName(f"{self.output}/{name}").start())
 
 
+def of_feed(lines: DataFrame, feed: str | None) -> DataFrame:
+    """The ``seq``, ``feed`` and ``line`` of one feed's lines, or of all."""
+    lines = lines.select("seq", "feed", "line")
+    return lines.where(lines["feed"] == feed) if feed else lines
+
+
+def _is_state(name: str) -> bool:
+    return name.startswith("state/")
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings for a moment; a query takes a copy of them when it starts."""

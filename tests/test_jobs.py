@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from shopstream.analytics import ads, pages
 from shopstream.analytics.ads import ClickCap
@@ -28,6 +27,7 @@ from shopstream.operators.windows import Sliding
 from shopstream.sinks.tables import read_output
 from shopstream.sources.archive import SCHEMAS, read_table, table_path
 from shopstream.sources.feeds import ACCESS, AD, parse
+from shopstream.sources.views import open_views
 from shopstream.streaming.runner import Runner
 from tests.support.expected import verify
 from tests.support.frames import arrow_table, tuples
@@ -114,6 +114,8 @@ def test_the_sql_job_leaves_views_that_rank_alike(spark, tmp_path):
     assert rankings == [[(300, 1, 5, 1), (600, 1, 5, 2), (900, 1, 5, 1)]] * 2
     assert session.sql("SELECT count(*) FROM item_events").first()[0] == 4
     assert session.sql("SELECT sum(cnt) FROM item_window_counts").first()[0] == 6
+    later = spark.newSession()
+    assert tuples(later.sql(open_views(later, str(tmp_path / "item_events")))) == rankings[0]
 
 
 def test_alerts_of_all_detectors_form_one_table_with_a_folder_per_label(spark, tmp_path, odd_dir):
@@ -145,6 +147,14 @@ def test_a_later_load_knows_the_visitors_of_earlier_ones(spark, tmp_path):
     assert verify("new_visitors_approx", days.read(), str(tmp_path)) == 3
 
 
+def test_a_late_load_moves_new_visitors_to_their_first_day(spark, tmp_path):
+    for load, time in enumerate([2 * DAY + 5, 2 * DAY - 5, 5]):
+        rows = [(100 * load + user, user, 1, 1, "pv", time) for user in range(10 - 3 * load)]
+        with Runner(spark, str(tmp_path / "out")) as run:
+            days = traffic.new_visitors(run, typed(tmp_path, "behavior_events", *rows))
+    assert [row[1:] for row in tuples(days.read())] == [(4, 4), (7, 3), (10, 3)]
+
+
 def test_a_job_leaves_the_settings_of_its_session_as_they_were(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "11")
@@ -182,7 +192,7 @@ def test_a_continuous_job_reports_a_timeout_only_once_it_is_due(spark, tmp_path)
         catch_up(run)
         run.stop()
     changes = tuples(outcomes.changes.history(), "batch", "is_add", "order_id", "status")
-    assert changes == [(1, True, 1, "paid"), (2, True, 2, "timeout")]
+    assert changes == [(3, True, 1, "paid"), (5, True, 2, "timeout")]
     assert labels(outcomes.path) == {"paid", "timeout"}
 
     land(tmp_path, "order", "2,pay,t2,1500")
@@ -201,8 +211,62 @@ def test_an_order_that_turns_out_paid_is_withdrawn_from_the_exceptions(spark, tm
         catch_up(run)
         run.stop()
     assert tuples(table.read(), "order_id", "status") == [(1, "paid"), (2, "timeout")]
-    exceptions = table.current(table.changes.history().where(F.col("label") == "exception"))
-    assert tuples(exceptions, "order_id") == [(2,)]
+    assert tuples(read_output(spark, f"{table.path}/label=exception"), "order_id") == [(2,)]
+
+
+def test_a_side_output_lacks_the_rows_that_were_withdrawn_from_it(spark, tmp_path):
+    for line in ("1,create,,1000", "1,pay,t1,1010"):
+        with Runner(spark, str(tmp_path / "out")) as run:
+            outcomes = orders.order_timeout(run, land(tmp_path, "order", line))
+    assert tuples(read_output(spark, f"{outcomes.path}/status=timeout")) == []
+    assert tuples(read_output(spark, f"{outcomes.path}/status=paid/")) == tuples(outcomes.read())
+
+
+def typed(folder: Path, table: str, *rows: tuple) -> str:
+    return deliver(str(folder), table, arrow_table(SCHEMAS[table], rows))
+
+
+# Each job that waits, with sources in which one row is still waiting.
+WAITING = {
+    orders.order_timeout: lambda folder: [land(folder, "order", "1,create,,1000")],
+    orders.order_status: lambda folder: [land(folder, "order", "1,create,,1000")],
+    payments.reconcile: lambda folder: [land(folder, "order", "1,pay,t1,1000")] * 2,
+    logins.login_fail_bursts: lambda folder: [land(folder, "login", "7,,fail,10", "7,,fail,11")],
+    shoppers.cart_timeout: lambda folder: [typed(folder, "behavior_events", (0, 1, 5, 1, "cart", 9))],
+    alerts.labeled_alerts: lambda folder: [
+        typed(folder, "ad_clicks"),
+        typed(folder, "logins"),
+        typed(folder, "order_events", (0, 1, "create", "", 1000)),
+    ],
+}
+
+
+@pytest.mark.parametrize("job", WAITING)
+def test_a_run_without_new_files_releases_what_a_continuous_one_held(spark, tmp_path, job):
+    output, sources = str(tmp_path / "out"), WAITING[job](tmp_path)
+    with Runner(spark, str(tmp_path / "plain")) as run:
+        plain = job(run, *sources)
+    with Runner(spark, output, trigger_s=1) as run:
+        table = job(run, *sources)
+        catch_up(run)
+        run.stop()
+    assert tuples(table.read()) == []
+    for _ in range(2):
+        with Runner(spark, output) as run:
+            job(run, *sources)
+        assert tuples(table.read()) == tuples(plain.read()) != []
+
+
+def test_a_batch_of_only_late_lines_hides_no_published_order(spark, tmp_path):
+    source = land(tmp_path, "order", "1,create,,1000", "2,create,,1000", "9,pay,t9,6000")
+    with Runner(spark, str(tmp_path / "out"), trigger_s=1) as run:
+        table = orders.order_status(run, source)
+        catch_up(run)
+        land(tmp_path, "order", "1,create,,1000", "2,create,,900", "3,create,,1000")
+        catch_up(run)
+        run.stop()
+    timeouts = table.read().where("status = 'timeout'")
+    assert tuples(timeouts, "order_id", "create_ts") == [(1, 1000), (2, 900), (3, 1000)]
 
 
 def test_a_continuous_reconciliation_waits_before_it_reports_a_leftover(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Jobs reach the same tables however their input is delivered, and wherever they are stopped."""
 
+import random
 from functools import cache
 from pathlib import Path
 
@@ -7,16 +8,18 @@ import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shopstream.jobs import orders, topics, trending
+from shopstream.functions.time import in_epoch_seconds
+from shopstream.jobs import logins, orders, topics, trending
 from shopstream.plans.lineage import fresh_folder
 from shopstream.queries import support
 from shopstream.queries.items import HOT_ITEMS_JOB_SQL
 from shopstream.sinks import tables
 from shopstream.sinks.files import Files
+from shopstream.sources.archive import SCHEMAS
 from shopstream.streaming.runner import Runner
 from tests.support import odd_tables
 from tests.support.expected import QUERIES, assert_same, connect, verify
-from tests.support.frames import tuples
+from tests.support.frames import arrow_table, tuples
 
 pytestmark = pytest.mark.concurrent
 
@@ -38,6 +41,7 @@ STREAMED = {
     "login_fail_streaks_job": ["feed_lines"],
     "marketing_by_channel_job": ["marketing_events"],
     "marketing_total_job": ["marketing_events"],
+    "new_visitors_approx": ["behavior_events"],
     "order_status_job": ["feed_lines"],
     "order_status_merge": ["feed_lines"],
     "order_timeout_job": ["feed_lines"],
@@ -51,9 +55,23 @@ STREAMED = {
     "unique_visitors_bitmap_job": ["feed_lines"],
     "unique_visitors_job": ["feed_lines"],
     "uv_sketch_rollup": ["behavior_events"],
+    "visitor_sessions_stream": ["behavior_events"],
+}
+
+# The queries whose jobs follow the order of arrival, each with its table.
+IN_ARRIVAL_ORDER = {
+    "ad_click_cap_live": "ad_clicks",
+    "behavior_dedup_stream": "behavior_events",
+    "hot_pages_job": "feed_lines",
+    "hot_pages_revision_stream": "access_log",
+    "login_fail_bursts_job": "feed_lines",
+    "login_fail_streaks_job": "feed_lines",
+    "order_status_live": "order_events",
+    "page_counts_job": "feed_lines",
 }
 
 _OUTPUT = "spark.test.output"
+_FILES_PER_BATCH = "spark.test.filesPerBatch"
 
 
 class Outage(Exception):
@@ -69,7 +87,7 @@ def inputs() -> dict[str, pa.Table]:
 def outages():
     """For each output folder, how many more batches its tables take before the storage fails.
 
-    Also makes queries resume in the folder that their session names, and tables bundle early.
+    Also makes queries take their folder and batch size from their session, and tables bundle early.
     """
     countdowns: dict[str, int] = {}
     move = Files.move
@@ -81,7 +99,11 @@ def outages():
             if countdowns[output] <= 0:
                 raise Outage("the storage is down")
 
+    def runner(spark, output: str) -> Runner:
+        return Runner(spark, output, files_per_batch=int(spark.conf.get(_FILES_PER_BATCH, "0")) or None)
+
     with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(support, "Runner", runner)
         patch.setattr(Files, "move", move_or_fail)
         patch.setattr(support, "fresh_folder", lambda spark: spark.conf.get(_OUTPUT))
         patch.setattr(tables, "BUNDLE_SIZES", (2,))
@@ -96,6 +118,45 @@ def forget_last_commits(output: str) -> None:
         (commits / f".{last}.crc").unlink()
 
 
+@pytest.mark.parametrize("job", [trending.hot_pages, logins.login_fail_streaks])
+def test_state_stays_flat_over_forty_steps(spark, tmp_path, job):
+    lines = []
+    for second in range(0, 40 * 300, 50):
+        time = f"01/01/1970:{second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}"
+        lines += [("access", f"::1 - - {time} +0000 GET /{second % 7}"), ("login", f"7,,fail,{second}")] * 3
+    rows = arrow_table(SCHEMAS["feed_lines"], [(seq, *line) for seq, line in enumerate(lines)])
+    source, stored = odd_tables.deliver(str(tmp_path), "feed_lines", rows), []
+
+    class Watched(Runner):
+        def remember(self, name, batch_id, value):
+            super().remember(name, batch_id, value)
+            stored.append(sum(path.stat().st_size for path in Path(self.output, "state").rglob("*")))
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    with Watched(session, str(tmp_path / "out"), rows_per_step=18) as run:
+        table = job(run, source)
+    assert len(stored) > 40 and max(stored[20:]) < 1.1 * max(stored[:10])
+    assert verify(f"{job.__name__}_job", in_epoch_seconds(table.read()), str(tmp_path)) > 0
+
+
+@pytest.mark.parametrize("name", IN_ARRIVAL_ORDER)
+def test_rows_scattered_over_files_are_taken_in_order_despite_an_outage(name, spark, outages):
+    session, data_dir, output = spark.newSession(), fresh_folder(spark), fresh_folder(spark)
+    session.conf.set(_OUTPUT, output)
+    session.conf.set(_FILES_PER_BATCH, "1")
+    rows = inputs()[IN_ARRIVAL_ORDER[name]]
+    for part in odd_tables.deliveries(rows.take(random.Random(0).sample(range(len(rows)), len(rows))), 3):
+        odd_tables.deliver(data_dir, IN_ARRIVAL_ORDER[name], part)
+
+    outages[output] = 3
+    with pytest.raises(StreamingQueryException, match="the storage is down"):
+        QUERIES[name](session, data_dir)
+    del outages[output]
+    assert verify(name, QUERIES[name](session, data_dir), data_dir) > 0
+    assert Path(output, "state/arrivals/2.json").exists()
+
+
 @pytest.mark.parametrize("name", STREAMED)
 def test_deliveries_an_outage_and_a_replay_change_nothing(name, spark, outages):
     session, data_dir, output = spark.newSession(), fresh_folder(spark), fresh_folder(spark)
@@ -196,13 +257,10 @@ def test_a_job_refuses_to_resume_with_other_settings(spark, tmp_path, empty_dir)
         orders.order_timeout(run, source, timeout_s=60)
 
 
-def test_a_job_that_follows_arrival_stops_at_files_out_of_order(spark, tmp_path):
-    def deliver_and_run(part) -> None:
-        source = odd_tables.deliver(str(tmp_path / "data"), "order_events", part)
+def test_a_row_that_lands_after_a_greater_seq_counts_as_arriving_then(spark, tmp_path):
+    for event in [(7, 1, "create", "", 1000), (3, 1, "pay", "t1", 1010)]:
+        rows = arrow_table(SCHEMAS["order_events"], [event])
+        source = odd_tables.deliver(str(tmp_path / "data"), "order_events", rows)
         with Runner(spark, str(tmp_path / "out")) as run:
-            orders.order_verdicts_live(run, source)
-
-    early, late = odd_tables.deliveries(inputs()["order_events"], 2)
-    deliver_and_run(late)
-    with pytest.raises(StreamingQueryException, match="needs its files in seq order"):
-        deliver_and_run(early)
+            verdicts = orders.order_verdicts_live(run, source)
+    assert tuples(verdicts.read()) == [(1, "paid", 7, 3, "paid")]

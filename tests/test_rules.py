@@ -2,13 +2,17 @@
 
 import pytest
 
-from shopstream.analytics import ads, items, logins, orders, pages, payments
+from shopstream.analytics import ads, items, logins, marketing, orders, pages, payments, shoppers
+from shopstream.analytics.feed_health import offset_audit
+from shopstream.analytics.item_views_sql import ranking_sql, register_views
 from shopstream.functions.filters import is_page_request, is_promotion
 from shopstream.functions.time import HOUR
 from shopstream.operators.lateness import with_clock
 from shopstream.operators.ranking import leaderboard
-from shopstream.sources.archive import SCHEMAS
-from tests.support.frames import events, tuples
+from shopstream.operators.sessions import merge_stretches
+from shopstream.operators.windows import Sliding
+from shopstream.sources.archive import SCHEMAS, read_table
+from tests.support.frames import events, frame, tuples
 
 pytestmark = pytest.mark.concurrent
 
@@ -113,3 +117,90 @@ def test_the_two_payment_rules_mirror_each_other(spark):
     reconciled = payments.reconcile(payments.ledger(pays, receipts)).where("status = 'matched'")
     assert tuples(joined, "order_id") == [(-3,), (3,), (4,), (5,)]
     assert tuples(reconciled, "order_id") == [(-5,), (-4,), (-3,), (3,)]
+
+
+@pytest.mark.parametrize("windows", [items.ITEM_WINDOWS, Sliding(700, 300), Sliding(100, 300)], ids=str)
+def test_the_public_statement_ranks_like_the_function(spark, odd_dir, windows):
+    session = spark.newSession()
+    behavior = read_table(session, odd_dir, "behavior_events")
+    register_views(behavior, windows)
+    wanted = tuples(items.hot_items(behavior, windows))
+    for view in ("item_events", "item_window_counts"):
+        assert tuples(session.sql(ranking_sql(view, windows))) == wanted != []
+
+
+def test_a_funnel_step_counts_only_after_the_one_before_it(harsh):
+    journeys = {1: "pv cart buy", 2: "cart pv buy", 3: "pv buy cart", 4: "cart buy"}
+    rows = [(user, 5, 1, step, 0) for user, steps in journeys.items() for step in steps.split()]
+    behavior = events(harsh, SCHEMAS["behavior_events"], rows)
+    assert tuples(shoppers.purchase_funnel(behavior)) == [(5, 3, 2, 1)]
+
+
+def test_a_device_stays_with_the_channel_of_its_first_click(spark):
+    steps = [("Click", "b", 2), ("Click", "a", 1), ("DOWNLOAD", "b", 3), ("UNINSTALL", "b", 4)]
+    campaign = events(spark, SCHEMAS["marketing_events"], [(1, *step) for step in steps])
+    assert tuples(marketing.campaign_funnel(campaign)) == [("a", 1, 1, 0, 0)]
+
+
+def test_an_install_goes_to_a_click_from_its_own_instant_back_to_an_hour_before(spark):
+    installs = [(1, "INSTALL", "store", time) for time in (99, 100, 100 + HOUR, 101 + HOUR)]
+    campaign = events(spark, SCHEMAS["marketing_events"], [*installs, (1, "Click", "mail", 100)])
+    found = tuples(marketing.attribute_installs(campaign), "install_seq", "click_channel")
+    assert found == [(0, None), (1, "mail"), (2, "mail"), (3, None)]
+
+
+def test_a_takeover_needs_three_failures_and_a_success_within_a_minute(spark):
+    tries = attempts(spark, [0, 1, 2, 100, 101, 200, 201, 202], successes=[62, 102, 263])
+    found = tuples(logins.takeovers(tries), "success_ts", "fail_count", "first_fail_ts")
+    assert found == [(62, 3, 0)]
+
+
+def test_a_receipt_settles_an_order_from_five_seconds_before_its_pay_to_three_after(spark):
+    gaps = {1: -6, 2: -5, 3: 3, 4: 4}
+    pays = [(order, "pay", f"t{order}", 100) for order in range(1, 6)] + [(6, "create", "", 100)]
+    issued = [(f"t{order}", "card", 100 + gap) for order, gap in gaps.items()]
+    sides = events(spark, SCHEMAS["order_events"], pays), events(spark, SCHEMAS["receipts"], issued)
+    found = [outcome for _, outcome in tuples(payments.settlement(*sides), "order_id", "settlement")]
+    off_time = "receipt_off_time"
+    assert found == [off_time, "confirmed", "confirmed", off_time, "no_receipt", "not_paid"]
+
+
+def test_an_order_is_open_from_its_create_until_just_before_its_pay_or_deadline(spark):
+    rows = [(1, "create", "", 60), (1, "pay", "t1", 180), (2, "create", "", 61)]
+    backlog = orders.open_backlog(events(spark, SCHEMAS["order_events"], rows), timeout_s=179)
+    assert tuples(backlog) == [(60, 1), (120, 2), (180, 1)]
+
+
+def test_wait_percentiles_are_waits_that_occurred_and_leave_out_early_pays(spark):
+    waits = {1: -1, 2: 10, 3: 20, 4: 899, 5: 900}
+    rows = [(order, "create", "", 100) for order in range(1, 7)]
+    rows += [(order, "pay", "t", 100 + wait) for order, wait in waits.items()]
+    stats = orders.payment_stats(events(spark, SCHEMAS["order_events"], rows))
+    assert tuples(stats) == [(HOUR, 6, 3, 1, 1, 1, 20, 900)]
+
+
+def test_a_pause_of_exactly_the_gap_does_not_end_a_visit(spark):
+    parts = shoppers.visit_stretches(views(spark, (5, 0), (5, 1800), (5, 3601)), gap_s=1800)
+    visits = tuples(merge_stretches(parts, ["user_id"], 1800), "start_ts", "end_ts", "event_count")
+    assert visits == [(0, 1800, 2), (3601, 3601, 1)]
+
+
+def test_the_audit_finds_gaps_within_and_across_words_of_64_offsets(spark):
+    messages = [(offset, 0, b"", 0) for offset in (60, 63, 63, 64, 200)]
+    audit = offset_audit(frame(spark, SCHEMAS["behavior_topic"], messages))
+    assert tuples(audit) == [(0, 60, 200, 4, 1, 137, 2, 135)]
+
+
+def test_heavy_hitters_hold_when_urls_overflow_the_sketch(spark):
+    url = "CASE WHEN id % 1000 < 11 THEN '/over' WHEN id % 1000 < 15 THEN '/under' ELSE '/' || id END"
+    log = spark.range(400_000).selectExpr(f"{url} AS url", "'GET' AS http_method", "timestamp(0) AS ts")
+    [(found, count, total)] = tuples(pages.heavy_hitters(log), "url", "cnt", "total")
+    assert (found, total) == ("/over", 400_000) and abs(count - 4400) <= 0.002 * total
+
+
+def test_delay_quantiles_hold_when_gaps_overflow_the_sketch(spark):
+    shared = "'t' || id AS tx_id", "id AS seq", "id AS order_id", "'card' AS pay_channel"
+    pays = spark.range(200_000).selectExpr(*shared, "timestamp(0) AS ts")
+    issued = spark.range(200_000).selectExpr(*shared, "timestamp(id * 7919 % 200000) AS ts")
+    found = tuples(payments.delay_quantiles(payments.ledger(pays, issued)), "pct", "gap_s")
+    assert len(found) == 5 and all(abs(gap - 2000 * percent) <= 40 for percent, gap in found)

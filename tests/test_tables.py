@@ -4,10 +4,12 @@ import random
 
 import pytest
 
-from shopstream.functions.time import DAY
+from shopstream.functions.ranges import covering
+from shopstream.functions.time import DAY, HOUR
 from shopstream.sinks import tables
 from shopstream.sinks.files import Files
 from shopstream.sinks.tables import ARCHIVE_BATCH, AppendTable, UpsertTable, read_output
+from shopstream.streaming.history import touched_periods, with_stored
 from tests.support.frames import frame, tuples
 
 ROWS = "name STRING, ts TIMESTAMP"
@@ -67,3 +69,57 @@ def test_bundles_hold_the_same_rows_in_fewer_files(spark, tmp_path, monkeypatch,
     # What is left to read is the archive, one bundle of nine batches, and the last batch.
     assert len(table.changes.history().inputFiles()) <= 3 * 2
     assert len(tuples(table.changes.read_batch(4))) >= 2
+
+
+def test_bundles_replace_the_batches_of_state_but_not_those_of_an_earlier_run(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "BUNDLE_SIZES", (2, 4))
+    for batch_id in range(9):
+        if batch_id < 2:
+            table = AppendTable(spark, str(tmp_path), ROWS, is_state=True)
+        table.append(frame(spark, ROWS, [("a", batch_id)]).coalesce(1), batch_id)
+    assert tuples(table.read(before=8), "ts") == [(time,) for time in range(8)]
+    left = {path.name for path in tmp_path.rglob("*batch=*")}
+    assert left == {"batch=0", "last_batch=3", "last_batch=7", "batch=7", "batch=8"}
+
+
+def scanned_rows(rows) -> int:
+    """The rows that the scans of files yield while these rows are collected."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+
+
+@pytest.fixture(scope="module")
+def plain(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_a_row_six_hours_late_does_not_read_the_hours_between(plain, tmp_path):
+    table = AppendTable(plain, str(tmp_path / "t"), ROWS, time="ts")
+    time = f"timestamp_seconds(id * 7919 % {8 * HOUR}) AS ts"
+    table.append(plain.range(288_000, numPartitions=1).selectExpr("'a' AS name", time), 0)
+    batch = frame(plain, ROWS, [("late", HOUR), ("new", 7 * HOUR)])
+    stored = table.read(1, touched_periods(batch, table.seconds, reach_s=5))
+    assert stored.count() == 2 * 11 * 10
+    assert scanned_rows(stored) <= 8000
+
+
+def test_merging_one_order_does_not_read_the_whole_table(plain, tmp_path):
+    schema = "order_id BIGINT, amount BIGINT"
+    table = UpsertTable.create(plain, str(tmp_path / "t"), schema, ["order_id"], sorted_by="order_id")
+    archive = plain.range(200_000, numPartitions=1).selectExpr("id * 7919 % 200000 AS order_id")
+    table.upsert(archive.selectExpr("*", "2 * order_id AS amount"), 0)
+    merged = with_stored(table, frame(plain, schema, [(123_456, 1)]), 1).select("stored.amount")
+    assert 0 < scanned_rows(merged) <= 4000
+    assert tuples(merged) == [(246_912,)]
+
+
+def test_ranges_are_merged_over_the_narrowest_gaps():
+    assert covering([]) == []
+    assert covering([(20, 21), (0, 9), (2, 3), (10, 10), (13, 13)]) == [(0, 10), (13, 13), (20, 21)]
+    assert covering([(20, 21), (0, 10), (13, 13)], most=2) == [(0, 13), (20, 21)]
