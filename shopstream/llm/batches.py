@@ -5,23 +5,27 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The bytes of text that a task works on at once. A longer text is a slice of its own.
 SLICE_BYTES = 3 * 2**20
 
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
-def per_text(compute: Callable[..., dict], schema: str, *inputs: Column) -> Column:
+
+def per_text(
+    compute: Callable[..., dict], schema: str, *inputs: Column, size: int = SLICE_BYTES
+) -> Column:
     """A struct column whose fields ``compute`` derives from slices of the inputs.
 
-    The first input is a text or binary column without nulls, and decides the slices.
+    The first input is a text or binary column without nulls, of which a slice has ``size`` bytes.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for piece in _cut(batch, batch.field(0)):
+            for piece in _cut(batch, batch.field(0), size):
                 fields = compute(*piece.flatten())
                 yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -33,30 +37,61 @@ def per_text(compute: Callable[..., dict], schema: str, *inputs: Column) -> Colu
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of ``text``."""
     for batch in batches:
-        yield from _cut(batch, batch["text"])
+        yield from _cut(batch, batch["text"], SLICE_BYTES)
 
 
-def _cut(rows, texts: pa.Array) -> Iterator:
+def _cut(rows, texts: pa.Array, size: int) -> Iterator:
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    for _, part in runs(ends // SLICE_BYTES):
+    for _, part in runs(ends // size):
         yield rows[part]
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word with A to Z lower-cased, and the number of words in each text."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    flat = pieces.flatten().cast(pa.large_binary())
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    coded = flat.dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    counts = np.diff(offsets(is_word)[pieces.offsets.to_numpy()])
-    return hashes[coded.indices.to_numpy()[is_word]], counts
+    """A 64-bit hash of each word with A to Z lower-cased, and the number of words in each text.
+
+    Words are read eight bytes at a time from one buffer, so none ever becomes a Python object.
+    """
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    joined = b" ".join([b"", *raw, b" " * 8]).lower()
+    data = np.frombuffer(joined, np.uint8)
+    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(is_space[:-1] != is_space[1:])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
+    eights = np.ndarray(len(data) - 7, "<u8", joined, strides=1)
+
+    def scrambled(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Up to eight bytes, mixed with how many the word has left from there."""
+        kept = eights[at] & _LOW_BYTES.take(left, mode="clip")
+        return mix(kept ^ left.view(np.uint64) * _GOLDEN_RATIO)
+
+    hashes, long = scrambled(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    word = np.repeat(long, further)
+    skipped = 8 * (1 + np.arange(len(word)) - np.repeat(offsets(further)[:-1], further))
+    np.add.at(hashes, word, scrambled(starts[word] + skipped, lengths[word] - skipped))
+    return hashes, np.diff(starts.searchsorted(offsets(pc.binary_length(texts).to_numpy() + 1)))
+
+
+def sort_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of 64-bit hashes in ascending order, and the hashes in that order.
+
+    Sorting values is several times faster than sorting positions by them, so the positions ride in
+    the lowest bits. Hashes that agree in all other bits are rare, and are put right afterwards.
+    """
+    low = np.uint64(2 ** len(hashes).bit_length() - 1)
+    packed = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).view(np.int64)
+    ascending = hashes[order]
+    if (ascending[:-1] <= ascending[1:]).all():
+        return order, ascending
+    repair = np.argsort(ascending, kind="stable")
+    return order[repair], ascending[repair]
 
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values one to one, with the constants of the SplitMix64 generator."""
-    mixed = values.astype(np.uint64, copy=False) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    mixed = values.astype(np.uint64, copy=False) + np.uint64((seed + 1) * _GOLDEN_RATIO % 2**64)
     mixed ^= mixed >> 30
     mixed *= 0xBF58476D1CE4E5B9
     mixed ^= mixed >> 27

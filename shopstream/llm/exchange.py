@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.batches import runs, slices, top_bits
+from shopstream.llm.batches import runs, slices, sort_order, top_bits
 
 _BLOCKS = "prefix BIGINT, records BIGINT, block BINARY"
 
@@ -88,4 +88,4 @@ class Exchange:
 
 def _by_key(records: np.ndarray) -> np.ndarray:
     keys = np.ascontiguousarray(records["key"])
-    return records if (keys[:-1] <= keys[1:]).all() else records.take(np.argsort(keys))
+    return records if (keys[:-1] <= keys[1:]).all() else records.take(sort_order(keys)[0])

@@ -11,9 +11,9 @@ shares add up to one per distinct n-gram. No words are shuffled and no context i
 frequent words cause no skew.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from shopstream.llm.batches import (
     offsets,
     per_text,
     run_starts,
+    sort_order,
     top_bits,
 )
 from shopstream.llm.columns import whole_text, with_fields
@@ -79,16 +80,19 @@ class Table:
                 return np.append(0, estimates)
         return np.append(0, _FALLBACK_DISCOUNTS)
 
-    def tallies(self, hashes: np.ndarray, wanted: int = len(_TALLIES)) -> np.ndarray:
-        """A row for each of the first ``wanted`` tallies, with 0 for the n-grams never seen."""
-        codes, rows, first = np.zeros(len(hashes), np.int64), [np.zeros((1, len(_TALLIES)))], 1
+    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row for each of the ``_TALLIES``, and each hash's column in them; 0 if never seen."""
+        codes, known, first = np.zeros(len(hashes), np.intp), [np.zeros((1, len(_TALLIES)))], 1
         for shard, at in self.shards.route(hashes):
             place, is_known = _search(shard, hashes[at] << self.shards.bits)
-            used, local = np.unique(shard["codes"][place[is_known]], return_inverse=True)
-            codes[at[is_known]] = first + local
-            rows.append(shard["tallies"].reshape(-1, len(_TALLIES))[used])
-            first += len(used)
-        return np.concatenate(rows).T[:wanted].copy().take(codes, axis=1)
+            rows = shard["tallies"].reshape(-1, len(_TALLIES))
+            local = shard["codes"].take(place, mode="clip").astype(np.intp)
+            if len(rows) > len(at):
+                rows, local = rows[local], np.arange(len(at))
+            codes[at] = (first + local) * is_known
+            known.append(rows)
+            first += len(rows)
+        return np.concatenate(known).T.copy(), codes
 
 
 @dataclass(frozen=True)
@@ -104,22 +108,24 @@ class LanguageModel:
         """
         words = self.tables[0]
         once, twice = words.count_of_counts[:2]
-        context = np.array([words.adjusted_total, once, twice, words.distinct - once - twice])
-        chance = np.full(len(tokens.hashes), 1 / (words.distinct + 1))
+        # Single tokens all have the same context, the empty one.
+        contexts = np.array([[words.adjusted_total, once, twice, words.distinct - once - twice]]).T
+        context, chance = 0, 1 / (words.distinct + 1)
         for table, hashes in zip(self.tables, tokens.ngrams()):
-            found = table.tallies(hashes, 2 if table is self.tables[-1] else len(_TALLIES))
+            (count, adjusted, *extensions), codes = table.look_up(hashes)
             if table is words:
-                counts = found[0]
-            discounts, total = table.discounts, context[0]
-            own = found[1] - discounts[np.minimum(found[1], 3).astype(np.intp)]
-            freed = sum(discount * number for discount, number in zip(discounts[1:], context[1:]))
-            chance = np.where(total > 0, (own + freed * chance) / np.maximum(total, 1), chance)
-            context = np.roll(found[2:], 1, axis=1)
+                counts = count[codes]
+            discounts, (total, *kinds) = table.discounts, contexts
+            own = adjusted - discounts[np.minimum(adjusted, 3).astype(np.intp)]
+            # A context that was never seen leaves everything to the shorter one.
+            freed = sum(map(np.multiply, discounts[1:], kinds)) + (total == 0)
+            chance = (own[codes] + freed[context] * chance) / np.maximum(total, 1)[context]
+            contexts, context = extensions, np.roll(codes, 1)
         return chance, counts
 
 
 class _Tokens:
-    """The tokens of some texts in one array, each text behind a start mark that is not predicted."""
+    """The tokens of some texts in one array, each behind a start mark that is not predicted."""
 
     def __init__(self, texts: pa.Array):
         words, n_words = hashed_words(texts)
@@ -164,9 +170,9 @@ def train(docs: DataFrame, order: int = 3, keys_per_shard: int = 2**20) -> Langu
 def with_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add each whole text's ``score``, its log10 probability, and its ``perplexity`` per token.
 
-    Also adds ``n_tokens``, how many of them were seen in training as ``n_known``, and as a yardstick
-    the ``base_score`` of an add-one model of single tokens. A null or empty text is one end mark.
-    There is no shuffle, and repeated rows agree.
+    Also adds ``n_tokens``, how many of them were seen in training as ``n_known``, and as a
+    yardstick the ``base_score`` of an add-one model of single tokens. A null or empty text is one
+    end mark. There is no shuffle, and repeated rows agree.
     """
     words = model.tables[0]
 
@@ -195,9 +201,12 @@ def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Ta
     stored = np.dtype(np.uint64 if length == 1 else np.uint32)
     unused = max(64 - bits - _BUCKET_BITS - 8 * stored.itemsize, 0)
 
-    def added(keys: np.ndarray, slot: np.ndarray, shares: list[np.ndarray]) -> np.ndarray:
-        records = np.empty(len(keys), record)
-        records["key"] = keys
+    def added(keys: np.ndarray, shares: Iterable[np.ndarray]) -> np.ndarray:
+        """One record for each of some sorted keys, with the sums of its shares."""
+        is_first = run_starts(keys)
+        slot = offsets(is_first[1:])
+        records = np.empty(slot[-1] + 1, record)
+        records["key"] = keys[is_first]
         for name, share in zip(sent, shares):
             records[name] = np.bincount(slot, share)
         return records
@@ -205,17 +214,16 @@ def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Ta
     def emit(piece: pa.RecordBatch) -> np.ndarray:
         tokens = _Tokens(piece["text"])
         ngrams = islice(tokens.ngrams(), length - 1, None)
-        keys, slot = np.unique(next(ngrams) >> unused << unused, return_inverse=True)
-        shares = _shares(tokens, next(ngrams), longer) if longer else [tokens.is_predicted]
-        return added(keys, slot, shares)
+        order, keys = sort_order(next(ngrams) >> unused << unused)
+        shares = _shares(next(ngrams), order, longer) if longer else []
+        return added(keys, chain([tokens.is_predicted[order]], shares))
 
     def combine(records: np.ndarray) -> np.ndarray:
-        is_first = run_starts(records["key"])
-        return added(records["key"][is_first], np.cumsum(is_first) - 1, [records[n] for n in sent])
+        return added(records["key"], (records[name] for name in sent))
 
     def finish(shard: int, records: np.ndarray) -> pa.Table:
         is_first = run_starts(records["key"])
-        slot = np.cumsum(is_first) - 1
+        slot = offsets(is_first[1:])
         tallies = np.zeros((len(_TALLIES), slot[-1] + 1), np.int64)
         for row, name in enumerate(sent if longer else ["count", "count"]):
             tallies[row] = np.rint(np.bincount(slot, records[name]))
@@ -237,22 +245,20 @@ def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Ta
     )
 
 
-def _shares(tokens: _Tokens, hashes: np.ndarray, longer: Table) -> list[np.ndarray]:
-    """What each position adds to the ``_TALLIES`` of its n-gram, given its longer n-gram's hash."""
-    count, adjusted = longer.tallies(hashes, 2)
-    share = tokens.is_predicted / np.maximum(count, 1)
-    next_share, next_adjusted = np.roll(share, -1), np.roll(adjusted, -1)
-    kinds = next_adjusted, next_adjusted == 1, next_adjusted == 2, next_adjusted > 2
-    return [tokens.is_predicted, share, *[next_share * kind for kind in kinds]]
+def _shares(hashes: np.ndarray, order: np.ndarray, longer: Table) -> Iterator[np.ndarray]:
+    """What the positions in ``order`` add to each tally but the count, by their longer n-grams."""
+    (count, adjusted, *_), codes = longer.look_up(hashes)
+    share, following = (count > 0) / np.maximum(count, 1), np.roll(codes, -1)[order]
+    yield share[codes[order]]
+    for kind in (adjusted, adjusted == 1, adjusted == 2, adjusted > 2):
+        yield (share * kind)[following]
 
 
 def _arrays(keys: np.ndarray, tallies: np.ndarray, stored: np.dtype) -> Arrays:
     """Lay out a shard from its sorted keys, which no longer start with its number."""
-    digest = np.zeros(len(keys), np.uint64)
-    for row in tallies:
-        digest = mix(digest + row.view(np.uint64))
-    distinct, codes = np.unique(digest, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
+    digest = sum(map(np.multiply, mix(np.arange(len(tallies))), tallies.view(np.uint64)))
+    codes = pa.array(digest).dictionary_encode().indices.to_numpy()
+    example = np.empty(codes.max() + 1, np.int64)
     example[codes] = np.arange(len(codes))
     sizes = np.bincount(top_bits(keys, _BUCKET_BITS), minlength=2**_BUCKET_BITS)
     return {

@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shopstream.llm.batches import runs, top_bits
+from shopstream.llm.batches import runs, sort_order, top_bits
 
 Arrays = dict[str, np.ndarray]
 
@@ -94,8 +94,8 @@ class Shards:
 
     def route(self, hashes: np.ndarray) -> Iterator[tuple[Arrays, np.ndarray]]:
         """Each shard that some of these hashes fall into, with their positions in hash order."""
-        order = np.argsort(hashes)
-        for shard, part in runs(top_bits(hashes[order], self.bits)):
+        order, ascending = sort_order(hashes)
+        for shard, part in runs(top_bits(ascending, self.bits)):
             if shard in self.files:
                 yield self._open(shard), order[part]
 

@@ -20,11 +20,12 @@ ODD_TEXTS = [
     "\n\n",
     "one",
     " One\ttwo\x0bTHREE\x0cfour\r\nfive ",
-    "no\xa0break wide\x1cfile\x85next",
+    "no\xa0break\u2003wide\x1cfile\x85next",
     "ÉCOLE école İstanbul ß 漢字 😀😀 a\x00b",
     "go go go go",
 ]
 
+_SYLLABLES = "ban ken din mon lun bar ker dir mor lur".split()
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -41,7 +42,7 @@ def words(text: str | None) -> list[str]:
 def prose(dice: random.Random, length: int, vocabulary: int = 5000) -> list[str]:
     """So many made-up words, some far more frequent than others."""
     ranks = (int(vocabulary ** dice.random()) for _ in range(length))
-    return ["".join(("ba", "ke", "di", "mo", "lu")[int(d) % 5] + "nr"[int(d) // 5] for d in str(r)) for r in ranks]
+    return ["".join(_SYLLABLES[int(digit)] for digit in str(rank)) for rank in ranks]
 
 
 def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

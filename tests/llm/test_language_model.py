@@ -7,7 +7,15 @@ from collections import Counter, defaultdict
 import pytest
 
 from shopstream.llm import language_model
-from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, cluttered, lower, numbered, prose, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clutter_kept,
+    cluttered,
+    lower,
+    numbered,
+    prose,
+    words,
+)
 from tests.support.frames import tuples
 
 pytestmark = pytest.mark.concurrent
@@ -77,7 +85,7 @@ def test_scores_follow_the_formulas(spark, order):
 
 def test_a_very_long_text_and_a_word_that_fills_a_third(harsh):
     dice = random.Random(3)
-    long_text = " ".join(w for word in prose(dice, 600_000, 12) for w in [word, word, "the"][dice.randrange(2) :])
+    long_text = " ".join(dice.choice([word, word, "the"]) for word in prose(dice, 900_000, 12))
     texts = [long_text, *texts_of(4, 20)]
     model = language_model.train(numbered(harsh, texts))
     found = tuples(language_model.with_scores(numbered(harsh, texts[1:]), model), "doc_id", "score")
@@ -99,5 +107,6 @@ def test_word_order_beats_single_words_on_unseen_text(spark):
 def test_a_model_of_nothing(spark):
     model = language_model.train(numbered(spark, []))
     scored = language_model.with_scores(numbered(spark, ["a b", None]), model)
-    assert tuples(scored, "n_tokens", "n_known", "base_score", "score") == [(1, 0, 0, 0), (3, 0, 0, 0)]
+    found = tuples(scored, "n_tokens", "n_known", "base_score", "score")
+    assert found == [(1, 0, 0, 0), (3, 0, 0, 0)]
     assert language_model.with_scores(numbered(spark, []), model).isEmpty()
