@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.columns import let
 
-# Common given names, one list per script and gender. Names that are also ordinary words are left out.
+# Common given names by script and gender, without those that are also ordinary words.
 GIVEN_NAMES = {
     ("latin", "female"): """Alice Anna Barbara Camille Carmen Charlotte Claire Elena Elizabeth Emily
         Emma Hannah Helga Isabel Jennifer Jessica Julia Laura Linda Lucia Maria Marie Mary Monika
@@ -16,7 +16,8 @@ GIVEN_NAMES = {
         Jacques James Javier John Joseph Juan Klaus Lukas Matthew Michael Miguel Nicolas Paul Peter
         Pierre Richard Robert Stefan Thomas William""",
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
+    ("cyrillic", "male"): """Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел
+        Сергей""",
     ("greek", "female"): "Αικατερίνη Άννα Βασιλική Γεωργία Ειρήνη Ελένη Μαρία Σοφία",
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
@@ -25,6 +26,7 @@ TITLES = (r"Mrs?\.?", r"Ms\.?", r"Dr\.", "Herr", "Frau", r"Mme\.?", "Monsieur",
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _HEXTETS = "[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{1,4}+)"
 _CAPITALISED = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|'\p{Lu})?\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
@@ -42,7 +44,7 @@ class Kind:
 
 # Where several kinds fit, the first one wins.
 KINDS = (
-    Kind("email", r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
+    Kind("email", r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,127}+@" + _DOMAIN),
     Kind("ipv4", rf"(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?[0-9])", r"(?=[0-9])(?<![0-9]\.)"),
     Kind("ipv6", rf"{_HEXTETS}{{7}}|{_HEXTETS}{{1,5}}+::{_HEXTETS}{{0,4}}+"),
     Kind("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2}(?: ?[0-9]{4}){1,5}(?: ?[0-9]{1,3})?"),

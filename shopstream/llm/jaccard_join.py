@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.batches import offsets, per_text
@@ -20,12 +20,14 @@ from shopstream.llm.columns import join_by, row_key, whole_text, with_fields
 from shopstream.llm.pigeonhole import INDEXED, PROBES, find_buckets
 from shopstream.llm.shingles import Similarity
 from shopstream.operators.graphs import connected_components
-from shopstream.plans.lineage import stage
+from shopstream.plans.lineage import stage, unstage
 from shopstream.plans.sizing import spread
-from shopstream.plans.skew import Lookup
+from shopstream.plans.skew import Lookup, salted_inner_join
 
-# A document weighs at least this many shingles, which bounds the documents of a block too.
+# A document weighs its shingles, but at least so many, which bounds the documents of a block.
 _LEAST_WEIGHT = 256
+# A block takes about so many documents however long they are.
+_LEAST_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -103,22 +105,25 @@ class _Search:
         docs = docs.select(F.col("doc_id").cast("long"), whole_text()).toDF("doc_id", "text")
         self.members = _members(docs, similarity)
         is_searched = F.expr("doc_id <=> representative AND doc_id IS NOT NULL AND n_shingles > 0")
-        tokens = self.members.where(is_searched).agg(F.sum("n_shingles")).first()[0] or 0
+        searched = self.members.where(is_searched)
+        tokens = searched.agg(F.sum("n_shingles")).first()[0] or 0
         distinct = join_by(docs, row_key(), self.members.where(~is_searched).select("key"), "anti")
 
-        found = find_buckets(distinct, similarity, tokens, tuning.sample_rate, tuning.records_per_shard)
-        found = stage(found)
+        found = stage(
+            find_buckets(distinct, similarity, tokens, tuning.sample_rate, tuning.records_per_shard)
+        )
         buckets = found.groupBy("bucket").agg(
             F.struct(-F.count("*"), F.min("doc_id").alias("anchor")).alias("rank"),
             F.expr(f"bit_or(role) = {INDEXED | PROBES} AND min(doc_id) < max(doc_id) AS has_pair"),
         )
         buckets = Lookup(buckets.where("has_pair").drop("has_pair"), ["bucket"])
         self.postings = stage(buckets.join(found))
+        unstage(found)
 
         homes = self.postings.groupBy("doc_id").agg(F.min("rank")["anchor"].alias("anchor"))
-        sizes = self.members.where(is_searched).groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
-        weight = F.greatest("n", F.lit(_LEAST_WEIGHT)).alias("weight")
-        grouped = homes.join(sizes, "doc_id").select("doc_id", "anchor", weight)
+        sizes = searched.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
+        weight = f"greatest(least(n, {self._block // _LEAST_PER_BLOCK}), {_LEAST_WEIGHT}) AS weight"
+        grouped = homes.join(sizes, "doc_id").selectExpr("doc_id", "anchor", weight)
         self.grouped = stage(grouped.withColumn("is_linked", F.lit(False)))
         wanted = self.grouped.select("doc_id")
         self.texts = stage(join_by(distinct, F.col("doc_id"), wanted, "semi").distinct())
@@ -135,8 +140,8 @@ class _Search:
         deals = [F.xxhash64("anchor", F.lit(seed), _part(seed)) for seed in range(2)]
         visits = crowded.select("doc_id", F.explode(F.array(*deals)).alias("tile"))
         found = _led_by_least(self.compare(visits, spanning=True).select("a", "b"))
-        is_large = 4 * _LEAST_WEIGHT * F.col("size") >= self._block
-        return stage(found.where(is_large).selectExpr("node AS doc_id", "leader"))
+        found = found.withColumnRenamed("node", "doc_id").join(crowded, "doc_id")
+        return stage(found.where(f"4 * size * weight >= {self._block}").select("doc_id", "leader"))
 
     def tiles(self, grouped: DataFrame) -> DataFrame:
         """Each ``doc_id`` with every ``tile`` in which it has a candidate.
@@ -153,14 +158,15 @@ class _Search:
         hosts = placed.groupBy("bucket", "group", "block").agg(F.bit_or("role"))
         hosts = hosts.toDF("bucket", "host_group", "host", "host_role")
         guests = hosts.select("bucket", F.col("host_group").alias("group")).distinct()
-        meetings = guests.join(hosts, "bucket").where("group != host_group OR NOT group.is_linked")
-        visits = placed.join(meetings, ["bucket", "group"])
+        meetings = guests.join(hosts, "bucket")
+        meetings = stage(meetings.where("group != host_group OR NOT group.is_linked"))
+        visits = salted_inner_join(placed, meetings, ["bucket", "group"])
         visits = visits.where(f"role | host_role = {INDEXED | PROBES}")
         tile = F.xxhash64(F.least("block", "host"), F.greatest("block", "host"))
         return visits.select("doc_id", tile.alias("tile")).distinct()
 
     def compare(self, visits: DataFrame, spanning: bool) -> DataFrame:
-        """The links within each tile, or if ``spanning`` only enough to connect the same documents."""
+        """The links within each tile, or if ``spanning`` just enough to connect the same rows."""
         similarity = self._similarity
 
         def link(tile: pa.Table) -> pa.Table:
@@ -181,7 +187,7 @@ class _Search:
         return Lookup(large, ["anchor", "is_linked"]).join(grouped, "left").fillna({"blocks": 1})
 
 
-def _part(seed: int):
+def _part(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("blocks"))
 
 
@@ -214,5 +220,6 @@ def _spanning_links(is_similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _led_by_least(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with the least node of its component as ``leader``, and its ``size``."""
     found = stage(connected_components(links.toDF("a", "b")))
-    leaders = found.groupBy("component").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
+    summary = F.min("node").alias("leader"), F.count("*").alias("size")
+    leaders = found.groupBy("component").agg(*summary)
     return Lookup(leaders, ["component"]).join(found).select("node", "leader", "size")

@@ -108,11 +108,12 @@ def _targets(lengths: DataFrame, weight: Column, share: float, max_epochs: int)
     left = share * F.sum("source_size").over(whole) - full
     level = F.when(weight > 0, F.try_divide(left, F.sum(weight).over(whole) - spent))
     target = F.least(limit, weight * F.zeroifnull(F.max("level").over(whole)))
-    return sources.withColumn("level", level).select("origin", "source_size", target.alias("target"))
+    sources = sources.withColumn("level", level)
+    return sources.select("origin", "source_size", target.alias("target"))
 
 
 def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
-    """Per source and length, the whole ``epochs`` and the ``quota`` of documents taken once more."""
+    """Per source and length, the whole ``epochs`` and the ``quota`` that is taken once more."""
 
     def fit(source: pa.Table) -> pa.Table:
         source = source.sort_by("size")
@@ -130,14 +131,17 @@ def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
     """How many documents to take of each of the ascending ``lengths``, for ``budget`` words."""
     taken, total = np.zeros(len(lengths), np.int64), int(lengths @ counts)
-    bulk, owed = max(budget - _KNAPSACK_WORDS, 0), 0
+    bulk, owed, left, shorter = max(budget - _KNAPSACK_WORDS, 0), 0, budget, total
     # Take the same share of every length. What rounding leaves over passes to the next shorter one.
     for at in np.flatnonzero(lengths)[::-1]:
         length, count = int(lengths[at]), int(counts[at])
-        owed += bulk * length * count
-        taken[at] = number = min(owed // (length * total), count)
-        owed -= number * length * total
-    return taken + _closest_sum(lengths, counts - taken, budget - int(lengths @ taken), seed)
+        owed, shorter = owed + bulk * length * count, shorter - length * count
+        number = min(max(owed, 0) // (length * total), count)
+        # Round a giant up if all shorter documents together could not make up for it.
+        missing, surplus = left - number * length - shorter, (number + 1) * length - left
+        number += length > _KNAPSACK_WORDS and number < count and missing > max(surplus, 0)
+        taken[at], owed, left = number, owed - number * length * total, left - number * length
+    return taken + _closest_sum(lengths, counts - taken, max(left, 0), seed)
 
 
 def _closest_sum(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Candidates for a Jaccard join, by partitioning the universe of shingles. No similar pair is missed.
+"""Candidates for a Jaccard join, by partitioning the universe of shingles. None is missed.
 
 Two similar sets differ in at most some h tokens. Tokens are hashed into segments, whose number
 depends on a band of set sizes. Every set indexes its segments, and each of them with any one token
@@ -119,12 +119,12 @@ def signatures(
         has_partners = (band > 0) & (out_of * tops[band] >= needed * sets.sizes)
         top, sizes = tops[band][has_partners], sets.sizes[has_partners]
         inside = np.repeat(has_partners, sets.sizes)
-        segments = _Segments(
-            Sets(sets.tokens[inside], sizes), level[inside], top, top * (out_of - needed) // needed + 1
-        )
+        counts = top * (out_of - needed) // needed + 1
+        segments = _Segments(Sets(sets.tokens[inside], sizes), level[inside], top, counts)
         # A set looks for partners of up to its own size; larger ones look for it.
         distance = (sizes + np.minimum(sizes, top)) * (out_of - needed) // (out_of + needed)
-        yield from segments.records(segments.allocate(distance + 1), ids[has_partners], own_role, crowd)
+        points = segments.allocate(distance + 1)
+        yield from segments.records(points, ids[has_partners], own_role, crowd)
 
 
 class _Segments:
@@ -147,11 +147,12 @@ class _Segments:
         np.add.at(self.sums, self.of_token, self.tokens)
 
         self.level = self._least(level, slice(None))
-        is_rarest = level == self.level[self.of_token]
+        own_level = self.level[self.of_token]
+        is_rarest = level == own_level
         is_only = is_rarest & (np.bincount(self.of_token, is_rarest)[self.of_token] == 1)
         # The level of a segment once its rarest token is deleted, and once each token is.
         self.worst_level = self._least(level, ~is_only)
-        self.level_without = np.where(is_only, self.worst_level[self.of_token], self.level[self.of_token])
+        self.level_without = np.where(is_only, self.worst_level[self.of_token], own_level)
 
     def _least(self, level: np.ndarray, among) -> np.ndarray:
         least = np.full(len(self.sizes), self._EMPTY, np.uint8)

@@ -100,7 +100,7 @@ def train(
     chosen = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
     chosen = chosen.orderBy(draw).limit(how.max_examples)
 
-    inputs = docs.select("doc_id", whole_text(), _tags(docs, metadata)).toDF("doc_id", "text", "tags")
+    inputs = docs.select("doc_id", whole_text().alias("text"), _tags(docs, metadata).alias("tags"))
     schema = "ids ARRAY<INT>, values ARRAY<FLOAT>"
     examples = inputs.join(F.broadcast(chosen), "doc_id")
     examples = with_fields(examples, per_text(_as_lists, schema, F.col("text"), F.col("tags")))
@@ -185,7 +185,7 @@ def features(texts: pa.Array, tags: pa.Array) -> Features:
 def _statistics(
     texts: pa.Array, n_words: np.ndarray, word_owner: np.ndarray, shares: np.ndarray
 ) -> np.ndarray:
-    """A row per text of its length, word length, variety, top word and byte classes, each near 0-1."""
+    """Per text its length, word length, variety, top word and byte classes, scaled to about 0-1."""
     raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     by_byte = np.stack([np.bincount(np.frombuffer(text, np.uint8), minlength=256) for text in raw])
     n_bytes, some_words = np.maximum(by_byte.sum(axis=1), 1), np.maximum(n_words, 1)

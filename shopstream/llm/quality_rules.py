@@ -19,6 +19,7 @@ SYMBOL = r"[#*$%&|<>]"
 
 # A rule's cost is taken to be at least this share of the time that an idle pass takes.
 _TIMING_NOISE = 0.05
+_SAMPLED_PER_TASK = 600
 
 
 @dataclass(frozen=True)
@@ -157,8 +158,9 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = 2000
     count = docs.count()
     if count == 0 or not rules:
         return [Estimate(rule, 0.0, 0.0) for rule in rules]
-    texts = docs.select(whole_text().alias("text"))
-    sample = materialize(texts.sample(min(sample_rows / count, 1.0), seed=0))
+    texts = docs.select(whole_text().alias("text")).sample(min(sample_rows / count, 1.0), seed=0)
+    # In few tasks the time is that of the rules, and not that of starting tasks.
+    sample = materialize(texts.repartition(sample_rows // _SAMPLED_PER_TASK + 1))
     verdicts = [rule.rejects(F.col("text")).eqNullSafe(True) for rule in rules]
     # This pass also has the JVM compile the rules before they are timed.
     left = sample.groupBy(F.array(*verdicts)).count().collect()

@@ -1,5 +1,7 @@
 """Each corpus operator over the whole tables of a data folder, as a report with a row per input."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from shopstream.llm import (
     surrogates,
     url_filter,
 )
+from shopstream.llm.columns import SPACES
 from shopstream.llm.shingles import Similarity
 from shopstream.llm.tables import read_documents, read_pages, read_quality_labels
 
@@ -31,13 +34,17 @@ SURROGATE_SECRET = "spark.shopstream.surrogateSecret"
 # The number of deliveries in which a table that is already complete is taken in.
 _DELIVERIES = 3
 
+_SPACES_SQL = " || ".join(f"chr({ord(space)})" for space in SPACES)
+_CASES_SQL = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, whether they fail the base rules, and whether it passes all rules."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     plan = quality_rules.plan_cascade(docs, quality_rules.STYLE_RULES)
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    verdicts = {"base_failed": failed, "kept": ~failed & quality_rules.first_rejection(plan).isNull()}
+    passes = quality_rules.first_rejection(plan).isNull()
+    verdicts = {"base_failed": failed, "kept": ~failed & passes}
     return quality_rules.with_measures(docs).withColumns(verdicts).drop("text")
 
 
@@ -54,7 +61,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines each document shares with nine or more others, and a digest of the rest."""
     cleaned = line_dedup.drop_shared_lines(read_documents(spark, data_dir), min_docs=10)
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
+
+
+SHARED_LINE_REMOVAL_SQL = f"""
+WITH lines AS (
+    SELECT doc_id, place, line, trim(translate(line, {_CASES_SQL}), {_SPACES_SQL}) AS key
+    FROM (
+        SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+        FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents))
+), judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS goes FROM lines
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +141,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+EXACT_DUPLICATES_SQL = f"""
+SELECT doc_id, first(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY bare) AS group_size,
+    row_number() OVER best = 1 AS kept, sha256(bare) AS text_sha256
+FROM (SELECT doc_id, coalesce(text, '') AS whole, translate(whole, {_SPACES_SQL}, '') AS bare
+    FROM documents)
+WINDOW best AS (PARTITION BY bare ORDER BY length(whole) DESC, doc_id)
+"""
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by id that any tool can repeat. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -9,8 +9,8 @@ import pyarrow as pa
 
 from shopstream.llm.batches import hashed_words, mix, offsets, owners, run_starts
 
-# The shingles whose holders are compared in one matrix product.
-_COLUMNS_AT_ONCE = 4096
+# The most cells of a matrix of sets by shingles that is multiplied at once.
+_CELLS_AT_ONCE = 2**22
 
 
 class Sets(NamedTuple):
@@ -67,9 +67,10 @@ def overlaps(sets: Sets) -> np.ndarray:
     kept = is_shared[token]
     owner, column = owners(sets.sizes)[kept], offsets(is_shared)[token[kept]]
     shared, columns = np.zeros((len(sets.sizes),) * 2, np.int64), int(is_shared.sum())
-    for first in range(0, columns, _COLUMNS_AT_ONCE):
-        inside = (column >= first) & (column < first + _COLUMNS_AT_ONCE)
-        has = np.zeros((len(sets.sizes), min(_COLUMNS_AT_ONCE, columns - first)), np.float32)
+    width = max(_CELLS_AT_ONCE // len(shared), 1)
+    for first in range(0, columns, width):
+        inside = (column >= first) & (column < first + width)
+        has = np.zeros((len(shared), min(width, columns - first)), np.float32)
         has[owner[inside], column[inside] - first] = 1
         shared += (has @ has.T).astype(np.int64)
     np.fill_diagonal(shared, sets.sizes)

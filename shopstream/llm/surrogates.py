@@ -182,7 +182,8 @@ def _with_luhn_digit(number: Column) -> Column:
         return F.when(value > 9, value - 9).otherwise(value)
 
     body = F.left(number, F.length(number) - 1)
-    total = F.aggregate(F.transform(characters(F.reverse(body)), weigh), F.lit(0), lambda a, b: a + b)
+    values = F.transform(characters(F.reverse(body)), weigh)
+    total = F.aggregate(values, F.lit(0), lambda so_far, value: so_far + value)
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 

@@ -19,10 +19,7 @@ from shopstream.plans.lineage import stage
 ALLOW, BLOCK = "allow", "block"
 
 # Words that mark gambling, adult, pill, spam and tracking sites when they stand in a host name.
-ABUSE_WORDS = (
-    *("adult", "ads", "bet", "bets", "casino", "pills", "poker"),
-    *("porn", "spam", "track", "tracker", "viagra", "xxx"),
-)
+ABUSE_WORDS = "adult ads bet bets casino pills poker porn spam track tracker viagra xxx".split()
 
 _HOST_AND_PATH = r"://([^/?#]*+)([^?#]*+)"
 _SUFFIXES = {
@@ -37,7 +34,7 @@ _FOLDS = 5
 
 @dataclass(frozen=True)
 class Rule:
-    """A ``verdict`` for a lower-case ``host`` and its subdomains, under a prefix of the ``path``."""
+    """A ``verdict`` for a lower-case ``host`` and its subdomains, under a ``path`` prefix."""
 
     verdict: str
     host: str
@@ -185,6 +182,6 @@ def _with_features(urls: DataFrame, rates: DataFrame, base_rate: float) -> DataF
         count_matches(query, "[^&]+"),
         *[count_matches(x, "[0-9]") / F.greatest(F.length(x), F.lit(1)) for x in (url, host)],
         *map(entropy, (url, host)),
-        *[F.coalesce(F.col(f"{kind}_rates")[F.col("fold")], F.lit(base_rate)) for kind in _SUFFIXES],
+        *[F.coalesce(F.get(f"{kind}_rates", "fold"), F.lit(base_rate)) for kind in _SUFFIXES],
     ]
     return urls.withColumn("features", array_to_vector(F.array(*features)))

@@ -11,7 +11,15 @@ import pytest
 from shopstream.llm import jaccard_join, pigeonhole
 from shopstream.llm.jaccard_join import Tuning
 from shopstream.llm.shingles import Sets, Similarity
-from tests.llm.corpus import ODD_TEXTS, assert_clutter_kept, cluttered, lower, numbered, prose, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_clutter_kept,
+    cluttered,
+    lower,
+    numbered,
+    prose,
+    words,
+)
 from tests.support.frames import frame, tuples
 
 # Many shards, every common shingle scattered, and blocks of about eight documents.
@@ -25,8 +33,8 @@ def shingles(text, size):
 
 
 def all_links(texts, similarity):
-    sets, threshold = [shingles(t, similarity.words) for t in texts], Fraction(str(similarity.threshold))
-    pairs = combinations(enumerate(sets), 2)
+    sets = [shingles(text, similarity.words) for text in texts]
+    pairs, threshold = combinations(enumerate(sets), 2), Fraction(str(similarity.threshold))
     return sets, [(i, j) for (i, a), (j, b) in pairs if a and len(a & b) >= threshold * len(a | b)]
 
 
@@ -48,7 +56,7 @@ def edited(dice, tokens, edits):
 
 
 def families(seed):
-    """Chains of edits on both sides of the threshold, a crowd of near copies and a shared passage."""
+    """Chains of edits around the threshold, a crowd of near copies and a shared passage."""
     dice, texts = random.Random(seed), []
     for length in (1, 3, 4, 5, 9, 12, 20, 24, 40, 70, 150, 400):
         tokens = prose(dice, length)
@@ -65,7 +73,11 @@ def families(seed):
 @pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("similarity", "tuning"),
-    [(Similarity(4, 0.85), Tuning()), (Similarity(4, 0.85), TINY_PARTS), (Similarity(), TINY_PARTS)],
+    [
+        (Similarity(4, 0.85), Tuning()),
+        (Similarity(4, 0.85), TINY_PARTS),
+        (Similarity(), TINY_PARTS),
+    ],
 )
 def test_components_equal_brute_force(spark, harsh, similarity, tuning):
     texts = families(similarity.words)
@@ -93,10 +105,13 @@ def test_one_row_of_each_group_stays(spark):
     tokens, long_text = [f"w{n}" for n in range(23)], prose(random.Random(1), 150_000)
     rows = [
         # 17 of 20 shingles are exactly the threshold, and 14 of 17 are below it.
-        *[(doc_id, " ".join(tokens[:length])) for doc_id, length in ((3, 23), (-(2**63), 20), (1, 17))],
-        *[(4, "twice"), (4, "twice"), (None, "twice"), (5, None), (6, None)],
-        *[(8, " ".join(long_text)), (7, " ".join(long_text[9000:]))],
+        (3, " ".join(tokens)),
+        (-(2**63), " ".join(tokens[:20])),
+        (1, " ".join(tokens[:17])),
+        (8, " ".join(long_text)),
+        (7, " ".join(long_text[9000:])),
     ]
+    rows += [(4, "twice"), (4, "twice"), (None, "twice"), (5, None), (6, None)]
     docs = cluttered(frame(spark, "doc_id BIGINT, text STRING", rows), "component_id", "row", "key")
     kept = jaccard_join.drop_near_duplicates(docs, Similarity(4, 0.85))
     assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, -(2**63), 1, 4, 5, 6, 7]

@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-import unicodedata
+from unicodedata import category, name
 
 import pytest
 
@@ -41,7 +41,7 @@ def replaced(spark, texts, key="test key"):
 
 
 def layout(text):
-    return [(unicodedata.category(c), unicodedata.name(c).split()[0]) if c.isalnum() else c for c in text]
+    return [(category(c), name(c).split()[0]) if c.isalnum() else c for c in text]
 
 
 def test_each_kind_keeps_its_format_and_clean_texts_stay(spark):
@@ -62,11 +62,10 @@ def test_each_kind_keeps_its_format_and_clean_texts_stay(spark):
 
 
 def test_names_keep_gender_script_and_coreference(spark):
-    texts = ["Anna Keller met Mr. Brandt and Keller left", "Ольга Петрова", "Νίκος Παππάς", "Frau Keller"]
-    story, russian, greek, other = (text.split() for text in replaced(spark, texts))
-    for (given, surname), text, listed in zip(
-        (story[:2], russian, greek), texts, [("latin", "female"), ("cyrillic", "female"), ("greek", "male")]
-    ):
+    texts = ["Anna Keller met Mr. Brandt and Keller left", "Ольга Петрова", "Νίκος Παππάς"]
+    story, russian, greek, other = map(str.split, replaced(spark, [*texts, "Frau Keller"]))
+    lists = [("latin", "female"), ("cyrillic", "female"), ("greek", "male")]
+    for (given, surname), text, listed in zip((story[:2], russian, greek), texts, lists):
         old_given, old_surname = text.split()[:2]
         assert given != old_given and given in entities.GIVEN_NAMES[listed].split()
         assert surname != old_surname and layout(surname) == layout(old_surname)
@@ -93,7 +92,7 @@ def test_entities_stay_distinct_in_a_format_without_room(spark):
 
 
 def test_odd_rows_and_no_python_in_the_plan(spark):
-    rows = [(None, "a@example.com"), (1, "a@example.com"), (1, "a@example.com"), (1, "none"), (2, None)]
+    rows = [(doc_id, "a@example.com") for doc_id in (None, 1, 1)] + [(1, "none"), (2, None)]
     docs = cluttered(frame(spark, "doc_id BIGINT, text STRING", rows), "n_entities", "key", "names")
     found = surrogates.replace_personal_data(docs, "test key")
     assert tuples(found, "doc_id", "n_entities") == [(None, 1), (1, 0), (1, 1), (1, 1), (2, 0)]
