@@ -4,13 +4,16 @@ Each stage takes the session, the documents that the stage before it kept, and t
 but the last return the columns of the documents. An empty table passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import bpe, jaccard_join, line_dedup, mixing, quality_model
 from shopstream.llm.shingles import Similarity
 from shopstream.llm.tables import read_documents, read_quality_labels
-from shopstream.plans.lineage import stage
+from shopstream.plans.lineage import stage, unstage
+from shopstream.session import get_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +68,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the documents of a data folder through all stages, storing each stage's input."""
     docs = read_documents(spark, sf_dir)
     for _, step in STAGES[:-1]:
-        docs = stage(step(spark, docs, sf_dir))
+        docs, spent = stage(step(spark, docs, sf_dir)), docs
+        unstage(spent)
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables of documents and labels")
+    parser.add_argument("output", help="a new folder for the tokenised rows")
+    args = parser.parse_args()
+    run(get_session("corpus pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
