@@ -63,7 +63,8 @@ def ranking_sql(
     counts = view
     if view == "item_events":
         views = _VIEW_PANES.format(size_s=windows.size_s, slide_s=windows.slide_s)
-        counts = f"({_WINDOW_COUNTS.format(views=views, layout='item_id', slide_s=windows.slide_s)})"
+        totals = _WINDOW_COUNTS.format(views=views, layout="item_id", slide_s=windows.slide_s)
+        counts = f"({totals})"
     return _RANKING.format(counts=counts, n=n)
 
 

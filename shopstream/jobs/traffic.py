@@ -14,13 +14,7 @@ from shopstream.plans.lineage import materialize
 from shopstream.sinks.tables import END_OF_TIME, UpsertTable
 from shopstream.sources.archive import SCHEMAS
 from shopstream.sources.feeds import BEHAVIOR
-from shopstream.streaming.history import (
-    current_rows,
-    not_yet_stored,
-    plus_stored,
-    touched_periods,
-    with_stored,
-)
+from shopstream.streaming.history import current_rows, not_yet_stored, plus_stored, with_stored
 from shopstream.streaming.merges import merge_action, merge_into
 from shopstream.streaming.runner import Runner
 

@@ -143,7 +143,8 @@ def hot_pages(
     def count(arrivals: Arrivals, step_id: int) -> None:
         log = arrivals.clocked()
         late.append(pages.lost_requests(log, windows, patience), step_id)
-        new = panes.store(pages.request_panes(log, windows, patience), step_id, arrivals.clock_after)
+        counted = pages.request_panes(log, windows, patience)
+        new = panes.store(counted, step_id, arrivals.clock_after)
         boards.upsert(leaderboard(ranking.add(panes, new, step_id), "url"), step_id)
 
     follow_feed(run, "ranking", source, ACCESS, count)

@@ -56,7 +56,7 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def unstage(*tables: DataFrame) -> None:
-    """Delete the files of those tables that ``stage`` returned. Nothing may still depend on them."""
+    """Delete the files of those tables that ``stage`` returned. Nothing may still need them."""
     for table in tables:
         if table in _staged:
             files, folder = _staged.pop(table)

@@ -106,7 +106,7 @@ class _Backlog:
     def _take(self, raw: DataFrame, step_id: int, after: int, last: int) -> None:
         reached, clock = self.run.recall("arrivals", step_id, default=[after, None])
         if after < reached:
-            log.warning("seq %d landed after seq %d, and counts as arriving now", after + 1, reached)
+            log.warning("seq %d landed after %d and counts as arriving now", after + 1, reached)
         rows = self.prepare(raw)
         new_clock = rows.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(clock))).first()[0]
         self.step(Arrivals(rows, clock, new_clock), step_id)

@@ -232,7 +232,9 @@ WAITING = {
     orders.order_status: lambda folder: [land(folder, "order", "1,create,,1000")],
     payments.reconcile: lambda folder: [land(folder, "order", "1,pay,t1,1000")] * 2,
     logins.login_fail_bursts: lambda folder: [land(folder, "login", "7,,fail,10", "7,,fail,11")],
-    shoppers.cart_timeout: lambda folder: [typed(folder, "behavior_events", (0, 1, 5, 1, "cart", 9))],
+    shoppers.cart_timeout: lambda folder: [
+        typed(folder, "behavior_events", (0, 1, 5, 1, "cart", 9))
+    ],
     alerts.labeled_alerts: lambda folder: [
         typed(folder, "ad_clicks"),
         typed(folder, "logins"),

@@ -100,7 +100,8 @@ def outages():
                 raise Outage("the storage is down")
 
     def runner(spark, output: str) -> Runner:
-        return Runner(spark, output, files_per_batch=int(spark.conf.get(_FILES_PER_BATCH, "0")) or None)
+        files_per_batch = int(spark.conf.get(_FILES_PER_BATCH, "0")) or None
+        return Runner(spark, output, files_per_batch=files_per_batch)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(support, "Runner", runner)
@@ -123,14 +124,17 @@ def test_state_stays_flat_over_forty_steps(spark, tmp_path, job):
     lines = []
     for second in range(0, 40 * 300, 50):
         time = f"01/01/1970:{second // 3600:02}:{second // 60 % 60:02}:{second % 60:02}"
-        lines += [("access", f"::1 - - {time} +0000 GET /{second % 7}"), ("login", f"7,,fail,{second}")] * 3
+        lines += [("access", f"::1 - - {time} +0000 GET /{second % 7}")] * 3
+        lines += [("login", f"7,,fail,{second}")] * 3
     rows = arrow_table(SCHEMAS["feed_lines"], [(seq, *line) for seq, line in enumerate(lines)])
     source, stored = odd_tables.deliver(str(tmp_path), "feed_lines", rows), []
 
     class Watched(Runner):
         def remember(self, name, batch_id, value):
             super().remember(name, batch_id, value)
-            stored.append(sum(path.stat().st_size for path in Path(self.output, "state").rglob("*")))
+            stored.append(
+                sum(path.stat().st_size for path in Path(self.output, "state").rglob("*"))
+            )
 
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1")
@@ -146,7 +150,8 @@ def test_rows_scattered_over_files_are_taken_in_order_despite_an_outage(name, sp
     session.conf.set(_OUTPUT, output)
     session.conf.set(_FILES_PER_BATCH, "1")
     rows = inputs()[IN_ARRIVAL_ORDER[name]]
-    for part in odd_tables.deliveries(rows.take(random.Random(0).sample(range(len(rows)), len(rows))), 3):
+    shuffled = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
+    for part in odd_tables.deliveries(shuffled, 3):
         odd_tables.deliver(data_dir, IN_ARRIVAL_ORDER[name], part)
 
     outages[output] = 3

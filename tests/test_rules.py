@@ -119,7 +119,9 @@ def test_the_two_payment_rules_mirror_each_other(spark):
     assert tuples(reconciled, "order_id") == [(-5,), (-4,), (-3,), (3,)]
 
 
-@pytest.mark.parametrize("windows", [items.ITEM_WINDOWS, Sliding(700, 300), Sliding(100, 300)], ids=str)
+@pytest.mark.parametrize(
+    "windows", [items.ITEM_WINDOWS, Sliding(700, 300), Sliding(100, 300)], ids=str
+)
 def test_the_public_statement_ranks_like_the_function(spark, odd_dir, windows):
     session = spark.newSession()
     behavior = read_table(session, odd_dir, "behavior_events")
@@ -160,7 +162,9 @@ def test_a_receipt_settles_an_order_from_five_seconds_before_its_pay_to_three_af
     pays = [(order, "pay", f"t{order}", 100) for order in range(1, 6)] + [(6, "create", "", 100)]
     issued = [(f"t{order}", "card", 100 + gap) for order, gap in gaps.items()]
     sides = events(spark, SCHEMAS["order_events"], pays), events(spark, SCHEMAS["receipts"], issued)
-    found = [outcome for _, outcome in tuples(payments.settlement(*sides), "order_id", "settlement")]
+    found = [
+        outcome for _, outcome in tuples(payments.settlement(*sides), "order_id", "settlement")
+    ]
     off_time = "receipt_off_time"
     assert found == [off_time, "confirmed", "confirmed", off_time, "no_receipt", "not_paid"]
 
@@ -192,8 +196,10 @@ def test_the_audit_finds_gaps_within_and_across_words_of_64_offsets(spark):
 
 
 def test_heavy_hitters_hold_when_urls_overflow_the_sketch(spark):
-    url = "CASE WHEN id % 1000 < 11 THEN '/over' WHEN id % 1000 < 15 THEN '/under' ELSE '/' || id END"
-    log = spark.range(400_000).selectExpr(f"{url} AS url", "'GET' AS http_method", "timestamp(0) AS ts")
+    url = "if(id % 1000 < 11, '/over', if(id % 1000 < 15, '/under', '/' || id))"
+    log = spark.range(400_000).selectExpr(
+        f"{url} AS url", "'GET' AS http_method", "timestamp(0) AS ts"
+    )
     [(found, count, total)] = tuples(pages.heavy_hitters(log), "url", "cnt", "total")
     assert (found, total) == ("/over", 400_000) and abs(count - 4400) <= 0.002 * total
 

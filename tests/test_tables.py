@@ -89,7 +89,9 @@ def scanned_rows(rows) -> int:
     rows.collect()
     leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(place) for place in range(leaves.size())]
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    return sum(
+        s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName()
+    )
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +113,9 @@ def test_a_row_six_hours_late_does_not_read_the_hours_between(plain, tmp_path):
 
 def test_merging_one_order_does_not_read_the_whole_table(plain, tmp_path):
     schema = "order_id BIGINT, amount BIGINT"
-    table = UpsertTable.create(plain, str(tmp_path / "t"), schema, ["order_id"], sorted_by="order_id")
+    table = UpsertTable.create(
+        plain, str(tmp_path / "t"), schema, ["order_id"], sorted_by="order_id"
+    )
     archive = plain.range(200_000, numPartitions=1).selectExpr("id * 7919 % 200000 AS order_id")
     table.upsert(archive.selectExpr("*", "2 * order_id AS amount"), 0)
     merged = with_stored(table, frame(plain, schema, [(123_456, 1)]), 1).select("stored.amount")
