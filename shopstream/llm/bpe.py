@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary.
 
 A text is split into pre-tokens by a pattern. Within each, the adjacent pair of symbols whose joined
-bytes have the lowest rank is merged, leftmost first, until no pair has a rank. Pairs wait in a
-``RankQueue``, so a pre-token of a million bytes costs about as much per byte as a short one.
+bytes have the lowest rank is merged, leftmost first, until no pair has a rank. The distinct
+pre-tokens of a slice of texts lie in one linked list, whose pairs wait in one ``RankQueue`` and are
+merged a rank at a time. A very long pre-token thus costs no more per byte than a short one.
 
 Ids are stored as one binary value per text, in little-endian unsigned 32-bit integers. That is the
 layout that training code maps, and a fraction of the cost of an array column.
@@ -10,16 +11,16 @@ layout that training code maps, and a fraction of the cost of an array column.
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.batches import offsets, per_text
+from shopstream.llm.batches import SLICE_BYTES, offsets, owners, per_text, runs
 from shopstream.llm.columns import whole_text, with_fields
 
 # The published split pattern of the 50,000-entry byte-level vocabularies.
@@ -29,10 +30,6 @@ _ID = np.dtype("<u4")
 _ENCODED = "n_tokens BIGINT, token_ids BINARY"
 _DECODED = "decoded BINARY"
 
-# A worker remembers the ids of at most so many pre-tokens, each of at most so many characters.
-_REMEMBERED = 2**19
-_LONGEST_REMEMBERED = 40
-
 
 class RankQueue:
     """Positions in one bucket per rank, under three levels of bitmaps that mark the filled ones.
@@ -42,43 +39,34 @@ class RankQueue:
     """
 
     def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._unsorted: set[int] = set()
+        self._ranks = ranks
+        self._buckets: dict[int, list[np.ndarray]] = {}
         self._leaves, self._branches = [0] * (ranks // 64 + 1), [0] * (ranks // 4096 + 1)
         self._root = 0
 
-    def push(self, rank: int, position: int) -> None:
-        """Add a position, also while the queue is being drained."""
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
-            self._unsorted.add(rank)
-        else:
-            self._buckets[rank] = [position]
-            self._leaves[rank >> 6] |= 1 << (rank & 63)
-            self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-            self._root |= 1 << (rank >> 12)
-
-    def drain(self) -> Iterator[tuple[int, int]]:
-        """Take out the lowest rank with its lowest position, until nothing is left."""
-        buckets, leaves, branches = self._buckets, self._leaves, self._branches
-        while bits := self._root:
-            branch = (bits & -bits).bit_length() - 1
-            bits = branches[branch]
-            leaf = (branch << 6) + (bits & -bits).bit_length() - 1
-            bits = leaves[leaf]
-            rank = (leaf << 6) + (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            if len(bucket) == 1:
-                del buckets[rank]
-                leaves[leaf] = bits & (bits - 1)
-                if not leaves[leaf]:
-                    branches[branch] &= branches[branch] - 1
-                    if not branches[branch]:
-                        self._root &= self._root - 1
-            elif rank in self._unsorted:
-                self._unsorted.remove(rank)
-                bucket.sort(reverse=True)
-            yield rank, bucket.pop()
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Add positions, also while the queue is drained. Those beyond its ranks are left out."""
+        order = np.flatnonzero(ranks < self._ranks)
+        order = order[ranks[order].argsort()]
+        positions = positions[order]
+        for rank, part in runs(ranks[order]):
+            self._buckets.setdefault(rank, []).append(positions[part])
+            self._leaves[rank // 64] |= 1 << rank % 64
+            self._branches[rank // 4096] |= 1 << rank // 64 % 64
+            self._root |= 1 << rank // 4096
+
+    def drain(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Take out the lowest rank with all its positions, until nothing is left."""
+        while self._root:
+            branch = _first_set(self._root)
+            leaf = 64 * branch + _first_set(self._branches[branch])
+            rank = 64 * leaf + _first_set(self._leaves[leaf])
+            self._leaves[leaf] ^= 1 << rank % 64
+            if not self._leaves[leaf]:
+                self._branches[branch] ^= 1 << leaf % 64
+            if not self._branches[branch]:
+                self._root ^= 1 << branch
+            yield rank, np.concatenate(self._buckets.pop(rank))
 
 
 class Tokenizer:
@@ -87,7 +75,19 @@ class Tokenizer:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        self.ranks, self.pattern = ranks, pattern
+        # One past the last id stands for the gap between pre-tokens, and for pairs without a rank.
+        self._none = max(ranks.values()) + 1
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._tokens = pa.array(map(by_rank.get, range(self._none)), pa.binary())
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._pattern = pattern
+        pairs = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        self._pairs, self._pair_ranks = np.array([*sorted(pairs), (2**62, self._none)]).T.copy()
 
     @staticmethod
     def load(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> "Tokenizer":
@@ -96,88 +96,93 @@ class Tokenizer:
             entries = [line.split() for line in lines if line.strip()]
         return Tokenizer({base64.b64decode(token): int(rank) for token, rank in entries})
 
-
-def merge_pairs(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. The queue is empty before and after.
-
-    Symbols form a doubly linked list over their first bytes' positions. A queued position is stale
-    if its symbol was merged away, or if the pair that now starts there has another rank.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of, push = len(piece), ranks.get, queue.push
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-    pair_rank = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
-    for at, rank in enumerate(pair_rank):
-        if rank is not None:
-            push(rank, at)
-
-    for rank, at in queue.drain():
-        if pair_rank[at] != rank:
-            continue
-        pair_rank[at] = pair_rank[after[at]] = None
-        end = after[at] = after[after[at]]
-        before[end] = at
-        if end < size:
-            rank = pair_rank[at] = rank_of(piece[at : after[end]])
-            if rank is not None:
-                push(rank, at)
-        if (left := before[at]) >= 0:
-            rank = pair_rank[left] = rank_of(piece[left:end])
-            if rank is not None:
-                push(rank, left)
-
-    ids, at = [], 0
-    while at < size:
-        ids.append(ranks[piece[at : after[at]]])
-        at = after[at]
-    return ids
-
-
-class _Codec(dict):
-    """A task's tokenizer, as a map from pre-tokens to packed ids that fills as it is read."""
-
-    def __init__(self, ranks: dict[bytes, int], pattern: str):
-        tokens = [None] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
-            tokens[rank] = token
-        self._ranks, self._tokens = ranks, pa.array(tokens, pa.binary())
-        self._split, self._queue = regex.compile(pattern).findall, RankQueue(len(tokens))
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_pairs(piece.encode(), self._ranks, self._queue), _ID).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[piece] = packed
-        return packed
-
     def encode(self, texts: pa.Array) -> dict:
-        strings = (raw.decode(errors="replace") for raw in texts.cast(pa.binary()).to_pylist())
-        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in strings]
-        counts = [len(ids) // _ID.itemsize for ids in packed]
-        return {"n_tokens": pa.array(counts, pa.int64()), "token_ids": pa.array(packed, pa.binary())}
+        """The ``n_tokens`` and packed ``token_ids`` of a slice of texts."""
+        split, raw = regex.compile(self._pattern).findall, texts.cast(pa.binary()).to_pylist()
+        pieces = [pa.array(split(text.decode(errors="replace")), pa.binary()) for text in raw]
+        distinct = pa.concat_arrays(pieces).dictionary_encode()
+        ids = self._merge(distinct.dictionary).take(distinct.indices)
+        bounds = ids.offsets.to_numpy()[offsets(list(map(len, pieces)))].astype(np.int64)
+        each = np.split(ids.values.to_numpy().astype(_ID), bounds[1:-1])
+        return {"n_tokens": np.diff(bounds), "token_ids": pa.array(map(np.ndarray.tobytes, each))}
 
     def decode(self, token_ids: pa.Array) -> dict:
+        """The ``decoded`` bytes of a slice of packed ids."""
         counts, rest = np.divmod(pc.binary_length(token_ids).to_numpy(), _ID.itemsize)
         if rest.any():
             raise ValueError("token_ids must hold whole 32-bit integers")
         ids = np.frombuffer(b"".join(token_ids.to_pylist()), _ID)
-        tokens = self._tokens.take(pa.array(ids, mask=ids >= len(self._tokens)))
+        tokens = self._tokens.take(pa.array(ids, mask=ids >= self._none))
         return {"decoded": pc.binary_join(pa.ListArray.from_arrays(offsets(counts), tokens), b"")}
 
     def round_trip(self, texts: pa.Array) -> dict:
+        """The results of ``encode``, and of ``decode`` on them."""
         encoded = self.encode(texts)
         return encoded | self.decode(encoded["token_ids"])
 
+    def _merge(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each pre-token.
+
+        A queued position is stale if its symbol was merged away, or if the pair that now starts
+        there has another rank.
+        """
+        symbols = self._laid_out(pieces)
+        places = np.arange(len(symbols))
+        after, before = places + 1, places - 1
+        pair_rank, queue = self._rank_of(symbols, np.roll(symbols, -1)), RankQueue(self._none)
+        queue.push(pair_rank, places)
+
+        for rank, queued in queue.drain():
+            live = np.sort(queued[pair_rank[queued] == rank])
+            if not len(live):
+                continue
+            at = _leftmost(live, after)
+            left, right = before[at], after[after[at]]
+            neighbours = symbols[left]
+            follows = 1 + np.flatnonzero(right[:-1] == at[1:])
+            left[follows], neighbours[follows] = at[follows - 1], rank
+            new = self._rank_of(neighbours, rank), self._rank_of(rank, symbols[right])
+            if (is_urgent := np.minimum(*new) < rank).any():
+                # In a vocabulary that was not trained merge by merge, a new pair may go first.
+                done = is_urgent.argmax() + 1
+                at, left, right, *new = (values[:done] for values in (at, left, right, *new))
+                postponed = live[live > at[-1]]
+                queue.push(pair_rank[postponed], postponed)
+
+            symbols[after[at]] = pair_rank[after[at]] = -1
+            symbols[at], after[at], before[right] = rank, right, at
+            pair_rank[at], pair_rank[left] = new[1], new[0]
+            queue.push(np.concatenate(new), np.concatenate([left, at]))
+
+        symbols = symbols[symbols >= 0].astype(np.int32)
+        gaps = np.flatnonzero(symbols == self._none)
+        return pa.ListArray.from_arrays(gaps - np.arange(len(gaps)), np.delete(symbols, gaps))
+
+    def _laid_out(self, pieces: pa.Array) -> np.ndarray:
+        """The ids of the pre-tokens' bytes between gaps. One in the vocabulary is its own id."""
+        whole = pc.index_in(pieces, self._tokens)
+        spelled = pc.if_else(whole.is_valid(), b" ", pieces)
+        sizes = pc.binary_length(spelled).to_numpy()
+        data = np.frombuffer(b"".join(spelled.to_numpy(zero_copy_only=False)), np.uint8)
+        symbols = np.full(len(data) + len(sizes) + 1, self._none)
+        symbols[np.arange(len(data)) + owners(sizes) + 1] = self._byte_ids[data]
+        is_whole = whole.is_valid().to_numpy(zero_copy_only=False)
+        symbols[offsets(sizes + 1)[:-1][is_whole] + 1] = whole.drop_null().to_numpy()
+        return symbols
+
+    def _rank_of(self, left: np.ndarray | int, right: np.ndarray | int) -> np.ndarray:
+        pairs = left << 32 | right
+        found = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[found] == pairs, self._pair_ranks[found], self._none)
+
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``n_tokens`` and the packed ``token_ids`` of each whole text, without a shuffle.
 
-    A null or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD. Each row is
-    encoded alone, so repeated rows agree.
+    A null or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD. A row's result
+    depends on no other row, so repeated rows agree.
     """
-    return _apply(docs, tokenizer, _Codec.encode, _ENCODED, whole_text())
+    return _apply(docs, tokenizer, Tokenizer.encode, _ENCODED, whole_text())
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -185,23 +190,32 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     They are empty for null or no ids, and null if an id is not in the vocabulary.
     """
-    return _apply(rows, tokenizer, _Codec.decode, _DECODED, F.coalesce("token_ids", F.lit(b"")))
+    return _apply(rows, tokenizer, Tokenizer.decode, _DECODED, F.coalesce("token_ids", F.lit(b"")))
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``encode`` and then ``decode``, in one Python worker per task instead of two."""
-    return _apply(docs, tokenizer, _Codec.round_trip, f"{_ENCODED}, {_DECODED}", whole_text())
+    return _apply(docs, tokenizer, Tokenizer.round_trip, f"{_ENCODED}, {_DECODED}", whole_text())
+
+
+def _apply(
+    rows: DataFrame, tokenizer: Tokenizer, step: Callable, schema: str, values: Column
+) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    # Each slice visits every rank that it uses, so larger slices pay off here.
+    results = per_text(lambda some: step(shared.value, some), schema, values, size=2 * SLICE_BYTES)
+    return with_fields(rows, results)
 
 
-def _apply(rows: DataFrame, tokenizer: Tokenizer, step, schema: str, column) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast({"ranks": tokenizer.ranks})
-    pattern = tokenizer.pattern
+def _first_set(bits: int) -> int:
+    return (bits & -bits).bit_length() - 1
 
-    def compute(values: pa.Array) -> dict:
-        # A worker keeps a broadcast value between tasks, and with it what the codec remembers.
-        held = shared.value
-        if "codec" not in held:
-            held["codec"] = _Codec(held["ranks"], pattern)
-        return step(held["codec"], values)
 
-    return with_fields(rows, per_text(compute, schema, column))
+def _leftmost(positions: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Of pairs that overlap, as in a run of one letter, the first, the third and so on."""
+    overlaps = after[positions[:-1]] == positions[1:]
+    if not overlaps.any():
+        return positions
+    index = np.arange(len(positions))
+    run_start = np.maximum.accumulate(index * np.append(True, ~overlaps))
+    return positions[(index - run_start) % 2 == 0]
