@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm import bpe, jaccard_join, line_dedup, mixing, quality_model
+from shopstream.llm.columns import whole_text
 from shopstream.llm.shingles import Similarity
 from shopstream.llm.tables import read_documents, read_quality_labels
 from shopstream.plans.lineage import stage, unstage
@@ -51,8 +52,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``n_tokens`` and packed ``token_ids``; null has none."""
-    return bpe.encode(docs, bpe.Tokenizer.load()).drop("text")
+    """Replace each text by its ``n_tokens`` and packed ``token_ids``; a null text has none.
+
+    ``decodes_back`` tells that the ids give the text again, which fails only if it is not UTF-8.
+    """
+    coded = bpe.round_trip(docs, bpe.Tokenizer.load())
+    is_equal = F.col("decoded") == whole_text().cast("binary")
+    return coded.withColumn("decodes_back", is_equal).drop("text", "decoded")
 
 
 STAGES = [
