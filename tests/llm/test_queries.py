@@ -69,6 +69,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     assert after == pytest.approx(before, abs=20)
     decoded = tuples(bpe.decode(tokens, bpe.Tokenizer.load()), "doc_id", "decoded")
     assert decoded == [(doc_id, text.encode()) for doc_id, text, _ in mixed]
+    assert set(tuples(tokens, "decodes_back")) == {(True,)}
 
 
 def test_the_pipeline_takes_odd_rows_and_extra_columns(spark, tmp_path):
