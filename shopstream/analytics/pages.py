@@ -61,6 +61,11 @@ def hot_pages(log: DataFrame, windows: Sliding = PAGE_WINDOWS, n: int = TOP_PAGE
     return top_of_many(panes, "url", windows, n)
 
 
+def clocked_log(log: DataFrame) -> DataFrame:
+    """The log with its arrival ``clock``. Assets only move the clock, so their urls stay behind."""
+    return lateness.with_clock(log.withColumn("url", F.when(is_page_request(), F.col("url"))))
+
+
 def request_panes(
     clocked: DataFrame, windows: Sliding = PAGE_WINDOWS, patience: Patience = PAGE_PATIENCE
 ) -> DataFrame:

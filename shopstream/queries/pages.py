@@ -6,7 +6,6 @@ from shopstream.analytics import pages
 from shopstream.functions.filters import is_page_request
 from shopstream.functions.time import in_epoch_seconds
 from shopstream.jobs import trending
-from shopstream.operators.lateness import with_clock
 from shopstream.operators.ranking import leaderboard
 from shopstream.queries import sql
 from shopstream.queries.support import run_job
@@ -79,7 +78,7 @@ FROM ({HOT_PAGES_TOPN_SQL}) GROUP BY window_end
 
 def allowed_lateness_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page counts as first published, and after a minute of corrections by late requests."""
-    return pages.counts_with_lateness(with_clock(_log(spark, data_dir)))
+    return pages.counts_with_lateness(pages.clocked_log(_log(spark, data_dir)))
 
 
 ALLOWED_LATENESS_COUNTS_SQL = _lateness_counts_sql(_REQUESTS)
@@ -87,7 +86,7 @@ ALLOWED_LATENESS_COUNTS_SQL = _lateness_counts_sql(_REQUESTS)
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page requests that came too late for every one of their windows."""
-    return in_epoch_seconds(pages.lost_requests(with_clock(_log(spark, data_dir))))
+    return in_epoch_seconds(pages.lost_requests(pages.clocked_log(_log(spark, data_dir))))
 
 
 LATE_EVENTS_SQL = f"""
@@ -98,7 +97,7 @@ FROM {_REQUESTS}, {_WINDOWS} GROUP BY ALL HAVING watermark >= max(window_end) +
 
 def lateness_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many page requests each candidate grace period would count in full, in part or not."""
-    return pages.lateness_trade_off(with_clock(_log(spark, data_dir)))
+    return pages.lateness_trade_off(pages.clocked_log(_log(spark, data_dir)))
 
 
 LATENESS_TUNING_SQL = f"""

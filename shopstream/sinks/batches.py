@@ -64,7 +64,8 @@ class BatchTable(Table):
         super().__init__(spark, path, schema)
         self.label, self.time, self.sorted_by = label, time, sorted_by
         self._partition = EPOCH_DAY if time else label
-        self._published: dict[int, list[str]] = {}
+        # The folders of the batches that this object has written, which thus need no listing.
+        self._written: dict[int, list[str]] = {}
 
     @property
     def seconds(self) -> Column:
@@ -87,6 +88,7 @@ class BatchTable(Table):
             rows.write.format("noop").mode("append").save()
         else:
             self.files.move(self._draft(rows), self._committed(batch_id))
+            self._written[batch_id] = []
         self.complete(batch_id)
         return self.read_batch(batch_id)
 
@@ -96,16 +98,18 @@ class BatchTable(Table):
         for folder in filter(self.files.exists, self._partitions(waiting)):
             parent = f"{self.path}/{folder.rpartition('/')[2]}" if self._partition else self.path
             self.files.move(folder, f"{parent}/batch={batch_id}")
-            self._published.setdefault(batch_id, []).append(f"{parent}/batch={batch_id}")
+            self._written.get(batch_id, []).append(f"{parent}/batch={batch_id}")
         return self.has(batch_id)
 
     def discard(self, batch_id: int) -> None:
         """Delete a batch that nothing can read again, if it was stored through this object."""
-        for path in (*self._published.pop(batch_id, []), self._committed(batch_id)):
+        for path in (*self._written.pop(batch_id, []), self._committed(batch_id)):
             self.files.discard(path)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it does not exist."""
+        if batch_id in self._written:
+            return self._load(self.path, self._written[batch_id]).drop("batch")
         return self._read_batches([batch_id], self._partitions(self.path)).drop("batch")
 
     @property

@@ -18,6 +18,10 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._made: set[str] = set()
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, by which a library other than Spark can tell where it is."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at the path."""
         return self._system.exists(self._path(path))
