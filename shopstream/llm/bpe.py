@@ -182,7 +182,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A null or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD. A row's result
     depends on no other row, so repeated rows agree.
     """
-    return _apply(docs, tokenizer, Tokenizer.encode, _ENCODED, whole_text())
+    return _apply(docs, tokenizer.encode, _ENCODED, whole_text())
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -190,21 +190,17 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     They are empty for null or no ids, and null if an id is not in the vocabulary.
     """
-    return _apply(rows, tokenizer, Tokenizer.decode, _DECODED, F.coalesce("token_ids", F.lit(b"")))
+    return _apply(rows, tokenizer.decode, _DECODED, F.coalesce("token_ids", F.lit(b"")))
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``encode`` and then ``decode``, in one Python worker per task instead of two."""
-    return _apply(docs, tokenizer, Tokenizer.round_trip, f"{_ENCODED}, {_DECODED}", whole_text())
+    return _apply(docs, tokenizer.round_trip, f"{_ENCODED}, {_DECODED}", whole_text())
 
 
-def _apply(
-    rows: DataFrame, tokenizer: Tokenizer, step: Callable, schema: str, values: Column
-) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+def _apply(rows: DataFrame, step: Callable, schema: str, values: Column) -> DataFrame:
     # Each slice visits every rank that it uses, so larger slices pay off here.
-    results = per_text(lambda some: step(shared.value, some), schema, values, size=2 * SLICE_BYTES)
-    return with_fields(rows, results)
+    return with_fields(rows, per_text(step, schema, values, size=2 * SLICE_BYTES))
 
 
 def _first_set(bits: int) -> int:

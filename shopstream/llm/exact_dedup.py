@@ -23,6 +23,7 @@ from shopstream.llm.shards import (
     Shards,
     collect_receipts,
     shard_bits,
+    shard_folder,
     shard_of,
     write_shard,
 )
@@ -59,11 +60,11 @@ def seal(docs: DataFrame, folder: str, keys_per_shard: int = 2**20) -> Snapshot:
     name = _table_name()
     writer = texts.write.bucketBy(buckets, *_BYTES).option("compression", "zstd")
     writer.saveAsTable(name, "parquet", path=f"{folder}/texts")
-    stored = _detached(spark, name)
+    stored, filters = _detached(spark, name), shard_folder(spark, f"{folder}/filters")
 
     def build(keys: pa.Table) -> pa.Table:
         arrays = fuse_filter.build(keys["key"].to_numpy().view(np.uint64))
-        return write_shard(f"{folder}/filters", keys["shard"][0].as_py(), arrays)
+        return write_shard(filters, keys["shard"][0].as_py(), arrays)
 
     bits, key = shard_bits(stored.count(), keys_per_shard), F.xxhash64("digest")
     keys = stored.select(key.alias("key"), shard_of(key, bits).alias("shard"))
@@ -71,7 +72,7 @@ def seal(docs: DataFrame, folder: str, keys_per_shard: int = 2**20) -> Snapshot:
     layout = {"schema": stored.schema.toDDL(), "buckets": buckets, "bits": bits}
     layout["filters"] = [receipt.asDict() for receipt in receipts]
     Files(spark, folder).keep_json(f"{folder}/snapshot.json", layout)
-    return Snapshot(stored, Shards.of(spark, f"{folder}/filters", bits, receipts))
+    return Snapshot(stored, Shards.of(spark, filters, bits, receipts))
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
@@ -82,7 +83,8 @@ def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
         f"CREATE TABLE {name} ({layout['schema']}) USING parquet "
         f"CLUSTERED BY ({', '.join(_BYTES)}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
     )
-    filters = Shards.of(spark, f"{folder}/filters", layout["bits"], layout["filters"])
+    place = shard_folder(spark, f"{folder}/filters")
+    filters = Shards.of(spark, place, layout["bits"], layout["filters"])
     return Snapshot(_detached(spark, name), filters)
 
 

@@ -29,6 +29,9 @@ _LEAST_WEIGHT = 256
 # A block takes about so many documents however long they are.
 _LEAST_PER_BLOCK = 8
 
+# A group is named by the least id in its bucket or, once it is known to be linked, in itself.
+_GROUP = ["anchor", "is_linked"]
+
 
 @dataclass(frozen=True)
 class Tuning:
@@ -113,17 +116,22 @@ class _Search:
             find_buckets(distinct, similarity, tokens, tuning.sample_rate, tuning.records_per_shard)
         )
         buckets = found.groupBy("bucket").agg(
-            F.struct(-F.count("*"), F.min("doc_id").alias("anchor")).alias("rank"),
+            F.count("*").alias("size"),
+            F.min("doc_id").alias("anchor"),
             F.expr(f"bit_or(role) = {INDEXED | PROBES} AND min(doc_id) < max(doc_id) AS has_pair"),
         )
         buckets = Lookup(buckets.where("has_pair").drop("has_pair"), ["bucket"])
         self.postings = stage(buckets.join(found))
         unstage(found)
 
-        homes = self.postings.groupBy("doc_id").agg(F.min("rank")["anchor"].alias("anchor"))
+        homes = self.postings.groupBy("doc_id").agg(
+            F.min(F.struct(-F.col("size"), "anchor"))["anchor"].alias("anchor"),
+            F.max("size").alias("fullest"),
+            F.array(*map(_drawn_bucket, range(2))).alias("drawn"),
+        )
         sizes = searched.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
         weight = f"greatest(least(n, {self._block // _LEAST_PER_BLOCK}), {_LEAST_WEIGHT}) AS weight"
-        grouped = homes.join(sizes, "doc_id").selectExpr("doc_id", "anchor", weight)
+        grouped = homes.join(sizes, "doc_id").selectExpr(*homes.columns, weight)
         self.grouped = stage(grouped.withColumn("is_linked", F.lit(False)))
         wanted = self.grouped.select("doc_id")
         self.texts = stage(join_by(distinct, F.col("doc_id"), wanted, "semi").distinct())
@@ -131,14 +139,15 @@ class _Search:
     def merge_crowds(self) -> DataFrame:
         """Each ``doc_id`` in a large set of linked documents, with the set's ``leader``.
 
-        A group of many blocks is dealt into blocks twice, in different ways, and each block is
-        compared with itself. That is linear work, and connects a crowd of near copies.
+        Each document of a bucket larger than a block draws two of its fuller buckets, and is
+        compared with a block of those who drew the same. That is linear work, and connects a crowd
+        of near copies even if they have no one bucket in common.
         """
-        crowded = self._with_blocks(self.grouped).where("blocks > 1")
+        crowded = self.grouped.where(f"fullest * weight > {self._block}")
         if crowded.isEmpty():
             return crowded.selectExpr("doc_id", "anchor AS leader").limit(0)
-        deals = [F.xxhash64("anchor", F.lit(seed), _part(seed)) for seed in range(2)]
-        visits = crowded.select("doc_id", F.explode(F.array(*deals)).alias("tile"))
+        dealt = self._with_blocks(crowded.withColumn("anchor", F.explode("drawn")))
+        visits = dealt.selectExpr("doc_id", "block AS tile")
         found = _led_by_least(self.compare(visits, spanning=True).select("a", "b"))
         found = found.withColumnRenamed("node", "doc_id").join(crowded, "doc_id")
         return stage(found.where(f"4 * size * weight >= {self._block}").select("doc_id", "leader"))
@@ -149,12 +158,9 @@ class _Search:
         A group that ``is_linked`` is not compared with itself. Groups are paired with blocks, not
         documents with each other, so a full bucket costs no more than its documents.
         """
-        blocks = self._with_blocks(grouped).select(
-            "doc_id",
-            F.struct("anchor", "is_linked").alias("group"),
-            F.xxhash64("anchor", "is_linked", _part(0)).alias("block"),
-        )
-        placed = stage(self.postings.drop("rank").join(blocks, "doc_id"))
+        group = F.struct(*_GROUP).alias("group")
+        blocks = self._with_blocks(grouped).select("doc_id", "block", group)
+        placed = stage(self.postings.select("bucket", "doc_id", "role").join(blocks, "doc_id"))
         hosts = placed.groupBy("bucket", "group", "block").agg(F.bit_or("role"))
         hosts = hosts.toDF("bucket", "host_group", "host", "host_role")
         guests = hosts.select("bucket", F.col("host_group").alias("group")).distinct()
@@ -181,14 +187,17 @@ class _Search:
         return tiles.applyInArrow(link, "a BIGINT, b BIGINT, jaccard DOUBLE")
 
     def _with_blocks(self, grouped: DataFrame) -> DataFrame:
-        """Add the number of ``blocks`` of each document's group."""
+        """Give each document a ``block`` of its group, which has as many as its weight needs."""
         blocks = F.ceil(F.sum("weight") / self._block).alias("blocks")
-        large = grouped.groupBy("anchor", "is_linked").agg(blocks).where("blocks > 1")
-        return Lookup(large, ["anchor", "is_linked"]).join(grouped, "left").fillna({"blocks": 1})
+        large = Lookup(grouped.groupBy(*_GROUP).agg(blocks).where("blocks > 1"), _GROUP)
+        part = F.pmod(F.xxhash64("anchor", "doc_id"), F.coalesce("blocks", F.lit(1)))
+        return large.join(grouped, "left").withColumn("block", F.xxhash64(*_GROUP, part))
 
 
-def _part(seed: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("blocks"))
+def _drawn_bucket(seed: int) -> Column:
+    """An aggregate that names one of a document's buckets at random, most likely a full one."""
+    luck = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "bucket"), F.lit(2**50)) / 2**50
+    return F.xxhash64(F.lit(seed), F.max_by("bucket", F.col("size") * luck))
 
 
 def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -38,9 +38,9 @@ from shopstream.llm.shards import (
     Shards,
     collect_receipts,
     shard_bits,
+    shard_folder,
     write_shard,
 )
-from shopstream.plans.lineage import fresh_folder
 
 # What is counted per n-gram. ``adjusted`` is the number of distinct tokens before it, or at the
 # highest order its count. The others describe the n-grams that extend it by a token: the sum of
@@ -194,7 +194,7 @@ def with_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Table:
-    folder, sent = fresh_folder(texts.sparkSession), _TALLIES if longer else _TALLIES[:1]
+    folder, sent = shard_folder(texts.sparkSession), _TALLIES if longer else _TALLIES[:1]
     # Single precision holds a slice's shares, but the counts of single tokens are to be exact.
     kinds = [np.float64 if length == 1 else np.float32] + [np.float32] * len(_TALLIES)
     record = np.dtype([("key", np.uint64), *zip(sent, kinds)])

@@ -24,10 +24,11 @@ from shopstream.llm.shards import (
     Shards,
     collect_receipts,
     shard_bits,
+    shard_folder,
     shard_of,
     write_shard,
 )
-from shopstream.plans.lineage import fresh_folder, stage
+from shopstream.plans.lineage import stage, unstage
 
 # Keys of at least so many documents have shards of their own. They are a sliver of all keys, and
 # the only ones that a search for boilerplate has to open.
@@ -73,10 +74,12 @@ def index_lines(docs: DataFrame, keys_per_shard: int = 2**20) -> LineIndex:
     counts = stage(keys.groupBy("high", "low").agg(F.sum("docs").alias("docs")))
     is_common = F.col("docs") >= _COMMON_FROM
     common, rare = counts.agg(F.count_if(is_common), F.count_if(~is_common)).first()
-    return LineIndex(
+    index = LineIndex(
         _store(counts.where(is_common), shard_bits(common, keys_per_shard)),
         _store(counts.where(~is_common), shard_bits(rare, keys_per_shard)),
     )
+    unstage(counts)
+    return index
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +93,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _store(counts: DataFrame, bits: int) -> Shards:
-    folder = fresh_folder(counts.sparkSession)
+    folder = shard_folder(counts.sparkSession)
 
     def build(keys: pa.Table) -> pa.Table:
         high, low = (keys[half].to_numpy().view(np.uint64) for half in ("high", "low"))

@@ -5,11 +5,9 @@ Spark application's main process, which keeps only a file name per shard.
 """
 
 import math
-import os
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopstream.llm.batches import runs, sort_order, top_bits
+from shopstream.plans.lineage import fresh_folder
+from shopstream.sinks.files import Files
 
 Arrays = dict[str, np.ndarray]
 
@@ -43,6 +43,12 @@ def shard_of(hashed: Column, bits: int) -> Column:
     return F.shiftrightunsigned(F.shiftrightunsigned(hashed, 1), 63 - bits)
 
 
+def shard_folder(spark: SparkSession, path: str | None = None) -> str:
+    """The full address of a folder for shards, by default of a new one in the shared folder."""
+    path = path or fresh_folder(spark)
+    return Files(spark, path).qualified(path)
+
+
 def write_shard(folder: str, shard: int, arrays: Arrays, **notes) -> pa.Table:
     """Store arrays from within a task, and return their ``RECEIPT`` followed by the ``notes``.
 
@@ -120,10 +126,10 @@ class Shards:
 
 
 def _is_mounted(folder: str) -> bool:
-    return urlparse(folder).scheme in ("", "file")
+    return folder.startswith("file:")
 
 
 def _locate(folder: str) -> tuple[fs.FileSystem, str]:
     if _is_mounted(folder):
-        return fs.LocalFileSystem(use_mmap=True), os.path.abspath(urlparse(folder).path)
+        return fs.LocalFileSystem(use_mmap=True), folder.removeprefix("file:")
     return fs.FileSystem.from_uri(folder)

@@ -124,6 +124,21 @@ def test_an_empty_table(spark):
     assert jaccard_join.components(numbered(spark, [])).isEmpty()
 
 
+def test_a_crowd_of_near_copies_travels_only_a_few_times(spark, monkeypatch):
+    dice, compare, trips = random.Random(2), jaccard_join._Search.compare, []
+
+    def counted(search, visits, spanning):
+        trips.append(visits.count())
+        return compare(search, visits, spanning)
+
+    monkeypatch.setattr(jaccard_join._Search, "compare", counted)
+    base = prose(dice, 140)
+    docs = numbered(spark, [" ".join(edited(dice, base, 1)) for _ in range(3000)])
+    found = jaccard_join.components(docs, tuning=Tuning(shingles_per_block=2**13))
+    assert tuples(found.select("component_id").distinct()) == [(0,)]
+    assert sum(trips) < 3 * 3000
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.85, 0.97, 1.0])
 def test_sets_at_the_threshold_always_share_a_bucket(threshold):
     dice, similarity, members = np.random.default_rng(0), Similarity(1, threshold), []
