@@ -78,8 +78,8 @@ class Timeline:
 
     def numbered(self, name: str) -> Self:
         """Number the rows of each key from 1."""
-        counted = self.preceding(**{name: total(F.lit(1))}).sliced
-        return replace(self, sliced=counted.withColumn(name, F.col(name) + 1))
+        counted = self.preceding(**{name: total(F.lit(1))})
+        return replace(counted, sliced=counted.sliced.withColumn(name, F.col(name) + 1))
 
     def lag(self, row: Column, *names: str) -> Self:
         """Add the struct ``row`` of the previous row, of the one before that, and so on."""
