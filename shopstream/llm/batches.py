@@ -5,16 +5,32 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The bytes of text that a task works on at once. A longer text is a slice of its own.
-SLICE_BYTES = 3 * 2**20
+# The bytes of text that Spark hands to a task at once, and that the task works on at once. A longer
+# text is a slice of its own. Working arrays take some forty times the size of a slice.
+BATCH_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session of these rows use ``BATCH_BYTES``, unless it has made its own choice.
+
+    Spark's default suits narrow rows. With whole texts it costs a task several hundred megabytes
+    outside the heap.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, BATCH_BYTES)
+    return rows
+
+
 def per_text(
     compute: Callable[..., dict], schema: str, *inputs: Column, size: int = SLICE_BYTES
 ) -> Column:
@@ -34,16 +50,19 @@ def per_text(
     return udf(F.struct(*[value.alias(f"input_{place}") for place, value in enumerate(inputs)]))
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``SLICE_BYTES`` of ``text``."""
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of ``text``."""
     for batch in batches:
-        yield from _cut(batch, batch["text"], SLICE_BYTES)
+        yield from _cut(batch, batch["text"], size)
 
 
 def _cut(rows, texts: pa.Array, size: int) -> Iterator:
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    for _, part in runs(ends // size):
+    starts = offsets(pc.binary_length(texts).to_numpy() + 1)
+    parts = max(round(starts[-1] / size), 1)
+    for _, part in runs(starts[:-1] * parts // starts[-1]):
         yield rows[part]
+    # Otherwise Arrow's pool and NumPy's heap each hold on to their own peak.
+    pa.default_memory_pool().release_unused()
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.batches import SLICE_BYTES, offsets, owners, per_text, runs
+from shopstream.llm.batches import BATCH_BYTES, in_small_batches, offsets, owners, per_text, runs
 from shopstream.llm.columns import whole_text, with_fields
 
 # The published split pattern of the 50,000-entry byte-level vocabularies.
@@ -200,7 +200,7 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
 def _apply(rows: DataFrame, step: Callable, schema: str, values: Column) -> DataFrame:
     # Each slice visits every rank that it uses, so larger slices pay off here.
-    return with_fields(rows, per_text(step, schema, values, size=2 * SLICE_BYTES))
+    return with_fields(in_small_batches(rows), per_text(step, schema, values, size=BATCH_BYTES))
 
 
 def _first_set(bits: int) -> int:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.batches import runs, slices, sort_order, top_bits
+from shopstream.llm.batches import SLICE_BYTES, runs, slices, sort_order, top_bits
 
 _BLOCKS = "prefix BIGINT, records BIGINT, block BINARY"
 
@@ -29,6 +29,7 @@ class Exchange:
     dtype: np.dtype
     bits: int
     combine: Callable[[np.ndarray], np.ndarray] | None = None
+    slice_bytes: int = SLICE_BYTES
     fan_bits: int = 10
 
     def run(
@@ -41,7 +42,7 @@ class Exchange:
         """``emit`` records for slices of ``docs``, and ``finish`` each shard, sorted by key."""
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for piece in slices(batches):
+            for piece in slices(batches, self.slice_bytes):
                 yield from self._pack(_by_key(emit(piece)), self.fan_bits).to_batches()
 
         def receive(blocks: pa.Table) -> pa.Table:

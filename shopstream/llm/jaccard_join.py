@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.batches import offsets, per_text
+from shopstream.llm.batches import in_small_batches, offsets, per_text
 from shopstream.llm.columns import join_by, row_key, whole_text, with_fields
 from shopstream.llm.pigeonhole import INDEXED, PROBES, find_buckets
 from shopstream.llm.shingles import Similarity
@@ -41,8 +41,8 @@ class Tuning:
     """
 
     sample_rate: float = 0.02
-    records_per_shard: int = 2**21
-    shingles_per_block: int = 2**17
+    records_per_shard: int = 2**20
+    shingles_per_block: int = 2**16
 
 
 def similar_pairs(
@@ -106,7 +106,7 @@ class _Search:
     def __init__(self, docs: DataFrame, similarity: Similarity, tuning: Tuning):
         self._similarity, self._block = similarity, tuning.shingles_per_block
         docs = docs.select(F.col("doc_id").cast("long"), whole_text()).toDF("doc_id", "text")
-        self.members = _members(docs, similarity)
+        self.members = _members(in_small_batches(docs), similarity)
         is_searched = F.expr("doc_id <=> representative AND doc_id IS NOT NULL AND n_shingles > 0")
         searched = self.members.where(is_searched)
         tokens = searched.agg(F.sum("n_shingles")).first()[0] or 0

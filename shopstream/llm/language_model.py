@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm.batches import (
+    BATCH_BYTES,
     hashed_words,
+    in_small_batches,
     mix,
     narrowed,
     offsets,
@@ -158,7 +160,7 @@ def train(docs: DataFrame, order: int = 3, keys_per_shard: int = 2**20) -> Langu
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, got {order}")
-    texts = docs.select(whole_text().alias("text"))
+    texts = in_small_batches(docs).select(whole_text().alias("text"))
     tokens = texts.agg(F.sum(F.octet_length("text") / _BYTES_PER_TOKEN + 2)).first()[0] or 0
     tables = []
     for length in range(order, 0, -1):
@@ -190,7 +192,8 @@ def with_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
         }
 
     schema = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, perplexity DOUBLE"
-    return with_fields(docs, per_text(score, schema, whole_text()))
+    scores = per_text(score, schema, whole_text(), size=BATCH_BYTES)
+    return with_fields(in_small_batches(docs), scores)
 
 
 def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Table:
@@ -237,7 +240,8 @@ def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Ta
         )
 
     schema = f"{RECEIPT}, totals ARRAY<BIGINT>, count_of_counts ARRAY<BIGINT>"
-    receipts = collect_receipts(Exchange(record, bits, combine).run(texts, emit, finish, schema))
+    exchange = Exchange(record, bits, combine, BATCH_BYTES)
+    receipts = collect_receipts(exchange.run(texts, emit, finish, schema))
     return Table(
         Shards.of(texts.sparkSession, folder, bits, receipts),
         *[sum(receipt.totals[place] for receipt in receipts) for place in range(3)],

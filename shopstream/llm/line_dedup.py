@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstream.llm import perfect_hash
-from shopstream.llm.batches import narrowed, offsets, owners, per_text, slices
+from shopstream.llm.batches import in_small_batches, narrowed, offsets, owners, per_text, slices
 from shopstream.llm.columns import whole_text, with_fields
 from shopstream.llm.shards import (
     RECEIPT,
@@ -68,9 +68,8 @@ class _Lines:
 
 def index_lines(docs: DataFrame, keys_per_shard: int = 2**20) -> LineIndex:
     """Count the rows in which each key that is not empty occurs. Repeated rows each count."""
-    keys = docs.select(whole_text().alias("text")).mapInArrow(
-        _count_keys, "high BIGINT, low BIGINT, docs BIGINT"
-    )
+    texts = in_small_batches(docs).select(whole_text().alias("text"))
+    keys = texts.mapInArrow(_count_keys, "high BIGINT, low BIGINT, docs BIGINT")
     counts = stage(keys.groupBy("high", "low").agg(F.sum("docs").alias("docs")))
     is_common = F.col("docs") >= _COMMON_FROM
     common, rare = counts.agg(F.count_if(is_common), F.count_if(~is_common)).first()
@@ -116,7 +115,7 @@ def drop_shared_lines(
     null or loses all its lines becomes empty, and its row stays. ``index`` holds the counts, by
     default those of ``docs``; one of an earlier corpus cleans new documents without a shuffle.
     """
-    return with_fields(docs, cleaned(index or index_lines(docs), min_docs))
+    return with_fields(in_small_batches(docs), cleaned(index or index_lines(docs), min_docs))
 
 
 def cleaned(index: LineIndex, min_docs: int) -> Column:

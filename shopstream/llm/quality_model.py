@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from shopstream.llm.batches import hashed_words, offsets, owners, per_text, top_bits
+from shopstream.llm.batches import (
+    hashed_words,
+    in_small_batches,
+    offsets,
+    owners,
+    per_text,
+    top_bits,
+)
 from shopstream.llm.columns import whole_text, with_fields
 
 # The features lie side by side: hashed words, then hashed metadata, then the statistics' knots.
@@ -102,7 +109,7 @@ def train(
 
     inputs = docs.select("doc_id", whole_text().alias("text"), _tags(docs, metadata).alias("tags"))
     schema = "ids ARRAY<INT>, values ARRAY<FLOAT>"
-    examples = inputs.join(F.broadcast(chosen), "doc_id")
+    examples = in_small_batches(inputs).join(F.broadcast(chosen), "doc_id")
     examples = with_fields(examples, per_text(_as_lists, schema, F.col("text"), F.col("tags")))
     examples = examples.select(draw.alias("draw"), "ids", "values", "label")
     examples = examples.groupBy("draw").agg(F.min(F.struct("ids", "values", "label")).alias("one"))
@@ -155,7 +162,8 @@ def score(docs: DataFrame, model: QualityModel) -> Column:
     def compute(texts: pa.Array, tags: pa.Array) -> dict:
         return {"score": model.forward(features(texts, tags))[0]}
 
-    return per_text(compute, "score DOUBLE", whole_text(), _tags(docs, model.metadata))["score"]
+    tags = _tags(in_small_batches(docs), model.metadata)
+    return per_text(compute, "score DOUBLE", whole_text(), tags)["score"]
 
 
 def features(texts: pa.Array, tags: pa.Array) -> Features:
