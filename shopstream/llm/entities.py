@@ -30,6 +30,7 @@ _DOMAIN = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _HEXTETS = "[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{1,4}+)"
 _CAPITALISED = r"\p{Lu}(?:\p{Ll}{1,2}\p{Lu}|'\p{Lu})?\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names.split())
+_TITLE = "|".join(TITLES)
 _ASSIGNED = r"""(?i:token|secret|password|passwd|key)["']? ?[:=] ?["']?"""
 
 
@@ -60,7 +61,7 @@ KINDS = (
         "name",
         _CAPITALISED,
         rf"(?=\p{{Lu}})(?:(?=(?:{_GIVEN}) \p{{Lu}})|(?<=[\p{{L}}.] )"
-        rf"(?<={_START}(?=\p{{Lu}})(?:{'|'.join(TITLES)}|{_GIVEN}) ))",
+        rf"(?<={_START}(?=\p{{Lu}})(?:{_TITLE}|{_GIVEN}) )(?!(?:{_TITLE}) ))",
     ),
     Kind("secret", r"(?=[\w+/-]*?[0-9])[\w+/-]{12,}+", rf"""(?<=["':=]|[:=] )(?<={_ASSIGNED})"""),
 )

@@ -63,14 +63,14 @@ def test_each_kind_keeps_its_format_and_clean_texts_stay(spark):
 
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Anna Keller met Mr. Brandt and Keller left", "Ольга Петрова", "Νίκος Παππάς"]
-    story, russian, greek, other = map(str.split, replaced(spark, [*texts, "Frau Keller"]))
+    story, russian, greek, other = map(str.split, replaced(spark, [*texts, "Frau Dr. Keller"]))
     lists = [("latin", "female"), ("cyrillic", "female"), ("greek", "male")]
     for (given, surname), text, listed in zip((story[:2], russian, greek), texts, lists):
         old_given, old_surname = text.split()[:2]
         assert given != old_given and given in entities.GIVEN_NAMES[listed].split()
         assert surname != old_surname and layout(surname) == layout(old_surname)
     assert story[2:4] == ["met", "Mr."] and story[4] != "Brandt"
-    assert story[1] == story[6] == other[1]
+    assert story[1] == story[6] == other[2] and other[:2] == ["Frau", "Dr."]
     assert russian[1].endswith("ова")
 
 
