@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Long-running jobs checkpoint in every micro-batch; Spark clears what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch generates more classes than Spark keeps by default, and would compile all anew.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording a Python call site for each column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

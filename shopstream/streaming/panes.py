@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstream.functions.time import micros
-from shopstream.operators.changes import changelog
 from shopstream.operators.ranking import top_n
 from shopstream.operators.shortlist import top_of_many
 from shopstream.operators.windows import Sliding, merge_panes, window_totals
@@ -102,11 +101,27 @@ class LiveRanking:
         board = ["window_end", *self._groups]
         raised = materialize(top_n(panes.totals(new, batch_id), board, self._entry, self._n))
         before = self.table.read(batch_id, touched_periods(raised, F.col("window_end")))
-        counts = before.unionByName(raised).groupBy(*board, self._entry)
-        after = top_n(counts.agg(F.max("cnt").alias("cnt")), board, self._entry, self._n)
-        after = materialize(after)
-        changes = self.table.apply(changelog(before, after), batch_id)
-        return after.join(changes, "window_end", "left_semi")
+        entries = materialize(self._side_by_side(before, raised))
+
+        versions = "stack(2, false, old.rank, old.cnt, true, rank, cnt) AS (is_add, rank, cnt)"
+        changes = entries.where("is_changed").selectExpr(*board, self._entry, versions)
+        self.table.apply(changes.where("rank IS NOT NULL"), batch_id)
+        revised = entries.where("is_revised AND rank IS NOT NULL")
+        return revised.select(*board, "rank", self._entry, "cnt")
+
+    def _side_by_side(self, before: DataFrame, raised: DataFrame) -> DataFrame:
+        """Each entry's ``old`` and new rank and count, from one shuffle of at most 2n per list."""
+        board = ["window_end", *self._groups]
+        stored = before.withColumn("old", F.struct("rank", "cnt"))
+        both = stored.unionByName(raised, allowMissingColumns=True)
+        entries = both.repartition("window_end").groupBy(*board, self._entry)
+        place = F.row_number().over(Window.partitionBy(*board).orderBy(F.desc("cnt"), self._entry))
+        return (
+            entries.agg(F.max("old").alias("old"), F.max("cnt").alias("cnt"))
+            .withColumn("rank", F.when(place <= self._n, place.cast("long")))
+            .withColumn("is_changed", F.expr("NOT (old.rank <=> rank) OR old.cnt != cnt"))
+            .withColumn("is_revised", F.some("is_changed").over(Window.partitionBy("window_end")))
+        )
 
 
 def _touched_totals(
