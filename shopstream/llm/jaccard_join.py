@@ -20,7 +20,7 @@ from shopstream.llm.columns import join_by, row_key, whole_text, with_fields
 from shopstream.llm.pigeonhole import INDEXED, PROBES, find_buckets
 from shopstream.llm.shingles import Similarity
 from shopstream.operators.graphs import connected_components
-from shopstream.plans.lineage import stage, unstage
+from shopstream.plans.lineage import stage
 from shopstream.plans.sizing import spread
 from shopstream.plans.skew import Lookup, salted_inner_join
 
@@ -115,14 +115,14 @@ class _Search:
         found = stage(
             find_buckets(distinct, similarity, tokens, tuning.sample_rate, tuning.records_per_shard)
         )
-        buckets = found.groupBy("bucket").agg(
+        scattered = found.where("size IS NULL").drop("size", "anchor")
+        crowds = scattered.groupBy("bucket").agg(
             F.count("*").alias("size"),
             F.min("doc_id").alias("anchor"),
             F.expr(f"bit_or(role) = {INDEXED | PROBES} AND min(doc_id) < max(doc_id) AS has_pair"),
         )
-        buckets = Lookup(buckets.where("has_pair").drop("has_pair"), ["bucket"])
-        self.postings = stage(buckets.join(found))
-        unstage(found)
+        gathered = Lookup(crowds.where("has_pair").drop("has_pair"), ["bucket"]).join(scattered)
+        self.postings = found.where("size IS NOT NULL").unionByName(gathered)
 
         homes = self.postings.groupBy("doc_id").agg(
             F.min(F.struct(-F.col("size"), "anchor"))["anchor"].alias("anchor"),

@@ -44,8 +44,8 @@ def find_buckets(
     """Each ``bucket`` that may hold a candidate pair, with every ``doc_id`` and ``role`` in it.
 
     ``docs`` have about ``tokens`` shingles together. Nearly all buckets have one member and are
-    discarded in the shuffle. Those that look too full for one shard are scattered by document and
-    all returned.
+    discarded in the shuffle; the others come with their ``size`` and their least id as ``anchor``.
+    Those that look too full for one shard are scattered by document, and all come without either.
     """
     bits = shard_bits(tokens * _RECORDS_PER_TOKEN, records_per_shard)
     unused, crowd = max(64 - bits - _NAME_BITS, 0), records_per_shard // 16
@@ -64,23 +64,24 @@ def find_buckets(
         return records
 
     def finish(_: int, records: np.ndarray) -> pa.Table:
-        starts = np.flatnonzero(run_starts(records["key"]))
-        sizes = np.diff(starts, append=len(records))
-        roles = np.bitwise_or.reduceat(records["role"], starts)
-        records = records[np.repeat((roles >= _SCATTERED) | _can_pair(roles) & (sizes > 1), sizes)]
-        return pa.table(
-            {
-                "bucket": scatter(records).view(np.int64),
-                "doc_id": records["doc_id"],
-                "role": (records["role"] % _SCATTERED).astype(np.int32),
-            }
-        )
-
-    return Exchange(_RECORD, bits).run(docs, emit, finish, "bucket BIGINT, doc_id BIGINT, role INT")
-
-
-def _can_pair(roles: np.ndarray) -> np.ndarray:
-    return roles == INDEXED | PROBES
+        is_first = run_starts(records["key"])
+        records = records[~(is_first & np.roll(is_first, -1)) | (records["role"] >= _SCATTERED)]
+        starts, ids = np.flatnonzero(run_starts(records["key"])), records["doc_id"]
+        sizes, least = np.diff(starts, append=len(records)), np.minimum.reduceat(ids, starts)
+        has_both = np.bitwise_or.reduceat(records["role"], starts) % _SCATTERED == INDEXED | PROBES
+        has_pair = has_both & (least < np.maximum.reduceat(ids, starts))
+        is_scattered = records["role"] >= _SCATTERED
+        members = {
+            "bucket": scatter(records).view(np.int64),
+            "doc_id": ids,
+            "role": (records["role"] % _SCATTERED).astype(np.int32),
+            "size": pa.array(np.repeat(sizes, sizes), mask=is_scattered),
+            "anchor": pa.array(np.repeat(least, sizes), mask=is_scattered),
+        }
+        return pa.table(members).filter(is_scattered | np.repeat(has_pair, sizes))
+
+    schema = "bucket BIGINT, doc_id BIGINT, role INT, size BIGINT, anchor BIGINT"
+    return Exchange(_RECORD, bits).run(docs, emit, finish, schema)
 
 
 def _levels(docs: DataFrame, similarity: Similarity, sample_rate: float) -> np.ndarray:
