@@ -12,7 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.llm.columns import WORD, count_matches, let, whole_text, with_fields, words
+from shopstream.llm.columns import (
+    SPACES,
+    WORD,
+    count_matches,
+    let,
+    whole_text,
+    with_fields,
+    without_spaces,
+    words,
+)
 from shopstream.plans.lineage import materialize
 
 SYMBOL = r"[#*$%&|<>]"
@@ -48,11 +57,12 @@ def repeated_words(tokens: Column) -> Column:
     """How many of these words lie in a three-word window that occurs more than once.
 
     Sorting brings equal windows together, so a text of n words takes n log n steps and no shuffle.
+    Their hashes are sorted first, which is faster, and only those that agree are spelled out.
     """
 
     def covered(items: Column) -> Column:
         windows = F.transform(
-            F.sequence(F.lit(0), F.size(items) - 3),
+            _suspects(items),
             lambda at: F.concat_ws(" ", items[at], items[at + 1], items[at + 2], at.cast("string")),
         )
         starts = let(F.sort_array(windows), _starts_of_repeats)
@@ -62,6 +72,23 @@ def repeated_words(tokens: Column) -> Column:
     return let(tokens, covered).cast("long")
 
 
+def _suspects(items: Column) -> Column:
+    """The starts of the windows that share a 32-bit hash with another."""
+
+    def hash_and_start(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(items[at], items[at + 1], items[at + 2]), 32) + at
+
+    def with_twin(entries: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = (entry.bitwiseXOR(F.get(entries, at + step)) for step in (-1, 1))
+            return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+        return F.filter(entries, has_twin)
+
+    hashed = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(items) - 3), hash_and_start))
+    return F.transform(let(hashed, with_twin), lambda x: x.bitwiseAND(2**31 - 1).cast("int"))
+
+
 def _starts_of_repeats(entries: Column) -> Column:
     """From sorted strings of three words and their start, the starts of those that have a twin."""
 
@@ -82,12 +109,9 @@ def _surplus(items: Column) -> Column:
     return F.size(items) - F.size(F.array_distinct(items))
 
 
-def _characters(items: Column) -> Column:
-    return F.length(F.concat_ws("", items)).cast("long")
-
-
 def _has_odd_word_length(text: Column) -> Column:
-    return let(words(text), lambda w: ~F.try_divide(_characters(w), F.size(w)).between(2, 15))
+    mean = F.try_divide(F.length(without_spaces(text)), count_matches(text, WORD))
+    return let(mean, lambda length: ~length.between(2, 15))
 
 
 def _repeats_phrases(text: Column) -> Column:
@@ -98,9 +122,18 @@ def _repeats_lines(text: Column) -> Column:
     return let(_worded_lines(text), lambda lines: _surplus(lines) > 0.5 * F.size(lines))
 
 
-def _lines_match(pattern: str, share: float) -> Callable[[Column], Column]:
+def _is_bullet(line: Column) -> Column:
+    return F.left(F.ltrim(line, F.lit(SPACES)), F.lit(1)).isin("-", "*", "•")
+
+
+def _is_cut_off(line: Column) -> Column:
+    trimmed = F.rtrim(F.replace(line, F.lit("\r")))
+    return let(trimmed, lambda bare: bare.endswith("...") | bare.endswith("…"))
+
+
+def _lines_are(kind: Callable[[Column], Column], share: float) -> Callable[[Column], Column]:
     def too_many(lines: Column) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern))) > share * F.size(lines)
+        return F.size(F.filter(lines, kind)) > share * F.size(lines)
 
     return lambda text: let(_worded_lines(text), too_many)
 
@@ -124,8 +157,8 @@ STYLE_RULES = (
     Rule("symbols", _matches_per_word(SYMBOL, 0.1)),
     Rule("shouting", _matches_per_word(r"\p{Lu}{2,}+", 0.5)),
     Rule("repeated_lines", _repeats_lines),
-    Rule("bullet_lines", _lines_match(r"^\s*+[-*•]", 0.9)),
-    Rule("cut_off_lines", _lines_match(r"(?:\.\.\.|…)\s*+$", 0.3)),
+    Rule("bullet_lines", _lines_are(_is_bullet, 0.9)),
+    Rule("cut_off_lines", _lines_are(_is_cut_off, 0.3)),
     Rule("filler", lambda text: text.rlike("[Ll]orem [Ii]psum")),
 )
 
@@ -141,7 +174,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
     def measures(tokens: Column) -> Column:
         return F.struct(
             F.size(tokens).cast("long").alias("n_words"),
-            _characters(tokens).alias("word_chars"),
+            F.length(F.concat_ws("", tokens)).cast("long").alias("word_chars"),
             count_matches(text, SYMBOL).alias("n_symbols"),
             duplicate_lines(text).alias("n_dup_lines"),
             repeated_words(tokens).alias("n_repeat_words"),
