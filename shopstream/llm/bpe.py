@@ -87,7 +87,8 @@ class Tokenizer:
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         ]
-        self._pairs, self._pair_ranks = np.array([*sorted(pairs), (2**62, self._none)]).T.copy()
+        self._pairs, pair_ranks = np.array([*sorted(pairs), (2**62, self._none)]).T.copy()
+        self._pair_ranks = pair_ranks.astype(np.int32)
 
     @staticmethod
     def load(name: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> "Tokenizer":
@@ -98,11 +99,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> dict:
         """The ``n_tokens`` and packed ``token_ids`` of a slice of texts."""
-        split, raw = regex.compile(self._pattern).findall, texts.cast(pa.binary()).to_pylist()
-        pieces = [pa.array(split(text.decode(errors="replace")), pa.binary()) for text in raw]
-        distinct = pa.concat_arrays(pieces).dictionary_encode()
-        ids = self._merge(distinct.dictionary).take(distinct.indices)
-        bounds = ids.offsets.to_numpy()[offsets(list(map(len, pieces)))].astype(np.int64)
+        pieces, counts = self._split(texts)
+        ids = self._merge(pieces.dictionary).take(pieces.indices)
+        bounds = ids.offsets.to_numpy()[offsets(counts)].astype(np.int64)
         each = np.split(ids.values.to_numpy().astype(_ID), bounds[1:-1])
         return {"n_tokens": np.diff(bounds), "token_ids": pa.array(map(np.ndarray.tobytes, each))}
 
@@ -120,6 +119,12 @@ class Tokenizer:
         encoded = self.encode(texts)
         return encoded | self.decode(encoded["token_ids"])
 
+    def _split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, list[int]]:
+        """The pre-tokens of all texts, coded by the distinct ones, and how many each text has."""
+        split, raw = regex.compile(self._pattern).findall, texts.cast(pa.binary()).to_pylist()
+        pieces = [pa.array(split(text.decode(errors="replace")), pa.binary()) for text in raw]
+        return pa.concat_arrays(pieces).dictionary_encode(), list(map(len, pieces))
+
     def _merge(self, pieces: pa.Array) -> pa.ListArray:
         """The ids of each pre-token.
 
@@ -127,7 +132,8 @@ class Tokenizer:
         there has another rank.
         """
         symbols = self._laid_out(pieces)
-        places = np.arange(len(symbols))
+        pa.default_memory_pool().release_unused()
+        places = np.arange(len(symbols), dtype=np.int32)
         after, before = places + 1, places - 1
         pair_rank, queue = self._rank_of(symbols, np.roll(symbols, -1)), RankQueue(self._none)
         queue.push(pair_rank, places)
