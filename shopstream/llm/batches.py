@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # The bytes of text that Spark hands to a task at once, and that the task works on at once. A longer
 # text is a slice of its own. Working arrays take some forty times the size of a slice.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 3 * 2**20
 SLICE_BYTES = 2 * 2**20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -49,7 +49,8 @@ from shopstream.llm.shards import (
 # their adjusted counts, and how many have an adjusted count of one, of two, and of more.
 _TALLIES = ("count", "adjusted", "extensions", "once", "twice", "more")
 
-_START, _END = np.uint64(1), np.uint64(2)
+# The hashes of the two marks. An n-gram's hash is a polynomial in those of its tokens.
+_START, _END, _FACTOR = mix(np.arange(3)) | 1
 _BUCKET_BITS = 16
 _BYTES_PER_TOKEN = 6
 # The discounts of a corpus too small or too regular for the estimates to make sense.
@@ -84,17 +85,22 @@ class Table:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A row for each of the ``_TALLIES``, and each hash's column in them; 0 if never seen."""
-        codes, known, first = np.zeros(len(hashes), np.intp), [np.zeros((1, len(_TALLIES)))], 1
-        for shard, at in self.shards.route(hashes):
-            place, is_known = _search(shard, hashes[at] << self.shards.bits)
+        order, ascending = sort_order(hashes)
+        starts = np.flatnonzero(run_starts(ascending))
+        distinct, found = ascending[starts], np.zeros(len(starts), np.int32)
+        known, first = [np.zeros((1, len(_TALLIES)))], 1
+        for shard, part in self.shards.parts(distinct):
+            place, is_known = _search(shard, distinct[part] << self.shards.bits)
             rows = shard["tallies"].reshape(-1, len(_TALLIES))
             local = shard["codes"].take(place, mode="clip").astype(np.intp)
-            if len(rows) > len(at):
-                rows, local = rows[local], np.arange(len(at))
-            codes[at] = (first + local) * is_known
-            known.append(rows)
-            first += len(rows)
-        return np.concatenate(known).T.copy(), codes
+            is_used = np.zeros(len(rows), bool)
+            is_used[local] = True
+            found[part] = (first + offsets(is_used).take(local)) * is_known
+            known.append(rows.compress(is_used, axis=0))
+            first += len(known[-1])
+        codes = np.empty(len(hashes), np.int32)
+        codes[order] = np.repeat(found, np.diff(starts, append=len(hashes)))
+        return np.concatenate(known).T.copy(), codes.astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -140,12 +146,13 @@ class _Tokens:
 
     def ngrams(self) -> Iterator[np.ndarray]:
         """For n = 1, 2 and so on, the hash of the n tokens up to each, padded with start marks."""
-        hashes = mix(self.hashes)
-        padding = hashes[self.starts]
+        hashes = self.hashes
         while True:
             yield hashes
-            hashes = mix(np.roll(hashes, 1) + self.hashes)
-            hashes[self.starts] = padding
+            shorter, hashes = hashes, np.empty_like(hashes)
+            np.multiply(shorter[:-1], _FACTOR, out=hashes[1:])
+            hashes += self.hashes
+            hashes[self.starts] = _START
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """The sum of a value over each text's predicted tokens."""
@@ -279,12 +286,11 @@ def _remainders(keys: np.ndarray, stored: np.dtype) -> np.ndarray:
 
 def _search(shard: Arrays, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bisect the buckets of all keys at once. Returns each key's place, and whether it is there."""
-    hashes, bucket = shard["hashes"], top_bits(keys, _BUCKET_BITS)
+    hashes, starts, bucket = shard["hashes"], shard["bucket_starts"], top_bits(keys, _BUCKET_BITS)
     wanted = _remainders(keys, hashes.dtype)
-    place = shard["bucket_starts"][bucket].astype(np.int64)
-    last = shard["bucket_starts"][bucket + 1].astype(np.int64) - 1
+    place, last = starts.take(bucket).astype(np.intp), starts[1:].take(bucket).astype(np.intp) - 1
     is_filled = place <= last
     for step in reversed(range(int((last - place).max(initial=0)).bit_length())):
-        ahead = np.minimum(place + 2**step, last)
-        place = np.where(hashes[ahead] <= wanted, ahead, place)
-    return place, is_filled & (hashes[np.minimum(place, last)] == wanted)
+        place += (hashes.take(np.minimum(place + 2**step, last)) <= wanted) * 2**step
+    place = np.minimum(place, last)
+    return place, is_filled & (hashes.take(place) == wanted)

@@ -101,9 +101,13 @@ class Shards:
     def route(self, hashes: np.ndarray) -> Iterator[tuple[Arrays, np.ndarray]]:
         """Each shard that some of these hashes fall into, with their positions in hash order."""
         order, ascending = sort_order(hashes)
+        return ((shard, order[part]) for shard, part in self.parts(ascending))
+
+    def parts(self, ascending: np.ndarray) -> Iterator[tuple[Arrays, slice]]:
+        """The same for hashes that are sorted already."""
         for shard, part in runs(top_bits(ascending, self.bits)):
             if shard in self.files:
-                yield self._open(shard), order[part]
+                yield self._open(shard), part
 
     def _open(self, shard: int) -> Arrays:
         if shard not in self._opened:
