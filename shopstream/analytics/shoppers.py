@@ -8,8 +8,11 @@ from shopstream.analytics.logins import fail_pairs
 from shopstream.analytics.orders import PAY_TIMEOUT_S
 from shopstream.functions.filters import is_behavior, known
 from shopstream.functions.time import MINUTE
+from shopstream.operators.baskets import shared_pairs
 from shopstream.operators.sequences import followed_by, funnel
 from shopstream.operators.sessions import stretches
+from shopstream.plans.lineage import stage
+from shopstream.plans.skew import Lookup
 
 # A visit ends after half an hour without an event.
 SESSION_GAP_S = 30 * MINUTE
@@ -54,6 +57,28 @@ def purchase_funnel(behavior: DataFrame) -> DataFrame:
     return funnel(behavior, ["user_id", "item_id"], conditions, by="item_id")
 
 
+def bought_together(behavior: DataFrame) -> DataFrame:
+    """The pairs of items with two or more buyers in common, in both directions.
+
+    ``confidence`` is the share of the item's buyers who bought the other too, and ``lift`` how many
+    times that exceeds the other's share of all buyers. Times and repeated purchases do not matter.
+    """
+    buys = behavior.where(is_behavior("buy") & known("user_id", "item_id"))
+    entries = stage(buys.selectExpr("user_id AS basket", "item_id AS item").distinct())
+    all_buyers = entries.select("basket").distinct().count()
+    buyers = entries.groupBy("item").agg(F.count("*").alias("buyers")).where("buyers >= 2")
+    of_item = Lookup(buyers, ["item"])
+    of_other = Lookup(of_item.rows.toDF("other", "other_buyers"), ["other"])
+    pairs = stage(shared_pairs(of_item.join(entries, "semi")))
+    directions = """stack(2,
+        item, other, shared, buyers, other_buyers, other, item, shared, other_buyers, buyers
+    ) AS (item_id, other_item_id, shared_buyers, buyers, other_buyers)"""
+    shared, own = F.col("shared_buyers").cast("double"), F.col("buyers").cast("double")
+    lift = shared * all_buyers / (own * F.col("other_buyers"))
+    counted = of_other.join(of_item.join(pairs)).selectExpr(directions)
+    return counted.withColumns({"confidence": shared / own, "lift": lift})
+
+
 def risk_profiles(clicks: DataFrame, logins: DataFrame, behavior: DataFrame) -> DataFrame:
     """The accounts that broke the click cap or raised a login alert, with how much they shop."""
     breaches = cap_breaches(clicks).groupBy("user_id").agg(

@@ -103,3 +103,23 @@ FROM ({AD_BLACKLIST_WARNINGS_SQL})
 UNION ALL SELECT 'login_fail', last_seq, user_id, last_fail_ts FROM ({LOGIN_FAIL_PAIRS_SQL})
 UNION ALL SELECT 'order_timeout', create_seq, order_id, timeout_ts FROM ({ORDER_TIMEOUTS_SQL})
 """
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that the same shoppers buy, with confidence and lift, to show beside each other."""
+    return shoppers.bought_together(read_table(spark, data_dir, "behavior_events"))
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH buys AS (
+    SELECT *, count(*) OVER (PARTITION BY item_id) AS n
+    FROM (SELECT DISTINCT user_id, item_id FROM behavior_events WHERE behavior = 'buy')
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL),
+pairs AS (
+    SELECT a.item_id, b.item_id AS other_item_id, count(*) AS shared_buyers, a.n AS buyers,
+        b.n AS other_buyers
+    FROM buys a JOIN buys b ON a.user_id = b.user_id AND a.item_id != b.item_id GROUP BY ALL)
+SELECT *, shared_buyers / buyers AS confidence,
+    shared_buyers * (SELECT count(DISTINCT user_id) FROM buys) / (buyers * other_buyers) AS lift
+FROM pairs WHERE shared_buyers >= 2
+"""
