@@ -64,3 +64,21 @@ def offset_audit(messages: DataFrame) -> DataFrame:
             F.zeroifnull(F.max(F.array_max("gaps"))).alias("longest_gap"),
         )
     )
+
+
+def archive_inventory(events: DataFrame) -> DataFrame:
+    """Per ``event_date`` of a table: its rows, those marked ``is_added``, and their span of time.
+
+    Rows that differ only in ``seq`` are one of the ``distinct_events``.
+    """
+    identity = [name for name in events.columns if name not in ("seq", "is_added")]
+    copies = events.groupBy(*identity).agg(
+        F.count("*").alias("_copies"), F.count_if("is_added").alias("_added")
+    )
+    return copies.groupBy("event_date").agg(
+        F.sum("_copies").alias("row_count"),
+        F.sum("_added").alias("added_rows"),
+        F.count("*").alias("distinct_events"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )

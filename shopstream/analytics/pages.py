@@ -49,6 +49,11 @@ PAGE_WINDOWS = Sliding(10 * MINUTE, 5)
 TOP_PAGES = 3
 PAGE_PATIENCE = Patience(delay_s=1, lateness_s=MINUTE)
 
+# The columns of ``lost_requests``.
+LOST_REQUEST = (
+    "seq BIGINT, ip STRING, user_id STRING, url STRING, ts TIMESTAMP, watermark_ts TIMESTAMP"
+)
+
 
 def view_counts(log: DataFrame, windows: Sliding = PAGE_WINDOWS) -> DataFrame:
     """Page requests per sliding window and url, however late they came."""

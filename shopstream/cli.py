@@ -17,7 +17,7 @@ from shopstream import catalog
 from shopstream.session import get_session
 from shopstream.sinks.tables import read_output
 from shopstream.sources.feeds import FEEDS
-from shopstream.sources.views import open_views
+from shopstream.sources.views import run_statement
 from shopstream.streaming.runner import ROWS_PER_STEP, Runner
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,7 @@ _MEANINGS = {
     "source": "the files or topic to follow",
     "destination": "a folder, or kafka://host:port",
     "archive": "the typed table to start from",
+    "typed": "the folder of the typed tables to start from",
     "orders": "the order files",
     "receipts": "the receipt files",
     "clicks": "the typed ad click files",
@@ -52,6 +53,8 @@ _MEANINGS = {
     "excluded": "the behavior that does not count",
     "cap_clicks": "the clicks that are billed per user, ad and day",
     "cap_utc_offset_s": "the offset from UTC of the zone in which a day is counted",
+    "utc_offset_s": "the offset from UTC of the zone in which a day is counted",
+    "min_steps": "the fewest steps in which a backlog is worked off",
     "gap_s": "the longest pause between two events that belong together",
     "length": "the failures in a row that make a streak",
     "within_s": "a streak takes less than this",
@@ -106,7 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("table", help="the table's folder within a job's output")
     _add_result_options(show)
 
-    sql = commands.add_parser("sql", help="run SQL over the views of a hot_items_sql job")
+    sql = commands.add_parser("sql", help="run SQL over the item views that a job has loaded")
     sql.set_defaults(action=_sql)
     sql.add_argument("job_output", help="the job's output folder")
     sql.add_argument(
@@ -132,8 +135,7 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    ranking = open_views(spark, args.job_output.rstrip("/"))
-    _deliver(spark.sql(args.statement or ranking), args)
+    _deliver(run_statement(spark, args.job_output, args.statement), args)
 
 
 def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:

@@ -135,10 +135,7 @@ def hot_pages(
     run.pin("hot_pages", windows=windows, patience=patience, n=n)
     ranking, boards = LiveRanking(run, "ranking", _URL, windows, n), _leaderboards(run)
     panes = OpenPanes(run, _URL, windows, patience.total_s)
-    late = run.append_table(
-        "late_requests",
-        "seq BIGINT, ip STRING, user_id STRING, url STRING, ts TIMESTAMP, watermark_ts TIMESTAMP",
-    )
+    late = run.append_table("late_requests", pages.LOST_REQUEST)
 
     def count(arrivals: Arrivals, step_id: int) -> None:
         log = arrivals.clocked()

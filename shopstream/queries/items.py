@@ -22,7 +22,8 @@ SELECT window_end, item_id, count(*) AS cnt
 FROM {views}, {sql.windows(3600, 300)} WHERE item_id IS NOT NULL GROUP BY ALL"""
 
 
-def _ranking_sql(views: str) -> str:
+def top_items_sql(views: str) -> str:
+    """The five most viewed items of each sliding hour, from a relation of views."""
     return sql.top(_counts_sql(views), "item_id", 5)
 
 
@@ -39,7 +40,7 @@ def hot_items_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.hot_items(_behavior(spark, data_dir))
 
 
-HOT_ITEMS_TOPN_SQL = _ranking_sql(sql.VIEWS)
+HOT_ITEMS_TOPN_SQL = top_items_sql(sql.VIEWS)
 
 
 def event_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOT_ITEMS_JOB_SQL = f"""
 WITH feed_lines AS (SELECT msg_offset AS seq, 'behavior' AS feed, line FROM {sql.MESSAGES})
-{_ranking_sql(sql.LANDED_VIEWS)}
+{top_items_sql(sql.LANDED_VIEWS)}
 """
 
 
@@ -115,7 +116,7 @@ def hot_items_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(spark, data_dir, trending.hot_items_sql, "feed_lines")
 
 
-HOT_ITEMS_SQL_JOB_SQL = _ranking_sql(sql.LANDED_VIEWS)
+HOT_ITEMS_SQL_JOB_SQL = top_items_sql(sql.LANDED_VIEWS)
 
 
 def ranking_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +127,7 @@ def ranking_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANKING_CHANGELOG_SQL = f"""
 WITH earlier AS ({HOT_ITEMS_TOPN_SQL}),
-later AS ({_ranking_sql(f"({sql.VIEWS} UNION ALL BY NAME {sql.LANDED_VIEWS})")})
+later AS ({top_items_sql(f"({sql.VIEWS} UNION ALL BY NAME {sql.LANDED_VIEWS})")})
 SELECT false AS is_add, * FROM (FROM earlier EXCEPT FROM later)
 UNION ALL
 SELECT true, * FROM (FROM later EXCEPT FROM earlier)
@@ -165,7 +166,7 @@ WITH blacklist AS (
 honest AS (
     FROM (SELECT *, {sql.CLICK_DATE} AS day FROM {sql.VIEWS})
     ANTI JOIN blacklist USING (user_id, day))
-{_ranking_sql("honest")}
+{top_items_sql("honest")}
 """
 
 

@@ -112,6 +112,10 @@ class BatchTable(Table):
             return self._load(self.path, self._written[batch_id]).drop("batch")
         return self._read_batches([batch_id], self._partitions(self.path)).drop("batch")
 
+    def read_with_batch(self) -> DataFrame:
+        """The rows of all batches, with the id of each one's ``batch``."""
+        return self._load(self.path, [self.path] if self._partitions(self.path) else [])
+
     @property
     def _has_timestamps(self) -> bool:
         return isinstance(self.schema[self.time].dataType, TimestampType)

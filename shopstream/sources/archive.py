@@ -28,6 +28,16 @@ SCHEMAS = {
     "fraud_labels": "user_id BIGINT, is_fraud BOOLEAN",
 }
 
+# The table that holds the events of each feed of log lines.
+ARCHIVED_AS = {
+    "behavior": "behavior_events",
+    "access": "access_log",
+    "ad": "ad_clicks",
+    "login": "logins",
+    "order": "order_events",
+    "receipt": "receipts",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies in a data folder, as one Parquet file or a folder of them."""

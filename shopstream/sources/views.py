@@ -1,20 +1,33 @@
-"""The SQL views over what the ``hot_items_sql`` job has loaded, for any later session."""
+"""The SQL views over the behavior events that a job has loaded, for any later session."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shopstream.analytics.item_views_sql import ranking_sql, register_views
 from shopstream.operators.windows import Sliding
+from shopstream.plans.settings import copy_of
 from shopstream.sinks.files import Files
 from shopstream.sinks.tables import AppendTable
 from shopstream.sources.archive import SCHEMAS
 
+_JOBS_WITH_VIEWS = ("hot_items_sql", "load_item_events")
+
 
 def open_views(spark: SparkSession, output: str) -> str:
     """Register the views of the job with this output, and return the statement of its ranking."""
     settings = Files(spark, output).read_json(f"{output}/state/settings.json")
-    if settings["job"] != "hot_items_sql":
+    if settings["job"] not in _JOBS_WITH_VIEWS:
         raise ValueError(f"{output} belongs to the job {settings['job']}, which has no views")
     windows = Sliding(**settings["windows"])
     events = AppendTable(spark, f"{output}/events", SCHEMAS["behavior_events"], time="ts")
     register_views(events.read(), windows)
     return ranking_sql("item_events", windows, settings["n"])
+
+
+def run_statement(spark: SparkSession, output: str, statement: str | None = None) -> DataFrame:
+    """The rows of any SQL query over those views, by default of the ranking.
+
+    It runs in a new session, so views of the same names in the caller's session stay as they are.
+    """
+    session = copy_of(spark)
+    ranking = open_views(session, output.rstrip("/"))
+    return session.sql(statement or ranking)

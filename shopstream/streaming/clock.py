@@ -7,8 +7,8 @@ from those files in *steps*: consecutive ranges of ``seq`` of a bounded size, ea
 
 import logging
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shopstream.operators.lateness import with_clock
 from shopstream.plans.lineage import materialize
 from shopstream.sources.archive import read_files, stream_files
-from shopstream.sources.feeds import Feed, parse, rejects
+from shopstream.sources.feeds import FEEDS, Feed, parse, rejects
 from shopstream.streaming.runner import LINES, Runner, of_feed
 
 log = logging.getLogger(__name__)
@@ -53,13 +53,29 @@ def follow_table(
 
 def follow_feed(run: Runner, name: str, source: str, feed: Feed, step: OrderedStep) -> None:
     """The same for a feed's valid lines, parsed. The others go to ``<feed>_rejects``."""
-    table = run.lines_table(source, feed.name)
+    _feed_backlog(run, run.lines_table(source, feed.name), feed, step).follow(name)
+
+
+def follow_feeds(
+    run: Runner, source: str, steps: Mapping[str, OrderedStep], min_steps: int = 1
+) -> None:
+    """The same for several feeds by name, side by side and each with a clock of its own.
+
+    Whatever has landed is cut into at least ``min_steps`` steps, if it has that many lines.
+    """
+    table = run.lines_table(source)
+    for name, step in steps.items():
+        backlog = _feed_backlog(run, table, FEEDS[name], step)
+        replace(backlog, min_steps=min_steps, prefix=f"{name}_").follow(name)
+
+
+def _feed_backlog(run: Runner, table: str, feed: Feed, step: OrderedStep) -> "_Backlog":
     run.write(f"{feed.name}_rejects", rejects(of_feed(run.stream(table, LINES), feed.name), feed))
 
     def parse_once(lines: DataFrame) -> DataFrame:
         return materialize(parse(of_feed(lines, feed.name), feed, on_error="drop"))
 
-    _Backlog(run, table, LINES, F.col("feed") == feed.name, parse_once, step).follow(name)
+    return _Backlog(run, table, LINES, F.col("feed") == feed.name, parse_once, step)
 
 
 @dataclass(frozen=True)
@@ -70,17 +86,27 @@ class _Backlog:
     is_wanted: Column
     prepare: Callable[[DataFrame], DataFrame]
     step: OrderedStep
+    min_steps: int = 1
+    prefix: str = ""
+
+    @property
+    def _plans(self) -> str:
+        return f"{self.prefix}steps"
+
+    @property
+    def _progress(self) -> str:
+        return f"{self.prefix}arrivals"
 
     def follow(self, name: str) -> None:
         landed = stream_files(self.run.streams, self.source, self.schema).where(self.is_wanted)
         self.run.each_batch(name, landed.select("seq", "_metadata.file_path"), self._work_off)
 
     def _work_off(self, landed: DataFrame, batch_id: int) -> None:
-        if not self.run.remembers("steps", batch_id):
-            self.run.remember("steps", batch_id, self._plan(landed, batch_id))
-        plan = self.run.recall("steps", batch_id + 1, default=None)
+        if not self.run.remembers(self._plans, batch_id):
+            self.run.remember(self._plans, batch_id, self._plan(landed, batch_id))
+        plan = self.run.recall(self._plans, batch_id + 1, default=None)
         steps = list(enumerate(pairwise(plan["cuts"]), plan["first_step"]))
-        done = [step_id for step_id, _ in steps if self.run.remembers("arrivals", step_id)]
+        done = [step_id for step_id, _ in steps if self.run.remembers(self._progress, step_id)]
         if not (steps := [step for step in steps if step[0] > max(done, default=-1)]):
             return
         rows = read_files(self.run.spark, self.source, self.schema)
@@ -90,24 +116,24 @@ class _Backlog:
 
     def _plan(self, landed: DataFrame, batch_id: int) -> dict:
         """The new files, and the ``seq`` before their first step and at the end of each."""
-        before = self.run.recall("steps", batch_id, default={"first_step": 0, "cuts": []})
+        before = self.run.recall(self._plans, batch_id, default={"first_step": 0, "cuts": []})
         by_file = landed.groupBy("file_path").agg(F.count("*"), F.min("seq"), F.max("seq"))
         files, counts, firsts, lasts = list(zip(*by_file.collect())) or [()] * 4
-        steps = math.ceil(sum(counts) / self.run.rows_per_step)
+        steps = max(math.ceil(sum(counts) / self.run.rows_per_step), self.min_steps)
         if self.run.files_per_batch:
             steps = max(steps, math.ceil(len(files) / self.run.files_per_batch))
         cuts = {min(firsts) - 1, max(lasts)} if files else set()
-        if steps > 1:
+        if files and steps > 1:
             shares = [step / steps for step in range(1, steps)]
             cuts |= set(landed.agg(F.percentile_approx("seq", shares, 100 * steps)).first()[0])
         first_step = before["first_step"] + len(before["cuts"][1:])
         return {"first_step": first_step, "cuts": sorted(cuts), "files": files}
 
     def _take(self, raw: DataFrame, step_id: int, after: int, last: int) -> None:
-        reached, clock = self.run.recall("arrivals", step_id, default=[after, None])
+        reached, clock = self.run.recall(self._progress, step_id, default=[after, None])
         if after < reached:
             log.warning("seq %d landed after %d and counts as arriving now", after + 1, reached)
         rows = self.prepare(raw)
         new_clock = rows.agg(F.greatest(F.max(F.unix_micros("ts")), F.lit(clock))).first()[0]
         self.step(Arrivals(rows, clock, new_clock), step_id)
-        self.run.remember("arrivals", step_id, [max(reached, last), new_clock])
+        self.run.remember(self._progress, step_id, [max(reached, last), new_clock])

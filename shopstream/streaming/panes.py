@@ -28,7 +28,7 @@ class PaneLog:
         windows: Sliding,
         measures: Sequence[str] = ("cnt",),
     ):
-        self._table = run.append_table("state/panes", _panes_ddl(keys, measures), time="last_end")
+        self._table = run.append_table("state/panes", panes_ddl(keys, measures), time="last_end")
         self._keys, self._windows = list(keys), windows
 
     def store(self, panes: DataFrame, batch_id: int) -> DataFrame:
@@ -59,7 +59,7 @@ class OpenPanes:
         grace_s: float,
         measures: Sequence[str] = ("cnt",),
     ):
-        self._open = run.carry_over("panes", _panes_ddl(keys, measures))
+        self._open = run.carry_over("panes", panes_ddl(keys, measures))
         self._keys, self._windows, self._grace_s = list(keys), windows, grace_s
 
     def store(self, panes: DataFrame, step_id: int, clock: int | None) -> DataFrame:
@@ -87,7 +87,7 @@ class LiveRanking:
 
     def __init__(self, run: Runner, name: str, keys: Mapping[str, str], windows: Sliding, n: int):
         *self._groups, self._entry = keys
-        schema = _ddl({"window_end": "BIGINT", "rank": "BIGINT", **keys, "cnt": "BIGINT"})
+        schema = columns_ddl({"window_end": "BIGINT", "rank": "BIGINT", **keys, "cnt": "BIGINT"})
         key = ["window_end", *self._groups, "rank"]
         self.table = run.upsert_table(name, schema, key, time="window_end")
         self._windows, self._n = windows, n
@@ -131,9 +131,11 @@ def _touched_totals(
     return window_totals(panes, keys, windows).where("_new > 0").drop("_new")
 
 
-def _panes_ddl(keys: Mapping[str, str], measures: Sequence[str]) -> str:
-    return _ddl({**keys, **dict.fromkeys(["first_end", "last_end", *measures], "BIGINT")})
+def panes_ddl(keys: Mapping[str, str], measures: Sequence[str]) -> str:
+    """The schema of panes with these keys and measures."""
+    return columns_ddl({**keys, **dict.fromkeys(["first_end", "last_end", *measures], "BIGINT")})
 
 
-def _ddl(columns: Mapping[str, str]) -> str:
+def columns_ddl(columns: Mapping[str, str]) -> str:
+    """The schema of columns given by name and type."""
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())

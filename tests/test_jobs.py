@@ -31,18 +31,11 @@ from shopstream.sources.views import open_views
 from shopstream.streaming.runner import Runner
 from tests.support.expected import verify
 from tests.support.frames import arrow_table, tuples
-from tests.support.odd_tables import deliver
+from tests.support.odd_tables import deliver, land
 
 pytestmark = pytest.mark.concurrent
 
 
-def land(folder: Path, feed: str, *lines: str) -> str:
-    """Deliver lines of one feed as the next file of a table of lines, and return its path."""
-    first_seq = 100 * len(list(folder.glob("feed_lines.parquet/*")))
-    rows = [(seq, feed, line) for seq, line in enumerate(lines, first_seq)]
-    return deliver(str(folder), "feed_lines", arrow_table(SCHEMAS["feed_lines"], rows))
-
-
 def catch_up(run: Runner) -> None:
     for query in run.queries:
         # The first call may be answered by a trigger that listed the files before the newest came.

@@ -28,6 +28,7 @@ STREAMED = {
     "ad_blacklist_merge": ["feed_lines"],
     "ad_click_cap_live": ["ad_clicks"],
     "ad_province_job": ["feed_lines"],
+    "archive_load_job": ["feed_lines"],
     "behavior_dedup_stream": ["behavior_events"],
     "cart_timeout_stream": ["behavior_events"],
     "hot_items_job": ["behavior_topic"],
@@ -48,6 +49,8 @@ STREAMED = {
     "page_counts_job": ["feed_lines"],
     "page_views_job": ["feed_lines"],
     "quarantine_lines": ["feed_lines"],
+    "sql_statement_job": ["feed_lines"],
+    "state_expiry_job": ["feed_lines"],
     "topic_ingest": ["behavior_topic"],
     "traffic_hourly_merge": ["feed_lines"],
     "tx_interval_join_job": ["feed_lines"],
@@ -68,6 +71,7 @@ IN_ARRIVAL_ORDER = {
     "login_fail_streaks_job": "feed_lines",
     "order_status_live": "order_events",
     "page_counts_job": "feed_lines",
+    "state_expiry_job": "feed_lines",
 }
 
 _OUTPUT = "spark.test.output"
