@@ -101,13 +101,32 @@ def sort_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     packed = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
     packed.sort()
     order = (packed & low).view(np.int64)
-    ascending = hashes[order]
+    ascending = hashes.take(order)
     if (ascending[:-1] <= ascending[1:]).all():
         return order, ascending
     repair = np.argsort(ascending, kind="stable")
     return order[repair], ascending[repair]
 
 
+def group_order(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``sort_order``, but sure to be ascending only in the leading ``bits``.
+
+    Up to 16 bits that takes one counting pass, which also brings most repeats of a hash together.
+    """
+    if bits > 16:
+        return sort_order(hashes)
+    order = np.argsort(top_bits(hashes, 16).astype(np.uint16), kind="stable")
+    return order, hashes.take(order)
+
+
+def reuse_heap() -> None:
+    """Have the C allocator keep a slice's memory for the next, instead of faulting it in anew.
+
+    It adapts what it keeps to the largest block, up to 32 MB, that it has seen freed.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit values one to one, with the constants of the SplitMix64 generator."""
     mixed = values.astype(np.uint64, copy=False) + np.uint64((seed + 1) * _GOLDEN_RATIO % 2**64)
@@ -126,7 +145,9 @@ def top_bits(hashes: np.ndarray, bits: int) -> np.ndarray:
 
 def offsets(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive parts of these sizes starts, and then where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    starts = np.empty(len(sizes) + 1, np.int64)
+    starts[0], starts[1:] = 0, sizes
+    return np.cumsum(starts, out=starts)
 
 
 def owners(sizes: np.ndarray) -> np.ndarray:

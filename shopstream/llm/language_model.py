@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from shopstream.llm.batches import (
     BATCH_BYTES,
+    group_order,
     hashed_words,
     in_small_batches,
     mix,
     narrowed,
     offsets,
     per_text,
+    reuse_heap,
     run_starts,
     sort_order,
     top_bits,
@@ -85,12 +87,13 @@ class Table:
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A row for each of the ``_TALLIES``, and each hash's column in them; 0 if never seen."""
-        order, ascending = sort_order(hashes)
-        starts = np.flatnonzero(run_starts(ascending))
-        distinct, found = ascending[starts], np.zeros(len(starts), np.int32)
+        order, grouped = group_order(hashes, self.shards.bits)
+        is_first = run_starts(grouped)
+        sought = grouped.compress(is_first)
+        found = np.zeros(len(sought), np.int32)
         known, first = [np.zeros((1, len(_TALLIES)))], 1
-        for shard, part in self.shards.parts(distinct):
-            place, is_known = _search(shard, distinct[part] << self.shards.bits)
+        for shard, part in self.shards.parts(sought):
+            place, is_known = _search(shard, sought[part] << self.shards.bits)
             rows = shard["tallies"].reshape(-1, len(_TALLIES))
             local = shard["codes"].take(place, mode="clip").astype(np.intp)
             is_used = np.zeros(len(rows), bool)
@@ -99,7 +102,7 @@ class Table:
             known.append(rows.compress(is_used, axis=0))
             first += len(known[-1])
         codes = np.empty(len(hashes), np.int32)
-        codes[order] = np.repeat(found, np.diff(starts, append=len(hashes)))
+        codes[order] = found.take(offsets(is_first[1:]))
         return np.concatenate(known).T.copy(), codes.astype(np.intp)
 
 
@@ -122,12 +125,13 @@ class LanguageModel:
         for table, hashes in zip(self.tables, tokens.ngrams()):
             (count, adjusted, *extensions), codes = table.look_up(hashes)
             if table is words:
-                counts = count[codes]
+                counts = count.take(codes)
             discounts, (total, *kinds) = table.discounts, contexts
             own = adjusted - discounts[np.minimum(adjusted, 3).astype(np.intp)]
             # A context that was never seen leaves everything to the shorter one.
             freed = sum(map(np.multiply, discounts[1:], kinds)) + (total == 0)
-            chance = (own[codes] + freed[context] * chance) / np.maximum(total, 1)[context]
+            chance = own.take(codes) + freed.take(context) * chance
+            chance /= np.maximum(total, 1).take(context)
             contexts, context = extensions, np.roll(codes, 1)
         return chance, counts
 
@@ -136,6 +140,7 @@ class _Tokens:
     """The tokens of some texts in one array, each behind a start mark that is not predicted."""
 
     def __init__(self, texts: pa.Array):
+        reuse_heap()
         words, n_words = hashed_words(texts)
         bounds = offsets(n_words + 2)
         self.starts, self.per_text = bounds[:-1], n_words + 1
@@ -216,7 +221,7 @@ def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Ta
         is_first = run_starts(keys)
         slot = offsets(is_first[1:])
         records = np.empty(slot[-1] + 1, record)
-        records["key"] = keys[is_first]
+        records["key"] = keys.compress(is_first)
         for name, share in zip(sent, shares):
             records[name] = np.bincount(slot, share)
         return records
@@ -226,13 +231,15 @@ def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Ta
         ngrams = islice(tokens.ngrams(), length - 1, None)
         order, keys = sort_order(next(ngrams) >> unused << unused)
         shares = _shares(next(ngrams), order, longer) if longer else []
-        return added(keys, chain([tokens.is_predicted[order]], shares))
+        return added(keys, chain([tokens.is_predicted.take(order)], shares))
 
     def combine(records: np.ndarray) -> np.ndarray:
         return added(records["key"], (records[name] for name in sent))
 
     def finish(shard: int, records: np.ndarray) -> pa.Table:
-        is_first = run_starts(records["key"])
+        reuse_heap()
+        keys = np.ascontiguousarray(records["key"])
+        is_first = run_starts(keys)
         slot = offsets(is_first[1:])
         tallies = np.zeros((len(_TALLIES), slot[-1] + 1), np.int64)
         for row, name in enumerate(sent if longer else ["count", "count"]):
@@ -241,7 +248,7 @@ def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Ta
         return write_shard(
             folder,
             shard,
-            _arrays(records["key"][is_first] << bits, tallies, stored),
+            _arrays(keys.compress(is_first) << bits, tallies, stored),
             totals=[int(values.sum()) for values in (count > 0, count, adjusted)],
             count_of_counts=[int((adjusted == number).sum()) for number in range(1, 5)],
         )
@@ -259,10 +266,10 @@ def _count(texts: DataFrame, length: int, longer: Table | None, bits: int) -> Ta
 def _shares(hashes: np.ndarray, order: np.ndarray, longer: Table) -> Iterator[np.ndarray]:
     """What the positions in ``order`` add to each tally but the count, by their longer n-grams."""
     (count, adjusted, *_), codes = longer.look_up(hashes)
-    share, following = (count > 0) / np.maximum(count, 1), np.roll(codes, -1)[order]
-    yield share[codes[order]]
+    share, following = (count > 0) / np.maximum(count, 1), np.roll(codes, -1).take(order)
+    yield share.take(codes.take(order))
     for kind in (adjusted, adjusted == 1, adjusted == 2, adjusted > 2):
-        yield (share * kind)[following]
+        yield (share * kind).take(following)
 
 
 def _arrays(keys: np.ndarray, tallies: np.ndarray, stored: np.dtype) -> Arrays:

@@ -104,7 +104,7 @@ class Shards:
         return ((shard, order[part]) for shard, part in self.parts(ascending))
 
     def parts(self, ascending: np.ndarray) -> Iterator[tuple[Arrays, slice]]:
-        """The same for hashes that are sorted already."""
+        """The same for hashes that are in the order of their shards already."""
         for shard, part in runs(top_bits(ascending, self.bits)):
             if shard in self.files:
                 yield self._open(shard), part
