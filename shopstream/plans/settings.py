@@ -30,8 +30,10 @@ def early_limit(spark: SparkSession) -> int:
 def copy_of(spark: SparkSession) -> SparkSession:
     """A session with the same settings, which can be changed without disturbing anyone."""
     session = spark.newSession()
+    # A builder that reuses a session can give it core settings, which ``conf.set`` would refuse.
+    target = session._jsparkSession.sessionState().conf()
     for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        target.setConfString(name, value)
     return session
 
 
