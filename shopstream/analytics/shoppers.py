@@ -11,7 +11,7 @@ from shopstream.functions.time import MINUTE
 from shopstream.operators.baskets import shared_pairs
 from shopstream.operators.sequences import followed_by, funnel
 from shopstream.operators.sessions import stretches
-from shopstream.plans.lineage import stage
+from shopstream.plans.lineage import stage, unstage
 from shopstream.plans.skew import Lookup
 
 # A visit ends after half an hour without an event.
@@ -70,6 +70,7 @@ def bought_together(behavior: DataFrame) -> DataFrame:
     of_item = Lookup(buyers, ["item"])
     of_other = Lookup(of_item.rows.toDF("other", "other_buyers"), ["other"])
     pairs = stage(shared_pairs(of_item.join(entries, "semi")))
+    unstage(entries)
     directions = """stack(2,
         item, other, shared, buyers, other_buyers, other, item, shared, other_buyers, buyers
     ) AS (item_id, other_item_id, shared_buyers, buyers, other_buyers)"""

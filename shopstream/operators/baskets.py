@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstream.plans.lineage import stage
+from shopstream.plans.lineage import stage, unstage
 from shopstream.plans.sizing import spread
 from shopstream.plans.skew import Lookup
 
@@ -36,6 +36,7 @@ def shared_pairs(entries: DataFrame) -> DataFrame:
     in_small = _pairs_within(sized.where(~is_large), ["basket"])
     listed = in_small.withColumn("small", F.lit(1)).union(in_overlaps.withColumn("small", F.lit(0)))
     pairs = stage(listed.groupBy("item", "other").agg(F.sum("small").alias("small")))
+    unstage(sized)
 
     in_large = F.zeroifnull(F.array_size(F.array_intersect("baskets", "other_baskets")))
     both = of_other.join(of_item.join(pairs, "left"), "left")

@@ -46,3 +46,16 @@ def test_a_query_prints_its_first_rows(spark, sample_dir, capsys):
     main(["query", "pv_hourly", sample_dir, "--rows", "3"])
     printed = capsys.readouterr().out
     assert "window_end" in printed and "only showing top 3 rows" in printed
+
+
+def test_text_files_of_several_feeds_are_loaded_and_counted(spark, tmp_path, empty_dir):
+    landing, archive, counts = tmp_path / "landing", str(tmp_path / "archive"), tmp_path / "counts"
+    for feed, text in {"ad": "1,2,a,b,10\n1,2,,,57601\n", "behavior": "1,2,3,pv,5\n"}.items():
+        (landing / feed).mkdir(parents=True)
+        (landing / feed / "first.log").write_text(text)
+
+    main(["run", "load_archive", str(landing), empty_dir, "--text-input", "--output", archive])
+    assert tuples(catalog.queries()["pv_hourly"](spark, archive)) == [(3600, 1)]
+    main(["run", "expiring_counts", str(landing), "--text-input", "--output", str(counts)])
+    clicks = spark.read.parquet(str(counts / "daily_clicks"))
+    assert tuples(clicks, "period_end", "user_id", "ad_id", "cnt") == [(57600, 1, 2, 1)]

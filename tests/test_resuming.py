@@ -163,7 +163,8 @@ def test_rows_scattered_over_files_are_taken_in_order_despite_an_outage(name, sp
         QUERIES[name](session, data_dir)
     del outages[output]
     assert verify(name, QUERIES[name](session, data_dir), data_dir) > 0
-    assert Path(output, "state/arrivals/2.json").exists()
+    streams = list(Path(output).glob("state/*arrivals"))
+    assert streams and all((notes / "2.json").exists() for notes in streams)
 
 
 @pytest.mark.parametrize("name", STREAMED)
