@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from shopstream.analytics.items import ITEM_WINDOWS, TOP_ITEMS, item_views, view_counts
 from shopstream.operators.shortlist import shortlisted
 from shopstream.operators.windows import Sliding, event_panes
-from shopstream.plans.sizing import tasks_for
 
 View = Literal["item_events", "item_window_counts"]
 
@@ -19,17 +18,33 @@ _VIEW_PANES = """(
         WHERE behavior = 'pv' AND item_id IS NOT NULL AND ts IS NOT NULL
     )"""
 
-# Views are counted per pane and shuffled as such; only then is each count repeated per window.
-_WINDOW_COUNTS = """
-SELECT window_end, item_id, sum(cnt) AS cnt
-FROM (
-    SELECT /*+ REPARTITION({layout}) */ item_id, first_end, last_end, sum(cnt) AS cnt
+# The window counts that can make a top n. A pane raises its item's count at its first window and
+# lowers it after its last, and between two such steps lies a run of windows with one count. An item
+# that n others beat over the very same run is beaten in each of its windows. So only n runs per
+# first and last window are repeated per window, however many items there are.
+_LEADING_COUNTS = """
+WITH panes AS (
+    SELECT item_id, first_end, last_end, sum(cnt) AS cnt
     FROM {views}
     WHERE first_end <= last_end
     GROUP BY ALL
+), steps AS (
+    SELECT item_id, stack(2, first_end, cnt, last_end + {slide_s}, -cnt) AS (first_end, step)
+    FROM panes
+), runs AS (
+    SELECT item_id, first_end, lead(first_end) OVER in_order - {slide_s} AS last_end,
+        sum(step) OVER in_order AS cnt
+    FROM steps
+    WINDOW in_order AS (PARTITION BY item_id ORDER BY first_end)
+), placed_runs AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY first_end, last_end ORDER BY cnt DESC, item_id) AS place
+    FROM runs
+    WHERE first_end <= last_end AND cnt > 0
 )
-LATERAL VIEW explode(sequence(first_end, last_end, {slide_s})) AS window_end
-GROUP BY ALL
+SELECT explode(sequence(first_end, last_end, {slide_s})) AS window_end, item_id, cnt
+FROM placed_runs
+WHERE place <= {n}
 """
 
 _RANKING = """
@@ -63,7 +78,7 @@ def ranking_sql(
     counts = view
     if view == "item_events":
         views = _VIEW_PANES.format(size_s=windows.size_s, slide_s=windows.slide_s)
-        totals = _WINDOW_COUNTS.format(views=views, layout="item_id", slide_s=windows.slide_s)
+        totals = _LEADING_COUNTS.format(views=views, slide_s=windows.slide_s, n=n)
         counts = f"({totals})"
     return _RANKING.format(counts=counts, n=n)
 
@@ -76,7 +91,6 @@ def rank_view(view: DataFrame, windows: Sliding = ITEM_WINDOWS, n: int = TOP_ITE
     spark = view.sparkSession
     if "cnt" not in view.columns:
         panes = event_panes(item_views(view), ["item_id"], windows)
-        layout = f"{tasks_for(panes, windows.overlap)}, item_id"
-        statement = _WINDOW_COUNTS.format(views="{views}", layout=layout, slide_s=windows.slide_s)
+        statement = _LEADING_COUNTS.format(views="{views}", slide_s=windows.slide_s, n=n)
         view = spark.sql(statement, views=shortlisted(panes, "item_id", windows, n))
     return spark.sql(_RANKING, counts=view, n=n)
