@@ -24,6 +24,8 @@ def load_archive(run: Runner, source: str, typed: str) -> dict[str, BatchTable]:
     run.pin("load_archive")
     landed = run.lines_table(source)
     run.write("rejects", rejects(of_feed(run.stream(landed, LINES), None)))
+    # To file its rows by date and seq, a task sorts all that it has read.
+    run.use_small_tasks()
     return {
         name: _load_feed(run, landed, typed, FEEDS[feed]) for feed, name in ARCHIVED_AS.items()
     }

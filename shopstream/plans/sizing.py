@@ -1,11 +1,18 @@
 """How many tasks to give work that adaptive execution cannot size."""
 
-from pyspark.sql import DataFrame
+import math
 
-from shopstream.plans.settings import shuffle_partitions
+from pyspark.sql import DataFrame, SparkSession
+
+from shopstream.plans.settings import copy_of, shuffle_partitions
 
 _BYTES_PER_TASK = 16 * 2**20
 
+_TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's guess at the size of ``rows``, which takes no job. It is no basis for a broadcast."""
@@ -27,3 +34,24 @@ def spread(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
     Adaptive execution sees only the shuffled bytes, and would merge tasks that are about to grow.
     """
     return rows.repartition(tasks_for(rows, growth), *keys)
+
+
+def with_small_tasks(spark: SparkSession) -> SparkSession:
+    """A copy of the session for work that holds all of a task's rows, in a sort or a hash table.
+
+    Spark sizes tasks by compressed bytes, and rows take many times as much in memory.
+    """
+    session = copy_of(spark)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    for name in _TASK_SIZES:
+        session.conf.set(name, min(as_bytes(spark.conf.get(name)), _BYTES_PER_TASK))
+    # A task reads whole row groups, so only files with small ones can be read in small tasks.
+    session.conf.set("parquet.block.size", _BYTES_PER_TASK // 2)
+    return session
+
+
+def widen_shuffles(table: DataFrame) -> None:
+    """Raise the shuffle partitions of a stored table's session to one per task's worth of it."""
+    spark, needed = table.sparkSession, math.ceil(estimated_bytes(table) / _BYTES_PER_TASK)
+    if needed > shuffle_partitions(spark):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)

@@ -9,6 +9,7 @@ from shopstream.analytics.feed_health import archive_inventory
 from shopstream.analytics.item_views_sql import ranking_sql
 from shopstream.functions.time import in_epoch_seconds
 from shopstream.jobs import archive, counters
+from shopstream.plans.sizing import widen_shuffles
 from shopstream.queries import sql
 from shopstream.queries.items import top_items_sql
 from shopstream.queries.pages import PAGE_COUNTS_JOB_SQL
@@ -25,6 +26,8 @@ def archive_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name, table in tables.items():
         events = table.read_with_batch().withColumn("is_added", is_added).drop("batch")
+        # Counting distinct events can hold the whole table, spread over the tasks of one shuffle.
+        widen_shuffles(events)
         parts.append(archive_inventory(events).select(F.lit(name).alias("table_name"), "*"))
     return in_epoch_seconds(reduce(DataFrame.union, parts))
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from shopstream.plans.settings import copy_of
+from shopstream.plans.sizing import with_small_tasks
 from shopstream.sinks.batches import CarryOver, Table
 from shopstream.sinks.files import Files
 from shopstream.sinks.tables import AppendTable, UpsertTable
@@ -115,6 +116,10 @@ class Runner:
         if pinned != wanted:
             raise ValueError(f"{self.output} was started with {pinned}, not with {wanted}")
 
+    def use_small_tasks(self) -> None:
+        """Give tables and streams opened from now on small tasks, in sessions of the job's own."""
+        self.spark, self.streams = with_small_tasks(self.spark), with_small_tasks(self.streams)
+
     def state_path(self, name: str) -> str:
         """Where the job keeps something that only it reads."""
         return f"{self.output}/state/{name}"

@@ -1,13 +1,17 @@
 """Hand-worked cases for the archive load, the lasting SQL views and the expiring counters."""
 
+import re
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from shopstream.functions.time import DAY, HOUR
 from shopstream.jobs.archive import load_archive, load_item_events
 from shopstream.jobs.counters import expiring_counts
 from shopstream.operators.windows import Sliding
+from shopstream.queries.upkeep import archive_load_job
 from shopstream.sinks.tables import read_output
 from shopstream.sources.archive import ARCHIVED_AS, SCHEMAS, read_table
 from shopstream.sources.views import run_statement
@@ -53,6 +57,47 @@ def test_a_load_numbers_new_rows_last_and_leaves_other_dates_alone(spark, tmp_pa
     assert tuples(read_output(spark, f"{archive}/rejects"), "line") == [("not a login",)]
 
 
+def test_a_large_day_is_sorted_and_counted_in_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    settings = session.conf.getAll
+    for name in set(ARCHIVED_AS.values()) - {"receipts"}:
+        archived(tmp_path, name)
+    land(tmp_path, "receipt")
+    # Made-up transaction ids that hardly compress, for one file of about 40 MB.
+    receipts = spark.range(300_000, numPartitions=1).selectExpr(
+        "-id AS seq",
+        "sha2(string(id), 512) AS tx_id",
+        "'card' AS pay_channel",
+        "timestamp_seconds(5) AS ts",
+    )
+    receipts.write.option("parquet.block.size", 2**20).parquet(f"{tmp_path}/receipts.parquet")
+
+    inventory = archive_load_job(session, str(tmp_path))
+
+    assert tuples(inventory) == [("receipts", date(1970, 1, 1), 300_000, 0, 300_000, 5, 5)]
+    files = [pq.ParquetFile(path.removeprefix("file://")) for path in inventory.inputFiles()]
+    orders = [file.read(["seq"])["seq"].to_pylist() for file in files]
+    assert max(map(len, orders)) < 150_000 and all(seqs == sorted(seqs) for seqs in orders)
+    assert max(file.metadata.row_group(0).num_rows for file in files) < 75_000
+    plan = inventory._jdf.queryExecution().executedPlan().toString()
+    assert int(re.search(r"hashpartitioning\(tx_id.*?, (\d+)\)", plan)[1]) >= 3
+    assert session.conf.getAll == settings
+
+
+def test_the_inventory_counts_repeats_once_and_tells_null_from_empty(spark, tmp_path):
+    old = [(1, "", "card", 5), (1, "", "card", 5), (2, None, "card", 5), (3, None, "card", 5)]
+    old += [(4, None, None, None), (5, None, None, None)]
+    for name in ARCHIVED_AS.values():
+        archived(tmp_path, name, *(old if name == "receipts" else []))
+    land(tmp_path, "receipt", ",card,5", ",card,9", "")
+    assert tuples(archive_load_job(spark, str(tmp_path))) == [
+        ("receipts", None, 2, 0, 1, None, None),
+        ("receipts", date(1970, 1, 1), 6, 2, 3, 5, 9),
+    ]
+
+
 def test_any_statement_runs_over_both_loads_from_the_output_alone(spark, tmp_path):
     old = archived(tmp_path, "behavior_events", (1, 1, 7, 1, "pv", 10), (2, 1, 7, 1, "pv", None))
     source = land(tmp_path, "behavior", "1,7,1,pv,59", "1,8,1,pv,20", "1,8,1,buy,20", "1,8")
