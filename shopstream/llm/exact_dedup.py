Shuffle only texts that may have a copy in exact_duplicates

Symptom: exact_duplicates wrote and read 574 MB of shuffle for 0.51 GB of documents.
Evidence: 505 MB of it came from sealing the deliveries, which shuffled every text in full to group it by its bytes, though most texts have no copy.
Fix: A snapshot stores its rows where they were read and keeps only names and tallies in its buckets. Fuse filters pick the texts that may have a copy, and only those are shuffled and compared by bytes. The stored rows also replace a second pass over the documents. Older snapshots still open.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 435 -> 513 s, shuffle 0.72 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 2.94 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 68 -> 38 MB; at 6 GB of input CPU 1667 -> 1305 s, shuffle 7.39 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 43.39 -> 29.40 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 204 -> 77 MB; with hot keys, at 0.6 GB of input CPU 320 -> 417 s, shuffle 0.25 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.93 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 68 -> 38 MB.

@@ -1,9 +1,10 @@
 """Find documents that are equal but for their spacing, within a delivery and against earlier ones.
 
-Each delivery is sealed as an immutable ``Snapshot``: its distinct texts in hash buckets, and a
-binary fuse filter of their SHA-256 digests. The texts of a new delivery are screened by the earlier
-filters. Only those that pass travel to the buckets, where their bytes are compared, so history is
-never shuffled or rewritten.
+Each delivery is sealed as an immutable ``Snapshot``: its rows as they were read, the names of its
+distinct texts in hash buckets, and a binary fuse filter of their SHA-256 digests. The texts of a
+new delivery are screened by the earlier filters. Only those that pass are looked up in the buckets
+and have their bytes compared. History is never rewritten, and a text itself is shuffled only if a
+filter says that it may have a copy.
 """
 
 import uuid
@@ -13,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstream.llm import fuse_filter
@@ -36,56 +37,63 @@ _BYTES = ["digest", "content"]
 # What names a text in narrow tables. The checksum keeps texts apart should their digests collide.
 _NAME = ["digest", "checksum"]
 
+_KEYS_PER_SHARD = 2**20
+
 
 @dataclass(frozen=True)
 class Snapshot:
     """One sealed delivery.
 
-    ``texts`` has a row per distinct ``content`` with its ``digest``, ``checksum``, number of
-    ``copies`` and ``best`` row.
+    ``texts`` has a row per distinct text with its ``digest``, ``checksum``, number of ``copies``
+    and ``best`` rank. ``rows`` has each document's ``content`` under those names, and its ``rank``.
     """
 
     texts: DataFrame
+    rows: DataFrame
     filters: Shards
 
 
-def seal(docs: DataFrame, folder: str, keys_per_shard: int = 2**20) -> Snapshot:
+def seal(docs: DataFrame, folder: str, keys_per_shard: int = _KEYS_PER_SHARD) -> Snapshot:
     """Group a delivery's own duplicates by their bytes, and store it in a folder that is new.
 
     Copies are combined before the shuffle, so a text with very many of them burdens no task.
     """
     spark, buckets = docs.sparkSession, shuffle_partitions(docs.sparkSession)
-    tally = F.count("*").alias("copies"), F.min("rank").alias("best")
-    texts = _described(docs).groupBy(*_BYTES).agg(*tally, F.xxhash64("content").alias("checksum"))
-    name = _table_name()
-    writer = texts.write.bucketBy(buckets, *_BYTES).option("compression", "zstd")
+    described = _described(docs)
+    described.write.parquet(f"{folder}/rows", compression="zstd")
+    rows = spark.read.schema(described.schema).parquet(f"{folder}/rows")
+    texts, name = _distinct_texts(rows).repartition(buckets, *_NAME), _table_name()
+    writer = texts.write.bucketBy(buckets, *_NAME).option("compression", "zstd")
     writer.saveAsTable(name, "parquet", path=f"{folder}/texts")
     stored, filters = _detached(spark, name), shard_folder(spark, f"{folder}/filters")
 
-    def build(keys: pa.Table) -> pa.Table:
-        arrays = fuse_filter.build(keys["key"].to_numpy().view(np.uint64))
-        return write_shard(filters, keys["shard"][0].as_py(), arrays)
-
-    bits, key = shard_bits(stored.count(), keys_per_shard), F.xxhash64("digest")
-    keys = stored.select(key.alias("key"), shard_of(key, bits).alias("shard"))
-    receipts = collect_receipts(keys.groupBy("shard").applyInArrow(build, RECEIPT))
+    bits = shard_bits(stored.count(), keys_per_shard)
+    receipts = _write_filters(stored, F.xxhash64("digest"), bits, filters)
     layout = {"schema": stored.schema.toDDL(), "buckets": buckets, "bits": bits}
+    layout["row_schema"] = rows.schema.toDDL()
     layout["filters"] = [receipt.asDict() for receipt in receipts]
     Files(spark, folder).keep_json(f"{folder}/snapshot.json", layout)
-    return Snapshot(stored, Shards.of(spark, filters, bits, receipts))
+    return Snapshot(stored, rows, Shards.of(spark, filters, bits, receipts))
 
 
 def open_snapshot(spark: SparkSession, folder: str) -> Snapshot:
     """A snapshot that was sealed earlier. One whose sealing broke off cannot be opened."""
     layout, name = Files(spark, folder).read_json(f"{folder}/snapshot.json"), _table_name()
+    if "row_schema" in layout:
+        rows, bucketed_by = spark.read.schema(layout["row_schema"]).parquet(f"{folder}/rows"), _NAME
+    else:
+        # Older snapshots keep the content of each text's best row in the buckets.
+        best_rows = spark.read.schema(layout["schema"]).parquet(f"{folder}/texts")
+        rows, bucketed_by = best_rows.withColumnRenamed("best", "rank"), _BYTES
     location = f"{folder}/texts".replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {name} ({layout['schema']}) USING parquet "
-        f"CLUSTERED BY ({', '.join(_BYTES)}) INTO {layout['buckets']} BUCKETS LOCATION '{location}'"
+        f"CLUSTERED BY ({', '.join(bucketed_by)}) INTO {layout['buckets']} BUCKETS "
+        f"LOCATION '{location}'"
     )
     place = shard_folder(spark, f"{folder}/filters")
     filters = Shards.of(spark, place, layout["bits"], layout["filters"])
-    return Snapshot(_detached(spark, name), filters)
+    return Snapshot(_detached(spark, name), rows, filters)
 
 
 def known_texts(incoming: Snapshot, history: Sequence[Snapshot]) -> DataFrame:
@@ -93,16 +101,28 @@ def known_texts(incoming: Snapshot, history: Sequence[Snapshot]) -> DataFrame:
 
     ``first_seen`` is the position in ``history`` of the first snapshot that has the text.
     """
-    found = [incoming.texts.select(*_NAME, F.lit(0).alias("first_seen")).limit(0)]
-    if history:
-        passed = _screen([snapshot.filters for snapshot in history])
-        screened = incoming.texts.select(*_BYTES, passed.alias("passed"))
-        positives = stage(screened.where(F.array_contains("passed", True)))
+    if not history:
+        return incoming.texts.select(*_NAME, F.lit(0).alias("first_seen")).limit(0)
+    passed = _screen([snapshot.filters for snapshot in history], F.xxhash64("digest"))
+    screened = incoming.texts.select(*_NAME, "best", passed.alias("passed"))
+    positives = stage(screened.where(F.array_contains("passed", True)))
+    found = [positives]
     for place, snapshot in enumerate(history):
         suspects = positives.where(F.col("passed")[place]).hint("shuffle_hash")
-        equal = snapshot.texts.join(suspects, _BYTES, "left_semi")
-        found.append(equal.select(*_NAME, F.lit(place)))
-    return _union(found).groupBy(*_NAME).agg(F.min("first_seen").alias("first_seen"))
+        found.append(snapshot.texts.join(suspects, _NAME, "left_semi"))
+
+    # A snapshot's own copies were compared when it was sealed, so the best row stands for them all.
+    snapshots = [*history, incoming]
+    wanted = _union(texts.select(F.xxhash64("digest", "best").alias("key")) for texts in found)
+    is_wanted = _may_be_in(F.xxhash64("digest", "rank"), wanted, positives.count() * len(snapshots))
+    contents = _union(
+        snapshot.rows.where(is_wanted).select(*_NAME, "content", F.lit(place).alias("place"))
+        for place, snapshot in enumerate(snapshots)
+    )
+    places = F.min("place").alias("first_seen"), F.max("place").alias("last_seen")
+    equal = contents.groupBy(*_NAME, "content").agg(*places)
+    is_known = (F.col("first_seen") < len(history)) & (F.col("last_seen") == len(history))
+    return equal.where(is_known).select(*_NAME, "first_seen")
 
 
 def deduplicate(deliveries: Sequence[DataFrame], history: Sequence[Snapshot] = ()) -> DataFrame:
@@ -119,7 +139,7 @@ def deduplicate(deliveries: Sequence[DataFrame], history: Sequence[Snapshot] = (
     tallies = []
     for place, snapshot in enumerate(snapshots):
         known = known_texts(snapshot, snapshots[:place])
-        texts = snapshot.texts.drop("content").join(known, _NAME, "left")
+        texts = snapshot.texts.select(*_NAME, "copies", "best").join(known, _NAME, "left")
         tallies.append(texts.fillna({"first_seen": place}).withColumn("place", F.lit(place)))
     # A group has at most one row per snapshot here.
     group = Window.partitionBy(*_NAME, "first_seen")
@@ -127,10 +147,10 @@ def deduplicate(deliveries: Sequence[DataFrame], history: Sequence[Snapshot] = (
     groups = _union(tallies).select("place", *_NAME, *totals).where("size > 1")
 
     rows = _union(
-        _described(docs).select(F.lit(place).alias("place"), *_NAME, "rank")
-        for place, docs in enumerate(deliveries, len(history))
+        snapshots[place].rows.select(F.lit(place).alias("place"), *_NAME, "rank")
+        for place in range(len(history), len(snapshots))
     )
-    rows = Lookup(groups, ["place", *_NAME]).join(stage(rows), "left")
+    rows = Lookup(groups, ["place", *_NAME]).join(rows, "left")
     keeper = F.coalesce("keeper", "rank")
     is_first = F.row_number().over(Window.partitionBy(*_NAME, "rank").orderBy("place")) == 1
     return rows.select(
@@ -157,8 +177,40 @@ def _described(docs: DataFrame) -> DataFrame:
     return rows.withColumns({"digest": _digest(rows.content), "checksum": F.xxhash64("content")})
 
 
-def _screen(filters: Sequence[Shards]) -> Column:
-    """For each of the filters, whether a row's ``digest`` passes it."""
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """The tallies of each distinct content. A row whose digest comes once needs no comparing."""
+    key = F.xxhash64("digest")
+    repeated = rows.groupBy(key.alias("key")).count().where("count > 1")
+    may_repeat = _may_be_in(key, repeated, rows.count() // 2)
+    tally = F.count("*").alias("copies"), F.min("rank").alias("best")
+    compared = rows.where(may_repeat).groupBy(*_NAME, "content").agg(*tally).drop("content")
+    return compared.union(rows.where(~may_repeat).select(*_NAME, F.lit(1), "rank"))
+
+
+def _may_be_in(key: Column, keys: DataFrame, most_keys: int) -> Column:
+    """True wherever a hash is a ``key`` of the table, and for one in 256 others.
+
+    Unlike a join, a filter needs neither a shuffle of the rows nor a broadcast of the keys.
+    """
+    spark = keys.sparkSession
+    bits, folder = shard_bits(most_keys, _KEYS_PER_SHARD), shard_folder(spark)
+    receipts = _write_filters(keys, F.col("key"), bits, folder)
+    return _screen([Shards.of(spark, folder, bits, receipts)], key)[0]
+
+
+def _write_filters(rows: DataFrame, key: Column, bits: int, folder: str) -> list[Row]:
+    """Store a filter of the rows' hashes, shard by shard, and return the receipts."""
+
+    def build(keys: pa.Table) -> pa.Table:
+        arrays = fuse_filter.build(keys["key"].to_numpy().view(np.uint64))
+        return write_shard(folder, keys["shard"][0].as_py(), arrays)
+
+    keys = rows.select(key.alias("key"), shard_of(key, bits).alias("shard"))
+    return collect_receipts(keys.groupBy("shard").applyInArrow(build, RECEIPT))
+
+
+def _screen(filters: Sequence[Shards], key: Column) -> Column:
+    """For each of the filters, whether a row's hash passes it."""
 
     def probe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -169,7 +221,7 @@ def _screen(filters: Sequence[Shards]) -> Column:
                     passed[at, place] = fuse_filter.may_contain(shard, keys[at])
             yield pa.ListArray.from_arrays(np.arange(len(keys) + 1) * len(filters), passed.ravel())
 
-    return F.arrow_udf(probe, "ARRAY<BOOLEAN>").asNondeterministic()(F.xxhash64("digest"))
+    return F.arrow_udf(probe, "ARRAY<BOOLEAN>").asNondeterministic()(key)
 
 
 def _table_name() -> str:

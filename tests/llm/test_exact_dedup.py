@@ -1,7 +1,9 @@
 """Groups of equal texts against plain Python, across snapshots, and the filter behind them."""
 
 import hashlib
+import json
 import random
+import shutil
 from collections import defaultdict
 
 import numpy as np
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstream.llm import exact_dedup, fuse_filter
 from tests.llm.corpus import ODD_TEXTS, cluttered, numbered, words
-from tests.support.frames import frame, tuples
+from tests.support.frames import frame, shuffled_bytes, tuples
 
 DOCS = "doc_id BIGINT, text STRING"
 RESULT = ["doc_id", "keep_id", "group_size", "kept"]
@@ -56,6 +58,54 @@ def test_a_stored_snapshot_screens_a_later_delivery(spark, tmp_path):
     ]
 
 
+@pytest.mark.concurrent
+def test_a_snapshot_with_the_contents_in_its_buckets_still_opens(spark, tmp_path):
+    newer, older = tmp_path / "newer", tmp_path / "older"
+    rows = exact_dedup.seal(numbered(spark, ["a b", "ab", "c"]), str(newer)).rows
+    tally = F.count("*").alias("copies"), F.min("rank").alias("best")
+    texts = rows.groupBy("digest", "content").agg(*tally, F.min("checksum").alias("checksum"))
+    texts.write.bucketBy(3, "digest", "content").saveAsTable("older_texts", path=f"{older}/texts")
+    spark.sql("DROP TABLE older_texts")
+    shutil.copytree(newer / "filters", older / "filters")
+    layout = json.loads((newer / "snapshot.json").read_text())
+    layout |= {"schema": texts.schema.toNullable().toDDL(), "buckets": 3}
+    del layout["row_schema"]
+    (older / "snapshot.json").write_text(json.dumps(layout))
+
+    history = [exact_dedup.open_snapshot(spark, str(older))]
+    found = exact_dedup.deduplicate([frame(spark, DOCS, [(7, "ab"), (8, "d")])], history)
+    assert tuples(found, *RESULT) == [(7, 0, 3, False), (8, 8, 1, True)]
+
+
+@pytest.mark.concurrent
+def test_null_texts_null_ids_and_repeated_rows_meet_across_deliveries(spark):
+    first, second = [(1, None), (None, "a"), (2, "b"), (2, "b")], [(1, " "), (None, "a"), (2, "c")]
+    found = exact_dedup.deduplicate([frame(spark, DOCS, rows) for rows in (first, [], second)])
+    assert tuples(found, *RESULT) == [
+        (None, None, 2, False),
+        (None, None, 2, True),
+        (1, 1, 2, False),
+        (1, 1, 2, True),
+        (2, 2, 1, True),
+        (2, 2, 2, False),
+        (2, 2, 2, True),
+    ]
+
+
+@pytest.mark.concurrent
+def test_texts_without_a_copy_are_not_shuffled(spark):
+    # Made-up texts that hardly compress. A third of the rows are copies of one of them.
+    dice = random.Random(0)
+    texts = [dice.randbytes(4000).hex() for _ in range(400)]
+    rows = list(enumerate(texts + texts[:1] * 200))
+
+    def run():
+        deliveries = [frame(spark, DOCS, rows[n::2]) for n in range(2)]
+        assert tuples(exact_dedup.deduplicate(deliveries)) == groups(rows)
+
+    assert 0 < shuffled_bytes(spark, run) < sum(map(len, texts)) / 4
+
+
 def test_bytes_decide_even_if_all_digests_collide(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_digest", lambda content: F.substring(content, 1, 0))
     rows = spaced_copies()[:200]
@@ -63,6 +113,17 @@ def test_bytes_decide_even_if_all_digests_collide(spark, monkeypatch):
     assert tuples(found, *RESULT) == [row[:4] for row in groups(rows)]
 
 
+def test_texts_of_one_name_are_still_told_apart_by_their_bytes(spark, tmp_path, monkeypatch):
+    described, name = exact_dedup._described, {"digest": F.lit(b""), "checksum": F.lit(0)}
+    monkeypatch.setattr(exact_dedup, "_described", lambda docs: described(docs).withColumns(name))
+    *history, incoming = (
+        exact_dedup.seal(numbered(spark, list(texts)), str(tmp_path / texts))
+        for texts in ("aab", "c", "cd")
+    )
+    assert tuples(history[0].texts, "copies") == [(1,), (2,)]
+    assert tuples(exact_dedup.known_texts(incoming, history), "first_seen") == [(1,)]
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 10, 1000, 300_000])
 def test_the_filter_misses_no_key_and_passes_few_others(count):
     keys = np.random.default_rng(count).integers(2**64, size=count + 100_000, dtype=np.uint64)

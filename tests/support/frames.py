@@ -1,6 +1,7 @@
 """Small DataFrames in, plain tuples out."""
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -48,3 +49,18 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns in order, nulls first, with timestamps as epoch seconds."""
     found = in_epoch_seconds(rows.select(*columns or ["*"])).collect()
     return sorted(map(tuple, found), key=lambda row: [(v is not None, v) for v in row])
+
+
+def shuffled_bytes(spark: SparkSession, run: Callable[[], object]) -> int:
+    """The bytes that the jobs started by ``run`` write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        run()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
