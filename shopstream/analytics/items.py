Shuffle the views of rare items once in item_view_counts

Symptom: item_view_counts wrote and read 37 MB of shuffle for 36 MB of events, of which it needs three columns.
Evidence: Counts per five minutes were shuffled twice, 16 MB to merge them and 21 MB to sum them into windows. Most items are rare, so merging only took 2.82 million views to 1.85 million rows.
Fix: sliding_count has a long_tail option, which this query uses. A sample finds the busy keys, which are still merged first; other events go straight to the second shuffle, in tasks that grow in number with them. Where merging would halve them, the plan stays as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 311 -> 266 s, shuffle 0.54 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.49 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 42 MB; at 6 GB of input CPU 1026 -> 995 s, shuffle 3.19 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 2.91 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 305 -> 301 s, shuffle 0.46 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.47 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 42 MB.

@@ -36,9 +36,11 @@ def view_panes(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> DataFram
     return count_panes(item_views(behavior), ["item_id"], windows)
 
 
-def view_counts(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> DataFrame:
-    """Views per sliding window and item."""
-    return sliding_count(item_views(behavior), ["item_id"], windows)
+def view_counts(
+    behavior: DataFrame, windows: Sliding = ITEM_WINDOWS, long_tail: bool = False
+) -> DataFrame:
+    """Views per sliding window and item. ``long_tail`` is that of ``sliding_count``."""
+    return sliding_count(item_views(behavior), ["item_id"], windows, long_tail)
 
 
 def hot_items(

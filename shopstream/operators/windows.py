@@ -20,6 +20,12 @@ from shopstream.functions.filters import any_of, known
 from shopstream.functions.time import floor_to, period_end
 from shopstream.plans.sizing import spread
 
+# The unmerged panes that one task sorts. A key is busy if its events would be an eighth of them.
+_PANES_PER_TASK = 2**17
+_BUSY_EVENTS = _PANES_PER_TASK // 8
+_MOST_BUSY_KEYS = 10_000
+_SAMPLE_EVERY = 1024
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -82,9 +88,22 @@ def count_panes(events: DataFrame, keys: Sequence[str], windows: Sliding) -> Dat
     return merge_panes(event_panes(events, keys, windows), keys)
 
 
-def sliding_count(events: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
-    """``cnt`` rows per sliding window and key. Null is a key like any other."""
-    return window_totals(count_panes(events, keys, windows), keys, windows)
+def sliding_count(
+    events: DataFrame, keys: Sequence[str], windows: Sliding, long_tail: bool = False
+) -> DataFrame:
+    """``cnt`` rows per sliding window and key. Null is a key like any other.
+
+    Merging panes takes a shuffle of its own, which is wasted on keys that seldom come twice in a
+    slide. Say ``long_tail`` if most keys may be like that and the events are cheap to read again.
+    They are then measured at once and, where that shuffles less, only busy keys are merged.
+    """
+    tail = _sparse_tail(events, keys, windows) if long_tail and keys else None
+    if tail is None:
+        return window_totals(count_panes(events, keys, windows), keys, windows)
+    is_in_tail, tail_events = tail
+    merged = count_panes(events.where(~is_in_tail), keys, windows)
+    panes = merged.union(event_panes(events.where(is_in_tail), keys, windows))
+    return window_totals(panes, keys, windows, min_tasks=tail_events // _PANES_PER_TASK)
 
 
 def sliding_distinct(
@@ -113,9 +132,11 @@ def sliding_distinct(
     return window_totals(merge_panes(panes, keys), keys, windows)
 
 
-def window_totals(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
+def window_totals(
+    panes: DataFrame, keys: Sequence[str], windows: Sliding, min_tasks: int = 1
+) -> DataFrame:
     """Sum each measure of the panes per window and key, leaving out rows of only zeros."""
-    return each_window(steady_runs(panes, keys, windows), windows)
+    return each_window(steady_runs(panes, keys, windows, min_tasks), windows)
 
 
 def growing_counts(
@@ -134,7 +155,9 @@ def growing_counts(
     return counts.where("_ends_step").drop("_ends_step")
 
 
-def steady_runs(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> DataFrame:
+def steady_runs(
+    panes: DataFrame, keys: Sequence[str], windows: Sliding, min_tasks: int = 1
+) -> DataFrame:
     """Add up overlapping panes into panes that do not overlap: the runs of equal window totals.
 
     A pane raises its key's totals at its first window and lowers them after its last, so totals
@@ -154,7 +177,7 @@ def steady_runs(panes: DataFrame, keys: Sequence[str], windows: Sliding) -> Data
     rise = step(F.greatest("first_end", "_block"), 1)
     fall = step(F.least(F.col("last_end") + slide, F.col("_block") + length), -1)
     placed = panes.where("first_end <= last_end").withColumn("_block", F.explode(blocks))
-    placed = spread(placed, *keys, "_block", growth=windows.overlap)
+    placed = spread(placed, *keys, "_block", growth=windows.overlap, min_tasks=min_tasks)
     steps = placed.select(*keys, "_block", F.inline(F.array(rise, fall)))
     in_order = Window.partitionBy(*keys, "_block").orderBy("_at")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -174,5 +197,37 @@ def each_window(panes: DataFrame, windows: Sliding) -> DataFrame:
     return panes.select(F.explode(ends).alias("window_end"), "*").drop("first_end", "last_end")
 
 
+def _sparse_tail(
+    events: DataFrame, keys: Sequence[str], windows: Sliding
+) -> tuple[Column, int] | None:
+    """A condition for the keys that are not busy, and about how many events they have.
+
+    There is none if merging those events would halve them, and so pay for its shuffle. One pass
+    samples both events and panes for this, which chooses between plans and never affects a result.
+    """
+    key, pane = F.xxhash64(*keys), F.xxhash64(*keys, "first_end", "last_end")
+    drawn = event_panes(events, keys, windows).select(
+        key.alias("key"),
+        (F.rand(seed=0) < 1 / _SAMPLE_EVERY).alias("is_drawn"),
+        F.when(pane % _SAMPLE_EVERY == 0, pane).alias("pane"),
+    )
+    tallies = (
+        drawn.where(F.col("is_drawn") | known("pane"))
+        .rollup("key")
+        .agg(F.count_if("is_drawn").alias("events"), F.approx_count_distinct("pane").alias("panes"))
+        .where(F.isnull("key") | (F.col("events") * _SAMPLE_EVERY >= _BUSY_EVENTS))
+        .orderBy(known("key"), F.desc("events"))
+        .take(1 + _MOST_BUSY_KEYS)
+    )
+    if not tallies:
+        return None
+    total, *busy = tallies
+    tail_events = total.events - sum(row.events for row in busy)
+    tail_panes = total.panes - sum(row.panes for row in busy)
+    if tail_events >= 2 * tail_panes:
+        return None
+    return ~key.isin([row.key for row in busy]), tail_events * _SAMPLE_EVERY
+
+
 def _measures(panes: DataFrame, keys: Sequence[str]) -> list[str]:
     return [name for name in panes.columns if name not in (*keys, "first_end", "last_end")]

@@ -28,12 +28,12 @@ def tasks_for(rows: DataFrame, growth: int = 1) -> int:
     return min(max(estimated_bytes(rows) * growth // _BYTES_PER_TASK, cores), most)
 
 
-def spread(rows: DataFrame, *keys: str, growth: int = 1) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, growth: int = 1, min_tasks: int = 1) -> DataFrame:
     """Partition by ``keys`` for work that is larger than the rows suggest.
 
     Adaptive execution sees only the shuffled bytes, and would merge tasks that are about to grow.
     """
-    return rows.repartition(tasks_for(rows, growth), *keys)
+    return rows.repartition(max(tasks_for(rows, growth), min_tasks), *keys)
 
 
 def with_small_tasks(spark: SparkSession) -> SparkSession:

@@ -29,7 +29,7 @@ def top_items_sql(views: str) -> str:
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per item in the last hour, every five minutes."""
-    return items.view_counts(_behavior(spark, data_dir))
+    return items.view_counts(_behavior(spark, data_dir), long_tail=True)
 
 
 ITEM_VIEW_COUNTS_SQL = _counts_sql(sql.VIEWS)

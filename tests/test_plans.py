@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shopstream.analytics.items import view_counts
 from shopstream.operators.joins import interval_join
 from shopstream.operators.ranking import top_n
+from shopstream.operators.windows import Sliding, sliding_count
 from shopstream.plans.lineage import materialize, shared_folder, stage, unstage
 from shopstream.plans.sizing import estimated_bytes, tasks_for
 from shopstream.plans.skew import SLICE, Lookup, salted_inner_join, slice_hot_keys
 from shopstream.plans.timeline import Timeline, greatest, least, total
 from tests.support.expected import QUERIES
-from tests.support.frames import events, frame, harsh_session, tuples
+from tests.support.frames import events, frame, harsh_session, shuffled_bytes, tuples
 
 pytestmark = pytest.mark.concurrent
 
@@ -202,3 +204,51 @@ def test_the_item_ranking_scans_narrowly_and_limits_before_its_last_shuffle(spar
 def test_window_counts_are_hash_aggregates_without_a_copy_per_window(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert "HashAggregate" in plan and "Expand" not in plan and "SortAggregate" not in plan
+
+
+def same_rows(found, wanted) -> bool:
+    return found.exceptAll(wanted).isEmpty() and found.count() == wanted.count()
+
+
+def test_the_views_of_rare_items_are_shuffled_once(spark, tmp_path):
+    behavior = spark.range(200_000, numPartitions=2).selectExpr(
+        "if(id % 5 = 0, 7, pmod(xxhash64(id), 50000)) AS item_id",
+        "'pv' AS behavior",
+        "timestamp_seconds(id div 4) AS ts",
+    )
+    behavior.write.parquet(f"{tmp_path}/behavior_events.parquet")
+
+    def shuffled(count) -> int:
+        return shuffled_bytes(spark, lambda: count().write.format("noop").mode("append").save())
+
+    all_merged = shuffled(lambda: view_counts(behavior))
+    assert shuffled(lambda: QUERIES["item_view_counts"](spark, str(tmp_path))) < 0.6 * all_merged
+
+
+@pytest.mark.parametrize("busy", ["7", "NULL"])
+@pytest.mark.parametrize("windows", [Sliding(25, 10), Sliding(7, 20)], ids=str)
+def test_a_long_tail_is_counted_alike_with_nulls_repeats_and_a_burst(spark, busy, windows):
+    tail = spark.range(60_000).selectExpr(
+        "nullif(id % 1000, 0) AS key", "timestamp_seconds(nullif(id, 5) - 30000) AS ts"
+    )
+    burst = spark.range(60_000).selectExpr(f"bigint({busy})", "timestamp_seconds(9)")
+    rows = tail.union(tail.where("key IS NULL OR key < 50")).union(burst)
+    found = sliding_count(rows, ["key"], windows, long_tail=True)
+    assert "xxhash64" in plan_of(found) and "partial_sum" in plan_of(found)
+    assert same_rows(found, sliding_count(rows, ["key"], windows))
+
+
+@pytest.mark.parametrize("count", [0, 1, 200_000])
+def test_all_panes_are_merged_if_there_is_no_sparse_tail(spark, count):
+    rows = spark.range(count).selectExpr("id % 100 AS key", "timestamp_seconds(id div 100) AS ts")
+    found = sliding_count(rows, ["key"], Sliding(25, 10), long_tail=True)
+    assert "xxhash64" not in plan_of(found) and "partial_sum" in plan_of(found)
+    assert same_rows(found, sliding_count(rows, ["key"], Sliding(25, 10)))
+
+
+def test_a_longer_tail_gets_more_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    rows = session.range(10**6).selectExpr("id AS key", "timestamp_seconds(id) AS ts")
+    plan = plan_of(sliding_count(rows, ["key"], Sliding(25, 10), long_tail=True))
+    assert int(re.search(r"hashpartitioning\(key.*?, (\d+)\)", plan)[1]) >= 6
